@@ -1,0 +1,386 @@
+"""The command line: one subcommand per job, each taking the locations that it reads and writes."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.errors import OrderloomError
+from orderloom.models.forest import STANDARD_FOREST, ForestSettings, LateRiskModel
+from orderloom.models.inputs import AFTER_DELIVERY, INPUT_SETS
+from orderloom.operators import dashboard as panels
+from orderloom.operators import deliveries
+from orderloom.plans import cleaning, features, incremental, ingestion, reporting, training
+from orderloom.plans.chain import StageChain
+from orderloom.queries.catalog import all_queries
+from orderloom.schema import ddl
+from orderloom.session import start_session
+from orderloom.sources import files
+from orderloom.sources.exports import read_deliveries, read_export
+from orderloom.sources.items import read_items, read_open_items
+from orderloom.sources.json_lines import read_json_lines
+from orderloom.sources.parquet import read_parquet, write_parquet
+from orderloom.sources.tables import TABLES
+from orderloom.streaming import corrections as correction_streams
+from orderloom.streaming import exports as export_streams
+from orderloom.streaming import features as feature_streams
+from orderloom.streaming import items as item_streams
+from orderloom.streaming import models as model_streams
+from orderloom.streaming.inbox import read_inbox
+
+Arguments = argparse.Namespace
+Job = Callable[[SparkSession, Arguments], None]
+Option = tuple[str, dict]
+
+_COMMANDS: dict[str, tuple[Job, Sequence[Option]]] = {}
+
+
+def _option(flag: str, help_text: str, **settings) -> Option:
+    return flag, {"help": help_text, **settings}
+
+
+def _location(flag: str, help_text: str) -> Option:
+    return _option(flag, help_text, required=True, metavar="LOCATION")
+
+
+def _command(name: str, *options: Option) -> Callable[[Job], Job]:
+    """Offer the function as a subcommand; its docstring is the help text."""
+
+    def register(job: Job) -> Job:
+        _COMMANDS[name] = job, options
+        return job
+
+    return register
+
+
+_OUTPUT = _location("--output", "folder for the results")
+_SHOW = _option("--show", "rows to print (default %(default)s)", type=int, default=500)
+_UNMARKED = _option(
+    "--unmarked", "accept a JSON folder that has no _SUCCESS marker", action="store_true"
+)
+_ITEMS = (_location("--input", "JSON feature folder, or Parquet item or feature store"), _UNMARKED)
+_CSV = (
+    _option("--encoding", "character set of a CSV export (default %(default)s)", default="UTF-8"),
+    _option("--single-line", "no field holds a line break: split large files", action="store_true"),
+)
+_EXPORT = (_location("--input", "CSV export, or Parquet table of export records"), *_CSV)
+_CHANGES = _location("--changes", "Parquet table of item changes")
+_STORED_ITEMS = _location("--items", "Parquet item store that the changes apply to")
+_VIEWS = _location("--views", "Parquet table of saved dashboard views")
+_MODEL = _location("--model", "folder of the saved model")
+_LOAD = _option("--load", "name of this load; a name seen before is skipped", required=True)
+_STREAM = (
+    _location("--inbox", "folder in which Parquet files arrive"),
+    _OUTPUT,
+    _option("--every", "keep running at this interval, such as '5 minutes'"),
+    _option("--max-batch-bytes", "work off a backlog in batches of this size", type=int),
+)
+
+
+@_command("profile", _location("--input", "one CSV file, or a folder of them"), *_CSV, _SHOW)
+def _profile(spark: SparkSession, args: Arguments) -> None:
+    """Show the size, inferred schema and first five records of CSV exports."""
+    if files.is_file(spark, args.input):
+        export = ingestion.describe_export(spark, args.input, **_csv_options(args))
+        _print({"rows": export.row_count, "columns": len(export.schema)})
+        print(export.schema.treeString())
+        export.preview.show(truncate=False, vertical=True)
+    else:
+        delivered = read_deliveries(spark, args.input)
+        _show(deliveries.check_headers(delivered, "file_name").orderBy("file_name"), args)
+        _show(deliveries.profile(delivered).orderBy("file_id", "column_position"), args)
+        previews = deliveries.preview(delivered)
+        _show(previews.orderBy("file_id", "record_number", "column_position"), args)
+
+
+@_command("land", _location("--input", "folder of delivered CSV files"), _OUTPUT, _SHOW)
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Load CSV files of differing layouts into one table, and list the refused ones."""
+    _show(ingestion.land_deliveries(read_deliveries(spark, args.input), args.output).refused, args)
+
+
+@_command("clean", *_EXPORT, _OUTPUT)
+def _clean(spark: SparkSession, args: Arguments) -> None:
+    """Turn an export into typed, distinct, complete items, stored as JSON lines."""
+    _print(asdict(cleaning.run_cleaning(spark, args.input, args.output, **_csv_options(args))))
+
+
+@_command("quarantine", *_EXPORT, _OUTPUT, _SHOW)
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Set aside, with reasons, the records that cleaning drops."""
+    stored = cleaning.quarantine(read_export(spark, args.input, **_csv_options(args)), args.output)
+    _show(stored.groupBy("missing_fields", "unreadable_fields").count(), args)
+
+
+@_command("features", _location("--input", "JSON clean folder"), _UNMARKED, _OUTPUT)
+def _features(spark: SparkSession, args: Arguments) -> None:
+    """Add calendar, delivery, value and profit features to the clean folder."""
+    _print(asdict(features.run_features(spark, args.input, args.output, unmarked=args.unmarked)))
+
+
+@_command("reports", *_ITEMS, _OUTPUT, _SHOW)
+def _reports(spark: SparkSession, args: Arguments) -> None:
+    """Publish the country, category, delivery and monthly reports."""
+    for name in reporting.run_reports(spark, args.input, args.output, unmarked=args.unmarked):
+        print(name)
+        _show(reporting.read_report(spark, args.output, name), args)
+
+
+@_command(
+    "chain",
+    *_EXPORT,
+    _OUTPUT,
+    _option("--resume", "keep the stages that are finished and current", action="store_true"),
+)
+def _chain(spark: SparkSession, args: Arguments) -> None:
+    """Run cleaning, features and reports in turn, and reconcile their rows and sales."""
+    chain = StageChain(spark, args.input, args.output, **_csv_options(args))
+    _print({"stages_run": chain.run(resume=args.resume)})
+    chain.reconcile().show(truncate=False)
+
+
+@_command("filter-options", *_ITEMS, _SHOW)
+def _filter_options(spark: SparkSession, args: Arguments) -> None:
+    """List the countries, categories and years that the dashboard can select."""
+    _show(panels.filter_options(_items(spark, args)).orderBy("filter_name", "place"), args)
+
+
+@_command(
+    "dashboard",
+    *_ITEMS,
+    _option("--countries", "destination countries; all if none", nargs="*", default=[]),
+    _option("--categories", "product categories; all if none", nargs="*", default=[]),
+    _option("--years", "order years; all if none", nargs="*", default=[], type=int),
+    _SHOW,
+)
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Compute the dashboard's eight panels for one selection."""
+    selection = panels.Selection(args.countries, args.categories, args.years)
+    page = reporting.refresh_dashboard(spark, args.input, selection, unmarked=args.unmarked)
+    _show(page.orderBy("panel", "place"), args)
+
+
+@_command("feature-store", *_ITEMS, _OUTPUT, _option("--year", "rebuild only this year", type=int))
+def _feature_store(spark: SparkSession, args: Arguments) -> None:
+    """Store the items with all features as a Parquet table divided by year."""
+    if args.year is None:
+        features.write_store(_items(spark, args), args.output)
+    else:
+        features.rebuild_year(_items(spark, args), args.output, args.year)
+    _print({"years": features.stored_years(spark, args.output)})
+
+
+@_command("precompute", *_ITEMS, _OUTPUT)
+def _precompute(spark: SparkSession, args: Arguments) -> None:
+    """Store the dashboard's cube and its 10% sample of the items."""
+    reporting.store_cube(_items(spark, args), f"{args.output}/cube")
+    reporting.store_sample(_items(spark, args), f"{args.output}/sample")
+
+
+@_command("export-json", _location("--input", "any Parquet table"), _OUTPUT)
+def _export_json(spark: SparkSession, args: Arguments) -> None:
+    """Export a table as JSON-lines files of limited size."""
+    _print({"rows_written": reporting.export_json(read_parquet(spark, args.input), args.output)})
+
+
+@_command("export-views", *_ITEMS, _VIEWS, _OUTPUT, _SHOW)
+def _export_views(spark: SparkSession, args: Arguments) -> None:
+    """Write the items behind every saved view, one folder per view."""
+    views = _table(spark, args.views, "dashboard_views")
+    extracts = reporting.export_views(_items(spark, args), views, args.output)
+    _show(extracts.groupBy("view_id").count().orderBy("view_id"), args)
+
+
+@_command(
+    "train",
+    *_ITEMS,
+    _OUTPUT,
+    _option("--inputs", "what the model may see", choices=INPUT_SETS, default=AFTER_DELIVERY.name),
+    _option("--trees", "trees in the forest", type=int, default=STANDARD_FOREST.tree_count),
+    _option("--depth", "greatest depth of a tree", type=int, default=STANDARD_FOREST.max_depth),
+)
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Train the late-delivery classifier; store it with held-out metrics and predictions."""
+    training.run_training(
+        spark,
+        args.input,
+        metrics_folder=f"{args.output}/metrics",
+        prediction_folder=f"{args.output}/predictions",
+        model_folder=f"{args.output}/model",
+        inputs=INPUT_SETS[args.inputs],
+        settings=ForestSettings(args.trees, args.depth),
+        unmarked=args.unmarked,
+    )
+    _print(read_json_lines(spark, f"{args.output}/metrics", training.METRICS).first().asDict())
+
+
+@_command("tune", *_ITEMS, _MODEL)
+def _tune(spark: SparkSession, args: Arguments) -> None:
+    """Choose the pre-shipment forest's size and depth by cross-validation, and save the winner."""
+    training.run_tuning(_items(spark, args), args.model).show(truncate=False)
+
+
+@_command("score", _location("--input", "Parquet table of open items"), _MODEL, _OUTPUT, _SHOW)
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Store the late risk of items not yet shipped, by a saved pre-shipment model."""
+    scores = training.run_scoring(read_open_items(spark, args.input), args.model, args.output)
+    _show(scores.groupBy("is_scored", "has_unseen_value", "prediction").count(), args)
+
+
+@_command("merge-load", _location("--input", "Parquet table of export records"), _OUTPUT, _LOAD)
+def _merge_load(spark: SparkSession, args: Arguments) -> None:
+    """Merge one load of export records into the lasting clean table."""
+    records = _table(spark, args.input, "raw_order_items")
+    _print({"merged": incremental.CleanTable(spark, args.output).merge(args.load, records)})
+
+
+@_command("apply-changes", _STORED_ITEMS, _CHANGES, _OUTPUT, _LOAD)
+def _apply_changes(spark: SparkSession, args: Arguments) -> None:
+    """Apply one load of changes to a copy of the item store, made on the first run."""
+    store = incremental.ItemStore(spark, args.output)
+    store.start_from(_table(spark, args.items, "order_items"))
+    _print({"applied": store.apply(args.load, _table(spark, args.changes, "order_item_changes"))})
+
+
+@_command("restate", _STORED_ITEMS, _CHANGES, _OUTPUT, _SHOW)
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Bring the stored monthly report up to date with all changes so far."""
+    items = _table(spark, args.items, "order_items")
+    report = incremental.RestatedMonthlySales(spark, args.output)
+    report.start_from(items)
+    months = report.refresh(items, _table(spark, args.changes, "order_item_changes"))
+    _print({"months_replaced": sorted(months)})
+    _show(report.read().orderBy("order_year", "order_month"), args)
+
+
+@_command("stream-clean", *_STREAM)
+def _stream_clean(spark: SparkSession, args: Arguments) -> None:
+    """Add each new item of arriving export records to the clean folder, once."""
+    _follow(spark, args, "raw_order_items", export_streams.start_cleaning)
+
+
+@_command("stream-countries", *_STREAM)
+def _stream_countries(spark: SparkSession, args: Arguments) -> None:
+    """Keep the country report current from arriving export records."""
+    _follow(spark, args, "raw_order_items", export_streams.start_country_report)
+
+
+@_command("stream-health", *_STREAM)
+def _stream_health(spark: SparkSession, args: Arguments) -> None:
+    """Count arriving, rejected and late export records per day."""
+    _follow(spark, args, "raw_order_items", export_streams.start_export_health)
+
+
+@_command("stream-features", *_STREAM)
+def _stream_features(spark: SparkSession, args: Arguments) -> None:
+    """Append the features of arriving hand-off lines, setting broken lines aside."""
+    _follow(spark, args, "handoff_json_lines", feature_streams.start_features)
+
+
+@_command("stream-view-totals", *_STREAM, _VIEWS)
+def _stream_view_totals(spark: SparkSession, args: Arguments) -> None:
+    """Keep the headline figures of the saved views current as items arrive."""
+    views = _table(spark, args.views, "dashboard_views")
+    _follow(spark, args, "order_items", item_streams.start_view_totals, views)
+
+
+@_command("stream-weekly-risk", *_STREAM)
+def _stream_weekly_risk(spark: SparkSession, args: Arguments) -> None:
+    """Follow late-delivery risk per shipping mode in sliding seven-day windows."""
+    _follow(spark, args, "order_items", item_streams.start_weekly_risk)
+
+
+@_command("stream-delivery", *_STREAM, _STORED_ITEMS)
+def _stream_delivery(spark: SparkSession, args: Arguments) -> None:
+    """Keep the delivery report current under arriving item changes."""
+    items = _table(spark, args.items, "order_items")
+    _follow(spark, args, "order_item_changes", correction_streams.start_delivery_report, items)
+
+
+@_command("stream-score", *_STREAM, _MODEL)
+def _stream_score(spark: SparkSession, args: Arguments) -> None:
+    """Score open items as they arrive, and keep the expected late items per day current."""
+    model = LateRiskModel.load(spark, args.model)
+    _follow(spark, args, "open_order_items", model_streams.start_scoring, model)
+
+
+@_command("stream-retrain", *_STREAM)
+def _stream_retrain(spark: SparkSession, args: Arguments) -> None:
+    """Retrain as labelled items arrive, and serve the new model only if it does better."""
+    _follow(spark, args, "order_items", model_streams.start_retraining)
+
+
+@_command(
+    "query",
+    _option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="NAME"),
+    _location("--tables", "folder of the source tables"),
+    _option("--output", "store the result here as Parquet instead of printing it"),
+    _SHOW,
+)
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the ready-made queries on a folder of the source tables."""
+    result = all_queries()[args.name](spark, args.tables)
+    if args.output:
+        write_parquet(result, args.output)
+    else:
+        _show(result, args)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit code."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
+    spark = start_session(args.command)
+    try:
+        if getattr(args, "input", None) and getattr(args, "output", None):
+            files.require_apart(spark, args.input, args.output)
+        args.job(spark, args)
+    except OrderloomError as error:
+        print(f"orderloom {args.command}: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="orderloom", description="Order analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (job, options) in _COMMANDS.items():
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
+        command.set_defaults(job=job)
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+    return parser
+
+
+def _csv_options(args: Arguments) -> dict:
+    return {"encoding": args.encoding, "quoted_line_breaks": not args.single_line}
+
+
+def _items(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_items(spark, args.input, unmarked=args.unmarked)
+
+
+def _table(spark: SparkSession, location: str, shaped_like: str) -> DataFrame:
+    return read_parquet(spark, location, required=TABLES[shaped_like])
+
+
+def _follow(spark: SparkSession, args: Arguments, shaped_like: str, start: Callable, *more) -> None:
+    arrivals = read_inbox(spark, args.inbox, ddl(TABLES[shaped_like]), args.max_batch_bytes)
+    start(arrivals, *more, args.output, args.every).awaitTermination()
+
+
+def _show(rows: DataFrame, args: Arguments) -> None:
+    rows.show(args.show, truncate=False)
+
+
+def _print(figures: dict) -> None:
+    print(json.dumps(figures, indent=2))

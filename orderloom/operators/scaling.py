@@ -1,0 +1,45 @@
+"""Size-dependent choices that keep the same code efficient on a laptop and on a cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 32 * 2**20
+
+Result = TypeVar("Result")
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan of a few files among all cores, ahead of costly work on each row.
+
+    Only an input with at most one split per core is shuffled; anything larger is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
+        return scan.repartition(cores)
+    return scan
+
+
+def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure one side of a join and mark it for broadcast if it fits.
+
+    This spares the other side a shuffle where Spark cannot know the size beforehand. A side that
+    does not fit is joined by shuffling, where adaptive execution splits the hot keys.
+    """
+    (size,) = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(side) if size <= max_bytes else side
+
+
+def run_together(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 4
+) -> list[Result]:
+    """Submit independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -1,0 +1,15 @@
+"""The Spark session of the command-line jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def start_session(job: str) -> SparkSession:
+    """A session named after the job; master and sizing come from ``spark-submit``."""
+    return (
+        SparkSession.builder.appName(f"orderloom {job}")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .getOrCreate()
+    )

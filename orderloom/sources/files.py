@@ -1,0 +1,141 @@
+"""Looking at folders through the same Hadoop file systems that Spark reads and writes with."""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+from orderloom.errors import MissingInputError, UnsafeOutputError
+
+FINISHED_MARKER = "_SUCCESS"
+
+# What Spark's writers leave in a folder: data files, markers, checksums and partition folders.
+_JOB_OUTPUT = "{part-*,_SUCCESS,_temporary,_stage.json*,.*.crc,.spark-staging-*,*=*}"
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    system, path = _resolve(spark, f"{literal}/{pattern}")
+    return system.globStatus(path) or ()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.isFile(path)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the write that made the folder ran to its end."""
+    return exists(spark, f"{folder}/{FINISHED_MARKER}")
+
+
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries match the glob pattern, without fetching their names."""
+    return len(_glob(spark, folder, pattern))
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted locations below the folder that match the glob pattern."""
+    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
+
+
+def require(spark: SparkSession, location: str) -> None:
+    """Fail if there is nothing at the location."""
+    if not exists(spark, location):
+        raise MissingInputError(f"Input {location} does not exist; run the job that writes it.")
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Fail if replacing the target would take the source with it."""
+    inner, outer = (
+        system.makeQualified(path).toString().rstrip("/") + "/"
+        for system, path in (_resolve(spark, source), _resolve(spark, target))
+    )
+    if inner.startswith(outer):
+        raise UnsafeOutputError(f"Output {target} holds the input {source}; choose another folder.")
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless the folder is absent or holds nothing but the output of a Spark job."""
+    if not exists(spark, folder):
+        return
+    foreign = count_matching(spark, folder, "*") > count_matching(spark, folder, _JOB_OUTPUT)
+    if foreign or is_file(spark, folder):
+        raise UnsafeOutputError(f"Output {folder} holds files that no job wrote; not replacing it.")
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """Text that changes when the file or folder is written again."""
+    system, path = _resolve(spark, location)
+    content = system.getContentSummary(path)
+    if is_finished(spark, location):
+        _, path = _resolve(spark, f"{location}/{FINISHED_MARKER}")
+    written_at = system.getFileStatus(path).getModificationTime()
+    return f"{content.getFileCount()} files, {content.getLength()} bytes, written at {written_at}"
+
+
+def unique_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(f"Cannot move {source} to {target}.")
+
+
+def read_note(spark: SparkSession, location: str) -> dict:
+    """The small JSON document that ``write_note`` stored."""
+    system, path = _resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, location: str, note: dict) -> None:
+    """Store a small JSON document under a new name, so that it appears whole or not at all."""
+    draft = f"{location}.{unique_name('draft')}"
+    system, path = _resolve(spark, draft)
+    stream = system.create(path, False)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+    move(spark, draft, location)
+
+
+def latest_note(spark: SparkSession, folder: str) -> tuple[int, dict]:
+    """Number and content of the note on the folder's current version; 0 and nothing at first."""
+    version = count_matching(spark, folder, "versions/*.json")
+    return version, read_note(spark, _note_location(folder, version)) if version else {}
+
+
+def add_note(spark: SparkSession, folder: str, version: int, note: dict) -> None:
+    """Switch the folder's readers to the next version; fails if another writer got there first."""
+    write_note(spark, _note_location(folder, version), note)
+
+
+def _note_location(folder: str, version: int) -> str:
+    return f"{folder}/versions/{version:010d}.json"

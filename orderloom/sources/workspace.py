@@ -1,0 +1,55 @@
+"""The shared folder for checkpoints and intermediate tables, and frames of a few known rows."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from orderloom.errors import ConfigurationError
+from orderloom.sources.files import unique_name
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
+        folder = tempfile.mkdtemp(prefix="orderloom-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A location in the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{unique_name(purpose)}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows computed once and kept in the shared folder, where they outlive any executor.
+
+    As a Parquet table they can be read column by column, and the planner knows their true size.
+    """
+    folder = new_folder(rows.sparkSession, "checkpoint")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A frame of results such as metrics or weights. Passing them as Arrow starts no workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
