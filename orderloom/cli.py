@@ -29,11 +29,12 @@ from orderloom.sources.json_lines import read_json_lines
 from orderloom.sources.parquet import read_parquet, write_parquet
 from orderloom.sources.tables import TABLES
 from orderloom.streaming import corrections as correction_streams
+from orderloom.streaming import deliveries as delivery_streams
 from orderloom.streaming import exports as export_streams
 from orderloom.streaming import features as feature_streams
 from orderloom.streaming import items as item_streams
 from orderloom.streaming import models as model_streams
-from orderloom.streaming.inbox import read_inbox
+from orderloom.streaming.inbox import read_csv_inbox, read_inbox
 
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], None]
@@ -77,7 +78,7 @@ _VIEWS = _location("--views", "Parquet table of saved dashboard views")
 _MODEL = _location("--model", "folder of the saved model")
 _LOAD = _option("--load", "name of this load; a name seen before is skipped", required=True)
 _STREAM = (
-    _location("--inbox", "folder in which Parquet files arrive"),
+    _location("--inbox", "folder in which files arrive: CSV for stream-land, else Parquet"),
     _OUTPUT,
     _option("--every", "keep running at this interval, such as '5 minutes'"),
     _option("--max-batch-bytes", "work off a backlog in batches of this size", type=int),
@@ -138,12 +139,13 @@ def _reports(spark: SparkSession, args: Arguments) -> None:
     *_EXPORT,
     _OUTPUT,
     _option("--resume", "keep the stages that are finished and current", action="store_true"),
+    _option("--reread", "reconcile by reading every folder once more", action="store_true"),
 )
 def _chain(spark: SparkSession, args: Arguments) -> None:
     """Run cleaning, features and reports in turn, and reconcile their rows and sales."""
     chain = StageChain(spark, args.input, args.output, **_csv_options(args))
     _print({"stages_run": chain.run(resume=args.resume)})
-    chain.reconcile().show(truncate=False)
+    chain.reconcile(reread=args.reread).show(truncate=False)
 
 
 @_command("filter-options", *_ITEMS, _SHOW)
@@ -260,6 +262,13 @@ def _restate(spark: SparkSession, args: Arguments) -> None:
     _show(report.read().orderBy("order_year", "order_month"), args)
 
 
+@_command("stream-land", *_STREAM)
+def _stream_land(spark: SparkSession, args: Arguments) -> None:
+    """Load arriving CSV files of differing layouts into one table, and list the refused ones."""
+    delivered = read_csv_inbox(spark, args.inbox, args.max_batch_bytes)
+    delivery_streams.start_landing(delivered, args.output, args.every).awaitTermination()
+
+
 @_command("stream-clean", *_STREAM)
 def _stream_clean(spark: SparkSession, args: Arguments) -> None:
     """Add each new item of arriving export records to the clean folder, once."""

@@ -12,7 +12,8 @@ import string
 from orderloom.functions.export_fields import is_number_text
 from orderloom.schema import CSV_HEADERS
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?:{_BYTE_ORDER_MARK})?+((?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+)"
 
@@ -31,6 +32,11 @@ def split_fields(record: str) -> str:
     return f"""if(contains({record}, '"'), {around_quotes}, split({record}, ',', -1))"""
 
 
+def ends_inside_quotes(line: str) -> str:
+    """The line is the start of a record whose last field is quoted and goes on in the next line."""
+    return rf"""{line} RLIKE r'\A(?:(?:{_OPENED}"|[^",]*+),)*+{_OPENED}\z'"""
+
+
 def field_value(field: str) -> str:
     """A field without its quoting; null if that leaves nothing."""
     return f"""

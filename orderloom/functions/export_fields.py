@@ -21,7 +21,7 @@ def is_finite(number: str) -> str:
 
 def is_number_text(text: str) -> str:
     """Plain or scientific notation of a finite number, maybe padded with spaces."""
-    return f"({text} RLIKE {_NUMBER} AND {is_finite(f'try_cast({text} AS double)')})"
+    return f"({read_double(text)} IS NOT NULL)"
 
 
 def read_text(text: str) -> str:
@@ -30,13 +30,24 @@ def read_text(text: str) -> str:
 
 
 def read_double(text: str) -> str:
-    """The number spelled by the text. Adding zero turns -0 into 0."""
-    return f"CASE WHEN {is_number_text(text)} THEN try_cast({text} AS double) + 0D END"
+    """The number spelled by the text. Adding zero turns -0 into 0.
+
+    Spark's cast also takes other padding, letters as in ``3d`` or ``NaN``, and numbers that
+    overflow. Short text without padding and letters is none of these and skips the costly pattern.
+    """
+    number = f"try_cast({text} AS double)"
+    is_plain = f"""
+        octet_length({text}) < 300 AND lower({text}) = upper({text})
+        AND {text} >= '!' AND substring({text}, -1) >= '!'"""
+    is_checked = f"{text} RLIKE {_NUMBER} AND {is_finite(number)}"
+    return f"CASE WHEN ({is_plain}) OR ({is_checked}) THEN {number} + 0D END"
 
 
 def read_int(text: str) -> str:
     """The number spelled by the text, cut toward zero; null beyond 32 bits."""
-    return f"CASE WHEN {text} RLIKE {_NUMBER} THEN try_cast(try_cast({text} AS double) AS int) END"
+    return f"""
+        CASE WHEN octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9' THEN int({text})
+             WHEN {text} RLIKE {_NUMBER} THEN try_cast(try_cast({text} AS double) AS int) END"""
 
 
 def read_date(text: str) -> str:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from orderloom.functions.export_fields import is_finite
 from orderloom.schema import Shape, ddl
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '_misfit')"""
 
 # The types that a field can be inferred to have; each holds all values of those before it.
 WIDENING_TYPES = ("bigint", "double", "string")
@@ -19,11 +22,15 @@ def is_blank(line: str) -> str:
 def is_object(line: str) -> str:
     """The line is exactly one complete JSON object.
 
-    ``from_json`` stops reading after the first value. Putting the line in an array before a second
-    element makes it read on, so that text after the object is noticed.
+    ``from_json`` stops reading after the first value. Putting the line in an array before an end
+    mark makes it read on, so that text after the object is noticed. The mark holds the hash of the
+    line, which the line itself cannot imitate.
     """
-    parsed = f"from_json(concat('[', {line}, ',null]'), 'array<struct<>>', {_STANDARD_JSON})"
-    return f"({parsed} <=> array(struct(), NULL))"
+    mark = f"string(xxhash64({line}))"
+    listed = f"""concat('[', {line}, ',{{"_end":"', {mark}, '"}}]')"""
+    objects = f"from_json({listed}, 'array<struct<_end string>>', {_STANDARD_JSON})"
+    are_marks = f"transform({objects}, it -> if(it IS NULL, NULL, it._end <=> {mark}))"
+    return f"({are_marks} <=> array(false, true))"
 
 
 def stored_shape(shape: Shape) -> Shape:
@@ -33,7 +40,18 @@ def stored_shape(shape: Shape) -> Shape:
 
 def parse_object(line: str, shape: Shape) -> str:
     """The line as a struct; fields that are absent or do not fit their type are null."""
-    return f"from_json({line}, '{ddl(stored_shape(shape))}', {_STANDARD_JSON})"
+    return f"from_json({line}, '{ddl(stored_shape(shape))}, _misfit string', {_STANDARD_JSON})"
+
+
+def is_parsed_whole(line: str, parsed: str) -> str:
+    """A cheap proof of ``is_object`` that most lines pass, from their ``parse_object``.
+
+    The parser met no fault, and the only brace that it can have stopped at is the last character.
+    """
+    before_brace = f"substring_index({line}, '}}', 1)"
+    return f"""(
+        {parsed}._misfit IS NULL AND startswith({line}, '{{')
+        AND octet_length({before_brace}) + 1 = octet_length({line}))"""
 
 
 def wall_clock(text: str) -> str:

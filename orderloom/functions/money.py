@@ -18,6 +18,11 @@ def from_cents(cents: str) -> str:
     return f"({rounded(cents, 0)} / 100)"
 
 
+def exact_sum(amount: str) -> str:
+    """The aggregate that adds up an amount, to the cent; null without values."""
+    return from_cents(f"sum({to_cents(amount)})")
+
+
 def to_the_cent(amount: str) -> str:
     """One amount with two decimals. Most have no more, and skip Spark's costly ``round``."""
     return f"if(rint({amount} * 100) / 100 = {amount}, {amount}, round({amount}, 2))"

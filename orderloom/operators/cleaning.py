@@ -22,9 +22,13 @@ def typed(records: DataFrame, *carried: str) -> DataFrame:
     return records.selectExpr(*(f"{read_field(name)} AS {name}" for name in ITEM_FIELDS), *carried)
 
 
-def complete(items: DataFrame) -> DataFrame:
-    """The typed items that have all critical fields."""
-    return items.where(IS_COMPLETE)
+def complete_items(records: DataFrame, *carried: str) -> DataFrame:
+    """The ``typed`` records that have all critical fields.
+
+    Spark would move the condition ahead of the typing and so read those fields twice. It moves no
+    condition past a generator.
+    """
+    return typed(records, *carried).selectExpr("inline(array(struct(*)))").where(IS_COMPLETE)
 
 
 def distinct_items(records: DataFrame) -> DataFrame:
@@ -38,12 +42,12 @@ def distinct_items(records: DataFrame) -> DataFrame:
 
 def clean(distinct: DataFrame) -> DataFrame:
     """The clean table: the complete ones among distinct typed items, with their labels."""
-    return with_labels(complete(distinct).selectExpr(*ITEM_FIELDS))
+    return with_labels(distinct.where(IS_COMPLETE).selectExpr(*ITEM_FIELDS))
 
 
 def sightings(records: DataFrame) -> DataFrame:
     """One row per complete record: its item, seen once at the time of its export."""
-    return complete(typed(records, "exported_at")).selectExpr(
+    return complete_items(records, "exported_at").selectExpr(
         *ITEM_FIELDS,
         "1L AS copies",
         "exported_at AS first_exported_at",

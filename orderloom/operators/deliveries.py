@@ -34,6 +34,11 @@ def check_headers(deliveries: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def refused_files(deliveries: DataFrame) -> DataFrame:
+    """The files that cannot be loaded, with their names and the fields that they lack or repeat."""
+    return check_headers(deliveries, "file_name").where("NOT is_accepted").drop("is_accepted")
+
+
 def landing_rows(deliveries: DataFrame) -> DataFrame:
     """The item fields, as text, of every record in an accepted file, bound by its own header."""
     accepted = deliveries.selectExpr("file_id", "csv_text", f"{_NAMED_FIELDS} AS named").where(

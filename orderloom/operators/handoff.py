@@ -21,16 +21,16 @@ LINE_KIND = f"""
 _INFERRED_AS = {"int": "bigint", "double": "double", "string": "string", "timestamp_ntz": "string"}
 
 
-def with_kind(lines: DataFrame) -> DataFrame:
-    """Add ``line_kind``: 'object', 'blank' or 'broken'."""
-    return lines.selectExpr("*", f"{LINE_KIND} AS line_kind")
+def parse(lines: DataFrame) -> DataFrame:
+    """Add the ``item`` that each line spells, and ``line_kind``: 'object', 'blank' or 'broken'."""
+    items = lines.selectExpr("*", f"{json_text.parse_object('json_text', CLEAN)} AS item")
+    is_whole = json_text.is_parsed_whole("json_text", "item")
+    return items.selectExpr("*", f"if({is_whole}, 'object', {LINE_KIND}) AS line_kind")
 
 
-def clean_items(kinded: DataFrame, *carried: str) -> DataFrame:
-    """The carried columns and the clean item of every complete object among ``with_kind`` lines."""
-    objects = kinded.where("line_kind = 'object'").selectExpr(
-        *carried, f"{json_text.parse_object('json_text', CLEAN)} AS item"
-    )
+def clean_items(parsed: DataFrame, *carried: str) -> DataFrame:
+    """The carried columns and the clean item of every complete object among parsed lines."""
+    objects = parsed.where("line_kind = 'object'")
     return objects.selectExpr(
         *carried,
         *(
@@ -45,7 +45,7 @@ def check_files(lines: DataFrame) -> DataFrame:
     if lines.where(IS_INPUT).isEmpty():
         raise MissingInputError("The hand-off holds no .json file; run the cleaning job.")
     return (
-        with_kind(lines)
+        lines.selectExpr("*", f"{LINE_KIND} AS line_kind")
         .groupBy("file_name")
         .agg(
             F.expr(f"{IS_INPUT} AS is_input"),
@@ -70,7 +70,7 @@ def field_drift(lines: DataFrame) -> DataFrame:
         .selectExpr("file_name", f"explode({name_array(CLEAN)}) AS field_name")
     )
     fields = (
-        _field_values(inputs.where(IS_OBJECT))
+        _field_values(inputs)
         .unionByName(known, allowMissingColumns=True)
         .groupBy("file_name", "field_name")
     )
@@ -84,13 +84,15 @@ def field_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_values(objects: DataFrame) -> DataFrame:
-    """One row per non-null top-level value; of a repeated name only the last counts."""
-    last_first = objects.selectExpr(
-        "file_name", f"reverse({json_text.tagged_members('json_text')}) AS members"
-    ).selectExpr("file_name", "members.key AS names", "members.value AS texts")
+def _field_values(lines: DataFrame) -> DataFrame:
+    """One row per non-null top-level value of an object; of a repeated name the last counts."""
+    listed = f"if({IS_OBJECT}, {json_text.tagged_members('json_text')}, NULL)"
+    last_first = lines.selectExpr("file_name", f"reverse({listed}) AS members").selectExpr(
+        "file_name", "members.key AS names", "members.value AS texts"
+    )
     members = last_first.selectExpr("file_name", "names", "posexplode_outer(texts) AS (at, text)")
-    return members.where("text IS NOT NULL AND array_position(names, names[at]) = at + 1").selectExpr(
+    counting = members.where("text IS NOT NULL AND array_position(names, names[at]) = at + 1")
+    return counting.selectExpr(
         "file_name",
         f"{json_text.untagged('names[at]')} AS field_name",
         f"{json_text.narrowest_type('text')} AS narrowest",

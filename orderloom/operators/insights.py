@@ -1,4 +1,4 @@
-"""Analyses that go beyond the standard reports. All take items with features."""
+"""Analyses of sales, routes and customers beyond the standard reports, over items with features."""
 
 from __future__ import annotations
 
@@ -43,41 +43,6 @@ def segment_profitability(items: DataFrame) -> DataFrame:
     return _SEGMENTS.of(items)
 
 
-def quarterly_delivery_performance(items: DataFrame) -> DataFrame:
-    """Punctuality, efficiency and exact delay percentiles per quarter and shipping mode.
-
-    Delays are whole days, so the percentiles are read from a histogram with a row per number of
-    days; the items themselves are never sorted.
-    """
-    keys = ("order_year", "order_quarter", "shipping_mode")
-    histogram = items.groupBy(*keys, "shipping_delay").agg(
-        F.expr("count(*) AS items"),
-        F.expr("count(shipping_delay) AS timed"),
-        F.expr("count_if(delivery_performance = 'On or Ahead') AS punctual"),
-        F.expr("count_if(high_risk_delivery = 'Yes') AS high_risk"),
-        F.expr("sum(shipping_efficiency) AS efficiency_sum"),
-        F.expr("count(shipping_efficiency) AS efficiency_count"),
-    )
-    group = f"PARTITION BY {', '.join(keys)}"
-    cumulated = histogram.selectExpr(
-        "*",
-        f"sum(timed) OVER ({group} ORDER BY shipping_delay) AS timed_so_far",
-        f"sum(timed) OVER ({group}) AS timed_in_all",
-    )
-
-    def percentile(percent: int) -> str:
-        return f"min(if(100 * timed_so_far >= {percent} * timed_in_all, shipping_delay, NULL))"
-
-    return cumulated.groupBy(*keys).agg(
-        F.expr("sum(punctual) AS on_or_ahead_orders"),
-        F.expr("sum(items - punctual) AS delayed_orders"),
-        F.expr("sum(high_risk) AS high_risk_orders"),
-        F.expr("try_divide(sum(efficiency_sum), sum(efficiency_count)) AS avg_shipping_efficiency"),
-        F.expr(f"{percentile(50)} AS median_delay"),
-        F.expr(f"{percentile(95)} AS p95_delay"),
-    )
-
-
 def route_performance(items: DataFrame) -> DataFrame:
     """Delay and late rate of every route, beside the late rate of its destination country."""
     countries = _DESTINATIONS.of(items).withColumnRenamed("order_country", "destination")

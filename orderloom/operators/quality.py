@@ -7,25 +7,18 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.conditions import names_where
 from orderloom.functions.export_fields import is_missing, is_unreadable
-from orderloom.operators.cleaning import IS_COMPLETE, complete, typed
+from orderloom.operators.cleaning import complete_items
+from orderloom.operators.scaling import broadcast_if_small
 from orderloom.schema import CRITICAL_FIELDS, ITEM, ITEM_FIELDS
+from orderloom.sources.workspace import checkpointed
 
-DUPLICATE_COUNTS = ("rows_before", "rows_after", "duplicates_removed")
-
-
-def cleaning_profile(distinct: DataFrame) -> DataFrame:
-    """One row that describes the result of ``distinct_items``, from a single pass.
-
-    It holds the ``DUPLICATE_COUNTS``, the number of ``complete_rows`` and, under the name of each
-    item field, the number of distinct items in which that field is null.
-    """
-    return distinct.selectExpr(
-        "coalesce(sum(copies), 0) AS rows_before",
-        "count(*) AS rows_after",
-        "coalesce(sum(copies), 0) - count(*) AS duplicates_removed",
-        f"count_if({IS_COMPLETE}) AS complete_rows",
-        *(f"count(*) - count({name}) AS {name}" for name in ITEM_FIELDS),
-    )
+# Aggregates over the result of ``distinct_items``.
+DUPLICATE_COUNTS = (
+    "coalesce(sum(copies), 0) AS rows_before",
+    "count(*) AS rows_after",
+    "coalesce(sum(copies), 0) - count(*) AS duplicates_removed",
+)
+NULL_COUNTS = tuple(f"count_if({name} IS NULL) AS {name}" for name in ITEM_FIELDS)
 
 
 def unreadable_values(records: DataFrame) -> DataFrame:
@@ -56,8 +49,14 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def merged_items(records: DataFrame) -> DataFrame:
-    """Groups of different items that agree in all fields, and the sales lost by merging them."""
-    per_id = complete(typed(records, "order_item_id")).groupBy(*ITEM_FIELDS, "order_item_id")
+    """Groups of different items that agree in all fields, and the sales lost by merging them.
+
+    A first pass shuffles only a hash of the fields. The few records whose hash occurs under several
+    ids are then compared in full, so a collision of hashes cannot change the result.
+    """
+    items = complete_items(records, "order_item_id").withColumn("digest", F.xxhash64(*ITEM_FIELDS))
+    suspects = _in_groups_where(items, "digest", "min(order_item_id) < max(order_item_id)")
+    per_id = suspects.groupBy(*ITEM_FIELDS, "order_item_id")
     groups = per_id.agg(F.expr("count(*) AS copies")).groupBy(*ITEM_FIELDS)
     return (
         groups.agg(
@@ -79,14 +78,18 @@ def merged_items(records: DataFrame) -> DataFrame:
 
 
 def conflicting_versions(records: DataFrame) -> DataFrame:
-    """Items exported in several versions, which cleaning keeps and reports count repeatedly."""
+    """Items exported in several versions, which cleaning keeps and reports count repeatedly.
+
+    A first pass over the ids alone finds those that repeat; only their records are typed.
+    """
 
     def differs(name: str) -> str:
         return f"min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1"
 
     identified = records.where("order_item_id IS NOT NULL")
+    repeated = _in_groups_where(identified, "order_item_id", "count(*) > 1")
     versions = (
-        complete(typed(identified, "order_item_id", "exported_at"))
+        complete_items(repeated, "order_item_id", "exported_at")
         .groupBy("order_item_id", *ITEM_FIELDS)
         .agg(F.expr("max(exported_at) AS exported_at"))
     )
@@ -99,3 +102,9 @@ def conflicting_versions(records: DataFrame) -> DataFrame:
         )
         .where("version_count > 1")
     )
+
+
+def _in_groups_where(rows: DataFrame, key: str, condition: str) -> DataFrame:
+    """The rows whose group meets a condition on aggregates."""
+    keys = rows.groupBy(key).agg(F.expr(f"{condition} AS is_met")).where("is_met").select(key)
+    return rows.join(broadcast_if_small(checkpointed(keys)), key, "left_semi")

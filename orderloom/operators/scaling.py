@@ -18,22 +18,29 @@ Result = TypeVar("Result")
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of a few files among all cores, ahead of costly work on each row.
 
-    Only an input with at most one split per core is shuffled; anything larger is left alone.
+    Only an input that would leave half of the cores idle is shuffled. The splits of a Parquet file
+    may be empty, as a row group is never divided, so where there are few the busy ones are counted.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
-    return scan
+    busy = scan.rdd.getNumPartitions()
+    if cores / 2 < busy <= cores and len(scan.inputFiles()) < busy:
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if busy <= cores / 2 else scan
 
 
-def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def is_small(side: DataFrame, max_bytes: int | None = None) -> bool:
+    """Measure whether one side of a join may be broadcast, by default up to ``BROADCAST_BYTES``."""
+    (size,) = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return size <= (BROADCAST_BYTES if max_bytes is None else max_bytes)
+
+
+def broadcast_if_small(side: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Measure one side of a join and mark it for broadcast if it fits.
 
     This spares the other side a shuffle where Spark cannot know the size beforehand. A side that
     does not fit is joined by shuffling, where adaptive execution splits the hot keys.
     """
-    (size,) = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(side) if size <= max_bytes else side
+    return F.broadcast(side) if is_small(side, max_bytes) else side.hint("merge")
 
 
 def run_together(

@@ -9,8 +9,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.errors import ReconciliationError
-from orderloom.functions.money import from_cents, to_cents
+from orderloom.errors import ReconciliationError, UnfinishedInputError
+from orderloom.functions.money import exact_sum
 from orderloom.operators.reports import REPORTS
 from orderloom.plans.cleaning import run_cleaning
 from orderloom.plans.features import run_features
@@ -61,25 +61,36 @@ class StageChain:
     def publish(self) -> dict:
         return run_reports(self.spark, self.feature_folder, self.report_folder)
 
-    def reconcile(self) -> DataFrame:
-        """Rows, items and sales of every stage, read back from its files.
+    def reconcile(self, *, reread: bool = True) -> DataFrame:
+        """Rows, items and sales of every stage; fails unless they agree from cleaning onward.
 
-        Fails unless all stages from cleaning onward account for the same number of items.
+        Without ``reread`` the two large folders are described by the figures taken as they were
+        written. That is enough right after a run, where each stage has read the one before.
         """
-        tables = {
-            "clean": read_json_lines(self.spark, self.clean_folder, CLEAN),
-            "features": read_json_lines(self.spark, self.feature_folder, FEATURES),
-            **{name: read_report(self.spark, self.report_folder, name) for name in REPORTS},
-        }
-        written = reduce(DataFrame.union, map(_stage_totals, tables, tables.values())).collect()
-        item_counts = {stage.stage: stage.item_count for stage in written}
+        cleaned = self._result(self.clean_folder)
+        tables = {name: read_report(self.spark, self.report_folder, name) for name in REPORTS}
+        totals = {}
+        for stage, folder, shape in (
+            ("clean", self.clean_folder, CLEAN),
+            ("features", self.feature_folder, FEATURES),
+        ):
+            noted = self._result(folder)
+            totals[stage] = (noted["rows_written"], noted["rows_written"], noted["total_sales"])
+            if reread:
+                tables[stage] = read_json_lines(self.spark, folder, shape)
+        read_back = reduce(DataFrame.union, map(_stage_totals, tables, tables.values()))
+        totals |= {stage: figures for stage, *figures in read_back.collect()}
+
+        item_counts = {stage: items for stage, (_, items, _) in totals.items()}
         if len(set(item_counts.values())) > 1:
             raise ReconciliationError(f"The stages disagree on the number of items: {item_counts}")
-        cleaned = files.read_note(self.spark, f"{self.clean_folder}/{_STAGE_NOTE}")["result"]
-        read = {"raw": cleaned["raw_rows"], "distinct": cleaned["distinct_rows"]}
+        intake = {"raw": cleaned["raw_rows"], "distinct": cleaned["distinct_rows"]}
         return small_frame(
             self.spark,
-            [(stage, rows, rows, None) for stage, rows in read.items()] + written,
+            [
+                *((stage, rows, rows, None) for stage, rows in intake.items()),
+                *((stage, *figures) for stage, figures in totals.items()),
+            ],
             "stage string, row_count bigint, item_count bigint, total_sales double",
         )
 
@@ -87,26 +98,30 @@ class StageChain:
         self, work: Callable[[], dict], source: str, outputs: Sequence[str], *, resume: bool
     ) -> bool:
         made_from = f"{source}: {files.fingerprint(self.spark, source)}"
-        notes = [f"{folder}/{_STAGE_NOTE}" for folder in outputs]
-        if resume and all(self._made_from(note) == made_from for note in notes):
+        if resume and all(self._note(folder).get("made_from") == made_from for folder in outputs):
             log.info("Keeping %s, which is up to date.", ", ".join(outputs))
             return False
-        result = work()
-        for note in notes:
-            files.write_note(self.spark, note, {"made_from": made_from, "result": result})
+        note = {"made_from": made_from, "result": work()}
+        for folder in outputs:
+            files.write_note(self.spark, f"{folder}/{_STAGE_NOTE}", note)
         return True
 
-    def _made_from(self, note: str) -> str | None:
-        if not files.exists(self.spark, note):
-            return None
-        return files.read_note(self.spark, note)["made_from"]
+    def _note(self, folder: str) -> dict:
+        """What the stage that wrote the folder noted; nothing if it did not finish."""
+        location = f"{folder}/{_STAGE_NOTE}"
+        return files.read_note(self.spark, location) if files.exists(self.spark, location) else {}
+
+    def _result(self, folder: str) -> dict:
+        if not (note := self._note(folder)):
+            raise UnfinishedInputError(f"The stage that writes {folder} has not finished.")
+        return note["result"]
 
 
 def _stage_totals(stage: str, table: DataFrame) -> DataFrame:
     columns = table.columns
     items = "coalesce(sum(total_orders), 0)" if "total_orders" in columns else "count(*)"
     sales = next((name for name in ("sales_per_customer", "total_sales") if name in columns), None)
-    total = from_cents(f"sum({to_cents(sales)})") if sales else "double(NULL)"
+    total = exact_sum(sales) if sales else "double(NULL)"
     return table.selectExpr(
         f"'{stage}' AS stage",
         "count(*) AS row_count",

@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.errors import ReconciliationError
+from orderloom.functions.conditions import all_present
+from orderloom.functions.export_fields import read_field
+from orderloom.functions.money import exact_sum
 from orderloom.operators import cleaning, quality
-from orderloom.operators.scaling import run_together, spread
-from orderloom.schema import ITEM_FIELDS
+from orderloom.schema import CRITICAL_FIELDS, ITEM_FIELDS
 from orderloom.sources import files
 from orderloom.sources.exports import read_export
-from orderloom.sources.json_lines import read_lines, write_json_lines
+from orderloom.sources.json_lines import write_and_count
 from orderloom.sources.parquet import write_parquet
-from orderloom.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -31,33 +33,33 @@ class CleaningResult:
     final_rows: int
     final_columns: int
     rows_written: int
+    total_sales: float | None
 
 
 def run_cleaning(spark: SparkSession, export: str, output: str, **csv_options) -> CleaningResult:
     """Replace the output folder with the export's typed, distinct, complete items as JSON lines.
 
-    The export is parsed and shuffled once; the counts and the output both come from a checkpoint
-    of its distinct items.
+    The export is read once and shuffled once; all counts are taken on the way to the output.
     """
     files.require_apart(spark, export, output)
-    records = spread(read_export(spark, export, **csv_options))
-    distinct = checkpointed(cleaning.distinct_items(records))
-    clean = cleaning.clean(distinct)
-    profile, _ = run_together(
-        spark, [quality.cleaning_profile(distinct).first, lambda: write_json_lines(clean, output)]
-    )
+    distinct = cleaning.distinct_items(read_export(spark, export, **csv_options))
+    complete_rows = f"count_if({cleaning.IS_COMPLETE}) AS complete_rows"
+    figures = [*quality.DUPLICATE_COUNTS, *quality.NULL_COUNTS, complete_rows]
+    before_drop = Observation()
+    clean = cleaning.clean(distinct.observe(before_drop, *map(F.expr, figures)))
+    written = write_and_count(clean, output, f"{exact_sum('sales_per_customer')} AS total_sales")
+
+    profile = before_drop.get
     result = CleaningResult(
-        raw_rows=profile.rows_before,
-        distinct_rows=profile.rows_after,
-        duplicates_removed=profile.duplicates_removed,
+        raw_rows=profile["rows_before"],
+        distinct_rows=profile["rows_after"],
+        duplicates_removed=profile["duplicates_removed"],
         null_counts={name: profile[name] for name in ITEM_FIELDS},
-        final_rows=profile.complete_rows,
+        final_rows=profile["complete_rows"],
         final_columns=len(clean.columns),
-        rows_written=read_lines(spark, output).count(),
+        **written,
     )
     log.info("Cleaned %s into %s: %s", export, output, result)
-    if result.rows_written != result.final_rows:
-        raise ReconciliationError(f"{output} does not hold the rows that were cleaned: {result}")
     return result
 
 
@@ -66,12 +68,14 @@ def quarantine(records: DataFrame, output: str) -> DataFrame:
 
     Fails unless the stored records and those that cleaning accepts add up to the input.
     """
-    counts = cleaning.typed(records).selectExpr("count(*)", f"count_if({cleaning.IS_COMPLETE})")
-    stored, (received, accepted) = run_together(
-        records.sparkSession,
-        [lambda: write_parquet(quality.rejected_records(records), output), counts.first],
+    intake = Observation()
+    counted = records.observe(
+        intake,
+        F.expr("count(*) AS received"),
+        F.expr(f"count_if({all_present(map(read_field, CRITICAL_FIELDS))}) AS accepted"),
     )
-    rejected = stored.count()
+    stored = write_parquet(quality.rejected_records(counted), output)
+    received, accepted, rejected = intake.get["received"], intake.get["accepted"], stored.count()
     log.info("Of %d records, %d are accepted and %d in %s.", received, accepted, rejected, output)
     if accepted + rejected != received:
         raise ReconciliationError(

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.errors import ReconciliationError
+from orderloom.functions.money import exact_sum
 from orderloom.operators import handoff
 from orderloom.operators.features import with_features
-from orderloom.operators.scaling import run_together
 from orderloom.sources import files
-from orderloom.sources.json_lines import read_lines, write_json_lines
+from orderloom.sources.json_lines import read_lines, write_and_count
 from orderloom.sources.parquet import write_parquet
 
 log = logging.getLogger(__name__)
@@ -20,10 +20,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FeatureResult:
+    """What a run read, wrote and left out."""
+
     feature_rows: int
     rows_written: int
     blank_lines: int
     broken_lines: int
+    total_sales: float | None = None
 
 
 def run_features(
@@ -31,23 +34,21 @@ def run_features(
 ) -> FeatureResult:
     """Replace the output folder with the clean items and their features, as JSON lines.
 
-    Lines that are not one complete JSON object are counted and left out.
+    It takes one pass and no shuffle. Lines that are not one complete JSON object are counted and
+    left out.
     """
     files.require_apart(spark, clean_folder, output)
-    lines = handoff.with_kind(read_lines(spark, clean_folder, unmarked=unmarked))
-    features = with_features(handoff.clean_items(lines))
-    kinds = lines.groupBy("line_kind").count()
-    counts, _ = run_together(spark, [kinds.collect, lambda: write_json_lines(features, output)])
-    by_kind = dict(counts)
-    result = FeatureResult(
-        feature_rows=by_kind.get("object", 0),
-        rows_written=read_lines(spark, output).count(),
-        blank_lines=by_kind.get("blank", 0),
-        broken_lines=by_kind.get("broken", 0),
+    intake = Observation()
+    lines = handoff.parse(read_lines(spark, clean_folder, unmarked=unmarked)).observe(
+        intake,
+        F.expr("count_if(line_kind = 'object') AS feature_rows"),
+        F.expr("count_if(line_kind = 'blank') AS blank_lines"),
+        F.expr("count_if(line_kind = 'broken') AS broken_lines"),
     )
+    features = with_features(handoff.clean_items(lines))
+    written = write_and_count(features, output, f"{exact_sum('sales_per_customer')} AS total_sales")
+    result = FeatureResult(**intake.get, **written)
     log.info("Added features to %s in %s: %s", clean_folder, output, result)
-    if result.rows_written != result.feature_rows:
-        raise ReconciliationError(f"{output} does not hold a row for each clean item: {result}")
     return result
 
 

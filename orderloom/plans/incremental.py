@@ -18,7 +18,7 @@ from orderloom.operators import changes as feed
 from orderloom.operators import cleaning
 from orderloom.operators.features import with_features, with_partial_features
 from orderloom.operators.reports import MONTHLY_SALES
-from orderloom.operators.scaling import run_together
+from orderloom.operators.scaling import is_small, run_together
 from orderloom.sources.parquet import write_parquet
 from orderloom.sources.snapshots import SnapshotTable
 from orderloom.sources.workspace import checkpointed
@@ -76,7 +76,8 @@ class ItemStore:
         """Merge the valid changes and set the others aside; false if the load was applied before.
 
         A scan of ids and dates finds the months in which the changed items lie. Only those months
-        and the ones that items move to are rewritten, and their other rows are not shuffled.
+        and the ones that items move to are rewritten. If the ids of the changed items are few
+        enough to broadcast, the other rows of these months are copied without a shuffle.
         """
         if self.table.has_load(load_name):
             return False
@@ -90,10 +91,16 @@ class ItemStore:
         )
         moved = checkpointed(feed.movements(self.table.read(), proposed, ["order_date"]))
         months = self.table.parts_of(moved)
-        replaced = feed.item_ids(moved.where("sign > 0"))
+        replaced = moved.where("sign > 0").select("order_item_id")
+        fits = is_small(replaced)
+        replaced = replaced.hint("broadcast" if fits else "merge")
         kept = self.table.read(months).join(replaced, "order_item_id", "left_anti")
         winners = proposed.join(replaced, "order_item_id", "left_semi")
-        self.table.commit(kept.unionByName(_by_month(winners)), load_name, replacing=months)
+        if fits:
+            merged = kept.unionByName(_by_month(winners))
+        else:
+            merged = _by_month(kept.unionByName(winners))
+        self.table.commit(merged, load_name, replacing=months)
         return True
 
     def read(self) -> DataFrame:

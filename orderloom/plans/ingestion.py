@@ -6,11 +6,12 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from orderloom.operators.deliveries import PREVIEW_RECORDS, check_headers, landing_rows
+from orderloom.functions import csv_text
+from orderloom.operators.deliveries import PREVIEW_RECORDS, landing_rows, refused_files
 from orderloom.operators.scaling import run_together
-from orderloom.sources.exports import read_csv
+from orderloom.sources.exports import read_csv, scan_csv
 from orderloom.sources.parquet import write_parquet
 
 
@@ -26,9 +27,15 @@ class Landing(NamedTuple):
 
 
 def describe_export(spark: SparkSession, export: str, **csv_options) -> ExportDescription:
-    """Size, inferred schema and first records of one CSV export, however large it is."""
-    records = read_csv(spark, export, infer_types=True, **csv_options)
-    return ExportDescription(records.count(), records.schema, records.limit(PREVIEW_RECORDS))
+    """Size, inferred schema and first records of one CSV export of any size, from one pass."""
+    records = read_csv(spark, export, **csv_options)
+    numbered = [f"column_{position}" for position in range(len(records.columns))]
+    widest = [f"max({csv_text.narrowest_type(column)})" for column in numbered]
+    row_count, *places = records.toDF(*numbered).selectExpr("count(*)", *widest).first()
+    types = ["string" if place is None else csv_text.WIDENING_TYPES[place] for place in places]
+    schema = StructType(list(map(StructField, records.columns, map(DataType.fromDDL, types))))
+    preview = scan_csv(spark, export, **csv_options).limit(PREVIEW_RECORDS)
+    return ExportDescription(row_count, schema, preview)
 
 
 def land_deliveries(deliveries: DataFrame, output: str) -> Landing:
@@ -36,9 +43,8 @@ def land_deliveries(deliveries: DataFrame, output: str) -> Landing:
 
     The other files are listed in ``<output>/refused`` with the fields that they lack or repeat.
     """
-    refusals = check_headers(deliveries, "file_name").where("NOT is_accepted").drop("is_accepted")
     writes = [
         partial(write_parquet, landing_rows(deliveries), f"{output}/records"),
-        partial(write_parquet, refusals, f"{output}/refused"),
+        partial(write_parquet, refused_files(deliveries), f"{output}/refused"),
     ]
     return Landing(*run_together(deliveries.sparkSession, writes))

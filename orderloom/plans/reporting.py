@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.operators import dashboard, estimates
 from orderloom.operators.reports import REPORTS
@@ -18,7 +19,7 @@ from orderloom.sources.items import read_items
 from orderloom.sources.json_lines import (
     ROWS_PER_FILE,
     read_json_lines,
-    read_lines,
+    write_and_count,
     write_json_lines,
 )
 from orderloom.sources.parquet import write_parquet
@@ -48,14 +49,16 @@ def run_reports(
     items = read_items(spark, items_location, unmarked=unmarked)
     for name in REPORTS:
         files.require_apart(spark, items_location, f"{output}/{name}")
-    tallies = checkpointed(tally_together(items, REPORTS))
-    sizes = dict.fromkeys(REPORTS, 0) | dict(tallies.groupBy("summary").count().collect())
+    groups = Observation()
+    counts = [F.expr(f"count_if(summary = '{name}') AS {name}") for name in REPORTS]
+    tallies = checkpointed(tally_together(items, REPORTS).observe(groups, *counts))
+    sizes = groups.get
 
     def publish(name: str) -> None:
         summary = REPORTS[name]
         rows = summary.finish(tallies.where(f"summary = '{name}'"))
         if sizes[name] <= ROWS_PER_FILE:
-            ordered = rows.repartition(1).sortWithinPartitions(*summary.order())
+            ordered = rows.coalesce(1).sortWithinPartitions(*summary.order())
         else:
             ordered = rows.orderBy(*summary.order())
         write_json_lines(ordered, f"{output}/{name}")
@@ -103,8 +106,7 @@ def export_views(items: DataFrame, views: DataFrame, output: str) -> DataFrame:
 
 
 def export_json(rows: DataFrame, output: str) -> int:
-    """Replace the output with the rows as JSON lines, and return how many lines it then holds."""
-    write_json_lines(rows, output)
-    written = read_lines(rows.sparkSession, output).count()
+    """Replace the output with the rows as JSON lines, and return how many were written."""
+    written = write_and_count(rows, output)["rows_written"]
     log.info("Exported %d rows to %s.", written, output)
     return written

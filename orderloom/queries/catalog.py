@@ -15,6 +15,7 @@ from orderloom.queries import (
     models,
     quality,
     reports,
+    service,
     stages,
     streams,
 )
@@ -26,6 +27,7 @@ _MODULES = (
     stages,
     quality,
     reports,
+    service,
     dashboard,
     maintenance,
     streams,

@@ -1,26 +1,26 @@
-"""Queries on what cleaning removes, merges or misses in the raw export."""
+"""Queries on what cleaning removes, merges or misses, and on what the item store then holds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import cleaning, quality
+from orderloom.operators import cleaning, profiling, quality
 from orderloom.plans.cleaning import quarantine
 from orderloom.queries import _inputs
-from orderloom.schema import ITEM_FIELDS
+from orderloom.sources.tables import read_table
 from orderloom.sources.workspace import new_folder
 
 
 def duplicate_stats(spark: SparkSession, tables: str) -> DataFrame:
     """How many raw records cleaning removes as duplicates."""
     distinct = cleaning.distinct_items(_inputs.records(spark, tables))
-    return quality.cleaning_profile(distinct).selectExpr(*quality.DUPLICATE_COUNTS)
+    return distinct.selectExpr(*quality.DUPLICATE_COUNTS)
 
 
 def null_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Nulls per field among the distinct items, before the incomplete ones are dropped."""
     distinct = cleaning.distinct_items(_inputs.records(spark, tables))
-    return quality.cleaning_profile(distinct).selectExpr(*ITEM_FIELDS)
+    return distinct.selectExpr(*quality.NULL_COUNTS)
 
 
 def unreadable_values(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,3 +42,13 @@ def merged_items_audit(spark: SparkSession, tables: str) -> DataFrame:
 def conflicting_item_versions(spark: SparkSession, tables: str) -> DataFrame:
     """Items that survive de-duplication more than once because a later export changed them."""
     return quality.conflicting_versions(_inputs.records(spark, tables))
+
+
+def profile_item_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Size and schema of the item store, with the nulls and the range of values of each column."""
+    return profiling.column_profile(read_table(spark, tables, "order_items"))
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Names spelled in other case, spacing or accents, which split the groups of the reports."""
+    return profiling.spelling_variants(read_table(spark, tables, "order_items"))

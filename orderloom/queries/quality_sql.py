@@ -1,7 +1,7 @@
-"""The checks on the raw export in DuckDB SQL."""
+"""The checks on the raw export and the item store in DuckDB SQL."""
 
 from orderloom.queries.common_sql import DISTINCT, FIELDS, IS_COMPLETE, TYPED, read_field
-from orderloom.schema import CRITICAL_FIELDS, ITEM
+from orderloom.schema import CRITICAL_FIELDS, IDS, ITEM
 
 
 def _names(condition: str, names) -> str:
@@ -48,3 +48,37 @@ CONFLICTING_ITEM_VERSIONS_SQL = f"""
         max(exported_at) AS last_exported_at
     FROM {TYPED} WHERE {IS_COMPLETE} AND order_item_id IS NOT NULL
     GROUP BY order_item_id HAVING version_count >= 2"""
+
+_NUMBER_RANGE = "min(value)::DOUBLE AS min_number, max(value)::DOUBLE AS max_number"
+_OTHER_RANGES = {
+    "string": "count(*) FILTER (value = '') AS empty_count, max(length(value))::INT AS max_length",
+    "timestamp_ntz": "min(value) AS earliest, max(value) AS latest",
+}
+_COLUMN_PROFILES = " UNION ALL BY NAME ".join(
+    f"""SELECT {position} AS column_position, '{name}' AS column_name, '{sql_type}' AS data_type,
+            count(*) AS row_count, count(*) - count(value) AS null_count,
+            {_OTHER_RANGES.get(sql_type, _NUMBER_RANGE)}
+        FROM (SELECT {name} AS value FROM order_items)"""
+    for position, (name, sql_type) in enumerate({**IDS, **ITEM}.items(), start=1)
+)
+
+PROFILE_ITEM_STORE_SQL = f"""
+    SELECT column_position, column_name, data_type, row_count, null_count, empty_count, max_length,
+        min_number, max_number, earliest, latest
+    FROM ({_COLUMN_PROFILES})"""
+
+_SPELLINGS = " UNION ALL ".join(
+    f"SELECT '{name}' AS field_name, {name} AS spelling FROM order_items"
+    for name, sql_type in ITEM.items()
+    if sql_type == "string"
+)
+_UNACCENTED = r"regexp_replace(nfc_normalize(spelling), '[\x{C0}-\x{24F}\x{FFFD}]', '?', 'g')"
+
+SPELLING_VARIANTS_SQL = rf"""
+    WITH spellings AS (
+        SELECT *, count(*) AS items, lower(regexp_replace({_UNACCENTED}, '\s|\pZ', '', 'g')) AS name
+        FROM ({_SPELLINGS}) GROUP BY ALL),
+    usual AS (SELECT DISTINCT ON (field_name, name) * FROM spellings ORDER BY items DESC, spelling)
+    SELECT field_name, own.spelling, own.items, usual.spelling AS usual_spelling,
+        usual.items AS usual_items
+    FROM spellings own JOIN usual USING (field_name, name) WHERE own.spelling <> usual.spelling"""

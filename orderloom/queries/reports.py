@@ -43,11 +43,6 @@ def segment_profitability(spark: SparkSession, tables: str) -> DataFrame:
     return insights.segment_profitability(_inputs.items(spark, tables))
 
 
-def quarterly_delivery_performance(spark: SparkSession, tables: str) -> DataFrame:
-    """Punctuality, efficiency and the tail of delays per quarter and shipping mode."""
-    return insights.quarterly_delivery_performance(_inputs.items(spark, tables))
-
-
 def route_performance(spark: SparkSession, tables: str) -> DataFrame:
     """Delay and late rate per route, beside the destination country's own rate."""
     return insights.route_performance(_inputs.items(spark, tables))

@@ -58,19 +58,6 @@ SEGMENT_PROFITABILITY_SQL = f"""
         {money("benefit_per_order")} AS total_benefit, avg(profit_margin) AS avg_profit_margin
     FROM {ITEMS} GROUP BY ALL"""
 
-QUARTERLY_DELIVERY_PERFORMANCE_SQL = f"""
-    SELECT * EXCLUDE (delays),
-        delays[(len(delays) * 50 + 99) // 100] AS median_delay,
-        delays[(len(delays) * 95 + 99) // 100] AS p95_delay
-    FROM (
-        SELECT order_year, order_quarter, shipping_mode,
-            count(*) FILTER (shipping_delay <= 0) AS on_or_ahead_orders,
-            count(*) FILTER (delivery_performance = 'Delayed') AS delayed_orders,
-            count(*) FILTER (late_delivery_risk = 1) AS high_risk_orders,
-            avg(shipping_efficiency) AS avg_shipping_efficiency,
-            list(shipping_delay ORDER BY shipping_delay) FILTER (shipping_delay NOTNULL) AS delays
-        FROM {ITEMS} GROUP BY ALL)"""
-
 ROUTE_PERFORMANCE_SQL = f"""
     SELECT customer_country, customer_city, order_country, order_city, count(*) AS total_orders,
         {money("order_item_total")} AS total_order_value, avg(shipping_delay) AS avg_shipping_delay,

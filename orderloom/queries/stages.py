@@ -39,7 +39,7 @@ def raw_to_reports(spark: SparkSession, tables: str) -> DataFrame:
     export = table_location(tables, "raw_order_items")
     chain = StageChain(spark, export, new_folder(spark, "chain"))
     chain.run()
-    return chain.reconcile()
+    return chain.reconcile(reread=False)
 
 
 def write_feature_store(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,10 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import LayoutError
+from orderloom.operators.scaling import spread
 from orderloom.schema import CSV_HEADERS, ITEM_FIELDS
-from orderloom.sources import files
+from orderloom.sources import files, large_csv
 from orderloom.sources.parquet import holds_parquet, read_parquet
 
+# A file up to this size may be read by one task, whatever the size of the cluster.
+ONE_TASK_BYTES = 256 * 2**20
+
+# Reading in blocks takes about this many times the work of reading each file straight through.
+_COST_OF_BLOCKS = 4
+
+CSV_FILES = "*.[cC][sS][vV]"
+
+# A delivery, from the columns of Spark's source for whole files.
+DELIVERY_COLUMNS = (
+    "xxhash64(path) AS file_id",
+    "substring_index(path, '/', -1) AS file_name",
+    "cast(content AS string) AS csv_text",
+)
+
 # A header line comes first, and a quote inside quotes is doubled.
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -16,41 +32,44 @@ _DIALECT = {"header": True, "escape": '"'}
 def read_export(spark: SparkSession, location: str, **csv_options) -> DataFrame:
     """The records of a CSV export or of a Parquet landing table, under the item field names."""
     if holds_parquet(spark, location):
-        return read_parquet(spark, location, required=ITEM_FIELDS)
+        return spread(read_parquet(spark, location, required=ITEM_FIELDS))
     return _bind_by_header(read_csv(spark, location, **csv_options), location)
 
 
 def read_csv(
-    spark: SparkSession,
-    location: str,
-    *,
-    quoted_line_breaks: bool = True,
-    encoding: str = "UTF-8",
-    infer_types: bool = False,
+    spark: SparkSession, location: str, *, quoted_line_breaks: bool = True, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """A CSV file of any size, or a folder of files with one layout, under its own headers.
+    """A CSV file of any size, or a folder of files with one layout, as text under its own headers.
 
     A file whose header differs from the others fails the read instead of filling the wrong columns.
-    Allowing quoted line breaks keeps each file in one task; turn it off for exports known to have
-    none, and Spark splits large files as well.
+    Quoted line breaks keep each file in one task, unless one is so large that it would hold up the
+    job; see ``large_csv``. For exports known to have none, turning them off is cheaper still.
     """
     files.require(spark, location)
+    is_divisible = quoted_line_breaks and encoding.upper() in large_csv.DECODERS
+    if is_divisible and _has_oversized_file(spark, location):
+        return large_csv.read_in_blocks(spark, location, encoding.upper())
+    records = scan_csv(spark, location, quoted_line_breaks=quoted_line_breaks, encoding=encoding)
+    return spread(records)
+
+
+def scan_csv(
+    spark: SparkSession, location: str, *, quoted_line_breaks: bool = True, encoding: str = "UTF-8"
+) -> DataFrame:
+    """The same straight from Spark's reader, with the records of each file in their order."""
+    files.require(spark, location)
     return spark.read.options(**_DIALECT).csv(
-        location,
-        multiLine=quoted_line_breaks,
-        encoding=encoding,
-        inferSchema=infer_types,
-        enforceSchema=False,
+        location, multiLine=quoted_line_breaks, encoding=encoding, enforceSchema=False
     )
 
 
 def write_csv_export(records: DataFrame, folder: str) -> None:
     """Replace the folder with the records' item fields as CSV, padding and line breaks intact."""
-    files.require_replaceable(records.sparkSession, folder)
     headed = records.selectExpr(*(f"{name} AS `{header}`" for name, header in CSV_HEADERS.items()))
-    headed.write.mode("overwrite").options(**_DIALECT).csv(
-        folder, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    with files.replacing(records.sparkSession, folder) as empty:
+        headed.write.mode("append").options(**_DIALECT).csv(
+            empty, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
@@ -59,12 +78,20 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     This is for the many small files that depots send; ``read_csv`` streams through large ones.
     """
     files.require(spark, location)
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]")
-    return reader.load(location).selectExpr(
-        "xxhash64(path) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "cast(content AS string) AS csv_text",
-    )
+    return _csv_files(spark, location).selectExpr(*DELIVERY_COLUMNS)
+
+
+def _has_oversized_file(spark: SparkSession, location: str) -> bool:
+    """Whether an uncompressed file is far larger than one core's share of the export."""
+    if files.size(spark, location) <= ONE_TASK_BYTES:
+        return False
+    largest, total = _csv_files(spark, location).selectExpr("max(length)", "sum(length)").first()
+    share = (total or 0) / spark.sparkContext.defaultParallelism
+    return (largest or 0) > max(ONE_TASK_BYTES, _COST_OF_BLOCKS * share)
+
+
+def _csv_files(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(location, pathGlobFilter=CSV_FILES)
 
 
 def _bind_by_header(records: DataFrame, location: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +15,10 @@ from orderloom.errors import MissingInputError, UnsafeOutputError
 
 FINISHED_MARKER = "_SUCCESS"
 
-# What Spark's writers leave in a folder: data files, markers, checksums and partition folders.
-_JOB_OUTPUT = "{part-*,_SUCCESS,_temporary,_stage.json*,.*.crc,.spark-staging-*,*=*}"
+# What jobs leave in a folder: data files, markers, checksums, drafts and partition folders.
+_JOB_OUTPUT = (
+    "{part-*,_SUCCESS,_stage.json*,.*.crc,_temporary,.spark-staging-*,_incoming,_replaced,*=*}"
+)
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -21,6 +26,11 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _qualified(spark: SparkSession, location: str) -> str:
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString().rstrip("/")
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     system, path = _resolve(spark, f"{literal}/{pattern}")
@@ -37,6 +47,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in the file or below the folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the write that made the folder ran to its end."""
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
@@ -60,23 +76,10 @@ def require(spark: SparkSession, location: str) -> None:
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Fail if replacing the target would take the source with it."""
-    inner, outer = (
-        system.makeQualified(path).toString().rstrip("/") + "/"
-        for system, path in (_resolve(spark, source), _resolve(spark, target))
-    )
-    if inner.startswith(outer):
+    if f"{_qualified(spark, source)}/".startswith(f"{_qualified(spark, target)}/"):
         raise UnsafeOutputError(f"Output {target} holds the input {source}; choose another folder.")
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Fail unless the folder is absent or holds nothing but the output of a Spark job."""
-    if not exists(spark, folder):
-        return
-    foreign = count_matching(spark, folder, "*") > count_matching(spark, folder, _JOB_OUTPUT)
-    if foreign or is_file(spark, folder):
-        raise UnsafeOutputError(f"Output {folder} holds files that no job wrote; not replacing it.")
-
-
 def fingerprint(spark: SparkSession, location: str) -> str:
     """Text that changes when the file or folder is written again."""
     system, path = _resolve(spark, location)
@@ -104,6 +107,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"Cannot move {source} to {target}.")
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """An empty location to write to, whose content is the folder's once the block has ended.
+
+    Earlier output stays readable until the new one is complete. It is then kept in ``_replaced``
+    beside the folder, so a bad run can be undone; nothing is ever deleted.
+    """
+    if not exists(spark, folder):
+        yield folder
+        return
+    entries = count_matching(spark, folder, "*")
+    if is_file(spark, folder) or entries > count_matching(spark, folder, _JOB_OUTPUT):
+        raise UnsafeOutputError(f"Output {folder} holds files that no job wrote; not replacing it.")
+    if not entries:
+        yield folder
+        return
+
+    parent, _, name = _qualified(spark, folder).rpartition("/")
+    version = unique_name(f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%SZ}")
+    yield f"{parent}/_incoming/{version}"
+    make_folder(spark, f"{parent}/_replaced")
+    move(spark, folder, f"{parent}/_replaced/{version}")
+    move(spark, f"{parent}/_incoming/{version}", folder)
+
+
 def read_note(spark: SparkSession, location: str) -> dict:
     """The small JSON document that ``write_note`` stored."""
     system, path = _resolve(spark, location)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import MissingInputError, UnfinishedInputError
@@ -18,13 +18,24 @@ _READ_OPTIONS = {"pathGlobFilter": "*.json", "lineSep": "\n"}
 
 def write_json_lines(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace the folder with UTF-8 files, one object per row; null fields are left out."""
-    files.require_replaceable(rows.sparkSession, folder)
-    rows.write.mode("overwrite").options(
-        maxRecordsPerFile=rows_per_file,
-        compression="none",
-        ignoreNullFields=True,
-        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    ).json(folder)
+    with files.replacing(rows.sparkSession, folder) as empty:
+        rows.write.mode("append").options(
+            maxRecordsPerFile=rows_per_file,
+            compression="none",
+            ignoreNullFields=True,
+            timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        ).json(empty)
+
+
+def write_and_count(rows: DataFrame, folder: str, *figures: str) -> dict:
+    """The same, returning ``rows_written`` and further named aggregates of the written rows.
+
+    The writing tasks take the figures as they go, and a task that runs twice is counted once.
+    """
+    written = Observation()
+    counted = rows.observe(written, *map(F.expr, ["count(*) AS rows_written", *figures]))
+    write_json_lines(counted, folder)
+    return written.get
 
 
 def read_lines(spark: SparkSession, folder: str, *, unmarked: bool = False) -> DataFrame:

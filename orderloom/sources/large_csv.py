@@ -1,0 +1,96 @@
+"""Reading a CSV file that is too large for one task although its fields may hold line breaks.
+
+Spark does not split such a file, since a task that starts in the middle cannot tell whether it is
+inside quotes. But only a line with an odd number of quotes, a *flip*, leads into quotes or out of
+them. A first pass counts the flips of every block, which tells each block the state that it starts
+in. The second finds the records: a line outside quotes, or the lines from one flip to the next.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.functions import csv_text
+from orderloom.sources.workspace import small_frame
+
+# The character sets in which a quote and a line end are single bytes, and how a line is decoded.
+DECODERS = {"UTF-8": "make_valid_utf8(value)", "ISO-8859-1": "decode(binary(value), 'ISO-8859-1')"}
+
+# A header that does not end within so many lines fails the read.
+_HEADER_LINES = 100
+
+_SO_FAR = "OVER (PARTITION BY file, block ORDER BY position ROWS UNBOUNDED PRECEDING)"
+
+
+def read_in_blocks(spark: SparkSession, location: str, encoding: str = "UTF-8") -> DataFrame:
+    """The records of files with one layout, as text under the names in their header.
+
+    The read fails on a file with another header, and on a stray quote, which would make all the
+    lines after it look like parts of a field.
+    """
+    lines = spark.read.text(location, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        f"{DECODERS[encoding]} AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
+    )
+    header = _first_header(lines)
+    found = F.expr(f"transform({csv_text.header_names('record')}, name -> lower(name))")
+    expected = F.array(*(F.lower(F.lit(name).cast("string")) for name in header))
+    misfit = F.expr("raise_error(concat('CSV header does not conform to the others in ', file))")
+    is_body = F.when(~F.col("is_header"), True).when(found == expected, False).otherwise(misfit)
+
+    body = _records(_placed(lines)).where(is_body)
+    values = body.selectExpr(f"{csv_text.split_fields('record')} AS fields").selectExpr(
+        *(csv_text.field_value(f"get(fields, {place})") for place in range(len(header)))
+    )
+    return values.toDF(*(name or f"_c{place}" for place, name in enumerate(header)))
+
+
+def _first_header(lines: DataFrame) -> list[str | None]:
+    """The names in the header of one of the files."""
+    leading = lines.where("block = 0").select("line").head(_HEADER_LINES)
+    text = "".join(f"{row.line}\n" for row in leading)
+    start = small_frame(lines.sparkSession, [(text,)], "text string")
+    return start.selectExpr(csv_text.header_names("text")).first()[0]
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """Add the ``flips_before`` each line in its file, and ``is_header`` for the first line."""
+    blocks = lines.groupBy("file", "block").agg(F.expr("sum(flips) AS flips"))
+    starts = blocks.selectExpr(
+        "file", "block", "sum(flips) OVER (PARTITION BY file ORDER BY block) - flips AS at_start"
+    )
+    return lines.join(starts, ["file", "block"]).selectExpr(
+        *lines.columns,
+        f"at_start + sum(flips) {_SO_FAR} - flips AS flips_before",
+        rf"block = 0 AND count(if(line IN ('', '\r'), NULL, 1)) {_SO_FAR} = 1 AS is_header",
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each ``record`` without its line end. Only those of several lines are shuffled again."""
+    is_whole = "flips = 0 AND flips_before % 2 = 0"
+    checked_line = f"""
+        if(flips_before % 2 = 1 OR {csv_text.ends_inside_quotes("line")}, line,
+           raise_error(concat('Stray quote in ', file, ': ', line)))"""
+    pieces = f"sort_array(collect_list(struct(block, position, {checked_line} AS line)))"
+    joined = (
+        lines.where(f"NOT ({is_whole})")
+        .groupBy("file", F.expr("flips_before div 2"))
+        .agg(
+            F.expr("bool_or(is_header) AS is_header"),
+            F.expr(rf"array_join({pieces}.line, '\n') AS line"),
+        )
+    )
+    columns = ["file", "is_header", "line"]
+    unended = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    return (
+        lines.where(is_whole)
+        .select(columns)
+        .union(joined.select(columns))
+        .selectExpr("file", "is_header", f"{unended} AS record")
+        .where("record <> ''")
+    )

@@ -31,7 +31,6 @@ def read_parquet(spark: SparkSession, location: str, required: Iterable[str] = (
 def write_parquet(rows: DataFrame, folder: str, *divided_by: str) -> DataFrame:
     """Replace the folder with the rows, a subfolder per value if divided, and read them back."""
     spark = rows.sparkSession
-    files.require_replaceable(spark, folder)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*divided_by).parquet(folder)
+    with files.replacing(spark, folder) as empty:
+        rows.write.mode("append").partitionBy(*divided_by).parquet(empty)
     return spark.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)

@@ -23,10 +23,9 @@ def start_features(lines: DataFrame, output: str, every: str | None = None) -> S
         try:
             features = with_features(handoff.clean_items(batch, "line_id"))
             write_parquet(features, batch_folder(f"{output}/features", batch_id))
-            broken = batch.where("line_kind = 'broken'").drop("line_kind")
+            broken = batch.where("line_kind = 'broken'").drop("item", "line_kind")
             write_parquet(broken, batch_folder(f"{output}/broken_lines", batch_id))
         finally:
             batch.unpersist()
 
-    kinded = handoff.with_kind(lines.where(handoff.IS_INPUT))
-    return sinks.start(kinded, output, append, every=every)
+    return sinks.start(handoff.parse(lines.where(handoff.IS_INPUT)), output, append, every=every)

@@ -14,11 +14,13 @@ from orderloom.sources.snapshots import SnapshotTable
 _LOAD_NAME = "stream"
 
 # State that grows with the data is kept on the executors' disks, and only its changes are uploaded.
+# Counting its entries would cost a second lookup for each one that is written.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from orderloom.schema import CSV_HEADERS, ITEM
+from orderloom.schema import CSV_HEADERS, ITEM, ddl
 from orderloom.sources.tables import TABLES
 
 _ARROW_TYPES = {
@@ -79,7 +79,7 @@ def arrow_table(name, rows):
 
 def frame(spark, name, rows):
     """The rows as a DataFrame shaped like the named source table."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(TABLES[name]))
 
 
 def write_table(path, name, rows):

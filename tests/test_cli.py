@@ -7,6 +7,7 @@ import pytest
 
 from orderloom import cli
 from orderloom.plans.incremental import CleanTable, ItemStore
+from orderloom.schema import ITEM
 from orderloom.streaming.sinks import read_report
 from tests.support import change, csv_export, item, json_rows, record, write_table, write_tables
 
@@ -94,6 +95,14 @@ def test_a_stream_works_off_its_inbox_in_batches(spark, run, tmp_path):
     assert (tmp_path / "health" / "checkpoint" / "commits" / "1").exists()
 
 
+def test_delivered_files_are_landed_once_and_can_be_cleaned(run, tmp_path):
+    run("stream-land --inbox ~/depot --output ~/landing")
+    (tmp_path / "depot" / "late.csv").write_text(csv_export([record()], [*reversed(ITEM)]))
+    run("stream-land --inbox ~/depot --output ~/landing")
+    cleaned = json.loads(run("clean --input ~/landing/records --output ~/clean"))
+    assert (cleaned["raw_rows"], cleaned["rows_written"]) == (43, 41)
+
+
 def test_a_query_by_name(run):
     assert "|Tents        |2 " in run("query sales_by_category --tables ~/tables")
 

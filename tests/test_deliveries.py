@@ -9,7 +9,7 @@ import pytest
 
 from orderloom.operators import deliveries
 from orderloom.plans.ingestion import land_deliveries
-from orderloom.queries import ingestion
+from orderloom.queries import ingestion, streams
 from orderloom.schema import CSV_HEADERS, ITEM
 from orderloom.sources.exports import read_deliveries
 from tests.support import assert_same_rows, csv_export, frame, record, table_rows
@@ -73,14 +73,15 @@ def test_header_check(spark, tables):
     assert_same_rows(ingestion.check_csv_headers(spark, tables).collect(), expected)
 
 
-def test_landing(spark, tables):
+@pytest.mark.parametrize("query", [ingestion.load_csv_exports, streams.stream_load_csv_exports])
+def test_landing(spark, tables, query):
     expected = [
         (file_id, *(row[named.index(name)] for name in ITEM))
         for file_id, header, body in parsed_files(tables)
         if sorted(filter(None, named := named_fields(header))) == sorted(ITEM)
         for row in body
     ]
-    assert_same_rows(ingestion.load_csv_exports(spark, tables).collect(), expected)
+    assert_same_rows(query(spark, tables).collect(), expected)
 
 
 @pytest.mark.parametrize(

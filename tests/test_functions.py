@@ -1,7 +1,9 @@
 """The rules for single values, at their boundaries."""
 
 import math
+import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -29,6 +31,17 @@ def test_doubles_are_finite_number_text(spark):
     assert results(spark, export_fields.read_double, expected) == expected
 
 
+def test_every_short_text_reads_as_the_pattern_for_numbers_says(spark):
+    pattern = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+    alphabet = "07.-+edx \t\0,\N{ARABIC-INDIC DIGIT THREE}"
+    texts = ["".join(signs) for size in range(5) for signs in product(alphabet, repeat=size)]
+    numbers = {text: float(text) if pattern.fullmatch(text) else None for text in texts}
+    numbers |= {"0x1p3": None, "9" * 299: float("9" * 299), "9" * 309: None}
+    assert results(spark, export_fields.read_double, numbers) == numbers
+    ints = {text: None if n is None or abs(n) >= 2**31 else int(n) for text, n in numbers.items()}
+    assert results(spark, export_fields.read_int, numbers) == ints
+
+
 def test_negative_zero_reads_as_zero(spark):
     (zero,) = results(spark, export_fields.read_double, ["-0.00"]).values()
     assert math.copysign(1, zero) == 1

@@ -103,13 +103,13 @@ def test_reports_are_stored_in_reading_order(spark, small_tables, tmp_path, monk
 
 
 def test_chain_resumes_after_a_stop_in_the_feature_write(spark, chain, tmp_path, monkeypatch):
-    def write_a_little_and_stop(rows, folder):
+    def write_a_little_and_stop(rows, folder, *figures):
         Path(folder, "_temporary").mkdir(parents=True)
         Path(folder, "part-00000.json").write_text('{"category_name": "Left over"}\n')
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(features, "write_json_lines", write_a_little_and_stop)
+        patched.setattr(features, "write_and_count", write_a_little_and_stop)
         chain.run()
     with pytest.raises(UnfinishedInputError):
         chain.publish()
@@ -137,6 +137,7 @@ def test_chain_redoes_the_stages_whose_input_has_changed(chain):
 def test_chain_notices_items_that_went_missing(chain):
     chain.run()
     assert [row.item_count for row in chain.reconcile().collect()] == [5, 4, 2, 2, 2, 2, 2, 2]
+    assert chain.reconcile(reread=False).collect() == chain.reconcile().collect()
     Path(chain.feature_folder, "part-99999.json").write_text("{}\n")
     with pytest.raises(ReconciliationError, match="'features': 3"):
         chain.reconcile()

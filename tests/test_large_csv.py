@@ -1,0 +1,70 @@
+"""CSV files with quoted line breaks, read in blocks that start anywhere."""
+
+import csv
+
+import pytest
+
+from orderloom.plans.cleaning import run_cleaning
+from orderloom.queries.stages_sql import CLEAN_ORDERS_SQL
+from orderloom.schema import CLEAN, ITEM
+from orderloom.sources import exports
+from orderloom.sources.json_lines import read_json_lines
+from tests.support import assert_matches_sql, assert_same_rows, csv_export, record, table_rows
+
+
+@pytest.fixture(autouse=True)
+def every_file_is_large(spark, monkeypatch):
+    """Blocks of a few records each, so that many of them start inside quotes."""
+    monkeypatch.setattr(exports, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(exports, "_COST_OF_BLOCKS", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def write(path, text, encoding="utf-8"):
+    path.write_bytes(text.encode(encoding))
+    return str(path)
+
+
+@pytest.mark.parametrize("ending, quoting", [("\n", csv.QUOTE_ALL), ("\r\n", csv.QUOTE_MINIMAL)])
+def test_every_record_reads_back_as_written(spark, awkward_tables, tmp_path, ending, quoting):
+    across_blocks = record(order_city='a,"b",c\r\n\n' * 900, payment_type='"\n"')
+    records = [across_blocks, *table_rows(awkward_tables, "raw_order_items")[:150]]
+    fields = ["Two\nlines", *reversed(ITEM), "", "Note", "Note"]
+    first, second = (
+        csv_export(half, fields, lineterminator=ending, quoting=quoting)
+        for half in (records[::2], records[1::2])
+    )
+    write(tmp_path / "first.csv", first + ending * 2, "utf-8-sig")
+    write(tmp_path / "second.csv", ending + second.replace("Type", "TYPE").removesuffix(ending))
+    expected = [[row[name] or None for name in ITEM] for row in records]
+    assert_same_rows(exports.read_export(spark, str(tmp_path)).collect(), expected)
+
+
+def test_cleaning_a_large_file(spark, awkward_tables, tmp_path):
+    text = csv_export(table_rows(awkward_tables, "raw_order_items"))
+    result = run_cleaning(spark, write(tmp_path / "export.csv", text), str(tmp_path / "clean"))
+    assert result.raw_rows == 500
+    clean = read_json_lines(spark, str(tmp_path / "clean"), CLEAN)
+    assert_matches_sql(clean, awkward_tables, CLEAN_ORDERS_SQL)
+
+
+@pytest.mark.parametrize("encoding, read_as", [("iso-8859-1", "Caf\xe9"), ("UTF-8", "Caf\ufffd")])
+def test_latin_text(spark, tmp_path, encoding, read_as):
+    export = write(tmp_path / "export.csv", csv_export([record(order_city="Caf\xe9")]), "latin-1")
+    assert exports.read_export(spark, export, encoding=encoding).first().order_city == read_as
+
+
+def test_a_stray_quote_fails_the_read(spark, tmp_path):
+    # The malformed field is made up for the test.
+    text = csv_export([record()] * 3).replace("Tents", '5" nails')
+    with pytest.raises(Exception, match="Stray quote"):
+        exports.read_export(spark, write(tmp_path / "export.csv", text)).collect()
+
+
+def test_a_file_with_another_layout_fails_the_read(spark, tmp_path):
+    write(tmp_path / "a.csv", csv_export([record()]))
+    write(tmp_path / "b.csv", csv_export([record()], [*reversed(ITEM)]))
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        exports.read_export(spark, str(tmp_path)).collect()

@@ -20,11 +20,21 @@ from orderloom.queries.model_inputs_sql import ELIGIBLE
 from orderloom.sources import files
 from orderloom.sources.batches import read_batches
 from orderloom.sources.items import read_items, read_open_items
+from orderloom.sources.json_lines import write_and_count
 from orderloom.sources.tables import table_location
 from orderloom.streaming import models as model_streams
 from orderloom.streaming.sinks import read_report
 from tests.stopping import run_with_a_stop
-from tests.support import area_under_roc, frame, item, json_rows, run_sql, table_rows, write_tables
+from tests.support import (
+    area_under_roc,
+    assert_same_rows,
+    frame,
+    item,
+    json_rows,
+    run_sql,
+    table_rows,
+    write_tables,
+)
 
 SMALL_FOREST = ForestSettings(tree_count=5, max_depth=4)
 
@@ -184,6 +194,24 @@ def test_pre_shipment_model_rivals_the_late_rate_of_the_mode(spark, sample_table
     assert area >= mode_baseline(result[~result.is_test], tested) - 0.02
 
 
+def test_thresholds_count_the_held_out_items_above_them(spark, awkward_tables):
+    tested = models.preshipment_late_risk(spark, awkward_tables).where("is_test").toPandas()
+    late = tested.late_delivery_risk.sum()
+    expected = []
+    for threshold in (step / 20 for step in range(20)):
+        flagged = tested[tested.late_probability > threshold]
+        caught = flagged.late_delivery_risk.sum()
+        means = flagged[["late_delivery_risk", "late_probability"]].mean()
+        precisions = means if len(flagged) else (None, None)
+        expected.append((threshold, len(flagged), caught, late - caught, caught / late, *precisions))
+    assert_same_rows(models.late_risk_thresholds(spark, awkward_tables).collect(), expected)
+
+
+def test_a_model_scores_in_a_session_that_has_observed_a_query(spark, small_model, waiting, tmp_path):
+    write_and_count(spark.range(1), str(tmp_path))
+    assert small_model.score(waiting).where("prediction IS NOT NULL").count() > 0
+
+
 def test_pre_shipment_model_ignores_the_outcome_fields(spark, small_tables, tmp_path):
     blanked = [
         {**row, "real_shipping_days": None, "delivery_status": "unknown"}

@@ -9,18 +9,27 @@ import pytest
 from orderloom.operators import cleaning, scaling
 from orderloom.operators.dashboard import Selection
 from orderloom.plans.features import write_store
-from orderloom.queries import dashboard, dashboard_sql, maintenance, maintenance_sql, reports
+from orderloom.queries import (
+    dashboard,
+    dashboard_sql,
+    maintenance,
+    maintenance_sql,
+    quality,
+    quality_sql,
+    reports,
+)
 from orderloom.queries.catalog import all_queries
 from orderloom.sources.items import read_items
 from orderloom.sources.tables import read_table
 from tests.support import assert_matches_sql
 
-# Queries that are one plan from the source tables to the result, and how often each shuffles.
+# How often the plan that yields the result of each query shuffles.
 SHUFFLES = {
     "check_csv_headers": 0,
     "training_rows": 0,
     "train_test_split": 0,
     "check_json_folder": 1,
+    "profile_item_store": 1,
     "unreadable_values": 1,
     "segment_profitability": 1,
     "training_exclusions": 1,
@@ -30,6 +39,10 @@ SHUFFLES = {
     "conflicting_item_versions": 2,
     "orders_by_country": 2,
     "quarterly_delivery_performance": 2,
+    "recommended_scheduled_days": 2,
+    "late_rate_alerts": 2,
+    "order_fulfilment": 2,
+    "spelling_variants": 2,
     "top_categories_by_country": 2,
     "monthly_sales_growth": 2,
     "customer_order_summary": 2,
@@ -96,11 +109,12 @@ def test_a_side_is_broadcast_only_if_it_fits(spark):
     [
         (dashboard.dash_top_orders, dashboard_sql.DASH_TOP_ORDERS_SQL),
         (maintenance.upsert_item_changes, maintenance_sql.UPSERT_ITEM_CHANGES_SQL),
+        (quality.merged_items_audit, quality_sql.MERGED_ITEMS_AUDIT_SQL),
     ],
-    ids=["views", "changes"],
+    ids=["views", "changes", "suspects"],
 )
 def test_results_are_the_same_when_nothing_fits(spark, awkward_tables, monkeypatch, query, sql):
-    monkeypatch.setattr(scaling.broadcast_if_small, "__defaults__", (-1,))
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", -1)
     assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)
 
 

@@ -4,15 +4,16 @@ import pytest
 
 from orderloom.functions.derived import FEATURE_RULES
 from orderloom.plans.features import run_features
+from orderloom.plans.ingestion import land_deliveries
 from orderloom.queries import dashboard_sql, streams_sql
 from orderloom.schema import CLEAN, FEATURES, ddl
 from orderloom.sources.batches import finished_batches, read_batches
 from orderloom.sources.json_lines import read_json_lines
 from orderloom.sources.tables import TABLES, read_table
-from orderloom.streaming import corrections, exports, features, items, sinks
+from orderloom.streaming import corrections, deliveries, exports, features, items, sinks
 from orderloom.streaming.inbox import read_inbox
 from tests.stopping import run_with_a_stop
-from tests.support import assert_matches_sql, record, table_rows, write_table
+from tests.support import assert_matches_sql, assert_same_rows, record, table_rows, write_table
 
 
 @pytest.fixture
@@ -24,6 +25,13 @@ def stopped_once(spark, awkward_tables, tmp_path):
     return run
 
 
+def test_landing(spark, awkward_tables, stopped_once, tmp_path):
+    output = stopped_once("order_csv_files", deliveries.start_landing)
+    delivered = read_table(spark, awkward_tables, "order_csv_files")
+    for name, rows in land_deliveries(delivered, str(tmp_path / "at-once"))._asdict().items():
+        assert_same_rows(read_batches(spark, f"{output}/{name}").collect(), rows.collect())
+
+
 def test_cleaning(spark, awkward_tables, stopped_once, tmp_path):
     output = stopped_once("raw_order_items", exports.start_cleaning)
     clean = read_json_lines(spark, f"{output}/clean", CLEAN)
