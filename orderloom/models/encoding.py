@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,22 +39,23 @@ class Encoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: InputSet) -> Encoder:
-        """Learn the vocabulary from the rows, in one pass."""
+        """Learn the vocabulary from the rows, after checking that its size is manageable."""
+        _require_manageable_vocabulary(rows, inputs.categorical)
         keys, slots, blocks = (
             [f"{name}_{suffix}" for name in inputs.categorical]
             for suffix in ("key", "slot", "block")
         )
-        spelled = ", ".join(f"{_slot_name(name)} AS {name}_key" for name in inputs.categorical)
-        speller = SQLTransformer(statement=f"SELECT *, {spelled} FROM __THIS__")
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            _slot_names(rows, inputs.categorical), keys, slots, handleInvalid="keep"
-        )
-        one_hot = OneHotEncoder(inputCols=slots, outputCols=blocks, dropLast=False)
-        assembler = VectorAssembler(
-            inputCols=[*inputs.numeric, *blocks], outputCol="features", handleInvalid="keep"
-        )
-        indexed = indexer.transform(speller.transform(rows))
-        return cls([speller, indexer, one_hot.fit(indexed), assembler])
+        # Spark names slots after their values but refuses the empty name, hence the prefix.
+        spelled = ", ".join(f"concat('=', {name}) AS {name}_key" for name in inputs.categorical)
+        stages = [
+            SQLTransformer(statement=f"SELECT *, {spelled} FROM __THIS__"),
+            StringIndexer(inputCols=keys, outputCols=slots, handleInvalid="keep"),
+            OneHotEncoder(inputCols=slots, outputCols=blocks, dropLast=False),
+            VectorAssembler(
+                inputCols=[*inputs.numeric, *blocks], outputCol="features", handleInvalid="keep"
+            ),
+        ]
+        return cls(Pipeline(stages=stages).fit(rows).stages)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return PipelineModel(self.stages).transform(rows)
@@ -123,21 +124,12 @@ def vector_listing(rows: DataFrame, inputs: InputSet = AFTER_DELIVERY) -> DataFr
     )
 
 
-def _slot_name(value: str) -> str:
-    """Spark names slots after their values but refuses the empty name, hence the prefix."""
-    return f"concat('=', {value})"
-
-
-def _slot_names(rows: DataFrame, names: Sequence[str]) -> list[list[str]]:
-    """The names of each input's slots in their order; fails if there are none or too many."""
-    counted = stack_inputs(rows, names).groupBy("input_name", "input_value").count()
-    listed = counted.selectExpr("input_name", "-count", _slot_name("input_value"))
-    values = sorted(listed.limit(MAX_VOCABULARY + 1).collect())
+def _require_manageable_vocabulary(rows: DataFrame, names: Sequence[str]) -> None:
+    values = stack_inputs(rows, names).distinct().count()
     if not values:
         raise TrainingError("No item has a label and all inputs; there is nothing to learn from.")
-    if len(values) > MAX_VOCABULARY:
+    if values > MAX_VOCABULARY:
         raise TrainingError(
-            f"The categorical inputs take more than the {MAX_VOCABULARY} values that can be "
-            "encoded one-hot; one of them probably holds ids or free text."
+            f"The categorical inputs take {values} values, more than the {MAX_VOCABULARY} that can "
+            "be encoded one-hot; one of them probably holds ids or free text."
         )
-    return [[slot for of_input, _, slot in values if of_input == name] for name in names]

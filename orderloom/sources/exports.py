@@ -9,6 +9,7 @@ from orderloom.operators.scaling import spread
 from orderloom.schema import CSV_HEADERS, ITEM_FIELDS
 from orderloom.sources import files, large_csv
 from orderloom.sources.parquet import holds_parquet, read_parquet
+from orderloom.sources.workspace import small_frame
 
 # A file up to this size may be read by one task, whatever the size of the cluster.
 ONE_TASK_BYTES = 256 * 2**20
@@ -76,9 +77,14 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """Delivered ``*.csv`` files of any layouts as rows of ``file_id``, ``file_name``, ``csv_text``.
 
     This is for the many small files that depots send; ``read_csv`` streams through large ones.
+    Files of zero length are included, so that a failed upload is refused instead of overlooked.
     """
     files.require(spark, location)
-    return _csv_files(spark, location).selectExpr(*DELIVERY_COLUMNS)
+    empty = [(path, b"") for path in files.empty_files(spark, location, CSV_FILES)]
+    delivered = _csv_files(spark, location).select("path", "content")
+    return delivered.union(small_frame(spark, empty, "path string, content binary")).selectExpr(
+        *DELIVERY_COLUMNS
+    )
 
 
 def _has_oversized_file(spark: SparkSession, location: str) -> bool:

@@ -68,6 +68,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
 
 
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The matching files of zero length, which Spark's readers pass over."""
+    found = _glob(spark, folder, pattern)
+    return [entry.getPath().toString() for entry in found if not entry.getLen() and entry.isFile()]
+
+
 def require(spark: SparkSession, location: str) -> None:
     """Fail if there is nothing at the location."""
     if not exists(spark, location):
