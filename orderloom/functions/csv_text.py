@@ -21,15 +21,28 @@ _RECORD = rf"(?:{_BYTE_ORDER_MARK})?+((?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+)"
 WIDENING_TYPES = ("int", "bigint", "double", "string")
 
 
+def decoded(content: str, encoding: str) -> str:
+    """Bytes as text. Those that are not valid UTF-8 become U+FFFD, as in Spark's CSV reader."""
+    if encoding.upper() == "UTF-8":
+        return f"make_valid_utf8(string({content}))"
+    return f"decode(binary({content}), '{encoding}')"
+
+
 def body_records(text: str) -> str:
     """The records after the header, as an array of their texts."""
     return f"slice(regexp_extract_all({text}, r'{_RECORD}', 1), 2, {2**31 - 2})"
 
 
-def split_fields(record: str) -> str:
-    """The fields of a record as written, quotes included."""
-    around_quotes = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
-    return f"""if(contains({record}, '"'), {around_quotes}, split({record}, ',', -1))"""
+def split_values(record: str) -> str:
+    """The fields of a record without their quoting. One without quotes is simply cut at commas."""
+    as_written = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
+    unquoted = f"transform({as_written}, field -> {_unquoted('field')})"
+    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ',', -1))"""
+
+
+def value_at(values: str, place: str | int) -> str:
+    """One of the ``split_values``, counted from 0; null if it is empty or beyond the last."""
+    return f"nullif(get({values}, {place}), '')"
 
 
 def ends_inside_quotes(line: str) -> str:
@@ -37,20 +50,11 @@ def ends_inside_quotes(line: str) -> str:
     return rf"""{line} RLIKE r'\A(?:(?:{_OPENED}"|[^",]*+),)*+{_OPENED}\z'"""
 
 
-def field_value(field: str) -> str:
-    """A field without its quoting; null if that leaves nothing."""
-    return f"""
-        CASE WHEN {field} IN ('', '""') THEN NULL
-             WHEN startswith({field}, '"')
-             THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-             ELSE {field} END"""
-
-
 def header_names(text: str) -> str:
-    """The values of the first record; an empty array for an empty file."""
+    """The values of the first record, null where empty; an empty array for an empty file."""
     first_record = f"regexp_extract({text}, r'{_RECORD}', 1)"
     fields = rf"regexp_extract_all(concat(',', {first_record}), r'(?!\A,\z),({_FIELD})', 1)"
-    return f"transform({fields}, field -> {field_value('field')})"
+    return f"""transform({fields}, field -> if(field IN ('', '""'), NULL, {_unquoted("field")}))"""
 
 
 def item_field_named(header: str) -> str:
@@ -61,11 +65,20 @@ def item_field_named(header: str) -> str:
 
 
 def narrowest_type(value: str) -> str:
-    """The place in ``WIDENING_TYPES`` of the first type that holds the value; null for null."""
+    """The place in ``WIDENING_TYPES`` of the first type that holds the value; null for null.
+
+    Numbers sort before ':', so most words are ruled out without trying a pattern.
+    """
     is_whole = rf"{value} RLIKE r'\A[+-]?[0-9]++\z'"
     return f"""
         CASE WHEN {value} IS NULL THEN NULL
+             WHEN {value} >= ':' THEN if({value} = 'NaN', 2, 3)
              WHEN {is_whole} AND try_cast({value} AS bigint) IS NOT NULL
              THEN if(try_cast({value} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1}, 0, 1)
-             WHEN {value} = 'NaN' OR {is_number_text(value)} THEN 2
+             WHEN {is_number_text(value)} THEN 2
              ELSE 3 END"""
+
+
+def _unquoted(field: str) -> str:
+    inside = f"substring({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""

@@ -10,6 +10,9 @@ from orderloom.schema import ITEM
 
 _NUMBER = r"r'\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z'"
 
+# How nearly all numbers are written. Such text is always finite, so it needs no trial cast.
+_PLAIN_NUMBER = r"r'\A-?[0-9]{1,18}+(?:\.[0-9]++)?\z'"
+
 # M/d/yyyy H:mm, in groups of month, day, year and time. The calendar has no year zero.
 _DATE = r"r'\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z'"
 
@@ -21,7 +24,8 @@ def is_finite(number: str) -> str:
 
 def is_number_text(text: str) -> str:
     """Plain or scientific notation of a finite number, maybe padded with spaces."""
-    return f"({read_double(text)} IS NOT NULL)"
+    fits = is_finite(f"try_cast({text} AS double)")
+    return f"({text} RLIKE {_PLAIN_NUMBER} OR ({text} RLIKE {_NUMBER} AND {fits}))"
 
 
 def read_text(text: str) -> str:
@@ -32,15 +36,9 @@ def read_text(text: str) -> str:
 def read_double(text: str) -> str:
     """The number spelled by the text. Adding zero turns -0 into 0.
 
-    Spark's cast also takes other padding, letters as in ``3d`` or ``NaN``, and numbers that
-    overflow. Short text without padding and letters is none of these and skips the costly pattern.
+    The cast alone would also take tabs as padding, ``3d``, ``NaN`` and numbers that overflow.
     """
-    number = f"try_cast({text} AS double)"
-    is_plain = f"""
-        octet_length({text}) < 300 AND lower({text}) = upper({text})
-        AND {text} >= '!' AND substring({text}, -1) >= '!'"""
-    is_checked = f"{text} RLIKE {_NUMBER} AND {is_finite(number)}"
-    return f"CASE WHEN ({is_plain}) OR ({is_checked}) THEN {number} + 0D END"
+    return f"CASE WHEN {is_number_text(text)} THEN try_cast({text} AS double) + 0D END"
 
 
 def read_int(text: str) -> str:

@@ -1,7 +1,9 @@
-"""Judging and reading single lines of a JSON-lines file."""
+"""Checking and reading single lines of a JSON-lines file."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from orderloom.functions.export_fields import is_finite
 from orderloom.schema import Shape, ddl
 
@@ -13,6 +15,11 @@ _STANDARD_JSON = """map(
 # The types that a field can be inferred to have; each holds all values of those before it.
 WIDENING_TYPES = ("bigint", "double", "string")
 
+# The next member of a flat object, in groups of name, quote of a string and point of a number.
+_IN_STRING = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_PLAIN_VALUE = rf'(?:("){_IN_STRING}"|-?(?:0|[1-9][0-9]*+)(?:(\.)[0-9]++)?+)'
+_NEXT_MEMBER = rf'\G([{{,] *+"{_IN_STRING}": *+){_PLAIN_VALUE}(?=[,}}])'
+
 
 def is_blank(line: str) -> str:
     """The line holds nothing but spaces, tabs and line ends."""
@@ -69,6 +76,15 @@ def typed_value(value: str, sql_type: str) -> str:
     return value
 
 
+def outline(line: str) -> str:
+    """The line with its plain values replaced by ``"10"``, ``10`` or ``1.0``.
+
+    It has the same names and types as the line, and is an object only if the line is. From the
+    first member that is nested, broken or otherwise unusual, the line is left as it is.
+    """
+    return rf"regexp_replace({line}, r'{_NEXT_MEMBER}', r'$1$2\1$3\0$2')"
+
+
 def tagged_members(line: str) -> str:
     """The object's top-level members in order, as an array of (key, value) texts.
 
@@ -78,6 +94,12 @@ def tagged_members(line: str) -> str:
     return f"map_entries(from_json({tagged}, 'map<string,string>', {_STANDARD_JSON}))"
 
 
+def null_members(names: Iterable[str]) -> str:
+    """The ``tagged_members`` of an object in which each of the names is null."""
+    members = ", ".join(f"struct('s{name}' AS key, string(NULL) AS value)" for name in names)
+    return f"array({members})"
+
+
 def untagged(name: str) -> str:
     """A key of ``tagged_members`` as the line spells it."""
     return f"substring({name}, 2)"
@@ -86,6 +108,7 @@ def untagged(name: str) -> str:
 def narrowest_type(tagged_value: str) -> str:
     """The place in ``WIDENING_TYPES`` of the first type that holds a tagged member's value."""
     return rf"""
-        CASE WHEN substring({tagged_value}, 1, 1) IN ('s', 't', 'f', '[', '{{') THEN 2
+        CASE WHEN {tagged_value} IS NULL THEN NULL
+             WHEN substring({tagged_value}, 1, 1) IN ('s', 't', 'f', '[', '{{') THEN 2
              WHEN {tagged_value} RLIKE r'\A-?[0-9]++\z' THEN 0
              ELSE 1 END"""

@@ -57,10 +57,10 @@ def training_exclusions(items: DataFrame, inputs: InputSet = AFTER_DELIVERY) ->
 
 def delay_rule_accuracy(items: DataFrame) -> DataFrame:
     """How often 'late if it took longer than scheduled' matches the label, by status and in all."""
-    judged = items.where(f"{HAS_LABEL} AND shipping_delay IS NOT NULL").selectExpr(
+    compared = items.where(f"{HAS_LABEL} AND shipping_delay IS NOT NULL").selectExpr(
         "delivery_status", "int(shipping_delay > 0) AS predicted", "late_delivery_risk AS label"
     )
-    by_status = judged.groupBy("delivery_status").agg(
+    by_status = compared.groupBy("delivery_status").agg(
         *(
             F.expr(f"count_if(predicted = {predicted} AND label = {label}) AS {name}")
             for name, (predicted, label) in _OUTCOMES.items()

@@ -15,16 +15,12 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import TrainingError
 from orderloom.models.inputs import AFTER_DELIVERY, CATEGORICAL_INPUTS, InputSet
-from orderloom.operators.scaling import broadcast_if_small
-from orderloom.sources.workspace import checkpointed, small_frame
+from orderloom.runtime.scaling import broadcast_if_small
+from orderloom.runtime.workspace import checkpointed
 
 # Every task holds a fitted encoder, and a forest keeps statistics for each of its slots.
 MAX_VOCABULARY = 100_000
 
-_VECTOR_LISTING = (
-    "order_item_id bigint, vector_size int, slot_indexes array<int>, slot_values array<double>"
-)
-
 
 class Encoder:
     """The fitted stages that add a ``features`` vector to rows with the model's inputs."""
@@ -109,18 +105,30 @@ def one_hot_listing(
 
 
 def vector_listing(rows: DataFrame, inputs: InputSet = AFTER_DELIVERY) -> DataFrame:
-    """The vectors that a model trained on the rows would take, as lists of their nonzero slots."""
-    if rows.isEmpty():
-        return small_frame(rows.sparkSession, [], _VECTOR_LISTING)
-    encoded = Encoder.fit(rows, inputs).transform(rows)
-    stored = encoded.select("order_item_id", F.unwrap_udt("features").alias("v"))
-    # Spark stores a vector densely, without size and indices, where that is shorter.
-    nonzero = "filter(sequence(0, size(v.values) - 1), slot -> v.values[slot] <> 0)"
-    return stored.selectExpr(
+    """The vectors of an ``Encoder`` fitted to the rows, as plain lists of their nonzero slots.
+
+    The vocabulary stays a table here, so there is no limit to its size.
+    """
+    known = checkpointed(vocabulary(rows, inputs.categorical))
+    value_counts = dict(known.groupBy("input_name").count().collect())
+    known = broadcast_if_small(known)
+
+    slots = [f"if({name} = 0, -1, {slot})" for slot, name in enumerate(inputs.numeric)]
+    size = len(slots)
+    for name in inputs.categorical:
+        block = known.where(F.col("input_name") == name).selectExpr(
+            f"input_value AS {name}", f"{size} + value_index AS {name}_slot"
+        )
+        rows = rows.join(block, name)
+        slots.append(f"{name}_slot")
+        size += value_counts.get(name, 0) + 1
+
+    values = [*inputs.numeric, *["1D"] * len(inputs.categorical)]
+    return rows.selectExpr(
         "order_item_id",
-        "coalesce(v.size, size(v.values)) AS vector_size",
-        f"coalesce(v.indices, {nonzero}) AS slot_indexes",
-        "array_remove(v.values, 0D) AS slot_values",
+        f"{size} AS vector_size",
+        f"array_remove(array({', '.join(slots)}), -1) AS slot_indexes",
+        f"array_remove(array({', '.join(values)}), 0D) AS slot_values",
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.models.forest import LateRiskModel
-from orderloom.sources.workspace import new_folder, small_frame
+from orderloom.runtime.workspace import new_folder, small_frame
 
 
 def contributions(model: LateRiskModel, items: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ CATEGORICAL_INPUTS = (
     "payment_type",
 )
 
-_KNOWN_AFTER_DELIVERY = ("real_shipping_days", "shipping_delay", "shipping_efficiency")
+KNOWN_AFTER_DELIVERY = ("real_shipping_days", "shipping_delay", "shipping_efficiency")
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ AFTER_DELIVERY = InputSet("after-delivery", NUMERIC_INPUTS)
 
 # What is known when an order is placed: a model over these can forecast.
 PRE_SHIPMENT = InputSet(
-    "pre-shipment", tuple(name for name in NUMERIC_INPUTS if name not in _KNOWN_AFTER_DELIVERY)
+    "pre-shipment", tuple(name for name in NUMERIC_INPUTS if name not in KNOWN_AFTER_DELIVERY)
 )
 
 INPUT_SETS = {inputs.name: inputs for inputs in (AFTER_DELIVERY, PRE_SHIPMENT)}

@@ -21,7 +21,7 @@ from orderloom.errors import TrainingError
 from orderloom.functions.conditions import all_present
 from orderloom.models.encoding import MAX_VOCABULARY, stack_inputs
 from orderloom.models.inputs import InputSet, examples
-from orderloom.sources.workspace import checkpointed, small_frame
+from orderloom.runtime.workspace import checkpointed, small_frame
 
 LOGISTIC_INPUTS = InputSet(
     "logistic",

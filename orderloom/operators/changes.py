@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import IS_COMPLETE
-from orderloom.operators.scaling import broadcast_if_small
+from orderloom.runtime.scaling import fits_broadcast
 from orderloom.schema import IDS, ITEM_FIELDS
 
 STATE_COLUMNS = (*IDS, *ITEM_FIELDS)
@@ -22,6 +22,9 @@ STAMP_COLUMNS = ("last_changed_at", "last_change_id", "is_deleted")
 
 _IS_VALID = f"(is_deleted OR {IS_COMPLETE})"
 
+# What one id takes in the hash table of a broadcast.
+_BYTES_PER_ID = 32
+
 
 def invalid(changes: DataFrame) -> DataFrame:
     """The changes that would leave an item without a critical field."""
@@ -52,19 +55,14 @@ def latest(versions: DataFrame) -> DataFrame:
     return versions.groupBy("order_item_id").agg(winner).selectExpr("order_item_id", "winner.*")
 
 
-def item_ids(versions: DataFrame) -> DataFrame:
-    """The ids of the versions, ready to be looked up in a large table without shuffling it."""
-    return broadcast_if_small(versions.select("order_item_id"))
-
-
 def movements(stored: DataFrame, proposed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """What the proposed versions change, as versions with the given columns and a ``sign``.
 
-    Where a proposal beats all that is stored of its item, it appears with sign 1, and the version
-    that it displaces, if any, with sign -1.
+    Where the best proposal for an item beats all that is stored of it, it appears with sign 1, and
+    the version that it displaces, if any, with sign -1.
     """
     kept = ["order_item_id", *columns, *STAMP_COLUMNS]
-    known = stored.join(item_ids(proposed), "order_item_id", "left_semi")
+    known = _of_same_items(stored, proposed)
     rivals = known.selectExpr(*kept, "-1 AS sign").unionByName(
         proposed.selectExpr(*kept, "1 AS sign")
     )
@@ -77,3 +75,19 @@ def movements(stored: DataFrame, proposed: DataFrame, columns: Sequence[str]) ->
     return contests.where("winner.sign > 0").selectExpr(
         "order_item_id", "inline(if(incumbent IS NULL, array(winner), array(winner, incumbent)))"
     )
+
+
+def _of_same_items(stored: DataFrame, proposed: DataFrame) -> DataFrame:
+    """The stored versions of the items that have a proposal.
+
+    Ids rise with time and corrections concern recent items, so the range of the ids lets the scan
+    skip the older files. If the ids fit into a broadcast, the store is not shuffled either.
+    """
+    ids = proposed.select("order_item_id")
+    count, lowest, highest = ids.selectExpr(
+        "count(*)", "min(order_item_id)", "max(order_item_id)"
+    ).first()
+    fits = fits_broadcast(count * _BYTES_PER_ID)
+    wanted = F.broadcast(ids) if fits else ids.distinct().hint("merge")
+    in_range = stored.where(F.col("order_item_id").between(lowest, highest))
+    return in_range.join(wanted, "order_item_id", "left_semi")

@@ -6,29 +6,30 @@ after typing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.conditions import all_present
 from orderloom.functions.export_fields import read_field
 from orderloom.operators.features import with_labels
+from orderloom.runtime.scaling import evaluated_once
 from orderloom.schema import CRITICAL_FIELDS, ITEM_FIELDS
 
+# Whether cleaning keeps a typed item, and the same for a record whose fields are still text.
 IS_COMPLETE = all_present(CRITICAL_FIELDS)
+IS_ACCEPTED = all_present(map(read_field, CRITICAL_FIELDS))
 
 
-def typed(records: DataFrame, *carried: str) -> DataFrame:
+def typed(records: DataFrame, *carried: str, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """The item fields read as their types, followed by the carried columns as they are."""
-    return records.selectExpr(*(f"{read_field(name)} AS {name}" for name in ITEM_FIELDS), *carried)
+    return records.selectExpr(*(f"{read_field(name)} AS {name}" for name in fields), *carried)
 
 
 def complete_items(records: DataFrame, *carried: str) -> DataFrame:
-    """The ``typed`` records that have all critical fields.
-
-    Spark would move the condition ahead of the typing and so read those fields twice. It moves no
-    condition past a generator.
-    """
-    return typed(records, *carried).selectExpr("inline(array(struct(*)))").where(IS_COMPLETE)
+    """The ``typed`` records that have all critical fields."""
+    return evaluated_once(typed(records, *carried)).where(IS_COMPLETE)
 
 
 def distinct_items(records: DataFrame) -> DataFrame:

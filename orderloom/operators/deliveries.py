@@ -47,13 +47,8 @@ def landing_rows(deliveries: DataFrame) -> DataFrame:
     positions = ", ".join(f"int(array_position(named, '{name}')) - 1" for name in ITEM_FIELDS)
     laid_out = accepted.selectExpr("file_id", "csv_text", f"array({positions}) AS layout")
     records = _records(laid_out).where("record_index IS NOT NULL")
-    picked = records.selectExpr(
-        "file_id",
-        *(f"get(fields, layout[{place}]) AS {name}" for place, name in enumerate(ITEM_FIELDS)),
-    )
-    return picked.selectExpr(
-        "file_id", *(f"{csv_text.field_value(name)} AS {name}" for name in ITEM_FIELDS)
-    )
+    values = [csv_text.value_at("fields", f"layout[{place}]") for place in range(len(ITEM_FIELDS))]
+    return records.selectExpr("file_id", *values).toDF("file_id", *ITEM_FIELDS)
 
 
 def profile(deliveries: DataFrame) -> DataFrame:
@@ -97,7 +92,7 @@ def _cells(deliveries: DataFrame) -> DataFrame:
         "place + 1 AS column_position",
         "column_name",
         "size(layout) AS column_count",
-        f"{csv_text.field_value('get(fields, place)')} AS value",
+        f"{csv_text.value_at('fields', 'place')} AS value",
     )
 
 
@@ -115,5 +110,5 @@ def _records(laid_out: DataFrame) -> DataFrame:
     shared = cut(laid_out.where(is_large)).repartition("file_id", block)
     records = cut(laid_out.where(~is_large)).unionByName(shared)
     return records.selectExpr(
-        "file_id", "layout", "record_index", f"{csv_text.split_fields('record')} AS fields"
+        "file_id", "layout", "record_index", f"{csv_text.split_values('record')} AS fields"
     )

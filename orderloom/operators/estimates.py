@@ -11,9 +11,9 @@ from orderloom.functions.conditions import all_present
 from orderloom.functions.sampling import DEFAULT_SEED, draw
 from orderloom.operators import views as saved_views
 from orderloom.operators.insights import ROUTE
-from orderloom.operators.scaling import run_together
 from orderloom.operators.summaries import Summary, count, mean, total
-from orderloom.sources.workspace import small_frame
+from orderloom.runtime.scaling import run_together
+from orderloom.runtime.workspace import small_frame
 
 # 2**14 registers give a standard error of 0.8% in 8 kB per sketch.
 _SKETCH_PRECISION = 14

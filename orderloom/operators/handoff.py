@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.errors import MissingInputError
 from orderloom.functions import json_text
 from orderloom.functions.conditions import name_array
+from orderloom.runtime.scaling import evaluated_once, spread
 from orderloom.schema import CLEAN
 
 IS_INPUT = "endswith(file_name, '.json')"
@@ -41,59 +42,65 @@ def clean_items(parsed: DataFrame, *carried: str) -> DataFrame:
 
 
 def check_files(lines: DataFrame) -> DataFrame:
-    """Per file: whether jobs will read it, and its lines by kind. Fails if they will read none."""
+    """Per file: whether jobs will read it, and its lines by kind. Fails if they will read none.
+
+    If the lines have a ``line_id``, that of each file's first broken line is given too.
+    """
     if lines.where(IS_INPUT).isEmpty():
         raise MissingInputError("The hand-off holds no .json file; run the cleaning job.")
-    return (
-        lines.selectExpr("*", f"{LINE_KIND} AS line_kind")
-        .groupBy("file_name")
-        .agg(
-            F.expr(f"{IS_INPUT} AS is_input"),
-            F.expr("count(*) AS line_count"),
-            F.expr("count_if(line_kind = 'object') AS object_lines"),
-            F.expr("count_if(line_kind = 'blank') AS blank_lines"),
-            F.expr("count_if(line_kind = 'broken') AS broken_lines"),
-            F.expr("min(if(line_kind = 'broken', line_id, NULL)) AS first_broken_line_id"),
-        )
-    )
+    figures = [
+        f"{IS_INPUT} AS is_input",
+        "count(*) AS line_count",
+        "count_if(line_kind = 'object') AS object_lines",
+        "count_if(line_kind = 'blank') AS blank_lines",
+        "count_if(line_kind = 'broken') AS broken_lines",
+    ]
+    if "line_id" in lines.columns:
+        figures.append("min(if(line_kind = 'broken', line_id, NULL)) AS first_broken_line_id")
+    classified = spread(lines).selectExpr("*", f"{LINE_KIND} AS line_kind")
+    return classified.groupBy("file_name").agg(*map(F.expr, figures))
 
 
 def field_drift(lines: DataFrame) -> DataFrame:
     """Per input file and field: the type found there, and whether the clean shape says otherwise.
 
-    Known fields are listed for every file, so that one which vanished shows as 'absent'.
+    Known fields are listed for every file, so that one which vanished shows as 'absent'. The lines
+    of a file share a few outlines, so these are counted first and each is taken apart only once.
     """
-    inputs = lines.where(IS_INPUT)
-    known = (
-        inputs.select("file_name")
-        .distinct()
-        .selectExpr("file_name", f"explode({name_array(CLEAN)}) AS field_name")
-    )
+    outline = F.expr(json_text.outline("json_text")).alias("json_text")
+    outlines = lines.where(IS_INPUT).groupBy("file_name", outline).agg(F.expr("count(*) AS lines"))
+    types = name_array(json_text.WIDENING_TYPES)
     fields = (
-        _field_values(inputs)
-        .unionByName(known, allowMissingColumns=True)
+        _members(outlines)
         .groupBy("file_name", "field_name")
+        .agg(
+            F.expr("sum(if(narrowest IS NULL, 0, lines)) AS value_count"),
+            F.expr(f"coalesce(get({types}, max(narrowest)), 'absent') AS inferred_type"),
+        )
+        .where(f"value_count > 0 OR array_contains({name_array(CLEAN)}, field_name)")
     )
-    types = name_array(json_text.WIDENING_TYPES)
     expected = ", ".join(f"'{name}', '{_INFERRED_AS[kind]}'" for name, kind in CLEAN.items())
-    return fields.agg(
-        F.expr("count(narrowest) AS value_count"),
-        F.expr(f"coalesce(get({types}, max(narrowest)), 'absent') AS inferred_type"),
-    ).selectExpr(
+    return fields.selectExpr(
         "*", f"NOT inferred_type <=> try_element_at(map({expected}), field_name) AS is_drift"
     )
 
 
-def _field_values(lines: DataFrame) -> DataFrame:
-    """One row per non-null top-level value of an object; of a repeated name the last counts."""
-    listed = f"if({IS_OBJECT}, {json_text.tagged_members('json_text')}, NULL)"
-    last_first = lines.selectExpr("file_name", f"reverse({listed}) AS members").selectExpr(
-        "file_name", "members.key AS names", "members.value AS texts"
-    )
-    members = last_first.selectExpr("file_name", "names", "posexplode_outer(texts) AS (at, text)")
-    counting = members.where("text IS NOT NULL AND array_position(names, names[at]) = at + 1")
-    return counting.selectExpr(
-        "file_name",
-        f"{json_text.untagged('names[at]')} AS field_name",
-        f"{json_text.narrowest_type('text')} AS narrowest",
+def _members(outlines: DataFrame) -> DataFrame:
+    """One row per outline and top-level name, with the ``narrowest`` type of its last value.
+
+    Every outline, object or not, is taken to start with a null for each known field.
+    """
+    own = f"if({IS_OBJECT}, {json_text.tagged_members('json_text')}, array())"
+    last_first = f"reverse(concat({json_text.null_members(CLEAN)}, {own}))"
+    listed = evaluated_once(outlines.selectExpr("file_name", "lines", f"{last_first} AS members"))
+    return (
+        listed.selectExpr("file_name", "lines", "members.key AS names", "members.value AS texts")
+        .selectExpr("file_name", "lines", "names", "posexplode_outer(texts) AS (at, text)")
+        .where("array_position(names, names[at]) = at + 1")
+        .selectExpr(
+            "file_name",
+            "lines",
+            f"{json_text.untagged('names[at]')} AS field_name",
+            f"{json_text.narrowest_type('text')} AS narrowest",
+        )
     )

@@ -1,4 +1,4 @@
-"""What a typed table holds: a profile of its columns, and names that are spelled in several ways."""
+"""What a typed table holds: a profile of its columns, and names spelled in several ways."""
 
 from __future__ import annotations
 
@@ -31,9 +31,8 @@ def column_profile(table: DataFrame) -> DataFrame:
     fields = table.schema.fields
     numbered = table.toDF(*(f"column_{place}" for place in range(len(fields))))
     listed = ", ".join(_figures(column, field) for column, field in zip(numbered.columns, fields))
-    columns = numbered.selectExpr("count(*) AS row_count", f"array({listed}) AS figures").selectExpr(
-        "row_count", "posexplode(figures) AS (place, figures)"
-    )
+    measured = numbered.selectExpr("count(*) AS row_count", f"array({listed}) AS figures")
+    columns = measured.selectExpr("row_count", "posexplode(figures) AS (place, figures)")
     place = F.col("place")
     return columns.select(
         (place + 1).alias("column_position"),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.conditions import names_where
-from orderloom.functions.export_fields import is_missing, is_unreadable
+from orderloom.functions.export_fields import is_missing, is_unreadable, read_field
 from orderloom.operators.cleaning import complete_items
-from orderloom.operators.scaling import broadcast_if_small
+from orderloom.runtime.scaling import broadcast_if_small
+from orderloom.runtime.workspace import checkpointed
 from orderloom.schema import CRITICAL_FIELDS, ITEM, ITEM_FIELDS
-from orderloom.sources.workspace import checkpointed
 
 # Aggregates over the result of ``distinct_items``.
 DUPLICATE_COUNTS = (
@@ -20,6 +20,9 @@ DUPLICATE_COUNTS = (
 )
 NULL_COUNTS = tuple(f"count_if({name} IS NULL) AS {name}" for name in ITEM_FIELDS)
 
+# Different items rarely agree in all of these.
+_TELLING_FIELDS = ("order_date", "customer_city", "order_city", "benefit_per_order")
+
 
 def unreadable_values(records: DataFrame) -> DataFrame:
     """Each number or date text that reads as null: how often and when it was exported."""
@@ -39,24 +42,25 @@ def unreadable_values(records: DataFrame) -> DataFrame:
     )
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that cleaning drops, untouched, with the critical fields at fault."""
+def with_faults(records: DataFrame) -> DataFrame:
+    """The records untouched, with the names of their missing and unreadable critical fields."""
     return records.selectExpr(
         "*",
         f"{names_where(is_missing, CRITICAL_FIELDS)} AS missing_fields",
         f"{names_where(is_unreadable, CRITICAL_FIELDS)} AS unreadable_fields",
-    ).where("missing_fields <> '' OR unreadable_fields <> ''")
+    )
 
 
 def merged_items(records: DataFrame) -> DataFrame:
     """Groups of different items that agree in all fields, and the sales lost by merging them.
 
-    A first pass shuffles only a hash of the fields. The few records whose hash occurs under several
-    ids are then compared in full, so a collision of hashes cannot change the result.
+    A first pass reads only the most telling fields and shuffles their hash. The few records whose
+    hash occurs under several ids are then compared in full, so the result is exact.
     """
-    items = complete_items(records, "order_item_id").withColumn("digest", F.xxhash64(*ITEM_FIELDS))
-    suspects = _in_groups_where(items, "digest", "min(order_item_id) < max(order_item_id)")
-    per_id = suspects.groupBy(*ITEM_FIELDS, "order_item_id")
+    digest = F.xxhash64(*(F.expr(read_field(name)) for name in _TELLING_FIELDS))
+    hashed = records.withColumn("digest", digest)
+    suspects = _in_groups_where(hashed, "digest", "min(order_item_id) < max(order_item_id)")
+    per_id = complete_items(suspects, "order_item_id").groupBy(*ITEM_FIELDS, "order_item_id")
     groups = per_id.agg(F.expr("count(*) AS copies")).groupBy(*ITEM_FIELDS)
     return (
         groups.agg(

@@ -54,12 +54,12 @@ def recommended_days(items: DataFrame, percent: int = 90) -> DataFrame:
         "sum(scheduled_shipping_days) AS promised_sum",
         "count(scheduled_shipping_days) AS promised_count",
         "count_if(shipping_delay <= 0) AS kept",
-        "count(shipping_delay) AS judged",
+        "count(shipping_delay) AS measured",
     )
     return histogram.groupBy(*LANE).agg(
         F.expr("sum(items) AS items"),
         F.expr("try_divide(sum(promised_sum), sum(promised_count)) AS avg_scheduled_days"),
-        F.expr("try_divide(sum(kept), sum(judged)) AS kept_rate"),
+        F.expr("try_divide(sum(kept), sum(measured)) AS kept_rate"),
         F.expr(f"{_percentile(50)} AS median_days"),
         F.expr(f"{_percentile(percent)} AS recommended_days"),
     )

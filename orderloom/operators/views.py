@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators import dashboard
-from orderloom.operators.scaling import broadcast_if_small
 from orderloom.operators.summaries import Summary
-from orderloom.sources.workspace import checkpointed
+from orderloom.runtime.scaling import broadcast_if_small
+from orderloom.runtime.workspace import checkpointed
 
 CELL = tuple(dashboard.FILTERS.values())
 
@@ -62,19 +62,21 @@ def top_orders(items: DataFrame, views: DataFrame, top: int = dashboard.TOP_ORDE
     """The highest-value items of every view.
 
     If ``top`` cells of a view each hold an item worth some amount, no cheaper item can be listed.
-    A first, narrow pass finds that floor, so that the second sorts only the few items reaching it.
-    Views with fewer cells have no floor; either way each task passes on only its own best items.
+    A first, narrow pass finds that floor and the cells that reach it. The second looks each item up
+    among those cells and sorts only the few that pass. Views with fewer cells have no floor; either
+    way each task hands on only its own best items.
     """
-    peaks = items.groupBy(*CELL).agg(F.expr("max(sales_per_customer) AS sales_floor"))
-    peak_place = F.row_number().over(Window.partitionBy("view_id").orderBy(F.desc("sales_floor")))
-    floors = (
+    peaks = items.groupBy(*CELL).agg(F.expr("max(sales_per_customer) AS peak"))
+    by_peak = Window.partitionBy("view_id").orderBy(F.desc("peak"))
+    whole_view = by_peak.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    promising = checkpointed(
         _match(peaks, _by_country(views))
-        .withColumn("place", peak_place)
-        .where(f"place = {top}")
-        .select("view_id", "sales_floor")
+        .withColumn("sales_floor", F.nth_value("peak", top).over(whole_view))
+        .where("sales_floor IS NULL OR peak >= sales_floor")
+        .selectExpr("view_id", "sales_floor", *(f"{name} AS cell_{name}" for name in CELL))
     )
-    floored = checkpointed(views.join(floors, "view_id", "left"))
-    contenders = view_items(items, floored).where(
+    in_cell = [F.expr(f"{name} <=> cell_{name}") for name in CELL]
+    contenders = items.join(broadcast_if_small(promising), in_cell).where(
         "sales_floor IS NULL OR sales_per_customer >= sales_floor"
     )
     ranking = Window.partitionBy("view_id").orderBy(*dashboard.by_falling_sales())

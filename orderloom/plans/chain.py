@@ -15,10 +15,10 @@ from orderloom.operators.reports import REPORTS
 from orderloom.plans.cleaning import run_cleaning
 from orderloom.plans.features import run_features
 from orderloom.plans.reporting import read_report, run_reports
+from orderloom.runtime import files
+from orderloom.runtime.workspace import small_frame
 from orderloom.schema import CLEAN, FEATURES
-from orderloom.sources import files
-from orderloom.sources.json_lines import read_json_lines
-from orderloom.sources.workspace import small_frame
+from orderloom.sources.stages import read_stage
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +31,22 @@ class StageChain:
     When a stage has finished, it leaves a note in its folders that says which state of its input it
     was made from. Writing a folder again replaces the note with the rest, so a resumed run can tell
     finished, current work from half-written or outdated work.
+
+    The clean and feature folders are stored in ``file_format``; reports are always JSON lines.
     """
 
-    def __init__(self, spark: SparkSession, export: str, output: str, **csv_options) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        export: str,
+        output: str,
+        *,
+        file_format: str = "parquet",
+        **csv_options,
+    ) -> None:
         self.spark = spark
         self.export = export
+        self.file_format = file_format
         self.csv_options = csv_options
         self.clean_folder = f"{output}/clean"
         self.feature_folder = f"{output}/features"
@@ -53,10 +64,12 @@ class StageChain:
         return [name for name, stage in stages.items() if self._run_stage(*stage, resume=resume)]
 
     def clean(self) -> dict:
-        return asdict(run_cleaning(self.spark, self.export, self.clean_folder, **self.csv_options))
+        options = {"file_format": self.file_format, **self.csv_options}
+        return asdict(run_cleaning(self.spark, self.export, self.clean_folder, **options))
 
     def add_features(self) -> dict:
-        return asdict(run_features(self.spark, self.clean_folder, self.feature_folder))
+        folders = self.clean_folder, self.feature_folder
+        return asdict(run_features(self.spark, *folders, file_format=self.file_format))
 
     def publish(self) -> dict:
         return run_reports(self.spark, self.feature_folder, self.report_folder)
@@ -77,7 +90,7 @@ class StageChain:
             noted = self._result(folder)
             totals[stage] = (noted["rows_written"], noted["rows_written"], noted["total_sales"])
             if reread:
-                tables[stage] = read_json_lines(self.spark, folder, shape)
+                tables[stage] = read_stage(self.spark, folder, shape)
         read_back = reduce(DataFrame.union, map(_stage_totals, tables, tables.values()))
         totals |= {stage: figures for stage, *figures in read_back.collect()}
 

@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import ReconciliationError
-from orderloom.functions.conditions import all_present
-from orderloom.functions.export_fields import read_field
 from orderloom.functions.money import exact_sum
 from orderloom.operators import cleaning, quality
-from orderloom.schema import CRITICAL_FIELDS, ITEM_FIELDS
-from orderloom.sources import files
+from orderloom.runtime import files
+from orderloom.schema import ITEM_FIELDS
 from orderloom.sources.exports import read_export
-from orderloom.sources.json_lines import write_and_count
 from orderloom.sources.parquet import write_parquet
+from orderloom.sources.stages import write_and_count
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +34,10 @@ class CleaningResult:
     total_sales: float | None
 
 
-def run_cleaning(spark: SparkSession, export: str, output: str, **csv_options) -> CleaningResult:
-    """Replace the output folder with the export's typed, distinct, complete items as JSON lines.
+def run_cleaning(
+    spark: SparkSession, export: str, output: str, *, file_format: str = "json", **csv_options
+) -> CleaningResult:
+    """Replace the output folder with the export's typed, distinct, complete items.
 
     The export is read once and shuffled once; all counts are taken on the way to the output.
     """
@@ -47,7 +47,8 @@ def run_cleaning(spark: SparkSession, export: str, output: str, **csv_options) -
     figures = [*quality.DUPLICATE_COUNTS, *quality.NULL_COUNTS, complete_rows]
     before_drop = Observation()
     clean = cleaning.clean(distinct.observe(before_drop, *map(F.expr, figures)))
-    written = write_and_count(clean, output, f"{exact_sum('sales_per_customer')} AS total_sales")
+    total_sales = f"{exact_sum('sales_per_customer')} AS total_sales"
+    written = write_and_count(clean, output, total_sales, file_format=file_format)
 
     profile = before_drop.get
     result = CleaningResult(
@@ -69,13 +70,13 @@ def quarantine(records: DataFrame, output: str) -> DataFrame:
     Fails unless the stored records and those that cleaning accepts add up to the input.
     """
     intake = Observation()
-    counted = records.observe(
-        intake,
-        F.expr("count(*) AS received"),
-        F.expr(f"count_if({all_present(map(read_field, CRITICAL_FIELDS))}) AS accepted"),
+    checked = records.withColumn("is_accepted", F.expr(cleaning.IS_ACCEPTED)).observe(
+        intake, F.expr("count(*) AS received"), F.expr("count_if(is_accepted) AS accepted")
     )
-    stored = write_parquet(quality.rejected_records(counted), output)
-    received, accepted, rejected = intake.get["received"], intake.get["accepted"], stored.count()
+    dropped = checked.where("NOT is_accepted").drop("is_accepted")
+    stored = write_parquet(quality.with_faults(dropped), output)
+    received, accepted = intake.get["received"], intake.get["accepted"]
+    rejected = stored.where("missing_fields <> '' OR unreadable_fields <> ''").count()
     log.info("Of %d records, %d are accepted and %d in %s.", received, accepted, rejected, output)
     if accepted + rejected != received:
         raise ReconciliationError(

@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import exact_sum
 from orderloom.operators import handoff
 from orderloom.operators.features import with_features
-from orderloom.sources import files
-from orderloom.sources.json_lines import read_lines, write_and_count
-from orderloom.sources.parquet import write_parquet
+from orderloom.runtime import files
+from orderloom.schema import CLEAN
+from orderloom.sources.json_lines import read_lines
+from orderloom.sources.parquet import holds_parquet, write_parquet
+from orderloom.sources.stages import read_stage, write_and_count
 
 log = logging.getLogger(__name__)
 
+_LINE_COUNTS = (
+    "count_if(line_kind = 'object') AS feature_rows",
+    "count_if(line_kind = 'blank') AS blank_lines",
+    "count_if(line_kind = 'broken') AS broken_lines",
+)
+
 
 @dataclass(frozen=True)
 class FeatureResult:
@@ -24,29 +32,34 @@ class FeatureResult:
 
     feature_rows: int
     rows_written: int
-    blank_lines: int
-    broken_lines: int
+    blank_lines: int = 0
+    broken_lines: int = 0
     total_sales: float | None = None
 
 
 def run_features(
-    spark: SparkSession, clean_folder: str, output: str, *, unmarked: bool = False
+    spark: SparkSession,
+    clean_folder: str,
+    output: str,
+    *,
+    file_format: str = "json",
+    unmarked: bool = False,
 ) -> FeatureResult:
-    """Replace the output folder with the clean items and their features, as JSON lines.
+    """Replace the output folder with the clean items and their features.
 
-    It takes one pass and no shuffle. Lines that are not one complete JSON object are counted and
-    left out.
+    It takes one pass and no shuffle. In a folder of JSON lines, those that are not one complete
+    object are counted and left out.
     """
     files.require_apart(spark, clean_folder, output)
     intake = Observation()
-    lines = handoff.parse(read_lines(spark, clean_folder, unmarked=unmarked)).observe(
-        intake,
-        F.expr("count_if(line_kind = 'object') AS feature_rows"),
-        F.expr("count_if(line_kind = 'blank') AS blank_lines"),
-        F.expr("count_if(line_kind = 'broken') AS broken_lines"),
-    )
-    features = with_features(handoff.clean_items(lines))
-    written = write_and_count(features, output, f"{exact_sum('sales_per_customer')} AS total_sales")
+    if holds_parquet(spark, clean_folder):
+        stored = read_stage(spark, clean_folder, CLEAN, unmarked=unmarked)
+        items = stored.observe(intake, F.expr("count(*) AS feature_rows"))
+    else:
+        lines = handoff.parse(read_lines(spark, clean_folder, unmarked=unmarked))
+        items = handoff.clean_items(lines.observe(intake, *map(F.expr, _LINE_COUNTS)))
+    total_sales = f"{exact_sum('sales_per_customer')} AS total_sales"
+    written = write_and_count(with_features(items), output, total_sales, file_format=file_format)
     result = FeatureResult(**intake.get, **written)
     log.info("Added features to %s in %s: %s", clean_folder, output, result)
     return result

@@ -18,10 +18,10 @@ from orderloom.operators import changes as feed
 from orderloom.operators import cleaning
 from orderloom.operators.features import with_features, with_partial_features
 from orderloom.operators.reports import MONTHLY_SALES
-from orderloom.operators.scaling import is_small, run_together
+from orderloom.runtime.scaling import is_small, run_together
+from orderloom.runtime.workspace import checkpointed
 from orderloom.sources.parquet import write_parquet
 from orderloom.sources.snapshots import SnapshotTable
-from orderloom.sources.workspace import checkpointed
 
 
 def cut_into_loads(rows: DataFrame, arrived_at: str, loads: int) -> Iterator[tuple[str, DataFrame]]:
@@ -135,7 +135,7 @@ class RestatedMonthlySales:
         Only changed items are tallied, and only months whose restatement is new are replaced.
         Returns those months as yyyyMM: none when the refresh is repeated.
         """
-        proposed = checkpointed(feed.latest(feed.changed_versions(changes)))
+        proposed = feed.changed_versions(changes)
         columns = ["order_date", "sales_per_customer", "benefit_per_order"]
         moved = feed.movements(feed.unchanged_versions(items), proposed, columns)
         counted = with_partial_features(moved.where("NOT is_deleted"))

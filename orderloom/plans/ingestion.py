@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from orderloom.functions import csv_text
 from orderloom.operators.deliveries import PREVIEW_RECORDS, landing_rows, refused_files
-from orderloom.operators.scaling import run_together
+from orderloom.runtime.scaling import run_together
 from orderloom.sources.exports import read_csv, scan_csv
 from orderloom.sources.parquet import write_parquet
 

@@ -10,20 +10,16 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import dashboard, estimates
 from orderloom.operators.reports import REPORTS
-from orderloom.operators.scaling import run_together
 from orderloom.operators.summaries import tally_together
 from orderloom.operators.views import view_items
+from orderloom.runtime import files
+from orderloom.runtime.scaling import run_together
+from orderloom.runtime.workspace import checkpointed
 from orderloom.schema import FEATURES
-from orderloom.sources import files
 from orderloom.sources.items import read_items
-from orderloom.sources.json_lines import (
-    ROWS_PER_FILE,
-    read_json_lines,
-    write_and_count,
-    write_json_lines,
-)
+from orderloom.sources.json_lines import ROWS_PER_FILE, read_json_lines, write_json_lines
 from orderloom.sources.parquet import write_parquet
-from orderloom.sources.workspace import checkpointed
+from orderloom.sources.stages import write_and_count
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +80,13 @@ def refresh_dashboard(
     return dashboard.page(selection.apply(read_items(spark, items_location, unmarked=unmarked)))
 
 
+def dashboard_document(items: DataFrame) -> dict[str, list[dict]]:
+    """The rows of each panel in display order, as plain values that a web page can draw."""
+    panels = dashboard.panels(items)
+    fetched = run_together(items.sparkSession, [panel.collect for panel in panels.values()])
+    return {name: [row.asDict() for row in rows] for name, rows in zip(panels, fetched)}
+
+
 def store_cube(items: DataFrame, output: str) -> DataFrame:
     """Precompute the headline figures of all single-choice selections as a table."""
     return write_parquet(dashboard.cube(items), output)

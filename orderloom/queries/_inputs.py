@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.features import with_features, with_partial_features
-from orderloom.operators.scaling import spread
+from orderloom.runtime.scaling import spread
 from orderloom.sources.tables import read_table
 
 

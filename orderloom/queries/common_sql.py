@@ -25,7 +25,8 @@ def read_field(name: str) -> str:
         "string": f"trim(nullif({name}, ''), ' ')",
         "double": f"if(isfinite({number}), {number} + 0, NULL)",
         "int": f"TRY_CAST(trunc({number}) AS INTEGER)",
-        "timestamp_ntz": f"""if(regexp_full_match({name}, {date_text}) AND {name} NOT LIKE '%/0000%',
+        "timestamp_ntz": f"""if(
+            regexp_full_match({name}, {date_text}) AND {name} NOT LIKE '%/0000%',
             try_strptime({name}, '%m/%d/%Y %H:%M'), NULL)""",
     }[ITEM[name]]
 
@@ -61,10 +62,11 @@ def featured(clean: str) -> str:
 def _json_field(name: str) -> str:
     text, kind = f"(object ->> '{name}')", f"json_type(object, '{name}')"
     wall_clock = f"try_strptime({text}[:19], '%Y-%m-%dT%H:%M:%S')"
+    is_whole = f"{kind} IN ('BIGINT', 'UBIGINT')"
     return {
         "string": text,
-        "int": f"if({kind} IN ('BIGINT', 'UBIGINT'), TRY_CAST({text} AS INT), NULL)",
-        "double": f"if({kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE'), TRY_CAST({text} AS DOUBLE), NULL)",
+        "int": f"if({is_whole}, TRY_CAST({text} AS INT), NULL)",
+        "double": f"if({is_whole} OR {kind} = 'DOUBLE', TRY_CAST({text} AS DOUBLE), NULL)",
         "timestamp_ntz": f"if({text} LIKE '____-__-__T__:__:__%', {wall_clock}, NULL)",
     }[CLEAN[name]]
 

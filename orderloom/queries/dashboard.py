@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import dashboard, estimates, views
-from orderloom.operators.scaling import spread
 from orderloom.operators.summaries import Summary
 from orderloom.plans import reporting
 from orderloom.queries import _inputs
+from orderloom.runtime.scaling import spread
+from orderloom.runtime.workspace import new_folder
 from orderloom.sources.tables import table_location
-from orderloom.sources.workspace import new_folder
 
 
 def dashboard_filter_options(spark: SparkSession, tables: str) -> DataFrame:

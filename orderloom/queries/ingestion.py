@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators import deliveries, handoff
 from orderloom.plans.ingestion import land_deliveries
 from orderloom.queries import _inputs
-from orderloom.sources.workspace import new_folder
+from orderloom.runtime.workspace import new_folder
+from orderloom.sources.tables import read_table
 
 
 def profile_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,7 +33,7 @@ def load_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_json_folder(spark: SparkSession, tables: str) -> DataFrame:
     """Input files and leftovers of the hand-off, with their blank and broken lines."""
-    return handoff.check_files(_inputs.handoff_lines(spark, tables))
+    return handoff.check_files(read_table(spark, tables, "handoff_json_lines"))
 
 
 def json_field_drift(spark: SparkSession, tables: str) -> DataFrame:

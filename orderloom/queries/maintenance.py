@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.incremental import CleanTable, ItemStore, RestatedMonthlySales, cut_into_loads
 from orderloom.queries import _inputs
+from orderloom.runtime.workspace import new_folder
 from orderloom.sources.tables import read_table
-from orderloom.sources.workspace import new_folder
 
 
 def incremental_clean_load(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.models import diagnostics, encoding
 from orderloom.models.inputs import NUMERIC_INPUTS, examples, with_split
 from orderloom.operators.estimates import quantile_cuts
-from orderloom.operators.scaling import spread
 from orderloom.queries import _inputs
+from orderloom.runtime.scaling import spread
 
 
 def training_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators import cleaning, profiling, quality
 from orderloom.plans.cleaning import quarantine
 from orderloom.queries import _inputs
+from orderloom.runtime.workspace import new_folder
 from orderloom.sources.tables import read_table
-from orderloom.sources.workspace import new_folder
 
 
 def duplicate_stats(spark: SparkSession, tables: str) -> DataFrame:

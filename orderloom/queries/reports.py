@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators import estimates, insights, reports
 from orderloom.plans import reporting
 from orderloom.queries import _inputs
+from orderloom.runtime.workspace import new_folder
 from orderloom.sources.tables import table_location
-from orderloom.sources.workspace import new_folder
 
 
 def orders_by_country(spark: SparkSession, tables: str) -> DataFrame:

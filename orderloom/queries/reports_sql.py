@@ -78,7 +78,8 @@ FREQUENT_ROUTES_SQL = """
 TOP_CATEGORIES_BY_COUNTRY_SQL = f"""
     SELECT order_country, order_year,
         row_number() OVER (
-            PARTITION BY order_country, order_year ORDER BY sales DESC, category_name)::INT AS place,
+            PARTITION BY order_country, order_year ORDER BY sales DESC, category_name
+        )::INT AS place,
         category_name, orders, sales, sales / nullif(market_sales, 0) AS sales_share
     FROM (
         SELECT order_country, order_year, category_name, market_sales, count(*) AS orders,

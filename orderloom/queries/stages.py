@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.derived import CLEAN_LABELS, FEATURE_RULES
-from orderloom.operators.scaling import spread
 from orderloom.plans import features
 from orderloom.plans.chain import StageChain
 from orderloom.plans.cleaning import run_cleaning
 from orderloom.plans.reporting import export_json
 from orderloom.queries import _inputs
+from orderloom.runtime.scaling import spread
+from orderloom.runtime.workspace import new_folder
 from orderloom.schema import CLEAN, FEATURES
 from orderloom.sources.exports import write_csv_export
 from orderloom.sources.json_lines import read_json_lines, read_lines, restore_folder
 from orderloom.sources.tables import read_table, table_location
-from orderloom.sources.workspace import new_folder
 
 
 def clean_orders(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from orderloom.errors import MissingInputError, UnsafeOutputError
+from orderloom.errors import MissingInputError, UnfinishedInputError, UnsafeOutputError
 
 FINISHED_MARKER = "_SUCCESS"
 
@@ -80,6 +80,14 @@ def require(spark: SparkSession, location: str) -> None:
         raise MissingInputError(f"Input {location} does not exist; run the job that writes it.")
 
 
+def require_finished(spark: SparkSession, folder: str) -> None:
+    """Fail if the folder lacks the marker that Spark leaves at the end of a write."""
+    if not is_finished(spark, folder):
+        raise UnfinishedInputError(
+            f"{folder} has no {FINISHED_MARKER} marker: the job writing it did not finish."
+        )
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Fail if replacing the target would take the source with it."""
     if f"{_qualified(spark, source)}/".startswith(f"{_qualified(spark, target)}/"):
@@ -158,18 +166,3 @@ def write_note(spark: SparkSession, location: str, note: dict) -> None:
     finally:
         stream.close()
     move(spark, draft, location)
-
-
-def latest_note(spark: SparkSession, folder: str) -> tuple[int, dict]:
-    """Number and content of the note on the folder's current version; 0 and nothing at first."""
-    version = count_matching(spark, folder, "versions/*.json")
-    return version, read_note(spark, _note_location(folder, version)) if version else {}
-
-
-def add_note(spark: SparkSession, folder: str, version: int, note: dict) -> None:
-    """Switch the folder's readers to the next version; fails if another writer got there first."""
-    write_note(spark, _note_location(folder, version), note)
-
-
-def _note_location(folder: str, version: int) -> str:
-    return f"{folder}/versions/{version:010d}.json"

@@ -28,10 +28,24 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if busy <= cores / 2 else scan
 
 
+def evaluated_once(rows: DataFrame) -> DataFrame:
+    """The same rows, fenced off from the steps that follow.
+
+    Spark moves a condition ahead of a projection by repeating the expressions that it refers to,
+    however costly these are. It moves nothing past a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def fits_broadcast(size: int, max_bytes: int | None = None) -> bool:
+    """Whether so many bytes may be sent to every executor, by default up to ``BROADCAST_BYTES``."""
+    return size <= (BROADCAST_BYTES if max_bytes is None else max_bytes)
+
+
 def is_small(side: DataFrame, max_bytes: int | None = None) -> bool:
-    """Measure whether one side of a join may be broadcast, by default up to ``BROADCAST_BYTES``."""
+    """Measure whether one side of a join may be broadcast."""
     (size,) = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return size <= (BROADCAST_BYTES if max_bytes is None else max_bytes)
+    return fits_broadcast(size, max_bytes)
 
 
 def broadcast_if_small(side: DataFrame, max_bytes: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.errors import ConfigurationError
-from orderloom.sources.files import unique_name
+from orderloom.runtime.files import unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -1,7 +1,7 @@
 """Folders that a stream appends to: one subfolder per batch.
 
-A batch that runs again writes the same subfolder, and readers take finished subfolders only, so
-every batch counts exactly once.
+A batch that runs again has the same subfolder, and readers take finished subfolders only, so every
+batch counts exactly once.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import MissingInputError
-from orderloom.sources import files
+from orderloom.runtime import files
 
 
 def batch_folder(folder: str, batch_id: int) -> str:

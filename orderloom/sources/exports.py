@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import LayoutError
-from orderloom.operators.scaling import spread
+from orderloom.functions import csv_text
+from orderloom.runtime import files
+from orderloom.runtime.scaling import spread
+from orderloom.runtime.workspace import small_frame
 from orderloom.schema import CSV_HEADERS, ITEM_FIELDS
-from orderloom.sources import files, large_csv
+from orderloom.sources import large_csv
 from orderloom.sources.parquet import holds_parquet, read_parquet
-from orderloom.sources.workspace import small_frame
 
 # A file up to this size may be read by one task, whatever the size of the cluster.
 ONE_TASK_BYTES = 256 * 2**20
@@ -19,13 +21,6 @@ _COST_OF_BLOCKS = 4
 
 CSV_FILES = "*.[cC][sS][vV]"
 
-# A delivery, from the columns of Spark's source for whole files.
-DELIVERY_COLUMNS = (
-    "xxhash64(path) AS file_id",
-    "substring_index(path, '/', -1) AS file_name",
-    "cast(content AS string) AS csv_text",
-)
-
 # A header line comes first, and a quote inside quotes is doubled.
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -47,9 +42,9 @@ def read_csv(
     job; see ``large_csv``. For exports known to have none, turning them off is cheaper still.
     """
     files.require(spark, location)
-    is_divisible = quoted_line_breaks and encoding.upper() in large_csv.DECODERS
+    is_divisible = quoted_line_breaks and encoding.upper() in large_csv.ENCODINGS
     if is_divisible and _has_oversized_file(spark, location):
-        return large_csv.read_in_blocks(spark, location, encoding.upper())
+        return large_csv.read_in_blocks(spark, location, encoding)
     records = scan_csv(spark, location, quoted_line_breaks=quoted_line_breaks, encoding=encoding)
     return spread(records)
 
@@ -73,17 +68,25 @@ def write_csv_export(records: DataFrame, folder: str) -> None:
         )
 
 
-def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    """Delivered ``*.csv`` files of any layouts as rows of ``file_id``, ``file_name``, ``csv_text``.
+def read_deliveries(spark: SparkSession, location: str, encoding: str = "UTF-8") -> DataFrame:
+    """Delivered ``*.csv`` files of any layouts, one row per file.
 
     This is for the many small files that depots send; ``read_csv`` streams through large ones.
     Files of zero length are included, so that a failed upload is refused instead of overlooked.
     """
     files.require(spark, location)
     empty = [(path, b"") for path in files.empty_files(spark, location, CSV_FILES)]
-    delivered = _csv_files(spark, location).select("path", "content")
-    return delivered.union(small_frame(spark, empty, "path string, content binary")).selectExpr(
-        *DELIVERY_COLUMNS
+    filled = _csv_files(spark, location).select("path", "content")
+    whole_files = filled.union(small_frame(spark, empty, "path string, content binary"))
+    return as_deliveries(whole_files, encoding)
+
+
+def as_deliveries(whole_files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
+    """``file_id``, ``file_name`` and ``csv_text`` from the rows of Spark's binary file source."""
+    return whole_files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        f"{csv_text.decoded('content', encoding)} AS csv_text",
     )
 
 

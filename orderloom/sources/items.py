@@ -7,22 +7,17 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.features import with_features, with_partial_features
 from orderloom.schema import FEATURES, ITEM_FIELDS, OUTCOME_FIELDS
-from orderloom.sources import files
-from orderloom.sources.json_lines import read_json_lines
-from orderloom.sources.parquet import holds_parquet, read_parquet
+from orderloom.sources.parquet import read_parquet
+from orderloom.sources.stages import read_stage
 
 
 def read_items(spark: SparkSession, location: str, *, unmarked: bool = False) -> DataFrame:
-    """Items with all features, from a Parquet item or feature store or a JSON feature folder.
+    """Items with all features, from an item store, a feature store or a feature folder.
 
     Rows that went through cleaning have no id but are distinct, so a hash of their fields stands
     in as ``order_item_id`` for breaking ties and drawing samples.
     """
-    files.require(spark, location)
-    if holds_parquet(spark, location):
-        items = with_features(read_parquet(spark, location, required=ITEM_FIELDS))
-    else:
-        items = read_json_lines(spark, location, FEATURES, unmarked=unmarked)
+    items = with_features(read_stage(spark, location, FEATURES, unmarked=unmarked))
     if "order_item_id" in items.columns:
         return items
     return items.withColumn("order_item_id", F.xxhash64(*ITEM_FIELDS))

@@ -1,19 +1,22 @@
-"""Folders of JSON-lines files: the format in which the stages hand over to each other."""
+"""Folders of JSON-lines files, for results that people and other programs read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.errors import MissingInputError, UnfinishedInputError
+from orderloom.errors import MissingInputError
 from orderloom.functions import json_text
+from orderloom.runtime import files
 from orderloom.schema import Shape, ddl
-from orderloom.sources import files
 from orderloom.sources.batches import finished_batches
 
 ROWS_PER_FILE = 50_000
 
-_READ_OPTIONS = {"pathGlobFilter": "*.json", "lineSep": "\n"}
+READ_OPTIONS = {"pathGlobFilter": "*.json", "lineSep": "\n"}
+
+# A line, from the columns of Spark's text source.
+LINE_COLUMNS = ("_metadata.file_name AS file_name", "value AS json_text")
 
 
 def write_json_lines(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -27,25 +30,20 @@ def write_json_lines(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER
         ).json(empty)
 
 
-def write_and_count(rows: DataFrame, folder: str, *figures: str) -> dict:
-    """The same, returning ``rows_written`` and further named aggregates of the written rows.
-
-    The writing tasks take the figures as they go, and a task that runs twice is counted once.
-    """
-    written = Observation()
-    counted = rows.observe(written, *map(F.expr, ["count(*) AS rows_written", *figures]))
-    write_json_lines(counted, folder)
-    return written.get
-
-
 def read_lines(spark: SparkSession, folder: str, *, unmarked: bool = False) -> DataFrame:
     """``file_name`` and ``json_text`` of every line in the folder's ``*.json`` files.
 
     A folder without Spark's success marker counts as half-written. Pass ``unmarked`` for one made
     by a program that leaves no marker.
     """
-    lines = spark.read.options(**_READ_OPTIONS).text(_input_folders(spark, folder, unmarked))
-    return lines.selectExpr("_metadata.file_name AS file_name", "value AS json_text")
+    lines = spark.read.options(**READ_OPTIONS).text(_input_folders(spark, folder, unmarked))
+    return lines.selectExpr(*LINE_COLUMNS)
+
+
+def read_all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for every file in the folder, finished or not, so that it can be checked."""
+    files.require(spark, folder)
+    return spark.read.text(folder, lineSep="\n").selectExpr(*LINE_COLUMNS)
 
 
 def read_json_lines(
@@ -56,7 +54,7 @@ def read_json_lines(
     With a declared shape no inference pass runs, and types, column order and columns that are null
     throughout survive the hand-off.
     """
-    reader = spark.read.schema(ddl(json_text.stored_shape(shape))).options(**_READ_OPTIONS)
+    reader = spark.read.schema(ddl(json_text.stored_shape(shape))).options(**READ_OPTIONS)
     stored = reader.json(_input_folders(spark, folder, unmarked), mode="FAILFAST")
     dates = [name for name, sql_type in shape.items() if sql_type == "timestamp_ntz"]
     return stored.withColumns({name: F.expr(json_text.wall_clock(name)) for name in dates})
@@ -84,8 +82,6 @@ def _input_folders(spark: SparkSession, folder: str, unmarked: bool) -> list[str
         return batches
     if not files.count_matching(spark, folder, "*.json"):
         raise MissingInputError(f"No .json file in {folder}; run the job that writes it.")
-    if not (unmarked or files.is_finished(spark, folder)):
-        raise UnfinishedInputError(
-            f"{folder} has no {files.FINISHED_MARKER} marker: the job writing it did not finish."
-        )
+    if not unmarked:
+        files.require_finished(spark, folder)
     return [folder]

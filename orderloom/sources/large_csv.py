@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
-from orderloom.sources.workspace import small_frame
+from orderloom.runtime.workspace import small_frame
 
-# The character sets in which a quote and a line end are single bytes, and how a line is decoded.
-DECODERS = {"UTF-8": "make_valid_utf8(value)", "ISO-8859-1": "decode(binary(value), 'ISO-8859-1')"}
+# The character sets in which a quote and a line end are single bytes.
+ENCODINGS = ("UTF-8", "ISO-8859-1")
 
 # A header that does not end within so many lines fails the read.
 _HEADER_LINES = 100
@@ -33,7 +33,7 @@ def read_in_blocks(spark: SparkSession, location: str, encoding: str = "UTF-8")
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
-        f"{DECODERS[encoding]} AS line",
+        f"{csv_text.decoded('value', encoding)} AS line",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
     )
     header = _first_header(lines)
@@ -43,8 +43,8 @@ def read_in_blocks(spark: SparkSession, location: str, encoding: str = "UTF-8")
     is_body = F.when(~F.col("is_header"), True).when(found == expected, False).otherwise(misfit)
 
     body = _records(_placed(lines)).where(is_body)
-    values = body.selectExpr(f"{csv_text.split_fields('record')} AS fields").selectExpr(
-        *(csv_text.field_value(f"get(fields, {place})") for place in range(len(header)))
+    values = body.selectExpr(f"{csv_text.split_values('record')} AS fields").selectExpr(
+        *(csv_text.value_at("fields", place) for place in range(len(header)))
     )
     return values.toDF(*(name or f"_c{place}" for place, name in enumerate(header)))
 

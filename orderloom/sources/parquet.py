@@ -7,13 +7,21 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import LayoutError
-from orderloom.sources import files
+from orderloom.runtime import files
+from orderloom.runtime.session import unless_set
 from orderloom.sources.batches import finished_batches
 
+# A task keeps a file open for each of up to so many subfolders, instead of sorting its rows first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
+
+def is_named_parquet(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
 
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Whether the location is a Parquet file or a folder of them, with or without subfolders."""
-    return location.rstrip("/").endswith(".parquet") or any(
+    return is_named_parquet(location) or any(
         files.count_matching(spark, location, pattern) for pattern in ("*.parquet", "*/*.parquet")
     )
 
@@ -32,5 +40,11 @@ def write_parquet(rows: DataFrame, folder: str, *divided_by: str) -> DataFrame:
     """Replace the folder with the rows, a subfolder per value if divided, and read them back."""
     spark = rows.sparkSession
     with files.replacing(spark, folder) as empty:
-        rows.write.mode("append").partitionBy(*divided_by).parquet(empty)
+        append_parquet(rows, empty, *divided_by)
     return spark.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
+
+
+def append_parquet(rows: DataFrame, folder: str, *divided_by: str) -> None:
+    """Add the rows to the folder, a subfolder per value if divided."""
+    with unless_set(rows.sparkSession, _OPEN_FILES if divided_by else {}):
+        rows.write.mode("append").partitionBy(*divided_by).parquet(folder)

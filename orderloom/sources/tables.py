@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.runtime import files
 from orderloom.schema import IDS, ITEM, OUTCOME_FIELDS, Shape, ddl
-from orderloom.sources import files
 
 TABLES: dict[str, Shape] = {
     "order_items": {**IDS, **ITEM},

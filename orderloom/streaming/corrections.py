@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.operators import changes as feed
 from orderloom.operators.features import with_features, with_partial_features
 from orderloom.operators.reports import DELIVERY_BY_MODE
-from orderloom.sources.batches import batch_folder, finished_batches
-from orderloom.sources.parquet import write_parquet
+from orderloom.sources.batches import finished_batches
 from orderloom.streaming import sinks
 
 _REPORT_FIELDS = (
@@ -37,9 +36,8 @@ def start_delivery_report(
         stored = feed.unchanged_versions(items).selectExpr(*columns)
         if earlier := finished_batches(spark, log_folder, before=batch_id):
             stored = stored.union(spark.read.schema(stored.schema).parquet(*earlier))
-        proposed = feed.latest(feed.changed_versions(batch).selectExpr(*columns))
-        moved = feed.movements(stored, proposed, _REPORT_FIELDS)
-        logged = write_parquet(moved, batch_folder(log_folder, batch_id)).where("NOT is_deleted")
+        moved = feed.movements(stored, feed.changed_versions(batch), _REPORT_FIELDS)
+        logged = sinks.append(moved, log_folder, batch_id).where("NOT is_deleted")
         tallies = DELIVERY_BY_MODE.tally(with_partial_features(logged), weight="sign")
         if batch_id == 0:
             start = DELIVERY_BY_MODE.tally(with_features(items))

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.deliveries import landing_rows, refused_files
-from orderloom.sources.batches import batch_folder
-from orderloom.sources.parquet import write_parquet
 from orderloom.streaming import sinks
 
 
@@ -18,7 +16,7 @@ def start_landing(deliveries: DataFrame, output: str, every: str | None = None)
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(landing_rows(batch), batch_folder(f"{output}/records", batch_id))
-        write_parquet(refused_files(batch), batch_folder(f"{output}/refused", batch_id))
+        sinks.append(landing_rows(batch), f"{output}/records", batch_id)
+        sinks.append(refused_files(batch), f"{output}/refused", batch_id)
 
     return sinks.start(deliveries, output, append, every=every)

@@ -7,24 +7,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators import handoff
 from orderloom.operators.features import with_features
-from orderloom.sources.batches import batch_folder
-from orderloom.sources.parquet import write_parquet
 from orderloom.streaming import sinks
 
 
 def start_features(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append the items of ``*.json`` files, with line id and features, to ``<output>/features``.
+    """Append the items of ``*.json`` files, with their features, to ``<output>/features``.
 
-    Lines that are neither blank nor one complete JSON object go to ``<output>/broken_lines``.
+    Items keep the ``line_id`` of their line, if it has one. Lines that are neither blank nor one
+    complete JSON object go to ``<output>/broken_lines``.
     """
+    carried = ["line_id"] if "line_id" in lines.columns else []
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            features = with_features(handoff.clean_items(batch, "line_id"))
-            write_parquet(features, batch_folder(f"{output}/features", batch_id))
+            features = with_features(handoff.clean_items(batch, *carried))
+            sinks.append(features, f"{output}/features", batch_id)
             broken = batch.where("line_kind = 'broken'").drop("item", "line_kind")
-            write_parquet(broken, batch_folder(f"{output}/broken_lines", batch_id))
+            sinks.append(broken, f"{output}/broken_lines", batch_id)
         finally:
             batch.unpersist()
 

@@ -39,7 +39,7 @@ def start_view_totals(
         sinks.publish(saved_views.totals_of_cells(cells, views), output, batch_id)
 
     cells = TOTALS.tally(with_partial_features(items.select(*VIEW_TOTAL_FIELDS)), *saved_views.CELL)
-    return sinks.start(cells, output, publish, mode="complete", every=every)
+    return sinks.start_totals(cells, output, publish, every)
 
 
 def start_weekly_risk(items: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -61,4 +61,4 @@ def start_weekly_risk(items: DataFrame, output: str, every: str | None = None) -
 
     dated = items.selectExpr(*WEEKLY_RISK_FIELDS, "date(order_date) AS day")
     days = RISK_BY_MODE.tally(with_partial_features(dated), "day")
-    return sinks.start(days, output, publish, mode="complete", every=every)
+    return sinks.start_totals(days, output, publish, every)

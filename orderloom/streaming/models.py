@@ -9,13 +9,12 @@ from orderloom.models.evaluation import rate_scores, score_counts
 from orderloom.models.forest import STANDARD_FOREST, ForestSettings, LateRiskModel
 from orderloom.models.inputs import PRE_SHIPMENT, examples, with_split
 from orderloom.operators.features import with_partial_features
-from orderloom.operators.scaling import spread
 from orderloom.operators.summaries import Summary, count, summed
 from orderloom.plans.training import SCORES
-from orderloom.sources import files
-from orderloom.sources.batches import batch_folder, read_batches
-from orderloom.sources.parquet import write_parquet
-from orderloom.sources.workspace import checkpointed, small_frame
+from orderloom.runtime import versions
+from orderloom.runtime.scaling import spread
+from orderloom.runtime.workspace import checkpointed, small_frame
+from orderloom.sources.batches import read_batches
 from orderloom.streaming import sinks
 
 EXPECTED_LATE = Summary(
@@ -40,7 +39,7 @@ def start_scoring(
     """Append each item's score to ``<output>/predictions`` and publish the expected late items."""
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        stored = write_parquet(batch, batch_folder(f"{output}/predictions", batch_id))
+        stored = sinks.append(batch, f"{output}/predictions", batch_id)
         tallies = EXPECTED_LATE.tally(stored.selectExpr("*", "int(is_scored) AS scored"))
         sinks.publish_added(EXPECTED_LATE, tallies, output, batch_id)
 
@@ -71,13 +70,12 @@ def start_retraining(
     def retrain(arrived: DataFrame, batch_id: int) -> None:
         if sinks.is_published(spark, output, batch_id):
             return
-        write_parquet(arrived, batch_folder(f"{output}/examples", batch_id))
+        sinks.append(arrived, f"{output}/examples", batch_id)
         report = sinks.report_table(spark, output)
         contests = report.read() if report.exists() else small_frame(spark, [], _CONTEST)
 
         # If the job stopped between promoting and publishing, the model's note has the outcome.
-        _, serving = files.latest_note(spark, f"{output}/model")
-        contest = serving.get("contest")
+        contest = versions.latest(spark, f"{output}/model").note.get("contest")
         if not contest or contest[0] != batch_id:
             (trained_on,) = contests.selectExpr("coalesce(max(train_items), 0)").first()
             needed = trained_on * (1 + min_growth)
@@ -104,7 +102,7 @@ def _hold_contest(
     held_out = history.where("is_test")
     challenger = LateRiskModel.fit(history.where("NOT is_test"), PRE_SHIPMENT, settings)
     scores = score_counts(challenger.score(held_out), "'challenger' AS side")
-    champions, _ = files.latest_note(spark, model_folder)
+    champions = versions.latest(spark, model_folder).number
     if champions:
         champion = LateRiskModel.load(spark, model_folder)
         scores = scores.union(score_counts(champion.score(held_out), "'champion' AS side"))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.summaries import Summary
+from orderloom.runtime import files
+from orderloom.runtime.session import fewer_partitions, unless_set
+from orderloom.sources.batches import batch_folder
+from orderloom.sources.json_lines import write_json_lines
+from orderloom.sources.parquet import write_parquet
 from orderloom.sources.snapshots import SnapshotTable
 
 _LOAD_NAME = "stream"
@@ -23,21 +28,54 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Tasks add up their rows before these reach a state of totals, so it needs few partitions, and each
+# one fewer saves several files per batch.
+_CORES_PER_PARTITION_OF_TOTALS = 4
+
+Handler = Callable[[DataFrame, int], None]
+
 
 def start(
     stream: DataFrame,
     output: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Handler,
     *,
     mode: str = "append",
-    large_state: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Pass each batch and its number to ``handle``, which must bear being given one again."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
-        return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+
+
+def start_totals(
+    totals: DataFrame, output: str, handle: Handler, every: str | None = None
+) -> StreamingQuery:
+    """Start an aggregation over a limited set of groups; ``handle`` gets all of them each time."""
+    spark = totals.sparkSession
+    partitions = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_PARTITION_OF_TOTALS)
+    with fewer_partitions(spark, partitions):
+        return start(totals, output, handle, mode="complete", every=every)
+
+
+def start_updates(
+    updates: DataFrame, output: str, handle: Handler, every: str | None = None
+) -> StreamingQuery:
+    """Start an aggregation whose state grows with the data; ``handle`` gets what has changed."""
+    with unless_set(updates.sparkSession, _STATE_ON_DISK):
+        return start(updates, output, handle, mode="update", every=every)
+
+
+def append(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Add the batch's rows to a Parquet folder unless they are in already, and read them back."""
+    subfolder = _write_once(rows, batch_folder(folder, batch_id), write_parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(subfolder)
+
+
+def append_json_lines(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add the batch's rows to a folder of JSON lines unless they are in already."""
+    _write_once(rows, batch_folder(folder, batch_id), write_json_lines)
 
 
 def report_table(spark: SparkSession, output: str) -> SnapshotTable:
@@ -66,8 +104,7 @@ def publish_added(summary: Summary, tallies: DataFrame, output: str, batch_id: i
     """
     spark = tallies.sparkSession
     if is_published(spark, output, batch_id):
-        # A stream saves its state only when the batch is read to the end.
-        tallies.write.format("noop").mode("append").save()
+        _read_to_the_end(tallies)
         return
     table = report_table(spark, output)
     if table.exists():
@@ -79,14 +116,15 @@ def publish_added(summary: Summary, tallies: DataFrame, output: str, batch_id: i
     publish(figures, output, batch_id)
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a stream starts and copies them."""
-    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+def _write_once(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], object]) -> str:
+    """Finished files are left alone: a stream that follows the folder has read them already."""
+    if files.is_finished(rows.sparkSession, folder):
+        _read_to_the_end(rows)
+    else:
+        write(rows, folder)
+    return folder
+
+
+def _read_to_the_end(rows: DataFrame) -> None:
+    """A stream saves its state only if the whole batch is read, also when no output is due."""
+    rows.write.format("noop").mode("append").save()

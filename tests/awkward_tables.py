@@ -145,10 +145,11 @@ def _handoff_line(rng, number):
     text = json.dumps(fields, ensure_ascii=rng.random() < 0.5)
     damaged = [text[:-1], text[:40], text + text, text + " x", f"[{text}]", "null", "", " \t\r"]
     names = ["a.json"] * 4 + ["b.json", f"c{number}.json", "a.json.tmp", "A.JSON"]
+    whole = [text] * 8 + [f" {text}\r", "{}"]
     return {
         "line_id": number,
         "file_name": rng.choice(names),
-        "json_text": rng.choice(damaged if rng.random() < 0.2 else [text] * 8 + [f" {text}\r", "{}"]),
+        "json_text": rng.choice(damaged if rng.random() < 0.2 else whole),
     }
 
 

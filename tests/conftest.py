@@ -1,6 +1,7 @@
 """The Spark session and the folders of source tables that the tests share."""
 
 import os
+import sys
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,9 +12,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone with daylight saving time shows that no result depends on the session's zone.
+    """A session that retries a failed task once, as a cluster does.
+
+    Its zone has daylight saving time, which shows that no result depends on the zone.
+    """
+    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

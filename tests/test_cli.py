@@ -3,11 +3,13 @@
 import json
 import shlex
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom import cli
 from orderloom.plans.incremental import CleanTable, ItemStore
 from orderloom.schema import ITEM
+from orderloom.sources.batches import read_batches
 from orderloom.streaming.sinks import read_report
 from tests.support import change, csv_export, item, json_rows, record, write_table, write_tables
 
@@ -30,7 +32,8 @@ def run(spark, tmp_path, capsys, monkeypatch):
 def inputs(tmp_path):
     records = [record(order_item_total=str(n), late_delivery_risk=str(n % 2)) for n in range(40)]
     (tmp_path / "depot").mkdir()
-    (tmp_path / "depot" / "export.csv").write_text(csv_export(records + [record(order_date="")] * 2))
+    undated = [record(order_date="")] * 2
+    (tmp_path / "depot" / "export.csv").write_text(csv_export(records + undated))
     write_tables(
         tmp_path / "tables",
         order_items=[item(1), item(2)],
@@ -50,19 +53,46 @@ def test_jobs_one_by_one_from_export_to_scores(run, tmp_path):
     assert "|years      |2024 " in run("filter-options --input ~/features")
     assert "Tents" in run("dashboard --input ~/features --countries Sudland --years 2024")
     assert "Tents" not in run("dashboard --input ~/features --categories Stoves")
+    panels = json.loads(run("dashboard --input ~/features --json"))
+    assert len(panels) == 8 and len(panels["top_orders"]) == 25
+    assert panels["category_sales"] == [{"category_name": "Tents", "sales": 4800.0}]
 
     trained = run("train --input ~/features --output ~/risk --inputs pre-shipment --trees 3")
     assert json.loads(trained)["eligible_items"] == 40
     run("score --input ~/tables/open_order_items.parquet --model ~/risk/model --output ~/scores")
     assert [row["is_scored"] for row in json_rows(tmp_path / "scores")] == [True]
+    run("explain --input ~/tables/open_order_items.parquet --model ~/risk/model --output ~/why")
+    assert pq.read_table(tmp_path / "why")["order_item_id"].unique().to_pylist() == [3]
+
+
+def test_stages_can_hand_over_in_either_format(run, tmp_path):
+    clean = "clean --input ~/depot/export.csv --output ~/clean --format parquet --preview"
+    assert run(clean).count("-RECORD") == 5
+    run("features --input ~/clean --output ~/features")
+    assert len(json_rows(tmp_path / "features")) == 40
+
+
+def test_a_folder_of_json_lines_is_checked_and_followed(spark, run, tmp_path):
+    (tmp_path / "clean").mkdir()
+    # The cut-off line is made up for the test.
+    (tmp_path / "clean" / "a.json").write_text('{"shipping_delay": 0, "depot": 4}\n{"shipping_de')
+    (tmp_path / "clean" / "b.tmp").write_text("{}")
+    findings = run("check-handoff --input ~/clean").replace(" ", "")
+    assert "|a.json|true|2|1|0|1|" in findings and "|b.tmp|false|1|1|0|0|" in findings
+    assert "|a.json|depot|1|bigint|true|" in findings
+
+    run("stream-features --inbox ~/clean --output ~/out --json")
+    for folder in ("features", "broken_lines"):
+        assert read_batches(spark, f"{tmp_path}/out/{folder}").count() == 1
 
 
 def test_chain_from_landed_deliveries(run):
     assert "Order Item Total" in run("profile --input ~/depot")
     run("land --input ~/depot --output ~/landing")
     assert "order_date" in run("quarantine --input ~/landing/records --output ~/rejected")
-    assert "|monthly_sales    |1        |40 " in run("chain --input ~/landing/records --output ~/out")
-    assert '"stages_run": []' in run("chain --input ~/landing/records --output ~/out --resume")
+    chain = "chain --input ~/landing/records --output ~/out"
+    assert "|monthly_sales    |1        |40 " in run(chain)
+    assert '"stages_run": []' in run(f"{chain} --resume")
 
 
 def test_stores_and_exports(run, tmp_path):
@@ -92,6 +122,7 @@ def test_a_stream_works_off_its_inbox_in_batches(spark, run, tmp_path):
         write_table(tmp_path / "inbox" / f"{number}.parquet", "raw_order_items", [record()])
     run("stream-health --inbox ~/inbox --output ~/health --max-batch-bytes 1")
     assert read_report(spark, f"{tmp_path}/health").first().records == 2
+    assert "|2024-04-01|2 " in run("show --table ~/health/report")
     assert (tmp_path / "health" / "checkpoint" / "commits" / "1").exists()
 
 
@@ -109,7 +140,9 @@ def test_a_query_by_name(run):
 
 def test_failures_are_reported_without_a_traceback(run):
     assert "does not exist" in run("reports --input ~/nowhere --output ~/reports", exit_code=1)
-    assert "holds the input" in run("clean --input ~/depot/export.csv --output ~/depot", exit_code=1)
+    onto_input = "clean --input ~/depot/export.csv --output ~/depot"
+    assert "holds the input" in run(onto_input, exit_code=1)
+    assert "does not exist" in run("stream-health --inbox ~/nowhere --output ~/health", exit_code=1)
 
 
 def test_help_lists_the_jobs(capsys):

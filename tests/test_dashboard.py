@@ -60,5 +60,6 @@ def test_single_panels_come_in_display_order(spark, awkward_tables, tmp_path, se
         "top_orders": ranking(dashboard_sql.DASH_TOP_ORDERS_SQL),
     }
     items = selection.apply(read_items(spark, table_location(awkward_tables, "order_items")))
-    panels = {name: (rows.columns, rows.collect()) for name, rows in dashboard.panels(items).items()}
-    assert panels == {name: run_sql(selected, sql) for name, sql in expected.items()}
+    panels = dashboard.panels(items)
+    shown = {name: (rows.columns, rows.collect()) for name, rows in panels.items()}
+    assert shown == {name: run_sql(selected, sql) for name, sql in expected.items()}

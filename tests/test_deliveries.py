@@ -22,7 +22,8 @@ def parsed_files(tables):
     """Id, header and records of each file; every record is as long as the header."""
     for row in table_rows(tables, "order_csv_files"):
         text = io.StringIO(row["csv_text"].removeprefix(chr(0xFEFF)), newline="")
-        header, *body = [[f or None for f in fields] for fields in csv.reader(text) if fields] or [[]]
+        records = [[field or None for field in fields] for fields in csv.reader(text) if fields]
+        header, *body = records or [[]]
         padding = [None] * len(header)
         yield row["file_id"], header, [(fields + padding)[: len(header)] for fields in body]
 
@@ -39,8 +40,9 @@ def inferred_type(values):
         return text == "NaN" or re.fullmatch(NUMBER_TEXT, text) and math.isfinite(float(text))
 
     tests = {"int": lambda v: is_whole(v, 31), "bigint": lambda v: is_whole(v, 63)}
+    tests["double"] = is_double
     present = [value for value in values if value is not None]
-    fitting = (name for name, fits in {**tests, "double": is_double}.items() if all(map(fits, present)))
+    fitting = (name for name, fits in tests.items() if all(map(fits, present)))
     return next(fitting, "string") if present else "string"
 
 
@@ -111,7 +113,8 @@ def test_headers_ignore_ascii_case_only(spark):
 
 def test_a_large_file_with_a_very_long_field_is_read_whole(spark):
     city = 'a "long",\nway ' * 20_000
-    records = [record(order_status=str(number)) for number in range(8000)] + [record(order_city=city)]
+    records = [record(order_status=str(number)) for number in range(8000)]
+    records.append(record(order_city=city))
     text = csv_export(records)
     assert len(text) > deliveries.LARGE_FILE_BYTES
     delivered = frame(spark, "order_csv_files", [{"file_id": 1, "csv_text": text}])
@@ -134,3 +137,10 @@ def test_landing_a_folder_lists_the_refused_files(spark, tmp_path):
         "short.csv": "category_name",
         "empty.csv": ",".join(sorted(ITEM)),
     }
+
+
+@pytest.mark.parametrize("encoding, read_as", [("ISO-8859-1", "Caf\xe9"), ("utf-8", "Caf\ufffd")])
+def test_deliveries_in_latin_text(spark, tmp_path, encoding, read_as):
+    (tmp_path / "depot.csv").write_text(csv_export([record(order_city="Caf\xe9")]), "latin-1")
+    delivered = read_deliveries(spark, str(tmp_path), encoding)
+    assert deliveries.landing_rows(delivered).first().order_city == read_as

@@ -10,7 +10,7 @@ import pytest
 from orderloom.functions import export_fields, json_text, money
 from orderloom.functions.sampling import draw
 from orderloom.operators.features import with_features
-from orderloom.sources.workspace import small_frame
+from orderloom.runtime.workspace import small_frame
 from tests.support import frame, item
 
 
@@ -87,7 +87,7 @@ def test_handoff_dates_keep_their_wall_clock_time(spark):
 )
 def test_amounts_add_up_exactly_and_halves_round_away_from_zero(spark, amounts, total):
     given = small_frame(spark, [(amount,) for amount in amounts], "amount double")
-    assert given.selectExpr(money.from_cents(f"sum({money.to_cents('amount')})")).first()[0] == total
+    assert given.selectExpr(money.exact_sum("amount")).first()[0] == total
 
 
 @pytest.mark.parametrize(
@@ -123,9 +123,8 @@ def test_derived_fields_at_their_boundaries(spark, field, derived, expected):
 
 
 def test_draws_are_even_and_independent_across_purposes_and_seeds(spark):
-    drawn = spark.range(50_000).selectExpr(
-        f"{draw('id', 'split')} AS a", f"{draw('id', 'fold')} AS b", f"{draw('id', 'split', 1)} AS c"
-    )
+    draws = [draw("id", "split"), draw("id", "fold"), draw("id", "split", seed=1)]
+    drawn = spark.range(50_000).selectExpr(*draws).toDF("a", "b", "c")
     low, high, mean, *correlations = drawn.selectExpr(
         "min(a)", "max(a)", "avg(a)", "corr(a, b)", "corr(a, c)"
     ).first()

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from orderloom.plans.incremental import CleanTable, ItemStore, RestatedMonthlySales, cut_into_loads
-from orderloom.sources import files
+from orderloom.runtime import versions
 from tests.support import change, frame, item, record
 
 APRIL, MAY = datetime(2024, 4, 2), datetime(2024, 5, 2)
@@ -31,7 +31,7 @@ def test_clean_table_merges_each_load_once_into_its_own_months(spark, tmp_path,
 
     second = frame(spark, "raw_order_items", [record(3, MAY), record(4, MAY, order_status="HELD")])
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(files, "add_note", stop)
+        patched.setattr(versions, "add", stop)
         table.merge("second", second)
     assert sorted(table.read().collect()) == before
 

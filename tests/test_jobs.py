@@ -33,9 +33,9 @@ def export(tmp_path):
     return str(path)
 
 
-@pytest.fixture
-def chain(spark, export, tmp_path):
-    return StageChain(spark, export, str(tmp_path / "output"))
+@pytest.fixture(params=["parquet", "json"])
+def chain(spark, export, tmp_path, request):
+    return StageChain(spark, export, str(tmp_path / "output"), file_format=request.param)
 
 
 def published(chain):
@@ -86,7 +86,9 @@ def test_feature_job_counts_the_lines_that_it_leaves_out(spark, tmp_path):
 
 
 @pytest.mark.parametrize("rows_per_file", [50_000, 10])
-def test_reports_are_stored_in_reading_order(spark, small_tables, tmp_path, monkeypatch, rows_per_file):
+def test_reports_are_stored_in_reading_order(
+    spark, small_tables, tmp_path, monkeypatch, rows_per_file
+):
     monkeypatch.setattr(reporting, "ROWS_PER_FILE", rows_per_file)
     sizes = reporting.run_reports(spark, table_location(small_tables, "order_items"), str(tmp_path))
     for name, summary in REPORTS.items():
@@ -103,9 +105,11 @@ def test_reports_are_stored_in_reading_order(spark, small_tables, tmp_path, monk
 
 
 def test_chain_resumes_after_a_stop_in_the_feature_write(spark, chain, tmp_path, monkeypatch):
-    def write_a_little_and_stop(rows, folder, *figures):
-        Path(folder, "_temporary").mkdir(parents=True)
-        Path(folder, "part-00000.json").write_text('{"category_name": "Left over"}\n')
+    def write_a_little_and_stop(rows, folder, *figures, file_format):
+        left_over = rows.limit(1).replace(["Tents", "Stoves"], "Left over")
+        left_over.write.format(file_format).save(folder)
+        Path(folder, "_SUCCESS").unlink()
+        Path(folder, "_temporary").mkdir()
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
@@ -134,11 +138,12 @@ def test_chain_redoes_the_stages_whose_input_has_changed(chain):
     assert [row["category_name"] for row in published(chain)["sales_by_category"]] == ["Lamps"]
 
 
-def test_chain_notices_items_that_went_missing(chain):
+def test_chain_notices_items_that_went_missing(spark, chain):
     chain.run()
     assert [row.item_count for row in chain.reconcile().collect()] == [5, 4, 2, 2, 2, 2, 2, 2]
     assert chain.reconcile(reread=False).collect() == chain.reconcile().collect()
-    Path(chain.feature_folder, "part-99999.json").write_text("{}\n")
+    stray = with_features(frame(spark, "order_items", [item()])).select(*FEATURES)
+    stray.write.mode("append").format(chain.file_format).save(chain.feature_folder)
     with pytest.raises(ReconciliationError, match="'features': 3"):
         chain.reconcile()
 

@@ -1,4 +1,4 @@
-"""The forest and its jobs, judged on held-out items."""
+"""The forest and its jobs, measured on held-out items."""
 
 from collections import Counter
 from functools import partial
@@ -7,7 +7,7 @@ from math import sqrt
 import pandas as pd
 import pytest
 
-from orderloom.errors import MissingInputError, TrainingError
+from orderloom.errors import LayoutError, MissingInputError, TrainingError
 from orderloom.models import encoding, explanation
 from orderloom.models.evaluation import SEGMENTS, Holdout, rate_scores, score_counts
 from orderloom.models.forest import ForestSettings, LateRiskModel
@@ -17,10 +17,10 @@ from orderloom.plans import training
 from orderloom.queries import model_inputs, models, streams
 from orderloom.queries.common_sql import ITEMS
 from orderloom.queries.model_inputs_sql import ELIGIBLE
-from orderloom.sources import files
+from orderloom.runtime import scaling, versions
 from orderloom.sources.batches import read_batches
 from orderloom.sources.items import read_items, read_open_items
-from orderloom.sources.json_lines import write_and_count
+from orderloom.sources.stages import write_and_count
 from orderloom.sources.tables import table_location
 from orderloom.streaming import models as model_streams
 from orderloom.streaming.sinks import read_report
@@ -127,7 +127,8 @@ def test_metrics(spark, sample_tables, eligible, rule_accuracy):
 
 
 def test_training_job_stores_what_it_measured(spark, awkward_tables, tmp_path):
-    folders = {f"{name}_folder": str(tmp_path / name) for name in ("metrics", "prediction", "model")}
+    outputs = ("metrics", "prediction", "model")
+    folders = {f"{name}_folder": str(tmp_path / name) for name in outputs}
     location = table_location(awkward_tables, "order_items")
     holdout = training.run_training(spark, location, settings=SMALL_FOREST, **folders)
 
@@ -146,6 +147,9 @@ def test_training_job_stores_what_it_measured(spark, awkward_tables, tmp_path):
     scores = dict(rescored.select("order_item_id", "late_probability").collect())
     assert scores == dict(zip(tested.order_item_id, tested.late_probability))
 
+    with pytest.raises(LayoutError, match="real_shipping_days"):
+        training.load_forecasting_model(spark, str(tmp_path / "model"))
+
     errors = holdout.errors_by_segment().where("segment_name = 'shipping_mode'").collect()
     for row in errors:
         of_mode = tested[tested.shipping_mode == row.segment_value]
@@ -203,11 +207,12 @@ def test_thresholds_count_the_held_out_items_above_them(spark, awkward_tables):
         caught = flagged.late_delivery_risk.sum()
         means = flagged[["late_delivery_risk", "late_probability"]].mean()
         precisions = means if len(flagged) else (None, None)
-        expected.append((threshold, len(flagged), caught, late - caught, caught / late, *precisions))
+        counts = len(flagged), caught, late - caught
+        expected.append((threshold, *counts, caught / late, *precisions))
     assert_same_rows(models.late_risk_thresholds(spark, awkward_tables).collect(), expected)
 
 
-def test_a_model_scores_in_a_session_that_has_observed_a_query(spark, small_model, waiting, tmp_path):
+def test_a_model_scores_after_a_query_was_observed(spark, small_model, waiting, tmp_path):
     write_and_count(spark.range(1), str(tmp_path))
     assert small_model.score(waiting).where("prediction IS NOT NULL").count() > 0
 
@@ -231,7 +236,9 @@ def test_scores_of_open_items(spark, sample_tables, usable):
     assert len(result) == len(waiting) == len(scores)
 
     fields = [name for name in PRE_SHIPMENT.columns if name in waiting]
-    unseen = [result[name].notna() & ~result[name].isin(usable[name]) for name in CATEGORICAL_INPUTS]
+    unseen = [
+        result[name].notna() & ~result[name].isin(usable[name]) for name in CATEGORICAL_INPUTS
+    ]
     assert result.is_scored.equals(result[fields].notna().all(axis=1))
     assert result.is_scored.equals(result.late_probability.notna())
     assert result.has_unseen_value.equals(pd.concat(unseen, axis=1).any(axis=1))
@@ -310,7 +317,22 @@ def test_training_fails_clearly_without_examples(spark, empty_tables, tmp_path):
 def test_an_oversized_vocabulary_is_refused(spark, small_tables, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_VOCABULARY", 20)
     with pytest.raises(TrainingError, match="one-hot"):
-        model_inputs.feature_vectors(spark, small_tables)
+        models.train_late_risk_model(spark, small_tables)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_listed_vectors_are_those_that_the_forest_takes(
+    spark, awkward_tables, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", broadcast_bytes)
+    rows = model_inputs.training_rows(spark, awkward_tables)
+    encoded = encoding.Encoder.fit(rows, AFTER_DELIVERY).transform(rows)
+    expected = []
+    for order_item_id, vector in encoded.select("order_item_id", "features").collect():
+        values = vector.toArray()
+        (slots,) = values.nonzero()
+        expected.append((order_item_id, len(values), slots.tolist(), values[slots].tolist()))
+    assert_same_rows(encoding.vector_listing(rows).collect(), expected)
 
 
 def test_streamed_scores_equal_batch_scores(spark, awkward_tables, small_model, waiting, tmp_path):
@@ -326,8 +348,8 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_tables, small_model,
         added = [1, row.is_scored, row.prediction or 0, row.late_probability or 0]
         so_far = expected.setdefault((row.order_date.date(), row.shipping_mode), [0] * 4)
         so_far[:] = map(sum, zip(so_far, added))
-    published = {row[:2]: pytest.approx(list(row[2:])) for row in read_report(spark, output).collect()}
-    assert published == expected
+    published = read_report(spark, output).collect()
+    assert {row[:2]: pytest.approx(list(row[2:])) for row in published} == expected
 
 
 def test_expected_late_items_follow_the_modes(spark, sample_tables, usable):
@@ -361,4 +383,4 @@ def test_retraining_survives_a_stop_and_waits_for_enough_new_items(spark, tmp_pa
 
     contests = read_report(spark, output).select("batch_id", "challenger_auc", "is_promoted")
     assert sorted(contests.collect()) == [(0, None, True), (1, 1.0, True)]
-    assert files.latest_note(spark, f"{output}/model")[0] == 2
+    assert versions.latest(spark, f"{output}/model").number == 2

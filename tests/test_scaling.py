@@ -6,8 +6,11 @@ import re
 
 import pytest
 
-from orderloom.operators import cleaning, scaling
+from orderloom.operators import changes, cleaning
 from orderloom.operators.dashboard import Selection
+from orderloom.operators.deliveries import landing_rows
+from orderloom.operators.features import with_features
+from orderloom.operators.quality import with_faults
 from orderloom.plans.features import write_store
 from orderloom.queries import (
     dashboard,
@@ -19,9 +22,11 @@ from orderloom.queries import (
     reports,
 )
 from orderloom.queries.catalog import all_queries
+from orderloom.runtime import scaling
+from orderloom.runtime.session import unless_set
 from orderloom.sources.items import read_items
 from orderloom.sources.tables import read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, change, frame
 
 # How often the plan that yields the result of each query shuffles.
 SHUFFLES = {
@@ -57,9 +62,9 @@ SHUFFLES = {
 }
 
 
-def plan_of(rows):
+def plan_of(rows, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -80,7 +85,8 @@ def test_plans_stay_in_the_jvm_and_shuffle_sparingly(spark, small_tables, name):
 
 def test_a_report_reads_only_its_own_columns(spark, small_tables):
     (schema,) = re.findall("ReadSchema: (.*)", plan_of(reports.monthly_sales(spark, small_tables)))
-    assert re.findall(r"(\w+):", schema) == ["benefit_per_order", "sales_per_customer", "order_date"]
+    columns = re.findall(r"(\w+):", schema)
+    assert columns == ["benefit_per_order", "sales_per_customer", "order_date"]
 
 
 def test_a_selection_reaches_the_scan_of_the_feature_store(spark, small_tables, tmp_path):
@@ -99,7 +105,8 @@ def test_copies_are_merged_before_the_shuffle_and_notes_are_not_read(spark, smal
 @pytest.mark.usefixtures("no_automatic_broadcast")
 def test_a_side_is_broadcast_only_if_it_fits(spark):
     for max_bytes, is_broadcast in [(10_000, True), (100, False)]:
-        joined = spark.range(1000).join(scaling.broadcast_if_small(spark.range(100), max_bytes), "id")
+        side = scaling.broadcast_if_small(spark.range(100), max_bytes)
+        joined = spark.range(1000).join(side, "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
@@ -123,3 +130,34 @@ def test_only_inputs_with_too_few_splits_are_spread(spark):
     assert scaling.spread(spark.range(0, 99, numPartitions=1)).rdd.getNumPartitions() == cores
     wide = spark.range(0, 99, numPartitions=cores + 1)
     assert scaling.spread(wide) is wide
+
+
+def test_costly_fields_are_typed_once(spark, small_tables):
+    records = read_table(spark, small_tables, "raw_order_items")
+    assert plan_of(cleaning.complete_items(records)).count("regexp_replace") == 1
+
+
+def test_a_lookup_of_changed_items_skips_the_files_outside_their_ids(spark, small_tables):
+    stored = changes.unchanged_versions(read_table(spark, small_tables, "order_items"))
+    feed = frame(spark, "order_item_changes", [change(1, 40, day=1), change(2, 70, day=1)])
+    plan = plan_of(changes.movements(stored, changes.changed_versions(feed), ["order_date"]))
+    assert "GreaterThanOrEqual(order_item_id,40), LessThanOrEqual(order_item_id,70)" in plan
+    assert "BroadcastHashJoin LeftSemi" in plan
+
+
+@pytest.mark.parametrize(
+    "table, operator",
+    [
+        ("raw_order_items", cleaning.complete_items),
+        ("raw_order_items", cleaning.distinct_items),
+        ("raw_order_items", with_faults),
+        ("order_csv_files", landing_rows),
+        ("order_items", with_features),
+    ],
+)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(
+    spark, small_tables, table, operator
+):
+    with unless_set(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(operator(read_table(spark, small_tables, table)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -1,19 +1,32 @@
 """Streaming jobs that are stopped in the middle of a batch neither lose nor repeat input."""
 
+import os
+from datetime import datetime
+from functools import partial
+
 import pytest
 
 from orderloom.functions.derived import FEATURE_RULES
 from orderloom.plans.features import run_features
 from orderloom.plans.ingestion import land_deliveries
 from orderloom.queries import dashboard_sql, streams_sql
+from orderloom.runtime import versions
 from orderloom.schema import CLEAN, FEATURES, ddl
 from orderloom.sources.batches import finished_batches, read_batches
 from orderloom.sources.json_lines import read_json_lines
 from orderloom.sources.tables import TABLES, read_table
 from orderloom.streaming import corrections, deliveries, exports, features, items, sinks
+from orderloom.streaming.backfill import backfill
 from orderloom.streaming.inbox import read_inbox
 from tests.stopping import run_with_a_stop
-from tests.support import assert_matches_sql, assert_same_rows, record, table_rows, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    file_states,
+    record,
+    table_rows,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -101,3 +114,36 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).touch()
     assert finished_batches(spark, str(tmp_path)) == [f"file:{tmp_path}/batch-0000000000"]
+
+
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_backfill_takes_every_row_once_and_leaves_the_table_alone(spark, tmp_path, file_count):
+    table, output = tmp_path / "table", tmp_path / "output"
+    for number in range(file_count):
+        write_table(table / f"{number}.parquet", "raw_order_items", [record()] * 20)
+    before = file_states(table)
+
+    job = partial(exports.start_export_health, output=str(output))
+    backfill(spark, str(table), ddl(TABLES["raw_order_items"]), job)
+
+    assert sinks.read_report(spark, str(output)).first().records == 20 * file_count
+    assert versions.latest(spark, f"{output}/report").number == 3
+    assert file_states(table) == before
+
+
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    for year in (2025, 2021):
+        written_at = datetime(year, 1, 1).timestamp()
+        arrived = write_table(inbox / f"{year}.parquet", "raw_order_items", [record()])
+        os.utime(arrived, (written_at, written_at))
+        arrivals = read_inbox(spark, str(inbox), ddl(TABLES["raw_order_items"]))
+        exports.start_export_health(arrivals, output).awaitTermination()
+    assert sinks.read_report(spark, output).first().records == 2
+
+
+def test_a_batch_that_runs_again_keeps_its_files(spark, tmp_path):
+    sinks.append(spark.range(3), str(tmp_path), batch_id=0)
+    written = file_states(tmp_path)
+    assert sinks.append(spark.range(3), str(tmp_path), batch_id=0).count() == 3
+    assert file_states(tmp_path) == written
