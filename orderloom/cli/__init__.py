@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
 
 from orderloom.cli import batch, models, streams, tables
 from orderloom.errors import OrderloomError
+from orderloom.queries.catalog import all_queries
 from orderloom.runtime import files
 from orderloom.runtime.session import start_session
 
@@ -16,6 +18,9 @@ from orderloom.runtime.session import start_session
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit code."""
     args = _parser().parse_args(argv)
+    if args.command == "queries":
+        _list_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
     spark = start_session(args.command)
@@ -34,4 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for module in (batch, tables, models, streams):
         module.commands.add_to(subcommands)
+    subcommands.add_parser("queries", help="List the ready-made queries with their purposes.")
     return parser
+
+
+def _list_queries() -> None:
+    for name, query in all_queries().items():
+        print(f"{name:32}{inspect.getdoc(query)}")

@@ -8,6 +8,7 @@ import pytest
 
 from orderloom import cli
 from orderloom.plans.incremental import CleanTable, ItemStore
+from orderloom.queries.catalog import all_queries
 from orderloom.schema import ITEM
 from orderloom.sources.batches import read_batches
 from orderloom.streaming.sinks import read_report
@@ -149,3 +150,9 @@ def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert "stream-retrain" in capsys.readouterr().out
+
+
+def test_every_query_is_listed_with_its_purpose(run):
+    purposes = dict(line.split(maxsplit=1) for line in run("queries").splitlines())
+    assert purposes.keys() == all_queries().keys()
+    assert all(purpose.endswith(".") for purpose in purposes.values())
