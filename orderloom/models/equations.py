@@ -1,0 +1,137 @@
+"""The normal equations of a linear model, summed up by Spark.
+
+For rows X with weights W and residuals r, one pass yields the matrix X'WX and the vector X'r. Both
+have an entry per *slot*, that is per numeric input or category value, however many rows there are.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.runtime.workspace import checkpointed
+
+# A matrix with more nonzero entries (16 bytes each) stays in Spark while it is solved.
+MAX_LOCAL_ENTRIES = 4_000_000
+
+# Matrix columns below zero carry the other sums of a pass.
+_RIGHT_SIDE, _LOSS = -1, -2
+
+
+@dataclass(frozen=True)
+class Equations:
+    """The sums of one pass: the matrix X'WX as a product and its diagonal, X'r, and the loss."""
+
+    times: Callable[[np.ndarray], np.ndarray]
+    diagonal: np.ndarray
+    right_side: np.ndarray
+    loss: float
+
+    def solve(self, target: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+        """Solve (X'WX + ridge) x = target by conjugate gradients, scaled by the diagonal."""
+        scale = self.diagonal + ridge
+        solution, residual = np.zeros_like(target), target.copy()
+        direction = residual / scale
+        error = residual @ direction
+        good_enough = error * 1e-20
+        for _ in range(10 * len(target)):
+            if error <= good_enough:
+                break
+            moved = self.times(direction) + ridge * direction
+            stride = error / (direction @ moved)
+            solution += stride * direction
+            residual -= stride * moved
+            error, previous = residual @ (residual / scale), error
+            direction = residual / scale + error / previous * direction
+        return solution
+
+
+@dataclass(frozen=True)
+class Design:
+    """Rows whose ``numeric`` expressions fill the first slots; each factor column holds a slot."""
+
+    rows: DataFrame
+    numeric: Sequence[str]
+    factors: Sequence[str]
+    size: int
+
+    def linear_score(self, weights: np.ndarray) -> str:
+        vector = _array(weights)
+        numeric = [f"{vector}[{slot}] * {value}" for slot, value in enumerate(self.numeric)]
+        return " + ".join([*numeric, *(f"{vector}[{factor}]" for factor in self.factors)])
+
+    def equations(
+        self,
+        weight: str,
+        residual: str,
+        loss: str = "0D",
+        max_local_entries: int = MAX_LOCAL_ENTRIES,
+    ) -> Equations:
+        """Make one pass over the rows. Of a matrix that is too large, fetch only the diagonal."""
+        entries = self._entries(weight, residual, loss)
+        fetched = entries.limit(max_local_entries + 1).toArrow()
+        in_spark = None
+        if fetched.num_rows > max_local_entries:
+            entries = checkpointed(entries)
+            fetched = entries.where("j <= i").toArrow()
+            in_spark = self._spark_product(entries.where("j >= i"))
+        i, j, value = (column.to_numpy() for column in fetched.columns)
+
+        def by_row(chosen: np.ndarray) -> np.ndarray:
+            return np.bincount(i[chosen], value[chosen], self.size)
+
+        diagonal = by_row(i == j)
+        rows, columns, values = i[i < j], j[i < j], value[i < j]
+
+        def local_product(vector: np.ndarray) -> np.ndarray:
+            above = np.bincount(rows, values * vector[columns], self.size)
+            below = np.bincount(columns, values * vector[rows], self.size)
+            return above + below + diagonal * vector
+
+        return Equations(
+            in_spark or local_product, diagonal, by_row(j == _RIGHT_SIDE), value[j == _LOSS].sum()
+        )
+
+    def _entries(self, weight: str, residual: str, loss: str) -> DataFrame:
+        """The upper triangle and the other sums as (i, j, value).
+
+        Rows that agree in all factors are added up first, so each row costs a single update.
+        """
+        terms = [*enumerate(self.numeric), *((factor, "1D") for factor in self.factors)]
+        entries = [
+            (i, j, " * ".join([f"({weight})", *sorted((left, right))]))
+            for (i, left), (j, right) in combinations_with_replacement(terms, 2)
+        ]
+        entries += [(i, _RIGHT_SIDE, f"({residual}) * {value}") for i, value in terms]
+        entries.append((0, _LOSS, loss))
+        products = dict.fromkeys(product for _, _, product in entries)
+        sums = {product: f"sum_{number}" for number, product in enumerate(products)}
+        cells = self.rows.groupBy(*self.factors).agg(
+            *(F.expr(f"sum({product}) AS {name}") for product, name in sums.items())
+        )
+        listed = ", ".join(
+            f"struct({i} AS i, {j} AS j, {sums[product]} AS value)" for i, j, product in entries
+        )
+        unfolded = cells.selectExpr(f"inline(array({listed}))")
+        return unfolded.groupBy("i", "j").agg(F.expr("sum(value) AS value"))
+
+    def _spark_product(self, upper: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+        matrix = upper.union(upper.where("i < j").select("j", "i", "value"))
+
+        def product(vector: np.ndarray) -> np.ndarray:
+            sums = matrix.groupBy("i").agg(F.expr(f"sum(value * {_array(vector)}[j]) AS value"))
+            i, value = (column.to_numpy() for column in sums.toArrow().columns)
+            return np.bincount(i, value, self.size)
+
+        return product
+
+
+def _array(vector: np.ndarray) -> str:
+    """The vector as a constant that Spark parses once, while it plans the query."""
+    return f"from_json('{json.dumps(vector.tolist())}', 'array<double>')"

@@ -8,40 +8,40 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import rounded, to_the_cent
 from orderloom.operators.summaries import Summary, count, mean, tally_together, total
+from orderloom.runtime.workspace import checkpointed
 
 # The column behind each of the dashboard's filters.
 FILTERS = {"countries": "order_country", "categories": "category_name", "years": "order_year"}
 
-_ORDERS = count()
-_SALES = total("sales_per_customer")
-_LATE_RATE = mean("late_delivery_risk", 4)
-_DELAY = mean("shipping_delay", 2)
-_MARGIN = mean("profit_margin", 4)
+ORDERS = count()
+SALES = total("sales_per_customer")
+LATE_RATE = mean("late_delivery_risk", 4)
+DELAY = mean("shipping_delay", 2)
+MARGIN = mean("profit_margin", 4)
 
 TOTALS = Summary(
     keys=[],
     figures={
-        "total_orders": _ORDERS.or_zero(),
-        "total_sales": _SALES.or_zero(),
-        "late_delivery_rate": _LATE_RATE.or_zero(),
-        "avg_shipping_delay": _DELAY.or_zero(),
-        "avg_profit_margin": _MARGIN.or_zero(),
+        "total_orders": ORDERS.or_zero(),
+        "total_sales": SALES.or_zero(),
+        "late_delivery_rate": LATE_RATE.or_zero(),
+        "avg_shipping_delay": DELAY.or_zero(),
+        "avg_profit_margin": MARGIN.or_zero(),
     },
 )
-CATEGORY_SALES = Summary(["category_name"], {"sales": _SALES}, ranked_by="sales", top=10)
-DELIVERY_STATUS = Summary(["delivery_status"], {"orders": _ORDERS}, ranked_by="orders")
+CATEGORY_SALES = Summary(["category_name"], {"sales": SALES}, ranked_by="sales", top=10)
+DELIVERY_STATUS = Summary(["delivery_status"], {"orders": ORDERS}, ranked_by="orders")
 COUNTRY_PERFORMANCE = Summary(
     ["order_country"],
-    {"orders": _ORDERS, "sales": _SALES, "late_delivery_rate": _LATE_RATE},
+    {"orders": ORDERS, "sales": SALES, "late_delivery_rate": LATE_RATE},
     ranked_by="orders",
     top=12,
 )
-MONTHLY_TREND = Summary(["order_year", "order_month"], {"orders": _ORDERS, "sales": _SALES})
+MONTHLY_TREND = Summary(["order_year", "order_month"], {"orders": ORDERS, "sales": SALES})
 RISK_BY_MODE = Summary(
     ["shipping_mode"],
-    {"orders": _ORDERS, "late_delivery_rate": _LATE_RATE, "avg_delay": _DELAY},
+    {"orders": ORDERS, "late_delivery_rate": LATE_RATE, "avg_delay": DELAY},
     ranked_by="late_delivery_rate",
 )
 
@@ -65,20 +65,11 @@ TOP_ORDER_COLUMNS = (
     "profit_margin",
 )
 
-# A page holds all panels in one table with these figure columns.
-_PAGE_FIGURES = {
-    "orders": _ORDERS,
-    "sales": _SALES,
-    "late_rate": _LATE_RATE,
-    "delay": _DELAY,
-    "margin": _MARGIN,
-}
-
 _CUBE = Summary(
     keys=list(FILTERS.values()),
     figures={
-        "total_orders": _ORDERS,
-        "total_sales": _SALES,
+        "total_orders": ORDERS,
+        "total_sales": SALES,
         "late_delivery_rate": mean("late_delivery_risk"),
         "avg_shipping_delay": mean("shipping_delay"),
         "avg_profit_margin": mean("profit_margin"),
@@ -121,38 +112,29 @@ def by_falling_sales() -> list[Column]:
 
 
 def panels(items: DataFrame) -> dict[str, DataFrame]:
-    """Each of the eight panels as a query of its own, for callers that show only some."""
+    """The eight panels by name, each with its own columns and in display order.
+
+    The items are tallied once, now, for all panels but the top orders.
+    """
+    stored = checkpointed(tally_together(items, {"totals": TOTALS, **GROUPED_PANELS}))
+
+    def tallies(panel: str) -> DataFrame:
+        return stored.where(F.col("summary") == panel)
+
     grouped = {}
     for name, summary in GROUPED_PANELS.items():
-        ordered = summary.of(items).orderBy(*summary.order())
+        ordered = summary.finish(tallies(name)).orderBy(*summary.order())
         grouped[name] = ordered.limit(summary.top) if summary.top else ordered
+    countries = tallies("country_performance")
     best = items.orderBy(*by_falling_sales()).limit(TOP_ORDERS)
     return {
-        "totals": TOTALS.of(items),
-        "country_count": items.selectExpr("count(DISTINCT order_country) AS country_count"),
+        "totals": TOTALS.finish(TOTALS.merge(tallies("totals"))),
+        "country_count": countries.selectExpr("count(order_country) AS country_count"),
         **grouped,
         "top_orders": best.selectExpr(*TOP_ORDER_COLUMNS),
     }
 
 
-def page(items: DataFrame) -> DataFrame:
-    """All eight panels as one table, with a row per ``panel`` and ``place``.
-
-    It is a single query over one listing of the input, so all panels show the same state of the
-    data. One scan yields the seven aggregated panels and a second, narrower one the top orders.
-    """
-    rows = _aggregated_panels(items).unionByName(_top_orders(items), allowMissingColumns=True)
-    ranking = Window.partitionBy("panel").orderBy(
-        F.desc("score"), "order_item_id", F.asc_nulls_last("label")
-    )
-    tops = {name: str(panel.top) for name, panel in GROUPED_PANELS.items() if panel.top}
-    return (
-        rows.withColumn("place", F.row_number().over(ranking))
-        .where(f"place <= coalesce({_per_panel(tops)}, place)")
-        .selectExpr("panel", "place", "label", *_PAGE_FIGURES)
-    )
-
-
 def cube(items: DataFrame) -> DataFrame:
     """Headline figures for each single choice, or 'all', of country, category and year.
 
@@ -165,63 +147,3 @@ def cube(items: DataFrame) -> DataFrame:
         *(F.expr(f"grouping({key}) = 0 AS {flag}") for flag, key in flags.items()), *_CUBE.merging()
     )
     return _CUBE.finish(tallies, *flags)
-
-
-def _per_panel(expressions: dict[str, str]) -> str:
-    cases = " ".join(f"WHEN '{panel}' THEN {value}" for panel, value in expressions.items())
-    return f"CASE panel {cases} END"
-
-
-def _top_orders(items: DataFrame) -> DataFrame:
-    """Label, figures and ranking ``score`` of the top orders. Tasks pass on only their best."""
-    priced = items.withColumn("sales", F.expr(to_the_cent("sales_per_customer")))
-    best = priced.orderBy(F.desc("sales"), "order_item_id").limit(TOP_ORDERS)
-    return best.selectExpr(
-        "'top_orders' AS panel",
-        "string(order_item_id) AS label",
-        "sales",
-        "double(shipping_delay) AS delay",
-        f"{rounded('profit_margin', 4)} AS margin",
-        "sales AS score",
-        "order_item_id",
-    )
-
-
-def _aggregated_panels(items: DataFrame) -> DataFrame:
-    """Label, figures and ranking ``score`` of every group of the seven aggregated panels."""
-    figures = []
-    for name, figure in _PAGE_FIGURES.items():
-        showing = [panel for panel, s in GROUPED_PANELS.items() if figure in s.figures.values()]
-        cases = {**dict.fromkeys(showing, figure.formula), "totals": figure.or_zero().formula}
-        if name == "orders":
-            cases["country_count"] = "countries"
-        figures.append(f"{_per_panel(cases)} AS {name}")
-    scores = {
-        name: panel.figures[panel.ranked_by].formula
-        for name, panel in GROUPED_PANELS.items()
-        if panel.ranked_by
-    }
-    return _panel_tallies(items).selectExpr(
-        "panel", "label", *figures, f"{_per_panel(scores)} AS score"
-    )
-
-
-def _panel_tallies(items: DataFrame) -> DataFrame:
-    """Tallies per panel and label.
-
-    The two single-row panels are added up from the country groups. A blank row for each makes sure
-    that they appear when nothing is selected.
-    """
-    every_figure = Summary(COUNTRY_PERFORMANCE.keys, _PAGE_FIGURES)
-    tallies = tally_together(items, {**GROUPED_PANELS, "country_performance": every_figure})
-    single = "'totals', 'country_count'"
-    panels = f"if(summary = 'country_performance', array(summary, {single}), array(summary))"
-    labels = {name: panel.keys[0] for name, panel in GROUPED_PANELS.items()}
-    labels["monthly_sales"] = "concat(lpad(order_year, 4, '0'), '-', lpad(order_month, 2, '0'))"
-    blanks = items.sparkSession.sql(f"SELECT explode(array({single})) AS panel")
-    return (
-        tallies.selectExpr("*", f"explode({panels}) AS panel")
-        .unionByName(blanks, allowMissingColumns=True)
-        .groupBy("panel", F.expr(f"{_per_panel(labels)} AS label"))
-        .agg(*every_figure.merging(), F.expr("count(order_country) AS countries"))
-    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import dashboard, estimates
+from orderloom.operators.dashboard_page import page
 from orderloom.operators.reports import REPORTS
 from orderloom.operators.summaries import tally_together
 from orderloom.operators.views import view_items
@@ -77,7 +78,7 @@ def refresh_dashboard(
     unmarked: bool = False,
 ) -> DataFrame:
     """All panels of the dashboard for one selection of countries, categories and years."""
-    return dashboard.page(selection.apply(read_items(spark, items_location, unmarked=unmarked)))
+    return page(selection.apply(read_items(spark, items_location, unmarked=unmarked)))
 
 
 def dashboard_document(items: DataFrame) -> dict[str, list[dict]]:

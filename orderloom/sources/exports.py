@@ -24,6 +24,9 @@ CSV_FILES = "*.[cC][sS][vV]"
 # A header line comes first, and a quote inside quotes is doubled.
 _DIALECT = {"header": True, "escape": '"'}
 
+# Spark's parser swallows one character in quoted fields, by default NUL. This one is never in text.
+_KEEP_NUL = {"charToEscapeQuoteEscaping": chr(0xFFFF)}
+
 
 def read_export(spark: SparkSession, location: str, **csv_options) -> DataFrame:
     """The records of a CSV export or of a Parquet landing table, under the item field names."""
@@ -54,7 +57,7 @@ def scan_csv(
 ) -> DataFrame:
     """The same straight from Spark's reader, with the records of each file in their order."""
     files.require(spark, location)
-    return spark.read.options(**_DIALECT).csv(
+    return spark.read.options(**_DIALECT, **_KEEP_NUL).csv(
         location, multiLine=quoted_line_breaks, encoding=encoding, enforceSchema=False
     )
 

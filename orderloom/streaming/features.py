@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators import handoff
 from orderloom.operators.features import with_features
+from orderloom.runtime.scaling import cached
 from orderloom.streaming import sinks
 
 
@@ -19,13 +20,10 @@ def start_features(lines: DataFrame, output: str, every: str | None = None) -> S
     carried = ["line_id"] if "line_id" in lines.columns else []
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             features = with_features(handoff.clean_items(batch, *carried))
             sinks.append(features, f"{output}/features", batch_id)
             broken = batch.where("line_kind = 'broken'").drop("item", "line_kind")
             sinks.append(broken, f"{output}/broken_lines", batch_id)
-        finally:
-            batch.unpersist()
 
     return sinks.start(handoff.parse(lines.where(handoff.IS_INPUT)), output, append, every=every)

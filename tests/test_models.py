@@ -229,6 +229,15 @@ def test_pre_shipment_model_ignores_the_outcome_fields(spark, small_tables, tmp_
     assert results[0] == results[1]
 
 
+def test_a_forest_does_not_depend_on_how_its_examples_are_divided(
+    spark, awkward_tables, small_model, waiting
+):
+    items = read_items(spark, table_location(awkward_tables, "order_items"))
+    regrouped = examples(items.repartition(3, "category_name"), PRE_SHIPMENT)
+    again = LateRiskModel.fit(regrouped, PRE_SHIPMENT, SMALL_FOREST)
+    assert again.score(waiting).collect() == small_model.score(waiting).collect()
+
+
 def test_scores_of_open_items(spark, sample_tables, usable):
     waiting = fetch(sample_tables, "FROM open_order_items")
     scores = models.score_open_items(spark, sample_tables).toPandas()
