@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
-from orderloom.runtime.workspace import small_frame
+from orderloom.runtime.workspace import checkpointed, small_frame
 
 # The character sets in which a quote and a line end are single bytes.
 ENCODINGS = ("UTF-8", "ISO-8859-1")
@@ -42,7 +42,8 @@ def read_in_blocks(spark: SparkSession, location: str, encoding: str = "UTF-8")
     misfit = F.expr("raise_error(concat('CSV header does not conform to the others in ', file))")
     is_body = F.when(~F.col("is_header"), True).when(found == expected, False).otherwise(misfit)
 
-    body = _records(_placed(lines)).where(is_body)
+    # Where Spark cuts a file depends on the cores at hand, which may change between two scans.
+    body = _records(_placed(checkpointed(lines))).where(is_body)
     values = body.selectExpr(f"{csv_text.split_values('record')} AS fields").selectExpr(
         *(csv_text.value_at("fields", place) for place in range(len(header)))
     )

@@ -68,3 +68,11 @@ def test_a_file_with_another_layout_fails_the_read(spark, tmp_path):
     write(tmp_path / "b.csv", csv_export([record()], [*reversed(ITEM)]))
     with pytest.raises(Exception, match="CSV header does not conform"):
         exports.read_export(spark, str(tmp_path)).collect()
+
+
+def test_records_do_not_depend_on_how_later_scans_are_cut(spark, tmp_path):
+    records = [record(order_city=f"line\n{number}") for number in range(200)]
+    read = exports.read_export(spark, write(tmp_path / "export.csv", csv_export(records)))
+    assert not any(name.endswith(".csv") for name in read.inputFiles())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2**20)
+    assert_same_rows(read.collect(), [[row[name] for name in ITEM] for row in records])
