@@ -1,5 +1 @@
-"""Rules for single values and rows, written as Spark SQL expressions.
-
-Each function takes column names or expressions as text and returns an expression as text, ready for
-``selectExpr``, ``where`` or ``expr``. All of them run in the JVM; none needs a Python worker.
-"""
+"""Rules for single values and rows. All are built from Spark's own functions and run in the JVM."""

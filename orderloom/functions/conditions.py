@@ -1,21 +1,35 @@
-"""Small building blocks for conditions over several columns."""
+"""Small building blocks for conditions and choices."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import operator
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+from itertools import chain
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def all_present(columns: Iterable[str]) -> str:
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
+def all_present(columns: Iterable[Column | str]) -> Column:
     """None of the columns is null. Unlike ``dropna`` this reaches the Parquet scan."""
-    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+    return all_of(map(F.isnotnull, columns))
 
 
-def names_where(condition: Callable[[str], str], names: Iterable[str]) -> str:
+def names_where(condition: Callable[[str], Column], names: Iterable[str]) -> Column:
     """The names for which the condition holds, sorted and joined by commas; '' if none."""
-    listed = ", ".join(f"if({condition(name)}, '{name}', NULL)" for name in sorted(names))
-    return f"concat_ws(',', {listed})"
+    return F.concat_ws(",", *(F.when(condition(name), name) for name in sorted(names)))
 
 
-def name_array(names: Iterable[str]) -> str:
-    """An array of column names as text."""
-    return "array(" + ", ".join(f"'{name}'" for name in names) + ")"
+def lookup(table: Mapping, key: Column) -> Column:
+    """What a small table of constants holds for the key; null for other keys."""
+    entries = map(F.lit, chain.from_iterable(table.items()))
+    return F.try_element_at(F.create_map(*entries), key)

@@ -9,6 +9,10 @@ from __future__ import annotations
 
 import string
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from orderloom.functions.conditions import lookup
 from orderloom.functions.export_fields import is_number_text
 from orderloom.schema import CSV_HEADERS
 
@@ -17,68 +21,74 @@ _FIELD = rf'(?:{_OPENED}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?:{_BYTE_ORDER_MARK})?+((?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+)"
 
+_MAX_INT = 2**31 - 1
+
 # The types that a column can be inferred to have; each holds all values of those before it.
 WIDENING_TYPES = ("int", "bigint", "double", "string")
+_INT, _BIGINT, _DOUBLE, _STRING = range(len(WIDENING_TYPES))
 
 
-def decoded(content: str, encoding: str) -> str:
+def decoded(content: Column, encoding: str) -> Column:
     """Bytes as text. Those that are not valid UTF-8 become U+FFFD, as in Spark's CSV reader."""
     if encoding.upper() == "UTF-8":
-        return f"make_valid_utf8(string({content}))"
-    return f"decode(binary({content}), '{encoding}')"
+        return F.make_valid_utf8(content.cast("string"))
+    return F.decode(content.cast("binary"), encoding)
 
 
-def body_records(text: str) -> str:
+def body_records(text: Column) -> Column:
     """The records after the header, as an array of their texts."""
-    return f"slice(regexp_extract_all({text}, r'{_RECORD}', 1), 2, {2**31 - 2})"
+    return F.slice(F.regexp_extract_all(text, F.lit(_RECORD)), 2, _MAX_INT)
 
 
-def split_values(record: str) -> str:
+def split_values(record: Column) -> Column:
     """The fields of a record without their quoting. One without quotes is simply cut at commas."""
-    as_written = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
-    unquoted = f"transform({as_written}, field -> {_unquoted('field')})"
-    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ',', -1))"""
+    unquoted = F.transform(_fields(record), _unquoted)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def value_at(values: str, place: str | int) -> str:
+def value_at(values: Column, place: Column | int) -> Column:
     """One of the ``split_values``, counted from 0; null if it is empty or beyond the last."""
-    return f"nullif(get({values}, {place}), '')"
+    return F.nullif(F.get(values, place), F.lit(""))
 
 
-def ends_inside_quotes(line: str) -> str:
+def ends_inside_quotes(line: Column) -> Column:
     """The line is the start of a record whose last field is quoted and goes on in the next line."""
-    return rf"""{line} RLIKE r'\A(?:(?:{_OPENED}"|[^",]*+),)*+{_OPENED}\z'"""
+    return line.rlike(rf'\A(?:(?:{_OPENED}"|[^",]*+),)*+{_OPENED}\z')
 
 
-def header_names(text: str) -> str:
+def header_names(text: Column) -> Column:
     """The values of the first record, null where empty; an empty array for an empty file."""
-    first_record = f"regexp_extract({text}, r'{_RECORD}', 1)"
-    fields = rf"regexp_extract_all(concat(',', {first_record}), r'(?!\A,\z),({_FIELD})', 1)"
-    return f"""transform({fields}, field -> if(field IN ('', '""'), NULL, {_unquoted("field")}))"""
+    fields = _fields(F.regexp_extract(text, _RECORD, 1))
+    return F.transform(fields, lambda field: F.when(~field.isin("", '""'), _unquoted(field)))
 
 
-def item_field_named(header: str) -> str:
+def item_field_named(header: Column) -> Column:
     """The item field that a header names, ignoring ASCII case only; null for other headers."""
-    folded = f"translate({header}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    known = ", ".join(f"'{text.lower()}', '{field}'" for field, text in CSV_HEADERS.items())
-    return f"try_element_at(map({known}), {folded})"
+    folded = F.translate(header, string.ascii_uppercase, string.ascii_lowercase)
+    return lookup({text.lower(): field for field, text in CSV_HEADERS.items()}, folded)
 
 
-def narrowest_type(value: str) -> str:
+def narrowest_type(value: Column) -> Column:
     """The place in ``WIDENING_TYPES`` of the first type that holds the value; null for null.
 
     Numbers sort before ':', so most words are ruled out without trying a pattern.
     """
-    is_whole = rf"{value} RLIKE r'\A[+-]?[0-9]++\z'"
-    return f"""
-        CASE WHEN {value} IS NULL THEN NULL
-             WHEN {value} >= ':' THEN if({value} = 'NaN', 2, 3)
-             WHEN {is_whole} AND try_cast({value} AS bigint) IS NOT NULL
-             THEN if(try_cast({value} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1}, 0, 1)
-             WHEN {is_number_text(value)} THEN 2
-             ELSE 3 END"""
-
-
-def _unquoted(field: str) -> str:
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+    whole = value.try_cast("bigint")
+    is_whole = value.rlike(r"\A[+-]?[0-9]++\z") & whole.isNotNull()
+    return (
+        F.when(value == "NaN", _DOUBLE)
+        .when(value >= ":", _STRING)
+        .when(is_whole, F.when(whole.between(-_MAX_INT - 1, _MAX_INT), _INT).otherwise(_BIGINT))
+        .when(is_number_text(value), _DOUBLE)
+        .when(value.isNotNull(), _STRING)
+    )
+
+
+def _fields(record: Column) -> Column:
+    """The fields of a record as written, quotes included; none if it has zero length."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"(?!\A,\z),({_FIELD})"))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

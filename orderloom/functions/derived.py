@@ -1,6 +1,7 @@
 """The business rules that derive labels and features from an item's fields.
 
-A condition on a null is not true, so an item with an unknown value gets the last label of a rule.
+They are written in SQL so that analysts can read and change them. A condition on a null is not
+true, so an item with an unknown value gets the last label of a rule.
 """
 
 # Added by the cleaning stage. The thresholds and label texts are what report readers rely on.

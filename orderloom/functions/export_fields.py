@@ -6,67 +6,71 @@ is *unreadable*. Both read as null, so one bad record never fails a job, whateve
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from orderloom.schema import ITEM
 
-_NUMBER = r"r'\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z'"
+_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 # How nearly all numbers are written. Such text is always finite, so it needs no trial cast.
-_PLAIN_NUMBER = r"r'\A-?[0-9]{1,18}+(?:\.[0-9]++)?\z'"
+_PLAIN_NUMBER = r"\A-?[0-9]{1,18}+(?:\.[0-9]++)?\z"
 
 # M/d/yyyy H:mm, in groups of month, day, year and time. The calendar has no year zero.
-_DATE = r"r'\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z'"
+_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z"
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: Column) -> Column:
     """False for NaN and the infinities."""
-    return f"abs({number}) < double('Infinity')"
+    return F.abs(number) < math.inf
 
 
-def is_number_text(text: str) -> str:
+def is_number_text(text: Column) -> Column:
     """Plain or scientific notation of a finite number, maybe padded with spaces."""
-    fits = is_finite(f"try_cast({text} AS double)")
-    return f"({text} RLIKE {_PLAIN_NUMBER} OR ({text} RLIKE {_NUMBER} AND {fits}))"
+    return text.rlike(_PLAIN_NUMBER) | (text.rlike(_NUMBER) & is_finite(text.try_cast("double")))
 
 
-def read_text(text: str) -> str:
+def read_text(text: Column) -> Column:
     """The text without outer spaces; tabs stay, and spaces alone give the empty string."""
-    return f"CASE WHEN {text} <> '' THEN trim({text}) END"
+    return F.when(text != "", F.trim(text))
 
 
-def read_double(text: str) -> str:
+def read_double(text: Column) -> Column:
     """The number spelled by the text. Adding zero turns -0 into 0.
 
     The cast alone would also take tabs as padding, ``3d``, ``NaN`` and numbers that overflow.
     """
-    return f"CASE WHEN {is_number_text(text)} THEN try_cast({text} AS double) + 0D END"
+    return F.when(is_number_text(text), text.try_cast("double") + 0.0)
 
 
-def read_int(text: str) -> str:
+def read_int(text: Column) -> Column:
     """The number spelled by the text, cut toward zero; null beyond 32 bits."""
-    return f"""
-        CASE WHEN octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9' THEN int({text})
-             WHEN {text} RLIKE {_NUMBER} THEN try_cast(try_cast({text} AS double) AS int) END"""
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    truncated = text.try_cast("double").try_cast("int")
+    return F.when(is_digit, text.cast("int")).when(text.rlike(_NUMBER), truncated)
 
 
-def read_date(text: str) -> str:
+def read_date(text: Column) -> Column:
     """The wall-clock time written as ``M/d/yyyy H:mm``; null if no such day or time exists."""
-    reordered = f"regexp_replace({text}, {_DATE}, '$3-$1-$2 $4')"
-    return f"CASE WHEN {text} RLIKE {_DATE} THEN try_cast({reordered} AS timestamp_ntz) END"
+    reordered = F.regexp_replace(text, _DATE, "$3-$1-$2 $4")
+    return F.when(text.rlike(_DATE), reordered.try_cast("timestamp_ntz"))
 
 
 _READERS = {"string": read_text, "double": read_double, "int": read_int, "timestamp_ntz": read_date}
 
 
-def read_field(field: str) -> str:
+def read_field(field: str) -> Column:
     """The typed value of the item field held as text in the column of that name."""
-    return _READERS[ITEM[field]](field)
+    return _READERS[ITEM[field]](F.col(field))
 
 
-def is_missing(field: str) -> str:
+def is_missing(field: str) -> Column:
     """The export left the field out."""
-    return f"({field} IS NULL OR {field} = '')"
+    return F.isnull(field) | (F.col(field) == "")
 
 
-def is_unreadable(field: str) -> str:
+def is_unreadable(field: str) -> Column:
     """The export filled the field with text that is no value of its type."""
-    return f"(NOT {is_missing(field)} AND {read_field(field)} IS NULL)"
+    return ~is_missing(field) & F.isnull(read_field(field))

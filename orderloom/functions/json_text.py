@@ -2,42 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from orderloom.functions.export_fields import is_finite
 from orderloom.schema import Shape, ddl
 
-_STANDARD_JSON = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', '_misfit')"""
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_misfit",
+}
 
 # The types that a field can be inferred to have; each holds all values of those before it.
 WIDENING_TYPES = ("bigint", "double", "string")
+_BIGINT, _DOUBLE, _STRING = range(len(WIDENING_TYPES))
 
 # The next member of a flat object, in groups of name, quote of a string and point of a number.
 _IN_STRING = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _PLAIN_VALUE = rf'(?:("){_IN_STRING}"|-?(?:0|[1-9][0-9]*+)(?:(\.)[0-9]++)?+)'
 _NEXT_MEMBER = rf'\G([{{,] *+"{_IN_STRING}": *+){_PLAIN_VALUE}(?=[,}}])'
 
+_WALL_CLOCK = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-def is_blank(line: str) -> str:
+
+def is_blank(line: Column) -> Column:
     """The line holds nothing but spaces, tabs and line ends."""
-    return rf"({line} RLIKE r'\A[ \t\r\n]*+\z')"
+    return line.rlike(r"\A[ \t\r\n]*+\z")
 
 
-def is_object(line: str) -> str:
+def is_object(line: Column) -> Column:
     """The line is exactly one complete JSON object.
 
     ``from_json`` stops reading after the first value. Putting the line in an array before an end
     mark makes it read on, so that text after the object is noticed. The mark holds the hash of the
     line, which the line itself cannot imitate.
     """
-    mark = f"string(xxhash64({line}))"
-    listed = f"""concat('[', {line}, ',{{"_end":"', {mark}, '"}}]')"""
-    objects = f"from_json({listed}, 'array<struct<_end string>>', {_STANDARD_JSON})"
-    are_marks = f"transform({objects}, it -> if(it IS NULL, NULL, it._end <=> {mark}))"
-    return f"({are_marks} <=> array(false, true))"
+    mark = F.xxhash64(line).cast("string")
+    listed = F.concat(F.lit("["), line, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    objects = F.from_json(listed, "array<struct<_end string>>", _STANDARD_JSON)
+    are_marks = F.transform(objects, lambda it: F.when(it.isNotNull(), it["_end"].eqNullSafe(mark)))
+    return are_marks.eqNullSafe(F.lit([False, True]))
 
 
 def stored_shape(shape: Shape) -> Shape:
@@ -45,70 +50,62 @@ def stored_shape(shape: Shape) -> Shape:
     return {name: "string" if kind == "timestamp_ntz" else kind for name, kind in shape.items()}
 
 
-def parse_object(line: str, shape: Shape) -> str:
+def parse_object(line: Column, shape: Shape) -> Column:
     """The line as a struct; fields that are absent or do not fit their type are null."""
-    return f"from_json({line}, '{ddl(stored_shape(shape))}, _misfit string', {_STANDARD_JSON})"
+    return F.from_json(line, ddl({**stored_shape(shape), "_misfit": "string"}), _STANDARD_JSON)
 
 
-def is_parsed_whole(line: str, parsed: str) -> str:
+def is_parsed_whole(line: Column, parsed: Column) -> Column:
     """A cheap proof of ``is_object`` that most lines pass, from their ``parse_object``.
 
     The parser met no fault, and the only brace that it can have stopped at is the last character.
     """
-    before_brace = f"substring_index({line}, '}}', 1)"
-    return f"""(
-        {parsed}._misfit IS NULL AND startswith({line}, '{{')
-        AND octet_length({before_brace}) + 1 = octet_length({line}))"""
+    before_brace = F.substring_index(line, "}", 1)
+    ends_at_brace = F.octet_length(before_brace) + 1 == F.octet_length(line)
+    return parsed["_misfit"].isNull() & line.startswith("{") & ends_at_brace
 
 
-def wall_clock(text: str) -> str:
+def wall_clock(text: Column) -> Column:
     """The time in the first 19 characters, ``yyyy-MM-ddTHH:mm:ss``; the offset is ignored."""
-    pattern = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    return f"try_cast(regexp_extract({text}, r'{pattern}', 0) AS timestamp_ntz)"
+    return F.regexp_extract(text, _WALL_CLOCK, 0).try_cast("timestamp_ntz")
 
 
-def typed_value(value: str, sql_type: str) -> str:
+def typed_value(value: Column, sql_type: str) -> Column:
     """A field of ``parse_object`` in its final type; a number too large for a double is null."""
     if sql_type == "timestamp_ntz":
         return wall_clock(value)
     if sql_type == "double":
-        return f"if({is_finite(value)}, {value}, NULL)"
+        return F.when(is_finite(value), value)
     return value
 
 
-def outline(line: str) -> str:
+def outline(line: Column) -> Column:
     """The line with its plain values replaced by ``"10"``, ``10`` or ``1.0``.
 
     It has the same names and types as the line, and is an object only if the line is. From the
     first member that is nested, broken or otherwise unusual, the line is left as it is.
     """
-    return rf"regexp_replace({line}, r'{_NEXT_MEMBER}', r'$1$2\1$3\0$2')"
+    return F.regexp_replace(line, _NEXT_MEMBER, r"$1$2\1$3\0$2")
 
 
-def tagged_members(line: str) -> str:
+def tagged_members(line: Column) -> Column:
     """The object's top-level members in order, as an array of (key, value) texts.
 
     Every JSON string gets the prefix ``s``, names included, which keeps ``"3"`` apart from ``3``.
     """
-    tagged = rf"""regexp_replace({line}, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')"""
-    return f"map_entries(from_json({tagged}, 'map<string,string>', {_STANDARD_JSON}))"
-
-
-def null_members(names: Iterable[str]) -> str:
-    """The ``tagged_members`` of an object in which each of the names is null."""
-    members = ", ".join(f"struct('s{name}' AS key, string(NULL) AS value)" for name in names)
-    return f"array({members})"
+    tagged = F.regexp_replace(line, f'"({_IN_STRING})"', '"s$1"')
+    return F.map_entries(F.from_json(tagged, "map<string,string>", _STANDARD_JSON))
 
 
-def untagged(name: str) -> str:
+def untagged(name: Column) -> Column:
     """A key of ``tagged_members`` as the line spells it."""
-    return f"substring({name}, 2)"
+    return F.substr(name, F.lit(2))
 
 
-def narrowest_type(tagged_value: str) -> str:
+def narrowest_type(tagged_value: Column) -> Column:
     """The place in ``WIDENING_TYPES`` of the first type that holds a tagged member's value."""
-    return rf"""
-        CASE WHEN {tagged_value} IS NULL THEN NULL
-             WHEN substring({tagged_value}, 1, 1) IN ('s', 't', 'f', '[', '{{') THEN 2
-             WHEN {tagged_value} RLIKE r'\A-?[0-9]++\z' THEN 0
-             ELSE 1 END"""
+    return (
+        F.when(F.substring(tagged_value, 1, 1).isin("s", "t", "f", "[", "{"), _STRING)
+        .when(tagged_value.rlike(r"\A-?[0-9]++\z"), _BIGINT)
+        .when(tagged_value.isNotNull(), _DOUBLE)
+    )

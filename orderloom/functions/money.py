@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def to_cents(amount: str) -> str:
-    """The amount in cents, still a double.
+# Floating-point noise lies at least this many decimals behind those that are shown.
+_GUARD_DECIMALS = 7
+
+
+def to_cents(amount: str) -> Column:
+    """The named amount in cents, still a double.
 
     Doubles add whole numbers exactly up to 2**53, so sums of whole cents are as exact as decimal
     sums, at the speed of double sums and without their overflow. Fractions of a cent are kept.
     """
-    whole = f"rint({amount} * 100)"
-    return f"if({whole} / 100 = {amount}, {whole}, {amount} * 100)"
+    value = F.col(amount)
+    cents = value * 100
+    return F.when(_has_whole_cents(value), F.rint(cents)).otherwise(cents)
 
 
-def from_cents(cents: str) -> str:
+def from_cents(cents: Column) -> Column:
     """A sum of cents as an amount with two decimals, halves away from zero."""
-    return f"({rounded(cents, 0)} / 100)"
+    return rounded(cents, 0) / 100
 
 
-def exact_sum(amount: str) -> str:
-    """The aggregate that adds up an amount, to the cent; null without values."""
-    return from_cents(f"sum({to_cents(amount)})")
+def exact_sum(amount: str) -> Column:
+    """The aggregate that adds up the named amount, to the cent; null without values."""
+    return from_cents(F.sum(to_cents(amount)))
 
 
-def to_the_cent(amount: str) -> str:
-    """One amount with two decimals. Most have no more, and skip Spark's costly ``round``."""
-    return f"if(rint({amount} * 100) / 100 = {amount}, {amount}, round({amount}, 2))"
+def to_the_cent(amount: str) -> Column:
+    """The named amount with two decimals. Most have no more, and skip Spark's costly ``round``."""
+    value = F.col(amount)
+    return F.when(_has_whole_cents(value), value).otherwise(F.round(value, 2))
 
 
-def rounded(number: str, decimals: int) -> str:
+def rounded(number: Column, decimals: int) -> Column:
     """Halves go away from zero, also where floating-point noise left the number a hair short."""
-    return f"round(round({number}, {decimals + 7}), {decimals})"
+    return F.round(F.round(number, decimals + _GUARD_DECIMALS), decimals)
+
+
+def _has_whole_cents(amount: Column) -> Column:
+    return F.rint(amount * 100) / 100 == amount

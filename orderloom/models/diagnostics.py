@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.conditions import name_array
 from orderloom.models.encoding import stack_inputs
 from orderloom.models.evaluation import rate_scores, score_counts
 from orderloom.models.inputs import (
     AFTER_DELIVERY,
     CATEGORICAL_INPUTS,
-    HAS_LABEL,
     InputSet,
     examples,
+    has_label,
 )
 from orderloom.operators.distributions import with_running_totals
+from orderloom.runtime.workspace import small_frame
 
 # The numeric inputs that an open item has as fields; the others are derived or seasonal.
 DRIFT_NUMERIC_INPUTS = (
@@ -39,41 +39,37 @@ _OUTCOMES = {
 
 def training_exclusions(items: DataFrame, inputs: InputSet = AFTER_DELIVERY) -> DataFrame:
     """Per shipping mode: the items that never reach the model, and how often they are late."""
-    marked = items.selectExpr(
-        "shipping_mode",
-        f"{inputs.is_example} IS TRUE AS is_eligible",
-        "scheduled_shipping_days <=> 0 AS is_same_day",
-        "int(late_delivery_risk <=> 1) AS is_late",
-    )
+    marked = items.withColumn("is_eligible", F.coalesce(inputs.is_example, F.lit(False)))
+    is_eligible = F.col("is_eligible")
+    is_same_day = F.col("scheduled_shipping_days").eqNullSafe(0)
+    is_late = F.col("late_delivery_risk").eqNullSafe(1).cast("int")
     return marked.groupBy("shipping_mode").agg(
-        F.expr("count(*) AS items"),
-        F.expr("count_if(is_eligible) AS eligible_items"),
-        F.expr("count_if(NOT is_eligible AND is_same_day) AS zero_schedule_items"),
-        F.expr("count_if(NOT is_eligible AND NOT is_same_day) AS other_excluded_items"),
-        F.expr("avg(if(is_eligible, is_late, NULL)) AS eligible_late_rate"),
-        F.expr("avg(if(is_eligible, NULL, is_late)) AS excluded_late_rate"),
+        F.count("*").alias("items"),
+        F.count_if(is_eligible).alias("eligible_items"),
+        F.count_if(~is_eligible & is_same_day).alias("zero_schedule_items"),
+        F.count_if(~is_eligible & ~is_same_day).alias("other_excluded_items"),
+        F.avg(F.when(is_eligible, is_late)).alias("eligible_late_rate"),
+        F.avg(F.when(~is_eligible, is_late)).alias("excluded_late_rate"),
     )
 
 
 def delay_rule_accuracy(items: DataFrame) -> DataFrame:
     """How often 'late if it took longer than scheduled' matches the label, by status and in all."""
-    compared = items.where(f"{HAS_LABEL} AND shipping_delay IS NOT NULL").selectExpr(
-        "delivery_status", "int(shipping_delay > 0) AS predicted", "late_delivery_risk AS label"
-    )
-    by_status = compared.groupBy("delivery_status").agg(
-        *(
-            F.expr(f"count_if(predicted = {predicted} AND label = {label}) AS {name}")
-            for name, (predicted, label) in _OUTCOMES.items()
-        )
-    )
-    in_all = by_status.selectExpr(
-        "true AS is_total", *(f"coalesce(sum({name}), 0) AS {name}" for name in _OUTCOMES)
-    )
-    accuracy = f"try_divide(true_positives + true_negatives, {' + '.join(_OUTCOMES)})"
+    rule, label = (F.col("shipping_delay") > 0).cast("int"), F.col("late_delivery_risk")
+    outcomes = [
+        F.count_if((rule == predicted) & (label == actual)).alias(name)
+        for name, (predicted, actual) in _OUTCOMES.items()
+    ]
+    comparable = items.where(has_label() & F.isnotnull("shipping_delay"))
+    by_status = comparable.groupBy("delivery_status").agg(*outcomes)
+    in_all = by_status.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _OUTCOMES))
+
+    right = F.col("true_positives") + F.col("true_negatives")
+    wrong = F.col("false_positives") + F.col("false_negatives")
     return (
-        by_status.selectExpr("false AS is_total", "*")
-        .unionByName(in_all, allowMissingColumns=True)
-        .selectExpr("*", f"{accuracy} AS accuracy")
+        by_status.select(F.lit(False).alias("is_total"), "*")
+        .unionByName(in_all.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
+        .withColumn("accuracy", F.try_divide(right, right + wrong))
     )
 
 
@@ -95,23 +91,23 @@ def input_drift(
     That is the total variation distance for a categorical input and the Kolmogorov-Smirnov distance
     for a numeric one.
     """
-    totals = [F.expr("sum(old) AS history_values"), F.expr("sum(new) AS open_values")]
+    totals = [F.sum("old").alias("history_values"), F.sum("new").alias("open_values")]
 
     values = _histograms(history, open_items, categorical)
-    gap = "abs(try_divide(old, history_values) - try_divide(new, open_values))"
+    gap = F.abs(F.try_divide("old", "history_values") - F.try_divide("new", "open_values"))
+    half_sum = F.sum(gap) / 2
     variation = (
         values.join(values.groupBy("input_name").agg(*totals), "input_name")
         .groupBy("input_name", "history_values", "open_values")
-        .agg(F.expr(f"sum({gap}) / 2 AS distance"))
-        .withColumn("distance", F.expr("if(distance > 1, 1D, distance)"))
+        .agg(F.when(half_sum > 1, 1.0).otherwise(half_sum).alias("distance"))
     )
 
     numbers = _histograms(history, open_items, numeric)
-    gap = "abs(try_divide(old_so_far, old_in_all) - try_divide(new_so_far, new_in_all))"
+    gap = F.abs(F.try_divide("old_so_far", "old_in_all") - F.try_divide("new_so_far", "new_in_all"))
     kolmogorov = (
         with_running_totals(numbers, ["input_name"], "input_value", ["old", "new"])
         .groupBy("input_name")
-        .agg(*totals, F.expr(f"max({gap}) AS distance"))
+        .agg(*totals, F.max(gap).alias("distance"))
     )
     return _for_every_input(
         variation.unionByName(kolmogorov),
@@ -123,14 +119,14 @@ def input_drift(
 
 def _histograms(history: DataFrame, open_items: DataFrame, names: Sequence[str]) -> DataFrame:
     """How many ``old`` and ``new`` items have each non-null value of each input."""
-    both = history.selectExpr(*names, "false AS is_new").unionByName(
-        open_items.selectExpr(*names, "true AS is_new")
+    both = history.select(*names, F.lit(False).alias("is_new")).unionByName(
+        open_items.select(*names, F.lit(True).alias("is_new"))
     )
     return (
         stack_inputs(both, names, "is_new")
         .where("input_value IS NOT NULL")
         .groupBy("input_name", "input_value")
-        .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
     )
 
 
@@ -138,7 +134,6 @@ def _for_every_input(
     measured: DataFrame, names: Sequence[str], counts: Sequence[str], measure: str
 ) -> DataFrame:
     """Complete the rows per input with zero counts and a null measure for inputs without values."""
-    blanks = measured.sparkSession.sql(f"SELECT explode({name_array(names)}) AS input_name")
-    return blanks.join(measured, "input_name", "left").selectExpr(
-        "input_name", *(f"coalesce({name}, 0) AS {name}" for name in counts), measure
-    )
+    inputs = small_frame(measured.sparkSession, zip(names), "input_name string")
+    listed = inputs.join(measured, "input_name", "left").select("input_name", *counts, measure)
+    return listed.fillna(0, list(counts))

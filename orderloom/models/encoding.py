@@ -10,10 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.errors import TrainingError
+from orderloom.functions.conditions import any_of
 from orderloom.models.inputs import AFTER_DELIVERY, CATEGORICAL_INPUTS, InputSet
 from orderloom.runtime.scaling import broadcast_if_small
 from orderloom.runtime.workspace import checkpointed
@@ -61,10 +62,10 @@ class Encoder:
         blocks = (name for name, size in self.block_sizes.items() for _ in range(size))
         return [*self.inputs.numeric, *blocks]
 
-    def has_unseen_value(self) -> str:
+    def has_unseen_value(self) -> Column:
         """On transformed rows: some categorical value is neither null nor in the vocabulary."""
-        return " OR ".join(
-            f"({name} IS NOT NULL AND {name}_slot = {size - 1})"
+        return any_of(
+            F.isnotnull(name) & (F.col(f"{name}_slot") == size - 1)
             for name, size in self.block_sizes.items()
         )
 
@@ -76,10 +77,12 @@ def stack_inputs(rows: DataFrame, names: Sequence[str], *carried: str) -> DataFr
 
 def vocabulary(rows: DataFrame, names: Sequence[str] = CATEGORICAL_INPUTS) -> DataFrame:
     """Each input's values with their number of ``items`` and their ``value_index`` in its block."""
-    counted = stack_inputs(rows, names).groupBy("input_name", "input_value")
-    order = "PARTITION BY input_name ORDER BY items DESC, input_value"
-    return counted.agg(F.expr("count(*) AS items")).selectExpr(
-        "*", f"row_number() OVER ({order}) - 1 AS value_index"
+    by_frequency = Window.partitionBy("input_name").orderBy(F.desc("items"), "input_value")
+    return (
+        stack_inputs(rows, names)
+        .groupBy("input_name", "input_value")
+        .agg(F.count("*").alias("items"))
+        .withColumn("value_index", F.row_number().over(by_frequency) - 1)
     )
 
 
@@ -89,17 +92,18 @@ def one_hot_listing(
     """Per item and input: the size of its block and the slot that is set, by a ``vocabulary``."""
     indexes = checkpointed(known.select("input_name", "input_value", "value_index"))
     # One row per input, however large the vocabulary is.
-    sizes = F.broadcast(indexes.groupBy("input_name").agg(F.expr("int(count(*)) AS known_values")))
+    sizes = F.broadcast(indexes.groupBy("input_name").count())
+    spare_slot = F.coalesce("count", F.lit(0)).cast("int")
     return (
         stack_inputs(rows, names, "order_item_id")
         .join(broadcast_if_small(indexes), ["input_name", "input_value"], "left")
         .join(sizes, "input_name", "left")
-        .selectExpr(
+        .select(
             "order_item_id",
             "input_name",
-            "coalesce(value_index, known_values, 0) AS hot_index",
-            "coalesce(known_values, 0) + 1 AS vector_size",
-            "value_index IS NULL AS is_unseen",
+            F.coalesce("value_index", spare_slot).alias("hot_index"),
+            (spare_slot + 1).alias("vector_size"),
+            F.isnull("value_index").alias("is_unseen"),
         )
     )
 
@@ -113,22 +117,20 @@ def vector_listing(rows: DataFrame, inputs: InputSet = AFTER_DELIVERY) -> DataFr
     value_counts = dict(known.groupBy("input_name").count().collect())
     known = broadcast_if_small(known)
 
-    slots = [f"if({name} = 0, -1, {slot})" for slot, name in enumerate(inputs.numeric)]
-    size = len(slots)
+    size = len(inputs.numeric)
+    slots = [F.when(F.col(name) != 0, at).otherwise(-1) for at, name in enumerate(inputs.numeric)]
     for name in inputs.categorical:
-        block = known.where(F.col("input_name") == name).selectExpr(
-            f"input_value AS {name}", f"{size} + value_index AS {name}_slot"
-        )
-        rows = rows.join(block, name)
-        slots.append(f"{name}_slot")
+        block = known.where(F.col("input_name") == name).select("input_value", "value_index")
+        rows = rows.join(block.toDF(name, f"{name}_index"), name)
+        slots.append(size + F.col(f"{name}_index"))
         size += value_counts.get(name, 0) + 1
 
-    values = [*inputs.numeric, *["1D"] * len(inputs.categorical)]
-    return rows.selectExpr(
+    values = [*inputs.numeric, *[F.lit(1.0)] * len(inputs.categorical)]
+    return rows.select(
         "order_item_id",
-        f"{size} AS vector_size",
-        f"array_remove(array({', '.join(slots)}), -1) AS slot_indexes",
-        f"array_remove(array({', '.join(values)}), 0D) AS slot_values",
+        F.lit(size).alias("vector_size"),
+        F.array_remove(F.array(*slots), -1).alias("slot_indexes"),
+        F.array_remove(F.array(*values), 0.0).alias("slot_values"),
     )
 
 

@@ -7,12 +7,15 @@ have an entry per *slot*, that is per numeric input or category value, however m
 from __future__ import annotations
 
 import json
+import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.runtime.workspace import checkpointed
@@ -20,6 +23,9 @@ from orderloom.runtime.workspace import checkpointed
 # A matrix with more nonzero entries (16 bytes each) stays in Spark while it is solved.
 MAX_LOCAL_ENTRIES = 4_000_000
 
+# A numeric input of this name is 1 in every row, and need not be a column.
+INTERCEPT = "intercept"
+
 # Matrix columns below zero carry the other sums of a pass.
 _RIGHT_SIDE, _LOSS = -1, -2
 
@@ -54,26 +60,30 @@ class Equations:
 
 @dataclass(frozen=True)
 class Design:
-    """Rows whose ``numeric`` expressions fill the first slots; each factor column holds a slot."""
+    """Rows whose ``numeric`` columns fill the first slots; each factor column holds a slot."""
 
     rows: DataFrame
     numeric: Sequence[str]
     factors: Sequence[str]
     size: int
 
-    def linear_score(self, weights: np.ndarray) -> str:
+    def linear_score(self, weights: np.ndarray) -> Column:
+        """Each row's inputs times the weights of their slots, added up."""
+        numeric = [_input(name) * weight for name, weight in zip(self.numeric, weights.tolist())]
         vector = _array(weights)
-        numeric = [f"{vector}[{slot}] * {value}" for slot, value in enumerate(self.numeric)]
-        return " + ".join([*numeric, *(f"{vector}[{factor}]" for factor in self.factors)])
+        return reduce(operator.add, [*numeric, *(F.get(vector, name) for name in self.factors)])
 
     def equations(
         self,
         weight: str,
         residual: str,
-        loss: str = "0D",
+        loss: str | None = None,
         max_local_entries: int = MAX_LOCAL_ENTRIES,
     ) -> Equations:
-        """Make one pass over the rows. Of a matrix that is too large, fetch only the diagonal."""
+        """Make one pass over the rows, whose named columns hold W, r and each row's loss.
+
+        Of a matrix that is too large, only the diagonal is fetched.
+        """
         entries = self._entries(weight, residual, loss)
         fetched = entries.limit(max_local_entries + 1).toArrow()
         in_spark = None
@@ -98,40 +108,46 @@ class Design:
             in_spark or local_product, diagonal, by_row(j == _RIGHT_SIDE), value[j == _LOSS].sum()
         )
 
-    def _entries(self, weight: str, residual: str, loss: str) -> DataFrame:
+    def _entries(self, weight: str, residual: str, loss: str | None) -> DataFrame:
         """The upper triangle and the other sums as (i, j, value).
 
         Rows that agree in all factors are added up first, so each row costs a single update.
         """
-        terms = [*enumerate(self.numeric), *((factor, "1D") for factor in self.factors)]
+        terms = [(F.lit(slot), name) for slot, name in enumerate(self.numeric)]
+        terms += [(F.col(factor), INTERCEPT) for factor in self.factors]
+
+        # Each entry sums a product of columns, and many entries share the same product.
         entries = [
-            (i, j, " * ".join([f"({weight})", *sorted((left, right))]))
+            (i, j, (weight, *sorted((left, right))))
             for (i, left), (j, right) in combinations_with_replacement(terms, 2)
         ]
-        entries += [(i, _RIGHT_SIDE, f"({residual}) * {value}") for i, value in terms]
-        entries.append((0, _LOSS, loss))
-        products = dict.fromkeys(product for _, _, product in entries)
-        sums = {product: f"sum_{number}" for number, product in enumerate(products)}
-        cells = self.rows.groupBy(*self.factors).agg(
-            *(F.expr(f"sum({product}) AS {name}") for product, name in sums.items())
-        )
-        listed = ", ".join(
-            f"struct({i} AS i, {j} AS j, {sums[product]} AS value)" for i, j, product in entries
-        )
-        unfolded = cells.selectExpr(f"inline(array({listed}))")
-        return unfolded.groupBy("i", "j").agg(F.expr("sum(value) AS value"))
+        entries += [(i, F.lit(_RIGHT_SIDE), (residual, name)) for i, name in terms]
+        if loss:
+            entries.append((F.lit(0), F.lit(_LOSS), (loss,)))
+        rows, columns, products = zip(*entries, strict=True)
+        names = {product: f"sum_{number}" for number, product in enumerate(products)}
+
+        sums = [F.sum(math.prod(map(_input, product))).alias(names[product]) for product in names]
+        cells = self.rows.groupBy(*self.factors).agg(*sums)
+        listed = F.arrays_zip(F.array(*rows), F.array(*columns), F.array(*map(names.get, products)))
+        unfolded = cells.select(F.inline(listed)).toDF("i", "j", "value")
+        return unfolded.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
     def _spark_product(self, upper: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
         matrix = upper.union(upper.where("i < j").select("j", "i", "value"))
 
         def product(vector: np.ndarray) -> np.ndarray:
-            sums = matrix.groupBy("i").agg(F.expr(f"sum(value * {_array(vector)}[j]) AS value"))
+            sums = matrix.groupBy("i").agg(F.sum(F.col("value") * F.get(_array(vector), "j")))
             i, value = (column.to_numpy() for column in sums.toArrow().columns)
             return np.bincount(i, value, self.size)
 
         return product
 
 
-def _array(vector: np.ndarray) -> str:
+def _input(name: str) -> Column:
+    return F.lit(1.0) if name == INTERCEPT else F.col(name)
+
+
+def _array(vector: np.ndarray) -> Column:
     """The vector as a constant that Spark parses once, while it plans the query."""
-    return f"from_json('{json.dumps(vector.tolist())}', 'array<double>')"
+    return F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")

@@ -28,7 +28,7 @@ def contributions(model: LateRiskModel, items: DataFrame) -> DataFrame:
     # One row per leaf: no larger than the forest, which every task holds already.
     leaves = _leaf_credits(items.sparkSession, model)
     credited = reached.join(F.broadcast(leaves), ["tree", "leaf"]).groupBy("order_item_id")
-    return credited.agg(*(F.expr(f"avg({name}) AS {name}") for name in leaves.columns[2:]))
+    return credited.agg(*(F.avg(name).alias(name) for name in leaves.columns[2:]))
 
 
 def top_reasons(model: LateRiskModel, items: DataFrame, reasons: int = 3) -> DataFrame:
@@ -38,24 +38,24 @@ def top_reasons(model: LateRiskModel, items: DataFrame, reasons: int = 3) -> Dat
     row without a reason.
     """
     names = model.encoder.inputs.columns
-    candidates = ", ".join(
-        f"struct({name}_credit risk_added, '{name}' input_name, string({name}) input_value)"
+    candidates = [
+        F.struct(
+            F.col(f"{name}_credit").alias("risk_added"),
+            F.lit(name).alias("input_name"),
+            F.col(name).cast("string").alias("input_value"),
+        )
         for name in names
-    )
-    strongest = f"slice(sort_array(array({candidates}), false), 1, {int(reasons)})"
-    explained = items.selectExpr("order_item_id", *names).join(
+    ]
+    strongest = F.slice(F.sort_array(F.array(*candidates), asc=False), 1, reasons)
+    raising = F.filter(strongest, lambda reason: reason["risk_added"] > 0)
+    explained = items.select("order_item_id", *names).join(
         contributions(model, items), "order_item_id", "left"
     )
-    return explained.selectExpr(
-        "order_item_id",
-        "late_probability",
-        "base_rate",
-        f"posexplode_outer(filter({strongest}, it -> it.risk_added > 0)) AS (at, reason)",
-    ).selectExpr(
+    return explained.select("*", F.posexplode_outer(raising).alias("at", "reason")).select(
         "order_item_id",
         "late_probability",
         "base_rate",
-        "at + 1 AS place",
+        (F.col("at") + 1).alias("place"),
         "reason.input_name",
         "reason.input_value",
         "reason.risk_added",

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.conditions import all_present
 from orderloom.functions.sampling import DEFAULT_SEED, draw
 
 TEST_SHARE = 0.2
-HAS_LABEL = "late_delivery_risk IN (0, 1)"
 
 # The classifier's inputs, in the order of their slots in the feature vector.
 NUMERIC_INPUTS = (
@@ -50,14 +50,14 @@ class InputSet:
         return self.numeric + self.categorical
 
     @property
-    def is_scorable(self) -> str:
+    def is_scorable(self) -> Column:
         """The item has every input."""
         return all_present(self.columns)
 
     @property
-    def is_example(self) -> str:
+    def is_example(self) -> Column:
         """The item has every input and a label to learn from."""
-        return f"({HAS_LABEL} AND {self.is_scorable})"
+        return has_label() & self.is_scorable
 
 
 # These include the days that shipping took, which all but give the label away: a model over them
@@ -72,21 +72,24 @@ PRE_SHIPMENT = InputSet(
 INPUT_SETS = {inputs.name: inputs for inputs in (AFTER_DELIVERY, PRE_SHIPMENT)}
 
 
+def has_label() -> Column:
+    """The item is marked as late or as not late; other values are faults of the export."""
+    return F.col("late_delivery_risk").isin(0, 1)
+
+
 def examples(items: DataFrame, inputs: InputSet = AFTER_DELIVERY, *carried: str) -> DataFrame:
     """Id, ``label``, inputs and carried columns of the items that a model can learn from."""
-    return items.where(inputs.is_example).selectExpr(
-        "order_item_id", "double(late_delivery_risk) AS label", *inputs.columns, *carried
-    )
+    label = F.col("late_delivery_risk").cast("double").alias("label")
+    return items.where(inputs.is_example).select("order_item_id", label, *inputs.columns, *carried)
 
 
 def with_split(
     rows: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``is_test``. An item's side depends on its id alone, so it never changes sides."""
-    chance = draw("order_item_id", "split", seed)
-    return rows.selectExpr("*", f"{chance} < {test_share}D AS is_test")
+    return rows.withColumn("is_test", draw("order_item_id", "split", seed) < test_share)
 
 
 def with_fold(rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``, from 0, drawn in the same repeatable way."""
-    return rows.selectExpr("*", f"int({draw('order_item_id', 'fold', seed)} * {folds}) AS fold")
+    return rows.withColumn("fold", (draw("order_item_id", "fold", seed) * folds).cast("int"))

@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.errors import TrainingError
 from orderloom.functions.conditions import all_present
 from orderloom.models.encoding import MAX_VOCABULARY, stack_inputs
-from orderloom.models.equations import MAX_LOCAL_ENTRIES, Design
+from orderloom.models.equations import INTERCEPT, MAX_LOCAL_ENTRIES, Design
 from orderloom.models.inputs import InputSet, examples
 from orderloom.runtime.workspace import checkpointed, small_frame
 
@@ -45,31 +45,28 @@ def odds_ratios(
     spark = items.sparkSession
     schema = "input_name string, input_value string, items bigint, odds_ratio double"
     training = examples(items, inputs)
-    moments = training.selectExpr(
-        "count(*) AS item_count",
-        "avg(label) AS late_rate",
-        *(
-            f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0)) AS {name}"
-            for name in inputs.numeric
-        ),
+    moments = training.agg(
+        F.count("*").alias("item_count"),
+        F.avg("label").alias("late_rate"),
+        *(_centre_and_scale(name).alias(name) for name in inputs.numeric),
     ).first()
     if moments.late_rate in (None, 0, 1):
         return small_frame(spark, [], schema)
 
-    def standardised(name: str) -> str:
+    def standardised(name: str) -> Column:
         centre, scale = moments[name]
-        return f"({name} - {centre!r}D) / {scale!r}D AS {name}" if scale else f"0D AS {name}"
+        return ((F.col(name) - centre) / scale if scale else F.lit(0.0)).alias(name)
 
-    levels = _levels(training, inputs.categorical)
-    numeric = ["1D", *inputs.numeric]
-    scaled = training.selectExpr("label", *map(standardised, inputs.numeric), *inputs.categorical)
+    levels = _levels(training, inputs.categorical, weight=F.lit(1))
+    numeric = [INTERCEPT, *inputs.numeric]
+    scaled = training.select("label", *map(standardised, inputs.numeric), *inputs.categorical)
     rows = checkpointed(_with_slots(scaled, inputs.categorical, levels, len(numeric)))
     design = Design(rows, numeric, inputs.categorical, len(numeric) + len(levels))
 
     ridge = np.full(design.size, 2 * penalty * moments.item_count)
     ridge[0] = 0
     ratios = np.exp(_newton(design, ridge)).tolist()
-    terms = [(name, None, moments.item_count) for name in ("intercept", *inputs.numeric)] + levels
+    terms = [(name, None, moments.item_count) for name in numeric] + levels
     return small_frame(spark, [(*term, ratio) for term, ratio in zip(terms, ratios)], schema)
 
 
@@ -91,9 +88,9 @@ def delay_effects(
     )
     timed = items.where(all_present(["shipping_delay", *factors])).groupBy(*factors)
     cells = checkpointed(
-        timed.agg(F.expr("count(*) AS items"), F.expr("sum(shipping_delay) AS days"))
+        timed.agg(F.count("*").alias("items"), F.sum("shipping_delay").alias("days"))
     )
-    levels = _levels(cells, factors, weight="items")
+    levels = _levels(cells, factors, weight=F.col("items"))
     if not levels:
         return small_frame(spark, [], schema)
 
@@ -112,14 +109,8 @@ def _newton(design: Design, ridge: np.ndarray) -> np.ndarray:
     accepted, lowest, step = np.zeros(design.size), np.inf, np.zeros(design.size)
     for _ in range(_MAX_NEWTON_STEPS):
         weights = accepted + step
-        scored = design.rows.selectExpr(
-            "*", f"{design.linear_score(weights)} AS log_odds", "1 / (1 + exp(-log_odds)) AS p"
-        )
-        equations = replace(design, rows=scored).equations(
-            weight="p * (1 - p)",
-            residual="label - p",
-            loss="log1p(exp(-abs(log_odds))) + greatest(log_odds, 0) - label * log_odds",
-        )
+        scored = _with_log_loss(design.rows.withColumn("log_odds", design.linear_score(weights)))
+        equations = replace(design, rows=scored).equations("curvature", "residual", "loss")
         objective = equations.loss + ridge @ weights**2 / 2
         if objective > lowest:
             step /= 2
@@ -131,9 +122,26 @@ def _newton(design: Design, ridge: np.ndarray) -> np.ndarray:
     raise TrainingError(f"The logistic model did not settle in {_MAX_NEWTON_STEPS} steps.")
 
 
-def _levels(rows: DataFrame, factors: Sequence[str], weight: str = "1L") -> list[Row]:
+def _with_log_loss(scored: DataFrame) -> DataFrame:
+    """From ``log_odds`` and ``label``: each row's ``loss`` and what its two derivatives need."""
+    log_odds, label, chance = F.col("log_odds"), F.col("label"), F.col("chance")
+    softplus = F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(log_odds, F.lit(0))
+    return scored.withColumn("chance", 1 / (1 + F.exp(-log_odds))).select(
+        "*",
+        (softplus - label * log_odds).alias("loss"),
+        (label - chance).alias("residual"),
+        (chance * (1 - chance)).alias("curvature"),
+    )
+
+
+def _centre_and_scale(name: str) -> Column:
+    """The mean and the standard deviation, which is null if the input is constant."""
+    return F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+
+
+def _levels(rows: DataFrame, factors: Sequence[str], weight: Column) -> list[Row]:
     """Factor, value and number of items of every level, in the order of their slots."""
-    weighted = stack_inputs(rows.selectExpr(*factors, f"{weight} AS items"), factors, "items")
+    weighted = stack_inputs(rows.select(*factors, weight.alias("items")), factors, "items")
     counted = weighted.groupBy("input_name", "input_value").sum("items")
     levels = counted.limit(MAX_VOCABULARY + 1).collect()
     if len(levels) > MAX_VOCABULARY:

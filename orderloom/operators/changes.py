@@ -10,49 +10,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.cleaning import IS_COMPLETE
+from orderloom.operators.cleaning import is_complete
 from orderloom.runtime.scaling import fits_broadcast
 from orderloom.schema import IDS, ITEM_FIELDS
 
 STATE_COLUMNS = (*IDS, *ITEM_FIELDS)
 STAMP_COLUMNS = ("last_changed_at", "last_change_id", "is_deleted")
 
-_IS_VALID = f"(is_deleted OR {IS_COMPLETE})"
-
 # What one id takes in the hash table of a broadcast.
 _BYTES_PER_ID = 32
 
 
 def invalid(changes: DataFrame) -> DataFrame:
     """The changes that would leave an item without a critical field."""
-    return changes.where(f"NOT {_IS_VALID}")
+    return changes.where(~_is_valid())
 
 
 def unchanged_versions(items: DataFrame) -> DataFrame:
     """Items as versions that lose against any change."""
-    return items.selectExpr(
+    return items.select(
         *STATE_COLUMNS,
-        "cast(NULL AS timestamp_ntz) AS last_changed_at",
-        "cast(NULL AS bigint) AS last_change_id",
-        "false AS is_deleted",
+        F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
+        F.lit(None).cast("bigint").alias("last_change_id"),
+        F.lit(False).alias("is_deleted"),
     )
 
 
 def changed_versions(changes: DataFrame) -> DataFrame:
     """The versions that the valid changes propose."""
-    return changes.where(_IS_VALID).selectExpr(
-        *STATE_COLUMNS, "changed_at AS last_changed_at", "change_id AS last_change_id", "is_deleted"
+    return changes.where(_is_valid()).select(
+        *STATE_COLUMNS,
+        F.col("changed_at").alias("last_changed_at"),
+        F.col("change_id").alias("last_change_id"),
+        "is_deleted",
     )
 
 
 def latest(versions: DataFrame) -> DataFrame:
     """The winning version of each item. Every task picks its own winners before the shuffle."""
-    others = ", ".join(name for name in versions.columns if name != "order_item_id")
-    winner = F.expr(f"max_by(struct({others}), struct(last_changed_at, last_change_id)) AS winner")
-    return versions.groupBy("order_item_id").agg(winner).selectExpr("order_item_id", "winner.*")
+    version = F.struct(*(name for name in versions.columns if name != "order_item_id"))
+    winner = F.max_by(version, F.struct("last_changed_at", "last_change_id")).alias("winner")
+    return versions.groupBy("order_item_id").agg(winner).select("order_item_id", "winner.*")
 
 
 def movements(stored: DataFrame, proposed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,20 +62,23 @@ def movements(stored: DataFrame, proposed: DataFrame, columns: Sequence[str]) ->
     Where the best proposal for an item beats all that is stored of it, it appears with sign 1, and
     the version that it displaces, if any, with sign -1.
     """
-    kept = ["order_item_id", *columns, *STAMP_COLUMNS]
-    known = _of_same_items(stored, proposed)
-    rivals = known.selectExpr(*kept, "-1 AS sign").unionByName(
-        proposed.selectExpr(*kept, "1 AS sign")
-    )
-    version = f"struct({', '.join(kept[1:])}, sign)"
-    age = "struct(last_changed_at, last_change_id, -sign)"
+    kept = [*columns, *STAMP_COLUMNS]
+    known = _of_same_items(stored, proposed).select("order_item_id", *kept, F.lit(-1).alias("sign"))
+    rivals = known.unionByName(proposed.select("order_item_id", *kept, F.lit(1).alias("sign")))
+
+    # A proposal that only repeats the stored version loses against it.
+    rank = F.struct("last_changed_at", "last_change_id", F.negate("sign"))
+    version = F.struct(*kept, "sign")
     contests = rivals.groupBy("order_item_id").agg(
-        F.expr(f"max_by({version}, {age}) AS winner"),
-        F.expr(f"max_by({version}, if(sign < 0, {age}, NULL)) AS incumbent"),
-    )
-    return contests.where("winner.sign > 0").selectExpr(
-        "order_item_id", "inline(if(incumbent IS NULL, array(winner), array(winner, incumbent)))"
+        F.max_by(version, rank).alias("winner"),
+        F.max_by(version, F.when(F.col("sign") < 0, rank)).alias("incumbent"),
     )
+    both_sides = F.array_compact(F.array("winner", "incumbent"))
+    return contests.where("winner.sign > 0").select("order_item_id", F.inline(both_sides))
+
+
+def _is_valid() -> Column:
+    return F.col("is_deleted") | is_complete()
 
 
 def _of_same_items(stored: DataFrame, proposed: DataFrame) -> DataFrame:
@@ -84,9 +88,8 @@ def _of_same_items(stored: DataFrame, proposed: DataFrame) -> DataFrame:
     skip the older files. If the ids fit into a broadcast, the store is not shuffled either.
     """
     ids = proposed.select("order_item_id")
-    count, lowest, highest = ids.selectExpr(
-        "count(*)", "min(order_item_id)", "max(order_item_id)"
-    ).first()
+    extent = ids.agg(F.count("*"), F.min("order_item_id"), F.max("order_item_id"))
+    count, lowest, highest = extent.first()
     fits = fits_broadcast(count * _BYTES_PER_ID)
     wanted = F.broadcast(ids) if fits else ids.distinct().hint("merge")
     in_range = stored.where(F.col("order_item_id").between(lowest, highest))

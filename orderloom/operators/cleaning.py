@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.conditions import all_present
@@ -17,19 +17,25 @@ from orderloom.operators.features import with_labels
 from orderloom.runtime.scaling import evaluated_once
 from orderloom.schema import CRITICAL_FIELDS, ITEM_FIELDS
 
-# Whether cleaning keeps a typed item, and the same for a record whose fields are still text.
-IS_COMPLETE = all_present(CRITICAL_FIELDS)
-IS_ACCEPTED = all_present(map(read_field, CRITICAL_FIELDS))
+
+def is_complete() -> Column:
+    """The typed item has all critical fields."""
+    return all_present(CRITICAL_FIELDS)
+
+
+def is_accepted() -> Column:
+    """The same for a record whose fields are still text."""
+    return all_present(map(read_field, CRITICAL_FIELDS))
 
 
 def typed(records: DataFrame, *carried: str, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """The item fields read as their types, followed by the carried columns as they are."""
-    return records.selectExpr(*(f"{read_field(name)} AS {name}" for name in fields), *carried)
+    return records.select(*(read_field(name).alias(name) for name in fields), *carried)
 
 
 def complete_items(records: DataFrame, *carried: str) -> DataFrame:
     """The ``typed`` records that have all critical fields."""
-    return evaluated_once(typed(records, *carried)).where(IS_COMPLETE)
+    return evaluated_once(typed(records, *carried)).where(is_complete())
 
 
 def distinct_items(records: DataFrame) -> DataFrame:
@@ -38,28 +44,28 @@ def distinct_items(records: DataFrame) -> DataFrame:
     Each task merges its own copies before the shuffle, so a much-repeated record costs no more
     than any other.
     """
-    return typed(records).groupBy(*ITEM_FIELDS).agg(F.expr("count(*) AS copies"))
+    return typed(records).groupBy(*ITEM_FIELDS).agg(F.count("*").alias("copies"))
 
 
 def clean(distinct: DataFrame) -> DataFrame:
     """The clean table: the complete ones among distinct typed items, with their labels."""
-    return with_labels(distinct.where(IS_COMPLETE).selectExpr(*ITEM_FIELDS))
+    return with_labels(distinct.where(is_complete()).select(*ITEM_FIELDS))
 
 
 def sightings(records: DataFrame) -> DataFrame:
     """One row per complete record: its item, seen once at the time of its export."""
-    return complete_items(records, "exported_at").selectExpr(
+    return complete_items(records, "exported_at").select(
         *ITEM_FIELDS,
-        "1L AS copies",
-        "exported_at AS first_exported_at",
-        "exported_at AS last_exported_at",
+        F.lit(1).cast("bigint").alias("copies"),
+        F.col("exported_at").alias("first_exported_at"),
+        F.col("exported_at").alias("last_exported_at"),
     )
 
 
 def merge_sightings(seen: DataFrame) -> DataFrame:
     """One row per item, with how often it was exported and when first and last."""
     return seen.groupBy(*ITEM_FIELDS).agg(
-        F.expr("sum(copies) AS copies"),
-        F.expr("min(first_exported_at) AS first_exported_at"),
-        F.expr("max(last_exported_at) AS last_exported_at"),
+        F.sum("copies").alias("copies"),
+        F.min("first_exported_at").alias("first_exported_at"),
+        F.max("last_exported_at").alias("last_exported_at"),
     )

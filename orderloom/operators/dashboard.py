@@ -8,26 +8,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.summaries import Summary, count, mean, tally_together, total
+from orderloom.operators.summaries import Count, Mean, Money, OrZero, Summary, tally_together
 from orderloom.runtime.workspace import checkpointed
 
 # The column behind each of the dashboard's filters.
 FILTERS = {"countries": "order_country", "categories": "category_name", "years": "order_year"}
 
-ORDERS = count()
-SALES = total("sales_per_customer")
-LATE_RATE = mean("late_delivery_risk", 4)
-DELAY = mean("shipping_delay", 2)
-MARGIN = mean("profit_margin", 4)
+ORDERS = Count()
+SALES = Money("sales_per_customer")
+LATE_RATE = Mean("late_delivery_risk", 4)
+DELAY = Mean("shipping_delay", 2)
+MARGIN = Mean("profit_margin", 4)
 
 TOTALS = Summary(
     keys=[],
     figures={
-        "total_orders": ORDERS.or_zero(),
-        "total_sales": SALES.or_zero(),
-        "late_delivery_rate": LATE_RATE.or_zero(),
-        "avg_shipping_delay": DELAY.or_zero(),
-        "avg_profit_margin": MARGIN.or_zero(),
+        "total_orders": OrZero(ORDERS),
+        "total_sales": OrZero(SALES),
+        "late_delivery_rate": OrZero(LATE_RATE),
+        "avg_shipping_delay": OrZero(DELAY),
+        "avg_profit_margin": OrZero(MARGIN),
     },
 )
 CATEGORY_SALES = Summary(["category_name"], {"sales": SALES}, ranked_by="sales", top=10)
@@ -70,9 +70,9 @@ _CUBE = Summary(
     figures={
         "total_orders": ORDERS,
         "total_sales": SALES,
-        "late_delivery_rate": mean("late_delivery_risk"),
-        "avg_shipping_delay": mean("shipping_delay"),
-        "avg_profit_margin": mean("profit_margin"),
+        "late_delivery_rate": Mean("late_delivery_risk"),
+        "avg_shipping_delay": Mean("shipping_delay"),
+        "avg_profit_margin": Mean("profit_margin"),
     },
 )
 
@@ -97,8 +97,8 @@ def filter_options(items: DataFrame) -> DataFrame:
     """The values that each filter offers, numbered in ascending order."""
     columns = list(FILTERS.values())
     values = items.groupingSets([[column] for column in columns], *columns).count()
-    names = " ".join(f"WHEN {column} IS NOT NULL THEN '{name}'" for name, column in FILTERS.items())
-    named = values.selectExpr(f"CASE {names} END AS filter_name", *columns)
+    names = [F.when(F.isnotnull(column), name) for name, column in FILTERS.items()]
+    named = values.withColumn("filter_name", F.coalesce(*names))
     return named.where("filter_name IS NOT NULL").select(
         "filter_name",
         F.concat_ws("", *columns).alias("option_value"),
@@ -129,9 +129,9 @@ def panels(items: DataFrame) -> dict[str, DataFrame]:
     best = items.orderBy(*by_falling_sales()).limit(TOP_ORDERS)
     return {
         "totals": TOTALS.finish(TOTALS.merge(tallies("totals"))),
-        "country_count": countries.selectExpr("count(order_country) AS country_count"),
+        "country_count": countries.agg(F.count("order_country").alias("country_count")),
         **grouped,
-        "top_orders": best.selectExpr(*TOP_ORDER_COLUMNS),
+        "top_orders": best.select(*TOP_ORDER_COLUMNS),
     }
 
 
@@ -142,8 +142,6 @@ def cube(items: DataFrame) -> DataFrame:
     times.
     """
     flags = dict(zip(("by_country", "by_category", "by_year"), _CUBE.keys, strict=True))
-    rolled_up = _CUBE.tally(items).cube(*_CUBE.keys)
-    tallies = rolled_up.agg(
-        *(F.expr(f"grouping({key}) = 0 AS {flag}") for flag, key in flags.items()), *_CUBE.merging()
-    )
+    is_chosen = [(F.grouping(key) == 0).alias(flag) for flag, key in flags.items()]
+    tallies = _CUBE.tally(items).cube(*_CUBE.keys).agg(*is_chosen, *_CUBE.merging())
     return _CUBE.finish(tallies, *flags)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.conditions import lookup
 from orderloom.functions.money import rounded, to_the_cent
 from orderloom.operators.dashboard import (
     COUNTRY_PERFORMANCE,
@@ -17,6 +20,7 @@ from orderloom.operators.dashboard import (
     TOP_ORDERS,
 )
 from orderloom.operators.summaries import Summary, tally_together
+from orderloom.runtime.workspace import small_frame
 
 # The figure columns of a page. A panel fills those that it shows and leaves the others null.
 _PAGE_FIGURES = {
@@ -27,6 +31,8 @@ _PAGE_FIGURES = {
     "margin": MARGIN,
 }
 
+_SINGLE_ROW_PANELS = ("totals", "country_count")
+
 
 def page(items: DataFrame) -> DataFrame:
     """All eight panels as one table, with a row per ``panel`` and ``place``.
@@ -38,52 +44,44 @@ def page(items: DataFrame) -> DataFrame:
     ranking = Window.partitionBy("panel").orderBy(
         F.desc("score"), "order_item_id", F.asc_nulls_last("label")
     )
-    tops = {name: str(panel.top) for name, panel in GROUPED_PANELS.items() if panel.top}
+    tops = {name: panel.top for name, panel in GROUPED_PANELS.items() if panel.top}
     return (
         rows.withColumn("place", F.row_number().over(ranking))
-        .where(f"place <= coalesce({_per_panel(tops)}, place)")
-        .selectExpr("panel", "place", "label", *_PAGE_FIGURES)
+        .where(F.col("place") <= F.coalesce(lookup(tops, F.col("panel")), "place"))
+        .select("panel", "place", "label", *_PAGE_FIGURES)
     )
 
 
-def _per_panel(expressions: dict[str, str]) -> str:
-    """The expression that belongs to the row's panel; null for panels without one."""
-    cases = " ".join(f"WHEN '{panel}' THEN {value}" for panel, value in expressions.items())
-    return f"CASE panel {cases} END"
-
-
 def _top_orders(items: DataFrame) -> DataFrame:
     """Label, figures and ranking ``score`` of the top orders. Tasks pass on only their best."""
-    priced = items.withColumn("sales", F.expr(to_the_cent("sales_per_customer")))
+    priced = items.withColumn("sales", to_the_cent("sales_per_customer"))
     best = priced.orderBy(F.desc("sales"), "order_item_id").limit(TOP_ORDERS)
-    return best.selectExpr(
-        "'top_orders' AS panel",
-        "string(order_item_id) AS label",
+    return best.select(
+        F.lit("top_orders").alias("panel"),
+        F.col("order_item_id").cast("string").alias("label"),
         "sales",
-        "double(shipping_delay) AS delay",
-        f"{rounded('profit_margin', 4)} AS margin",
-        "sales AS score",
+        F.col("shipping_delay").cast("double").alias("delay"),
+        rounded(F.col("profit_margin"), 4).alias("margin"),
+        F.col("sales").alias("score"),
         "order_item_id",
     )
 
 
 def _aggregated_panels(items: DataFrame) -> DataFrame:
     """Label, figures and ranking ``score`` of every group of the seven aggregated panels."""
-    figures = []
+    panel = F.col("panel")
+    cells = {}
     for name, figure in _PAGE_FIGURES.items():
-        showing = [panel for panel, s in GROUPED_PANELS.items() if figure in s.figures.values()]
-        cases = {**dict.fromkeys(showing, figure.formula), "totals": figure.or_zero().formula}
-        if name == "orders":
-            cases["country_count"] = "countries"
-        figures.append(f"{_per_panel(cases)} AS {name}")
-    scores = {
-        name: panel.figures[panel.ranked_by].formula
-        for name, panel in GROUPED_PANELS.items()
-        if panel.ranked_by
-    }
-    return _panel_tallies(items).selectExpr(
-        "panel", "label", *figures, f"{_per_panel(scores)} AS score"
-    )
+        showing = [title for title, of in GROUPED_PANELS.items() if figure in of.figures.values()]
+        value = figure.value()
+        in_totals = F.when(panel == "totals", F.coalesce(value, F.lit(0)))
+        cells[name] = in_totals.when(panel.isin(showing), value)
+    cells["orders"] = cells["orders"].when(panel == "country_count", F.col("countries"))
+
+    rankings = {title: of for title, of in GROUPED_PANELS.items() if of.ranked_by}
+    score = _per_panel({title: of.figures[of.ranked_by].value() for title, of in rankings.items()})
+    figures = [cell.alias(name) for name, cell in cells.items()]
+    return _panel_tallies(items).select("panel", "label", *figures, score.alias("score"))
 
 
 def _panel_tallies(items: DataFrame) -> DataFrame:
@@ -94,14 +92,22 @@ def _panel_tallies(items: DataFrame) -> DataFrame:
     """
     every_figure = Summary(COUNTRY_PERFORMANCE.keys, _PAGE_FIGURES)
     tallies = tally_together(items, {**GROUPED_PANELS, "country_performance": every_figure})
-    single = "'totals', 'country_count'"
-    panels = f"if(summary = 'country_performance', array(summary, {single}), array(summary))"
-    labels = {name: panel.keys[0] for name, panel in GROUPED_PANELS.items()}
-    labels["monthly_sales"] = "concat(lpad(order_year, 4, '0'), '-', lpad(order_month, 2, '0'))"
-    blanks = items.sparkSession.sql(f"SELECT explode(array({single})) AS panel")
+    is_country = F.col("summary") == "country_performance"
+    also_in = F.when(is_country, F.lit(list(_SINGLE_ROW_PANELS))).otherwise(F.array())
+    blanks = small_frame(items.sparkSession, zip(_SINGLE_ROW_PANELS), "panel string")
+
+    labels = {title: F.col(summary.keys[0]) for title, summary in GROUPED_PANELS.items()}
+    year, month = F.lpad("order_year", 4, "0"), F.lpad("order_month", 2, "0")
+    labels["monthly_sales"] = F.concat(year, F.lit("-"), month)
     return (
-        tallies.selectExpr("*", f"explode({panels}) AS panel")
+        tallies.withColumn("panel", F.explode(F.concat(F.array("summary"), also_in)))
         .unionByName(blanks, allowMissingColumns=True)
-        .groupBy("panel", F.expr(f"{_per_panel(labels)} AS label"))
-        .agg(*every_figure.merging(), F.expr("count(order_country) AS countries"))
+        .groupBy("panel", _per_panel(labels).alias("label"))
+        .agg(*every_figure.merging(), F.count("order_country").alias("countries"))
     )
+
+
+def _per_panel(values: Mapping[str, Column]) -> Column:
+    """The value that belongs to the row's panel; null for panels without one."""
+    panel = F.col("panel")
+    return F.coalesce(*(F.when(panel == title, value) for title, value in values.items()))

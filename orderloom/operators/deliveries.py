@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
-from orderloom.functions.conditions import name_array
 from orderloom.schema import ITEM_FIELDS
 
 PREVIEW_RECORDS = 5
@@ -15,22 +14,21 @@ PREVIEW_RECORDS = 5
 LARGE_FILE_BYTES = 2**20
 _RECORDS_PER_BLOCK = 256
 
-_HEADER = csv_text.header_names("csv_text")
-_NAMED_FIELDS = f"transform({_HEADER}, header -> {csv_text.item_field_named('header')})"
-_REQUIRED = name_array(sorted(ITEM_FIELDS))
-
 
 def check_headers(deliveries: DataFrame, *carried: str) -> DataFrame:
     """Per file: whether its header names every item field exactly once, and what is wrong."""
-    named = deliveries.selectExpr("file_id", *carried, f"{_NAMED_FIELDS} AS named")
-    repeated = f"filter({_REQUIRED}, field -> size(filter(named, name -> name = field)) > 1)"
-    return named.selectExpr(
+    named, required = F.col("named"), F.lit(sorted(ITEM_FIELDS))
+
+    def is_repeated(field: Column) -> Column:
+        return F.size(F.filter(named, lambda name: name == field)) > 1
+
+    return _with_named_fields(deliveries).select(
         "file_id",
         *carried,
-        f"{_is_accepted('named')} AS is_accepted",
-        f"array_join(array_except({_REQUIRED}, named), ',') AS missing_fields",
-        f"array_join({repeated}, ',') AS repeated_fields",
-        "size(named) - size(array_compact(named)) AS extra_columns",
+        "is_accepted",
+        F.array_join(F.array_except(required, named), ",").alias("missing_fields"),
+        F.array_join(F.filter(required, is_repeated), ",").alias("repeated_fields"),
+        (F.size(named) - F.size(F.array_compact(named))).alias("extra_columns"),
     )
 
 
@@ -41,74 +39,69 @@ def refused_files(deliveries: DataFrame) -> DataFrame:
 
 def landing_rows(deliveries: DataFrame) -> DataFrame:
     """The item fields, as text, of every record in an accepted file, bound by its own header."""
-    accepted = deliveries.selectExpr("file_id", "csv_text", f"{_NAMED_FIELDS} AS named").where(
-        _is_accepted("named")
+    places = F.transform(
+        F.lit(list(ITEM_FIELDS)), lambda field: F.array_position("named", field).cast("int") - 1
     )
-    positions = ", ".join(f"int(array_position(named, '{name}')) - 1" for name in ITEM_FIELDS)
-    laid_out = accepted.selectExpr("file_id", "csv_text", f"array({positions}) AS layout")
-    records = _records(laid_out).where("record_index IS NOT NULL")
-    values = [csv_text.value_at("fields", f"layout[{place}]") for place in range(len(ITEM_FIELDS))]
-    return records.selectExpr("file_id", *values).toDF("file_id", *ITEM_FIELDS)
+    accepted = _with_named_fields(deliveries).where("is_accepted")
+    records = _records(accepted.withColumn("layout", places)).where("record_index IS NOT NULL")
+    values, layout = F.col("values"), F.col("layout")
+    fields = [
+        csv_text.value_at(values, layout[number]).alias(name)
+        for number, name in enumerate(ITEM_FIELDS)
+    ]
+    return records.select("file_id", *fields)
 
 
 def profile(deliveries: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that holds its values, and the file's size."""
-    columns = _cells(deliveries).groupBy(
-        "file_id", "column_position", "column_name", "column_count"
-    )
-    types = name_array(csv_text.WIDENING_TYPES)
-    return columns.agg(
-        F.expr(f"max({csv_text.narrowest_type('value')}) AS widest"),
-        F.expr("count(record_number) AS row_count"),
-    ).selectExpr(
-        "file_id",
-        "column_position",
-        "column_name",
-        f"coalesce(get({types}, widest), 'string') AS inferred_type",
-        "row_count",
-        "column_count",
+    column = ["file_id", "column_position", "column_name"]
+    widest = F.max(csv_text.narrowest_type(F.col("value")))
+    inferred = F.get(F.lit(list(csv_text.WIDENING_TYPES)), widest)
+    return (
+        _cells(deliveries)
+        .groupBy(*column, "column_count")
+        .agg(
+            F.coalesce(inferred, F.lit("string")).alias("inferred_type"),
+            F.count("record_number").alias("row_count"),
+        )
+        .select(*column, "inferred_type", "row_count", "column_count")
     )
 
 
 def preview(deliveries: DataFrame, records: int = PREVIEW_RECORDS) -> DataFrame:
     """The first records of every file, one row per record and header field."""
-    first = _cells(deliveries).where(f"record_number <= {int(records)}")
+    first = _cells(deliveries).where(F.col("record_number") <= records)
     return first.select("file_id", "record_number", "column_position", "column_name", "value")
 
 
-def _is_accepted(named: str) -> str:
-    return f"sort_array(array_compact({named})) = {_REQUIRED}"
+def _with_named_fields(deliveries: DataFrame) -> DataFrame:
+    """Add the item field ``named`` by each header, null for none, and whether ``is_accepted``."""
+    named = F.transform(csv_text.header_names(F.col("csv_text")), csv_text.item_field_named)
+    names_each_once = F.sort_array(F.array_compact("named")) == F.lit(sorted(ITEM_FIELDS))
+    return deliveries.withColumn("named", named).withColumn("is_accepted", names_each_once)
 
 
 def _cells(deliveries: DataFrame) -> DataFrame:
     """One row per record and header field; a file without records gives one per header field."""
-    records = _records(deliveries.selectExpr("file_id", "csv_text", f"{_HEADER} AS layout"))
-    cells = records.selectExpr(
-        "file_id", "record_index", "fields", "layout", "posexplode(layout) AS (place, column_name)"
-    )
-    return cells.selectExpr(
+    records = _records(deliveries.withColumn("layout", csv_text.header_names(F.col("csv_text"))))
+    cells = records.select("*", F.posexplode("layout").alias("place", "column_name"))
+    return cells.select(
         "file_id",
-        "record_index + 1 AS record_number",
-        "place + 1 AS column_position",
+        (F.col("record_index") + 1).alias("record_number"),
+        (F.col("place") + 1).alias("column_position"),
         "column_name",
-        "size(layout) AS column_count",
-        f"{csv_text.value_at('fields', 'place')} AS value",
+        F.size("layout").alias("column_count"),
+        csv_text.value_at(F.col("values"), F.col("place")).alias("value"),
     )
 
 
 def _records(laid_out: DataFrame) -> DataFrame:
-    """The ``fields`` of each record beside its file's ``layout``; nulls for a file without any."""
-
-    def cut(files: DataFrame) -> DataFrame:
-        body = csv_text.body_records("csv_text")
-        return files.selectExpr(
-            "file_id", "layout", f"posexplode_outer({body}) AS (record_index, record)"
-        )
-
-    is_large = F.expr(f"octet_length(csv_text) > {LARGE_FILE_BYTES}")
-    block = F.expr(f"record_index div {_RECORDS_PER_BLOCK}")
-    shared = cut(laid_out.where(is_large)).repartition("file_id", block)
-    records = cut(laid_out.where(~is_large)).unionByName(shared)
-    return records.selectExpr(
-        "file_id", "layout", "record_index", f"{csv_text.split_values('record')} AS fields"
-    )
+    """The ``values`` of each record beside its file's ``layout``; nulls for a file without any."""
+    body = csv_text.body_records(F.col("csv_text"))
+    cut = ["file_id", "layout", F.posexplode_outer(body).alias("record_index", "record")]
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    block = F.floor(F.col("record_index") / _RECORDS_PER_BLOCK)
+
+    shared = laid_out.where(is_large).select(*cut).repartition("file_id", block)
+    records = laid_out.where(~is_large).select(*cut).unionByName(shared)
+    return records.withColumn("values", csv_text.split_values(F.col("record"))).drop("record")

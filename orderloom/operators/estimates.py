@@ -11,47 +11,42 @@ from orderloom.functions.conditions import all_present
 from orderloom.functions.sampling import DEFAULT_SEED, draw
 from orderloom.operators import views as saved_views
 from orderloom.operators.insights import ROUTE
-from orderloom.operators.summaries import Summary, count, mean, total
+from orderloom.operators.summaries import Count, Mean, Money, OrZero, Summary
 from orderloom.runtime.scaling import run_together
 from orderloom.runtime.workspace import small_frame
 
 # 2**14 registers give a standard error of 0.8% in 8 kB per sketch.
 _SKETCH_PRECISION = 14
-_REACH = {
-    "customers": "customer_id",
-    "orders": "order_id",
-    "destinations": f"""
-        if({all_present(["order_country", "order_city"])},
-           concat(length(order_country), ':', order_country, order_city), NULL)""",
-}
+_REACH = ("customers", "orders", "destinations")
 
 SAMPLE_ONE_IN = 10
 _SAMPLE_TOTALS = Summary(
     keys=[],
     figures={
-        "sample_items": count().or_zero(),
-        "sample_sales": total("sales_per_customer").or_zero(),
-        "late_delivery_rate": mean("late_delivery_risk").or_zero(),
+        "sample_items": OrZero(Count()),
+        "sample_sales": OrZero(Money("sales_per_customer")),
+        "late_delivery_rate": OrZero(Mean("late_delivery_risk")),
     },
 )
 
 
 def reach_sketches(items: DataFrame) -> DataFrame:
     """Per month: its number of items and HyperLogLog sketches of what they reach."""
+    # The length keeps apart pairs of names that read the same when they are joined.
+    destination = F.concat(F.length("order_country"), F.lit(":"), "order_country", "order_city")
     return items.groupBy("order_year", "order_month").agg(
-        F.expr("count(*) AS items"),
-        *(
-            F.expr(f"hll_sketch_agg({value}, {_SKETCH_PRECISION}) AS {name}")
-            for name, value in _REACH.items()
-        ),
+        F.count("*").alias("items"),
+        F.hll_sketch_agg("customer_id", _SKETCH_PRECISION).alias("customers"),
+        F.hll_sketch_agg("order_id", _SKETCH_PRECISION).alias("orders"),
+        F.hll_sketch_agg(destination, _SKETCH_PRECISION).alias("destinations"),
     )
 
 
 def reach(sketches: DataFrame) -> DataFrame:
     """Distinct customers, orders and destinations per month, per year and over all time."""
     figures = [
-        F.expr("coalesce(sum(items), 0) AS items"),
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in _REACH),
+        F.coalesce(F.sum("items"), F.lit(0)).alias("items"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _REACH),
     ]
     month = ["order_year", "order_month"]
     periods = sketches.groupingSets([month, ["order_year"]], *month).agg(*figures)
@@ -89,24 +84,24 @@ def frequent_routes(items: DataFrame, one_in: int = 2000) -> DataFrame:
     before the shuffle, so the counts can be exact.
     """
     routed = items.where(all_present(ROUTE))
-    routes = routed.groupBy(*ROUTE).agg(F.expr("count(*) AS estimated_items"))
+    routes = routed.groupBy(*ROUTE).agg(F.count("*").alias("estimated_items"))
     all_items = routes.agg(F.sum("estimated_items")).scalar()
     return routes.withColumn("total_items", all_items).where(
-        f"estimated_items * {int(one_in)} >= total_items"
+        F.col("estimated_items") * one_in >= F.col("total_items")
     )
 
 
 def sample(items: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each item with probability one in ``one_in``, the same ones on every run."""
-    return items.where(f"{draw('order_item_id', 'sample', seed)} * {int(one_in)} < 1")
+    return items.where(draw("order_item_id", "sample", seed) * one_in < 1)
 
 
 def sampled_totals(sampled: DataFrame, views: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """Every view's headline figures, scaled up from a sample."""
-    return saved_views.totals(sampled, views, _SAMPLE_TOTALS).selectExpr(
+    return saved_views.totals(sampled, views, _SAMPLE_TOTALS).select(
         "view_id",
         "sample_items",
-        f"sample_items * {int(one_in)} AS estimated_orders",
-        f"sample_sales * {int(one_in)} AS estimated_sales",
+        (F.col("sample_items") * one_in).alias("estimated_orders"),
+        (F.col("sample_sales") * one_in).alias("estimated_sales"),
         "late_delivery_rate",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.derived import CLEAN_LABELS, FEATURE_RULES
 from orderloom.schema import ITEM
@@ -29,5 +30,5 @@ def with_partial_features(items: DataFrame) -> DataFrame:
 
 def _with_missing(items: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     present = set(items.columns)
-    added = [f"{rule} AS {name}" for name, rule in rules.items() if name not in present]
-    return items.selectExpr("*", *added)
+    missing = {name: F.expr(rule) for name, rule in rules.items() if name not in present}
+    return items.withColumns(missing) if missing else items

@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import MissingInputError
 from orderloom.functions import json_text
-from orderloom.functions.conditions import name_array
+from orderloom.functions.conditions import lookup
 from orderloom.runtime.scaling import evaluated_once, spread
 from orderloom.schema import CLEAN
 
-IS_INPUT = "endswith(file_name, '.json')"
-IS_OBJECT = json_text.is_object("json_text")
-LINE_KIND = f"""
-    CASE WHEN {IS_OBJECT} THEN 'object'
-         WHEN {json_text.is_blank("json_text")} THEN 'blank'
-         ELSE 'broken' END"""
+LINE_KINDS = ("object", "blank", "broken")
 
 # How each declared type shows up when it is inferred from JSON.
 _INFERRED_AS = {"int": "bigint", "double": "double", "string": "string", "timestamp_ntz": "string"}
+_EXPECTED_TYPES = {name: _INFERRED_AS[sql_type] for name, sql_type in CLEAN.items()}
+
+
+def is_input() -> Column:
+    """The line's file is one that jobs read, not a leftover."""
+    return F.col("file_name").endswith(".json")
+
+
+def line_counts() -> list[Column]:
+    """The aggregates ``object_lines``, ``blank_lines`` and ``broken_lines`` of parsed lines."""
+    return [F.count_if(F.col("line_kind") == kind).alias(f"{kind}_lines") for kind in LINE_KINDS]
 
 
 def parse(lines: DataFrame) -> DataFrame:
-    """Add the ``item`` that each line spells, and ``line_kind``: 'object', 'blank' or 'broken'."""
-    items = lines.selectExpr("*", f"{json_text.parse_object('json_text', CLEAN)} AS item")
-    is_whole = json_text.is_parsed_whole("json_text", "item")
-    return items.selectExpr("*", f"if({is_whole}, 'object', {LINE_KIND}) AS line_kind")
+    """Add the ``item`` that each line spells, and ``line_kind``: one of the ``LINE_KINDS``."""
+    line = F.col("json_text")
+    is_whole = json_text.is_parsed_whole(line, F.col("item"))
+    items = lines.withColumn("item", json_text.parse_object(line, CLEAN))
+    return items.withColumn("line_kind", F.when(is_whole, "object").otherwise(_line_kind(line)))
 
 
 def clean_items(parsed: DataFrame, *carried: str) -> DataFrame:
     """The carried columns and the clean item of every complete object among parsed lines."""
-    objects = parsed.where("line_kind = 'object'")
-    return objects.selectExpr(
-        *carried,
-        *(
-            f"{json_text.typed_value(f'item.{name}', sql_type)} AS {name}"
-            for name, sql_type in CLEAN.items()
-        ),
-    )
+    item = F.col("item")
+    fields = [json_text.typed_value(item[name], kind).alias(name) for name, kind in CLEAN.items()]
+    return parsed.where("line_kind = 'object'").select(*carried, *fields)
 
 
 def check_files(lines: DataFrame) -> DataFrame:
@@ -46,19 +50,14 @@ def check_files(lines: DataFrame) -> DataFrame:
 
     If the lines have a ``line_id``, that of each file's first broken line is given too.
     """
-    if lines.where(IS_INPUT).isEmpty():
+    if lines.where(is_input()).isEmpty():
         raise MissingInputError("The hand-off holds no .json file; run the cleaning job.")
-    figures = [
-        f"{IS_INPUT} AS is_input",
-        "count(*) AS line_count",
-        "count_if(line_kind = 'object') AS object_lines",
-        "count_if(line_kind = 'blank') AS blank_lines",
-        "count_if(line_kind = 'broken') AS broken_lines",
-    ]
+    figures = [is_input().alias("is_input"), F.count("*").alias("line_count"), *line_counts()]
     if "line_id" in lines.columns:
-        figures.append("min(if(line_kind = 'broken', line_id, NULL)) AS first_broken_line_id")
-    classified = spread(lines).selectExpr("*", f"{LINE_KIND} AS line_kind")
-    return classified.groupBy("file_name").agg(*map(F.expr, figures))
+        broken_id = F.when(F.col("line_kind") == "broken", F.col("line_id"))
+        figures.append(F.min(broken_id).alias("first_broken_line_id"))
+    classified = spread(lines).withColumn("line_kind", _line_kind(F.col("json_text")))
+    return classified.groupBy("file_name").agg(*figures)
 
 
 def field_drift(lines: DataFrame) -> DataFrame:
@@ -67,21 +66,28 @@ def field_drift(lines: DataFrame) -> DataFrame:
     Known fields are listed for every file, so that one which vanished shows as 'absent'. The lines
     of a file share a few outlines, so these are counted first and each is taken apart only once.
     """
-    outline = F.expr(json_text.outline("json_text")).alias("json_text")
-    outlines = lines.where(IS_INPUT).groupBy("file_name", outline).agg(F.expr("count(*) AS lines"))
-    types = name_array(json_text.WIDENING_TYPES)
-    fields = (
+    outline = json_text.outline(F.col("json_text")).alias("outline")
+    inputs = lines.where(is_input())
+    outlines = inputs.groupBy("file_name", outline).agg(F.count("*").alias("lines"))
+    widest = F.get(F.lit(list(json_text.WIDENING_TYPES)), F.max("narrowest"))
+    expected = lookup(_EXPECTED_TYPES, F.col("field_name"))
+    return (
         _members(outlines)
         .groupBy("file_name", "field_name")
         .agg(
-            F.expr("sum(if(narrowest IS NULL, 0, lines)) AS value_count"),
-            F.expr(f"coalesce(get({types}, max(narrowest)), 'absent') AS inferred_type"),
+            F.sum(F.when(F.isnull("narrowest"), 0).otherwise(F.col("lines"))).alias("value_count"),
+            F.coalesce(widest, F.lit("absent")).alias("inferred_type"),
         )
-        .where(f"value_count > 0 OR array_contains({name_array(CLEAN)}, field_name)")
+        .where((F.col("value_count") > 0) | expected.isNotNull())
+        .withColumn("is_drift", ~expected.eqNullSafe(F.col("inferred_type")))
     )
-    expected = ", ".join(f"'{name}', '{_INFERRED_AS[kind]}'" for name, kind in CLEAN.items())
-    return fields.selectExpr(
-        "*", f"NOT inferred_type <=> try_element_at(map({expected}), field_name) AS is_drift"
+
+
+def _line_kind(line: Column) -> Column:
+    return (
+        F.when(json_text.is_object(line), "object")
+        .when(json_text.is_blank(line), "blank")
+        .otherwise("broken")
     )
 
 
@@ -90,17 +96,21 @@ def _members(outlines: DataFrame) -> DataFrame:
 
     Every outline, object or not, is taken to start with a null for each known field.
     """
-    own = f"if({IS_OBJECT}, {json_text.tagged_members('json_text')}, array())"
-    last_first = f"reverse(concat({json_text.null_members(CLEAN)}, {own}))"
-    listed = evaluated_once(outlines.selectExpr("file_name", "lines", f"{last_first} AS members"))
+    outline = F.col("outline")
+    known = json_text.tagged_members(F.lit(json.dumps(dict.fromkeys(CLEAN))))
+    own = F.when(json_text.is_object(outline), json_text.tagged_members(outline))
+    last_first = F.reverse(F.coalesce(F.concat(known, own), known))
+    listed = evaluated_once(outlines.select("file_name", "lines", last_first.alias("members")))
+
+    name = F.get("names", "at")
     return (
         listed.selectExpr("file_name", "lines", "members.key AS names", "members.value AS texts")
-        .selectExpr("file_name", "lines", "names", "posexplode_outer(texts) AS (at, text)")
-        .where("array_position(names, names[at]) = at + 1")
-        .selectExpr(
+        .select("file_name", "lines", "names", F.posexplode_outer("texts").alias("at", "text"))
+        .where(F.array_position("names", name) == F.col("at") + 1)
+        .select(
             "file_name",
             "lines",
-            f"{json_text.untagged('names[at]')} AS field_name",
-            f"{json_text.narrowest_type('text')} AS narrowest",
+            json_text.untagged(name).alias("field_name"),
+            json_text.narrowest_type(F.col("text")).alias("narrowest"),
         )
     )

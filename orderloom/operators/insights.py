@@ -2,37 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import from_cents, to_cents
-from orderloom.operators.summaries import Summary, count, mean, summed, total
+from orderloom.operators.summaries import Count, Mean, Money, Sum, Summary
 
 ROUTE = ("customer_country", "customer_city", "order_country", "order_city")
 
 _SEGMENTS = Summary(
     keys=["customer_segment", "order_value_segment", "profit_category"],
     figures={
-        "total_orders": count(),
-        "loss_orders": summed("is_loss_order"),
-        "total_sales": total("sales_per_customer"),
-        "total_benefit": total("benefit_per_order"),
-        "avg_profit_margin": mean("profit_margin"),
+        "total_orders": Count(),
+        "loss_orders": Sum("is_loss_order"),
+        "total_sales": Money("sales_per_customer"),
+        "total_benefit": Money("benefit_per_order"),
+        "avg_profit_margin": Mean("profit_margin"),
     },
 )
 _ROUTES = Summary(
     keys=ROUTE,
     figures={
-        "total_orders": count(),
-        "total_order_value": total("order_item_total"),
-        "avg_shipping_delay": mean("shipping_delay"),
-        "late_delivery_rate": mean("late_delivery_risk"),
+        "total_orders": Count(),
+        "total_order_value": Money("order_item_total"),
+        "avg_shipping_delay": Mean("shipping_delay"),
+        "late_delivery_rate": Mean("late_delivery_risk"),
     },
 )
-_DESTINATIONS = Summary(["order_country"], {"country_late_rate": mean("late_delivery_risk")})
+_DESTINATIONS = Summary(["order_country"], {"country_late_rate": Mean("late_delivery_risk")})
 _BEST_CATEGORIES = Summary(
     keys=["category_name"],
-    figures={"orders": count(), "sales": total("sales_per_customer")},
+    figures={"orders": Count(), "sales": Money("sales_per_customer")},
     ranked_by="sales",
     top=10,
 )
@@ -46,47 +46,47 @@ def segment_profitability(items: DataFrame) -> DataFrame:
 def route_performance(items: DataFrame) -> DataFrame:
     """Delay and late rate of every route, beside the late rate of its destination country."""
     countries = _DESTINATIONS.of(items).withColumnRenamed("order_country", "destination")
-    routes = _ROUTES.of(items)
-    return routes.join(countries, F.expr("order_country <=> destination")).drop("destination")
+    same_country = F.col("order_country").eqNullSafe(F.col("destination"))
+    return _ROUTES.of(items).join(countries, same_country).drop("destination")
 
 
 def top_categories_by_country(items: DataFrame) -> DataFrame:
     """The best-selling categories of each destination and year, with their share of its sales."""
     market = ("order_country", "order_year")
-    market_cents = f"sum(sales_per_customer_cents) OVER (PARTITION BY {', '.join(market)})"
-    figures = _BEST_CATEGORIES.tally(items, *market).selectExpr(
+    market_cents = F.sum("sales_per_customer_cents").over(Window.partitionBy(*market))
+    figures = _BEST_CATEGORIES.tally(items, *market).select(
         *market,
         "category_name",
-        *_BEST_CATEGORIES.formulas(),
-        f"{from_cents(market_cents)} AS market_sales",
+        *_BEST_CATEGORIES.values(),
+        from_cents(market_cents).alias("market_sales"),
     )
-    return _BEST_CATEGORIES.rank(figures, *market).selectExpr(
+    return _BEST_CATEGORIES.rank(figures, *market).select(
         *market,
         "place",
         "category_name",
         "orders",
         "sales",
-        "try_divide(sales, market_sales) AS sales_share",
+        F.try_divide("sales", "market_sales").alias("sales_share"),
     )
 
 
 def monthly_sales_growth(items: DataFrame) -> DataFrame:
     """Each category's monthly sales, so far that year, and against the same month a year before."""
     keys = ("category_name", "order_year", "order_month")
-    months = items.groupBy(*keys).agg(F.expr(f"sum({to_cents('sales_per_customer')}) AS cents"))
-    this_year = "PARTITION BY category_name, order_year ORDER BY order_month"
-    year_before = (
-        "PARTITION BY category_name, order_month "
-        "ORDER BY order_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    )
-    compared = months.repartition("category_name").selectExpr(
+    months = items.groupBy(*keys).agg(F.sum(to_cents("sales_per_customer")).alias("cents"))
+    this_year = Window.partitionBy("category_name", "order_year").orderBy("order_month")
+    same_month = Window.partitionBy("category_name", "order_month").orderBy("order_year")
+    year_before = same_month.rangeBetween(-1, -1)
+
+    # One shuffle by category serves both windows.
+    compared = months.repartition("category_name").select(
         *keys,
-        f"{from_cents('cents')} AS sales",
-        f"{from_cents(f'sum(cents) OVER ({this_year})')} AS year_to_date_sales",
-        f"{from_cents(f'sum(cents) OVER ({year_before})')} AS previous_year_sales",
+        from_cents(F.col("cents")).alias("sales"),
+        from_cents(F.sum("cents").over(this_year)).alias("year_to_date_sales"),
+        from_cents(F.sum("cents").over(year_before)).alias("previous_year_sales"),
     )
-    growth = "(sales - previous_year_sales) / previous_year_sales"
-    return compared.selectExpr("*", f"if(previous_year_sales > 0, {growth}, NULL) AS growth")
+    sales, previous = F.col("sales"), F.col("previous_year_sales")
+    return compared.withColumn("growth", F.when(previous > 0, (sales - previous) / previous))
 
 
 def customer_order_summary(items: DataFrame) -> DataFrame:
@@ -96,19 +96,19 @@ def customer_order_summary(items: DataFrame) -> DataFrame:
     task before it shuffles.
     """
     orders = items.groupBy("customer_id", "order_id").agg(
-        F.expr("count(*) AS items"),
-        F.expr("bool_or(late_delivery_risk = 1) AS is_late"),
-        F.expr(f"sum({to_cents('sales_per_customer')}) AS sales_cents"),
-        F.expr(f"sum({to_cents('benefit_per_order')}) AS benefit_cents"),
-        F.expr("min(order_date) AS first_date"),
-        F.expr("max(order_date) AS last_date"),
+        F.count("*").alias("items"),
+        F.bool_or(F.col("late_delivery_risk") == 1).alias("is_late"),
+        F.sum(to_cents("sales_per_customer")).alias("sales_cents"),
+        F.sum(to_cents("benefit_per_order")).alias("benefit_cents"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
     )
     return orders.groupBy("customer_id").agg(
-        F.expr("sum(items) AS items"),
-        F.expr("count(order_id) AS orders"),
-        F.expr("count(if(is_late, order_id, NULL)) AS late_orders"),
-        F.expr(f"{from_cents('sum(sales_cents)')} AS total_sales"),
-        F.expr(f"{from_cents('sum(benefit_cents)')} AS total_benefit"),
-        F.expr("min(first_date) AS first_order_date"),
-        F.expr("max(last_date) AS last_order_date"),
+        F.sum("items").alias("items"),
+        F.count("order_id").alias("orders"),
+        F.count_if(F.col("is_late") & F.isnotnull("order_id")).alias("late_orders"),
+        from_cents(F.sum("sales_cents")).alias("total_sales"),
+        from_cents(F.sum("benefit_cents")).alias("total_benefit"),
+        F.min("first_date").alias("first_order_date"),
+        F.max("last_date").alias("last_order_date"),
     )

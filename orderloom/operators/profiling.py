@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, TimestampNTZType
 
@@ -14,12 +14,12 @@ TEXT_FIELDS = tuple(name for name, sql_type in ITEM.items() if sql_type == "stri
 
 # The figures of a column: the type that each applies to, its aggregate, and its own type.
 _COLUMN_FIGURES = {
-    "empty_count": (StringType, "count_if({} = '')", "bigint"),
-    "max_length": (StringType, "max(length({}))", "int"),
-    "min_number": (NumericType, "min({})", "double"),
-    "max_number": (NumericType, "max({})", "double"),
-    "earliest": (TimestampNTZType, "min({})", "timestamp_ntz"),
-    "latest": (TimestampNTZType, "max({})", "timestamp_ntz"),
+    "empty_count": (StringType, lambda text: F.count_if(text == ""), "bigint"),
+    "max_length": (StringType, lambda text: F.max(F.length(text)), "int"),
+    "min_number": (NumericType, F.min, "double"),
+    "max_number": (NumericType, F.max, "double"),
+    "earliest": (TimestampNTZType, F.min, "timestamp_ntz"),
+    "latest": (TimestampNTZType, F.max, "timestamp_ntz"),
 }
 
 # An accented Latin letter: with combining marks, in one piece, or lost to a wrong character set.
@@ -28,19 +28,10 @@ _ACCENTED = r"\p{L}[\x{300}-\x{36F}]++|[\x{C0}-\x{24F}\x{FFFD}]"
 
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column: its type, its nulls and the range of its values, all from one scan."""
-    fields = table.schema.fields
-    numbered = table.toDF(*(f"column_{place}" for place in range(len(fields))))
-    listed = ", ".join(_figures(column, field) for column, field in zip(numbered.columns, fields))
-    measured = numbered.selectExpr("count(*) AS row_count", f"array({listed}) AS figures")
-    columns = measured.selectExpr("row_count", "posexplode(figures) AS (place, figures)")
-    place = F.col("place")
-    return columns.select(
-        (place + 1).alias("column_position"),
-        F.lit([field.name for field in fields])[place].alias("column_name"),
-        F.lit([field.dataType.simpleString() for field in fields])[place].alias("data_type"),
-        "row_count",
-        "figures.*",
-    )
+    described = [
+        _description(table[place], field, place + 1) for place, field in enumerate(table.schema)
+    ]
+    return table.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
 
 def spelling_variants(items: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
@@ -49,18 +40,27 @@ def spelling_variants(items: DataFrame, fields: Sequence[str] = TEXT_FIELDS) ->
     Values count as one name if they differ only in case, white space and their accented letters.
     """
     values = items.unpivot([], list(fields), "field_name", "spelling").where("spelling IS NOT NULL")
-    counted = values.groupBy("field_name", "spelling").agg(F.expr("count(*) AS items"))
-    unaccented = f"regexp_replace(spelling, r'{_ACCENTED}', '?')"
-    name = rf"lower(regexp_replace({unaccented}, r'[\s\p{{Z}}]++', ''))"
-    by_use = f"OVER (PARTITION BY field_name, {name} ORDER BY items DESC, spelling)"
-    return counted.selectExpr(
-        "*", f"first(spelling) {by_use} AS usual_spelling", f"first(items) {by_use} AS usual_items"
+    counted = values.groupBy("field_name", "spelling").agg(F.count("*").alias("items"))
+    unaccented = F.regexp_replace("spelling", _ACCENTED, "?")
+    name = F.lower(F.regexp_replace(unaccented, r"[\s\p{Z}]++", ""))
+    by_use = Window.partitionBy("field_name", name).orderBy(F.desc("items"), "spelling")
+    return counted.select(
+        "*",
+        F.first("spelling").over(by_use).alias("usual_spelling"),
+        F.first("items").over(by_use).alias("usual_items"),
     ).where("spelling <> usual_spelling")
 
 
-def _figures(column: str, field: StructField) -> str:
-    figures = [f"count_if({column} IS NULL) AS null_count"]
+def _description(column: Column, field: StructField, position: int) -> Column:
+    figures = []
     for name, (applies_to, aggregate, sql_type) in _COLUMN_FIGURES.items():
-        value = aggregate.format(column) if isinstance(field.dataType, applies_to) else "NULL"
-        figures.append(f"cast({value} AS {sql_type}) AS {name}")
-    return f"struct({', '.join(figures)})"
+        value = aggregate(column) if isinstance(field.dataType, applies_to) else F.lit(None)
+        figures.append(value.cast(sql_type).alias(name))
+    return F.struct(
+        F.lit(position).alias("column_position"),
+        F.lit(field.name).alias("column_name"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+        F.count("*").alias("row_count"),
+        F.count_if(column.isNull()).alias("null_count"),
+        *figures,
+    )

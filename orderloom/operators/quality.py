@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.conditions import names_where
@@ -12,42 +12,48 @@ from orderloom.runtime.scaling import broadcast_if_small
 from orderloom.runtime.workspace import checkpointed
 from orderloom.schema import CRITICAL_FIELDS, ITEM, ITEM_FIELDS
 
-# Aggregates over the result of ``distinct_items``.
-DUPLICATE_COUNTS = (
-    "coalesce(sum(copies), 0) AS rows_before",
-    "count(*) AS rows_after",
-    "coalesce(sum(copies), 0) - count(*) AS duplicates_removed",
-)
-NULL_COUNTS = tuple(f"count_if({name} IS NULL) AS {name}" for name in ITEM_FIELDS)
-
 # Different items rarely agree in all of these.
 _TELLING_FIELDS = ("order_date", "customer_city", "order_city", "benefit_per_order")
 
 
+def duplicate_counts() -> list[Column]:
+    """Aggregates over ``distinct_items``: the rows before and after, and the copies removed."""
+    before, after = F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")
+    return [
+        before.alias("rows_before"),
+        after.alias("rows_after"),
+        (before - after).alias("duplicates_removed"),
+    ]
+
+
+def null_counts() -> list[Column]:
+    """Aggregates over typed items: the nulls in each field."""
+    return [F.count_if(F.isnull(name)).alias(name) for name in ITEM_FIELDS]
+
+
 def unreadable_values(records: DataFrame) -> DataFrame:
     """Each number or date text that reads as null: how often and when it was exported."""
     parsed = [name for name, sql_type in ITEM.items() if sql_type != "string"]
-    faults = records.selectExpr(
-        "exported_at", *(f"if({is_unreadable(name)}, {name}, NULL) AS {name}" for name in parsed)
-    )
+    faults = {name: F.when(is_unreadable(name), F.col(name)) for name in parsed}
     return (
-        faults.unpivot("exported_at", parsed, "field_name", "raw_value")
+        records.withColumns(faults)
+        .unpivot("exported_at", parsed, "field_name", "raw_value")
         .where("raw_value IS NOT NULL")
         .groupBy("field_name", "raw_value")
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("min(exported_at) AS first_exported_at"),
-            F.expr("max(exported_at) AS last_exported_at"),
+            F.count("*").alias("records"),
+            F.min("exported_at").alias("first_exported_at"),
+            F.max("exported_at").alias("last_exported_at"),
         )
     )
 
 
 def with_faults(records: DataFrame) -> DataFrame:
     """The records untouched, with the names of their missing and unreadable critical fields."""
-    return records.selectExpr(
+    return records.select(
         "*",
-        f"{names_where(is_missing, CRITICAL_FIELDS)} AS missing_fields",
-        f"{names_where(is_unreadable, CRITICAL_FIELDS)} AS unreadable_fields",
+        names_where(is_missing, CRITICAL_FIELDS).alias("missing_fields"),
+        names_where(is_unreadable, CRITICAL_FIELDS).alias("unreadable_fields"),
     )
 
 
@@ -57,26 +63,27 @@ def merged_items(records: DataFrame) -> DataFrame:
     A first pass reads only the most telling fields and shuffles their hash. The few records whose
     hash occurs under several ids are then compared in full, so the result is exact.
     """
-    digest = F.xxhash64(*(F.expr(read_field(name)) for name in _TELLING_FIELDS))
-    hashed = records.withColumn("digest", digest)
-    suspects = _in_groups_where(hashed, "digest", "min(order_item_id) < max(order_item_id)")
-    per_id = complete_items(suspects, "order_item_id").groupBy(*ITEM_FIELDS, "order_item_id")
-    groups = per_id.agg(F.expr("count(*) AS copies")).groupBy(*ITEM_FIELDS)
+    hashed = records.withColumn("digest", F.xxhash64(*map(read_field, _TELLING_FIELDS)))
+    suspects = _in_groups_where(hashed, "digest", F.min("order_item_id") < F.max("order_item_id"))
     return (
-        groups.agg(
-            F.expr("min(order_item_id) AS first_item_id"),
-            F.expr("count(order_item_id) AS item_count"),
-            F.expr("sum(copies) AS record_count"),
+        complete_items(suspects, "order_item_id")
+        .groupBy(*ITEM_FIELDS, "order_item_id")
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*ITEM_FIELDS)
+        .agg(
+            F.min("order_item_id").alias("first_item_id"),
+            F.count("order_item_id").alias("item_count"),
+            F.sum("copies").alias("record_count"),
         )
         .where("item_count > 1")
-        .selectExpr(
+        .select(
             "first_item_id",
             "order_date",
             "category_name",
             "sales_per_customer",
             "item_count",
             "record_count",
-            "sales_per_customer * (item_count - 1) AS lost_sales",
+            (F.col("sales_per_customer") * (F.col("item_count") - 1)).alias("lost_sales"),
         )
     )
 
@@ -86,29 +93,31 @@ def conflicting_versions(records: DataFrame) -> DataFrame:
 
     A first pass over the ids alone finds those that repeat; only their records are typed.
     """
+    rows = F.count("*")
 
-    def differs(name: str) -> str:
-        return f"min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1"
+    def differs(name: str) -> Column:
+        is_partly_null = F.count(name).between(1, rows - 1)
+        return (F.min(name) < F.max(name)) | is_partly_null
 
     identified = records.where("order_item_id IS NOT NULL")
-    repeated = _in_groups_where(identified, "order_item_id", "count(*) > 1")
+    repeated = _in_groups_where(identified, "order_item_id", rows > 1)
     versions = (
         complete_items(repeated, "order_item_id", "exported_at")
         .groupBy("order_item_id", *ITEM_FIELDS)
-        .agg(F.expr("max(exported_at) AS exported_at"))
+        .agg(F.max("exported_at").alias("exported_at"))
     )
     return (
         versions.groupBy("order_item_id")
         .agg(
-            F.expr("count(*) AS version_count"),
-            F.expr(f"{names_where(differs, ITEM_FIELDS)} AS differing_fields"),
-            F.expr("max(exported_at) AS last_exported_at"),
+            rows.alias("version_count"),
+            names_where(differs, ITEM_FIELDS).alias("differing_fields"),
+            F.max("exported_at").alias("last_exported_at"),
         )
         .where("version_count > 1")
     )
 
 
-def _in_groups_where(rows: DataFrame, key: str, condition: str) -> DataFrame:
+def _in_groups_where(rows: DataFrame, key: str, condition: Column) -> DataFrame:
     """The rows whose group meets a condition on aggregates."""
-    keys = rows.groupBy(key).agg(F.expr(f"{condition} AS is_met")).where("is_met").select(key)
+    keys = rows.groupBy(key).agg(condition.alias("is_met")).where("is_met").select(key)
     return rows.join(broadcast_if_small(checkpointed(keys)), key, "left_semi")

@@ -7,18 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import from_cents, to_cents
 
 LANE = ("shipping_mode", "order_country")
 
-_ORDER_SIZE = """
-    CASE WHEN items = 1 THEN '1 item'
-         WHEN items <= 5 THEN '2-5 items'
-         ELSE '6+ items' END"""
-
 
 def quarterly_delivery_performance(items: DataFrame) -> DataFrame:
     """Punctuality, efficiency and exact delay percentiles per quarter and shipping mode."""
@@ -27,18 +22,18 @@ def quarterly_delivery_performance(items: DataFrame) -> DataFrame:
         items,
         keys,
         "shipping_delay",
-        "count_if(delivery_performance = 'On or Ahead') AS punctual",
-        "count_if(high_risk_delivery = 'Yes') AS high_risk",
-        "sum(shipping_efficiency) AS efficiency_sum",
-        "count(shipping_efficiency) AS efficiency_count",
+        F.count_if(F.col("delivery_performance") == "On or Ahead").alias("punctual"),
+        F.count_if(F.col("high_risk_delivery") == "Yes").alias("high_risk"),
+        F.sum("shipping_efficiency").alias("efficiency_sum"),
+        F.count("shipping_efficiency").alias("efficiency_count"),
     )
     return histogram.groupBy(*keys).agg(
-        F.expr("sum(punctual) AS on_or_ahead_orders"),
-        F.expr("sum(items - punctual) AS delayed_orders"),
-        F.expr("sum(high_risk) AS high_risk_orders"),
-        F.expr("try_divide(sum(efficiency_sum), sum(efficiency_count)) AS avg_shipping_efficiency"),
-        F.expr(f"{_percentile(50)} AS median_delay"),
-        F.expr(f"{_percentile(95)} AS p95_delay"),
+        F.sum("punctual").alias("on_or_ahead_orders"),
+        (F.sum("items") - F.sum("punctual")).alias("delayed_orders"),
+        F.sum("high_risk").alias("high_risk_orders"),
+        _ratio_of_sums("efficiency_sum", "efficiency_count").alias("avg_shipping_efficiency"),
+        _percentile(50).alias("median_delay"),
+        _percentile(95).alias("p95_delay"),
     )
 
 
@@ -51,17 +46,17 @@ def recommended_days(items: DataFrame, percent: int = 90) -> DataFrame:
         items,
         LANE,
         "real_shipping_days",
-        "sum(scheduled_shipping_days) AS promised_sum",
-        "count(scheduled_shipping_days) AS promised_count",
-        "count_if(shipping_delay <= 0) AS kept",
-        "count(shipping_delay) AS measured",
+        F.sum("scheduled_shipping_days").alias("promised_sum"),
+        F.count("scheduled_shipping_days").alias("promised_count"),
+        F.count_if(F.col("shipping_delay") <= 0).alias("kept"),
+        F.count("shipping_delay").alias("measured"),
     )
     return histogram.groupBy(*LANE).agg(
-        F.expr("sum(items) AS items"),
-        F.expr("try_divide(sum(promised_sum), sum(promised_count)) AS avg_scheduled_days"),
-        F.expr("try_divide(sum(kept), sum(measured)) AS kept_rate"),
-        F.expr(f"{_percentile(50)} AS median_days"),
-        F.expr(f"{_percentile(percent)} AS recommended_days"),
+        F.sum("items").alias("items"),
+        _ratio_of_sums("promised_sum", "promised_count").alias("avg_scheduled_days"),
+        _ratio_of_sums("kept", "measured").alias("kept_rate"),
+        _percentile(50).alias("median_days"),
+        _percentile(percent).alias("recommended_days"),
     )
 
 
@@ -73,28 +68,32 @@ def late_rate_alerts(
     ``z_score`` is the pooled two-proportion test, so a quiet lane needs a larger rise than a busy
     one. Weeks start on Monday.
     """
-    weeks = items.groupBy(*LANE, F.expr("trunc(date(order_date), 'week') AS week_start")).agg(
-        F.expr("count(*) AS items"), F.expr("count_if(late_delivery_risk = 1) AS late")
+    week_start = F.trunc(F.to_date("order_date"), "week").alias("week_start")
+    weeks = items.groupBy(*LANE, week_start).agg(
+        F.count("*").alias("items"), F.count_if(_is_late()).alias("late")
     )
-    before = f"""OVER (
-        PARTITION BY {", ".join(LANE)} ORDER BY unix_date(week_start)
-        RANGE BETWEEN {7 * int(baseline_weeks)} PRECEDING AND 1 PRECEDING)"""
-    compared = weeks.selectExpr(
+    by_day = Window.partitionBy(*LANE).orderBy(F.unix_date("week_start"))
+    before = by_day.rangeBetween(-7 * baseline_weeks, -1)
+    compared = weeks.select(
         "*",
-        f"coalesce(sum(items) {before}, 0) AS baseline_items",
-        f"sum(late) {before} AS baseline_late",
+        F.coalesce(F.sum("items").over(before), F.lit(0)).alias("baseline_items"),
+        F.sum("late").over(before).alias("baseline_late"),
     )
-    pooled = "((late + baseline_late) / (items + baseline_items))"
-    variance = f"{pooled} * (1 - {pooled}) * (1 / items + try_divide(1, baseline_items))"
-    return compared.selectExpr(
+
+    size, baseline_size = F.col("items"), F.col("baseline_items")
+    rate, baseline_rate = F.col("late") / size, F.try_divide("baseline_late", baseline_size)
+    pooled = (F.col("late") + F.col("baseline_late")) / (size + baseline_size)
+    variance = pooled * (1 - pooled) * (1 / size + F.try_divide(F.lit(1), baseline_size))
+    z_score = F.try_divide(rate - baseline_rate, F.sqrt(variance))
+    return compared.select(
         *LANE,
         "week_start",
         "items",
-        "late / items AS late_rate",
+        rate.alias("late_rate"),
         "baseline_items",
-        "try_divide(baseline_late, baseline_items) AS baseline_rate",
-        f"try_divide(late_rate - baseline_rate, sqrt({variance})) AS z_score",
-        f"(z_score >= {float(min_z_score)}D) IS TRUE AS is_alert",
+        baseline_rate.alias("baseline_rate"),
+        z_score.alias("z_score"),
+        F.coalesce(z_score >= min_z_score, F.lit(False)).alias("is_alert"),
     )
 
 
@@ -104,22 +103,25 @@ def order_fulfilment(items: DataFrame) -> DataFrame:
     A customer waits for the last item, so this is lower than the share of items that are not late.
     An order belongs to the quarter of its first item; an item without an order id stands alone.
     """
-    orders = items.groupBy("order_id", F.expr("if(order_id IS NULL, order_item_id, NULL)")).agg(
-        F.expr("min(order_date) AS placed_at"),
-        F.expr("count(*) AS items"),
-        F.expr("count_if(late_delivery_risk = 1) AS late"),
-        F.expr(f"sum({to_cents('sales_per_customer')}) AS cents"),
+    lone_item = F.when(F.isnull("order_id"), F.col("order_item_id"))
+    orders = items.groupBy("order_id", lone_item).agg(
+        F.min("order_date").alias("placed_at"),
+        F.count("*").alias("items"),
+        F.count_if(_is_late()).alias("late"),
+        F.sum(to_cents("sales_per_customer")).alias("cents"),
     )
+    size, late = F.col("items"), F.col("late")
+    order_size = F.when(size == 1, "1 item").when(size <= 5, "2-5 items").otherwise("6+ items")
     return orders.groupBy(
-        F.expr("year(placed_at) AS order_year"),
-        F.expr("quarter(placed_at) AS order_quarter"),
-        F.expr(f"{_ORDER_SIZE} AS order_size"),
+        F.year("placed_at").alias("order_year"),
+        F.quarter("placed_at").alias("order_quarter"),
+        order_size.alias("order_size"),
     ).agg(
-        F.expr("count(*) AS orders"),
-        F.expr("sum(items) AS items"),
-        F.expr("avg(int(late = 0)) AS on_time_order_rate"),
-        F.expr("sum(items - late) / sum(items) AS on_time_item_rate"),
-        F.expr(f"{from_cents('sum(if(late > 0, cents, 0))')} AS late_order_sales"),
+        F.count("*").alias("orders"),
+        F.sum(size).alias("items"),
+        F.avg((late == 0).cast("int")).alias("on_time_order_rate"),
+        _ratio_of_sums(size - late, size).alias("on_time_item_rate"),
+        from_cents(F.sum(F.when(late > 0, F.col("cents")).otherwise(0))).alias("late_order_sales"),
     )
 
 
@@ -129,39 +131,47 @@ def repeat_orders(items: DataFrame, within_days: int = 90) -> DataFrame:
     A purchase is what a known customer orders on one day, so even the largest customer has no more
     rows to sort than there are days. Purchases too recent to have had their time are ``pending``.
     """
-    dated = items.where("customer_id IS NOT NULL").selectExpr("*", "date(order_date) AS day")
-    purchases = dated.groupBy("customer_id", "day").agg(
-        F.expr("bool_or(late_delivery_risk = 1) AS was_late")
-    )
-    next_day = "lead(day) OVER (PARTITION BY customer_id ORDER BY day)"
-    followed = purchases.withColumn("last_day", dated.agg(F.max("day")).scalar()).selectExpr(
-        "year(day) AS order_year",
+    dated = items.where("customer_id IS NOT NULL").withColumn("day", F.to_date("order_date"))
+    purchases = dated.groupBy("customer_id", "day").agg(F.bool_or(_is_late()).alias("was_late"))
+    next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    followed = purchases.withColumn("last_day", dated.agg(F.max("day")).scalar()).select(
+        F.year("day").alias("order_year"),
         "was_late",
-        f"datediff(last_day, day) < {int(within_days)} AS is_pending",
-        f"(datediff({next_day}, day) <= {int(within_days)}) IS TRUE AS is_repeated",
+        (F.datediff("last_day", "day") < within_days).alias("is_pending"),
+        F.when(F.datediff(next_day, "day") <= within_days, 1).otherwise(0).alias("repeats"),
     )
     return followed.groupBy("order_year", "was_late").agg(
-        F.expr("count(*) AS purchases"),
-        F.expr("count_if(is_pending) AS pending"),
-        F.expr("avg(if(is_pending, NULL, int(is_repeated))) AS repeat_rate"),
+        F.count("*").alias("purchases"),
+        F.count_if("is_pending").alias("pending"),
+        F.avg(F.when(~F.col("is_pending"), F.col("repeats"))).alias("repeat_rate"),
     )
 
 
-def _histogram(items: DataFrame, keys: Sequence[str], days: str, *sums: str) -> DataFrame:
+def _is_late() -> Column:
+    return F.col("late_delivery_risk") == 1
+
+
+def _ratio_of_sums(part: Column | str, whole: Column | str) -> Column:
+    return F.try_divide(F.sum(part), F.sum(whole))
+
+
+def _histogram(items: DataFrame, keys: Sequence[str], days: str, *sums: Column) -> DataFrame:
     """One row per group and number of ``days``, with the running counts for ``_percentile``.
 
     Days are whole numbers, so this is small and the items themselves are never sorted.
     """
     counted = items.groupBy(*keys, F.col(days).alias("days")).agg(
-        *map(F.expr, ["count(*) AS items", f"count({days}) AS timed", *sums])
+        F.count("*").alias("items"), F.count(days).alias("timed"), *sums
     )
-    group = f"PARTITION BY {', '.join(keys)}"
-    return counted.selectExpr(
+    group = Window.partitionBy(*keys)
+    return counted.select(
         "*",
-        f"sum(timed) OVER ({group} ORDER BY days) AS timed_so_far",
-        f"sum(timed) OVER ({group}) AS timed_in_all",
+        F.sum("timed").over(group.orderBy("days")).alias("timed_so_far"),
+        F.sum("timed").over(group).alias("timed_in_all"),
     )
 
 
-def _percentile(percent: int) -> str:
-    return f"min(if(100 * timed_so_far >= {int(percent)} * timed_in_all, days, NULL))"
+def _percentile(percent: int) -> Column:
+    """The fewest days that at least so many percent of the group's timed items do not exceed."""
+    is_reached = 100 * F.col("timed_so_far") >= percent * F.col("timed_in_all")
+    return F.min(F.when(is_reached, F.col("days")))

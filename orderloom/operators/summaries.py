@@ -7,49 +7,107 @@ state of a stream and a correction that takes items out again.
 
 from __future__ import annotations
 
+import operator
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.conditions import lookup
 from orderloom.functions.money import from_cents, rounded, to_cents
 from orderloom.schema import Shape
 
 
-@dataclass(frozen=True)
-class Figure:
-    """``terms`` says what an item adds to each named tally; ``formula`` reads the tallies."""
+class Figure(ABC):
+    """One number per group."""
+
+    sql_type = "double"
 
-    terms: Mapping[str, str]
-    formula: str
-    sql_type: str = "double"
+    @abstractmethod
+    def terms(self) -> dict[str, Column]:
+        """What an item adds to each of the figure's tallies."""
 
-    def or_zero(self) -> Figure:
-        """The same figure, but 0 instead of null where there are no values."""
-        return Figure(self.terms, f"coalesce({self.formula}, 0)", self.sql_type)
+    @abstractmethod
+    def value(self) -> Column:
+        """The figure, from the columns that hold its tallies."""
 
 
-def count() -> Figure:
+@dataclass(frozen=True)
+class Count(Figure):
     """The number of items."""
-    return Figure({"item_count": "1L"}, "item_count", "bigint")
 
+    sql_type = "bigint"
+
+    def terms(self) -> dict[str, Column]:
+        return {"item_count": F.lit(1)}
 
-def summed(column: str, sql_type: str = "bigint") -> Figure:
+    def value(self) -> Column:
+        return F.col("item_count")
+
+
+@dataclass(frozen=True)
+class Sum(Figure):
     """The plain sum of a column, such as a 0/1 flag; null without values."""
-    return Figure({f"{column}_sum": column}, f"{column}_sum", sql_type)
 
+    column: str
+    sql_type: str = "bigint"
+
+    def terms(self) -> dict[str, Column]:
+        return {f"{self.column}_sum": F.col(self.column)}
 
-def total(amount: str) -> Figure:
-    """The sum of an amount of money, to the cent; null without values."""
-    return Figure({f"{amount}_cents": to_cents(amount)}, from_cents(f"{amount}_cents"))
+    def value(self) -> Column:
+        return F.col(f"{self.column}_sum")
 
 
-def mean(column: str, decimals: int | None = None) -> Figure:
+@dataclass(frozen=True)
+class Money(Figure):
+    """The sum of an amount, to the cent; null without values."""
+
+    column: str
+
+    def terms(self) -> dict[str, Column]:
+        return {f"{self.column}_cents": to_cents(self.column)}
+
+    def value(self) -> Column:
+        return from_cents(F.col(f"{self.column}_cents"))
+
+
+@dataclass(frozen=True)
+class Mean(Figure):
     """The mean of the non-null values; null without any."""
-    terms = {f"{column}_sum": column, f"{column}_count": f"int({column} IS NOT NULL)"}
-    exact = f"try_divide({column}_sum, {column}_count)"
-    return Figure(terms, exact if decimals is None else rounded(exact, decimals))
+
+    column: str
+    decimals: int | None = None
+
+    def terms(self) -> dict[str, Column]:
+        return {
+            f"{self.column}_sum": F.col(self.column),
+            f"{self.column}_count": F.isnotnull(self.column).cast("int"),
+        }
+
+    def value(self) -> Column:
+        exact = F.try_divide(f"{self.column}_sum", f"{self.column}_count")
+        return exact if self.decimals is None else rounded(exact, self.decimals)
+
+
+@dataclass(frozen=True)
+class OrZero(Figure):
+    """Another figure, but 0 instead of null where there are no values."""
+
+    figure: Figure
+
+    @property
+    def sql_type(self) -> str:
+        return self.figure.sql_type
+
+    def terms(self) -> dict[str, Column]:
+        return self.figure.terms()
+
+    def value(self) -> Column:
+        return F.coalesce(self.figure.value(), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -65,9 +123,9 @@ class Summary:
     ranked_by: str | None = None
     top: int | None = None
 
-    @property
-    def terms(self) -> dict[str, str]:
-        return {name: term for fig in self.figures.values() for name, term in fig.terms.items()}
+    def terms(self) -> dict[str, Column]:
+        """The terms of all figures; a tally that several of them need is kept once."""
+        return reduce(operator.or_, (figure.terms() for figure in self.figures.values()))
 
     def shape(self, key_types: Shape) -> Shape:
         """The columns of the finished summary."""
@@ -79,10 +137,11 @@ class Summary:
         return self.finish(self.tally(items))
 
     def tally(self, items: DataFrame, *within: str, weight: str | None = None) -> DataFrame:
-        """The tallies of the items. An item with a ``weight`` of -1 is taken out."""
-        factor = f"{weight} * " if weight else ""
-        sums = [F.expr(f"sum({factor}{term}) AS {name}") for name, term in self.terms.items()]
-        return items.groupBy(*self._keys(within)).agg(*sums)
+        """The tallies of the items. One with -1 in the ``weight`` column is taken out."""
+        terms = self.terms()
+        if weight:
+            terms = {name: F.col(weight) * term for name, term in terms.items()}
+        return items.groupBy(*self._keys(within)).agg(*_sums(terms))
 
     def merge(self, tallies: DataFrame, *within: str) -> DataFrame:
         """Add up tallies that belong to the same group."""
@@ -90,15 +149,15 @@ class Summary:
 
     def merging(self) -> list[Column]:
         """The aggregates of ``merge``, for callers that group in their own way."""
-        return [F.expr(f"sum({name}) AS {name}") for name in self.terms]
+        return [F.sum(name).alias(name) for name in self.terms()]
 
     def finish(self, tallies: DataFrame, *within: str) -> DataFrame:
         """Turn tallies into figures."""
-        return tallies.selectExpr(*self._keys(within), *self.formulas())
+        return tallies.select(*self._keys(within), *self.values())
 
-    def formulas(self) -> list[str]:
-        """The expressions of ``finish``, for callers that keep other columns as well."""
-        return [f"{figure.formula} AS {name}" for name, figure in self.figures.items()]
+    def values(self) -> list[Column]:
+        """The figure columns of ``finish``, for callers that keep other columns as well."""
+        return [figure.value().alias(name) for name, figure in self.figures.items()]
 
     def order(self) -> list[Column]:
         by_figure = [F.desc(self.ranked_by)] if self.ranked_by else []
@@ -108,7 +167,7 @@ class Summary:
         """Add each group's ``place`` and keep the top ones."""
         place = F.row_number().over(Window.partitionBy(*within).orderBy(*self.order()))
         ranked = figures.withColumn("place", place)
-        return ranked.where(f"place <= {self.top}") if self.top else ranked
+        return ranked.where(F.col("place") <= self.top) if self.top else ranked
 
     def _keys(self, within: Sequence[str]) -> list[str]:
         return list(dict.fromkeys([*within, *self.keys]))
@@ -120,13 +179,15 @@ def tally_together(items: DataFrame, summaries: Mapping[str, Summary]) -> DataFr
     The column ``summary`` names the one that a row belongs to; the keys of the others are null.
     """
     keys = list(dict.fromkeys(key for summary in summaries.values() for key in summary.keys))
-    terms = {name: term for summary in summaries.values() for name, term in summary.terms.items()}
+    terms = reduce(operator.or_, (summary.terms() for summary in summaries.values()))
 
     def grouping_id(summary: Summary) -> int:
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in summary.keys)
 
-    names = " ".join(f"WHEN {grouping_id(s)} THEN '{name}'" for name, s in summaries.items())
-    return items.groupingSets([list(summary.keys) for summary in summaries.values()], *keys).agg(
-        F.expr(f"CASE grouping_id() {names} END AS summary"),
-        *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()),
-    )
+    names = {grouping_id(summary): name for name, summary in summaries.items()}
+    groups = items.groupingSets([list(summary.keys) for summary in summaries.values()], *keys)
+    return groups.agg(lookup(names, F.grouping_id()).alias("summary"), *_sums(terms))
+
+
+def _sums(terms: Mapping[str, Column]) -> list[Column]:
+    return [F.sum(term).alias(name) for name, term in terms.items()]

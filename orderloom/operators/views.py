@@ -10,7 +10,7 @@ scan independent of the number of views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators import dashboard
@@ -20,12 +20,8 @@ from orderloom.runtime.workspace import checkpointed
 
 CELL = tuple(dashboard.FILTERS.values())
 
-# Join keys: the one for views open to all countries cannot be mistaken for that of any country.
-_ANY_COUNTRY = "'*'"
-
-
-def _country_key(country: str) -> str:
-    return f"concat('=', {country})"
+# The join key of views open to all countries. Those of single countries start with '='.
+_ANY_COUNTRY = "*"
 
 
 def view_items(items: DataFrame, views: DataFrame) -> DataFrame:
@@ -53,9 +49,9 @@ def totals_of_cells(
         _match(cells, _by_country(views))
         .unionByName(views.select("view_id"), allowMissingColumns=True)
         .groupBy("view_id")
-        .agg(*summary.merging(), F.expr("count(DISTINCT order_country) AS country_count"))
+        .agg(*summary.merging(), F.count_distinct("order_country").alias("country_count"))
     )
-    return tallies.selectExpr("view_id", *summary.formulas(), "country_count")
+    return tallies.select("view_id", *summary.values(), "country_count")
 
 
 def top_orders(items: DataFrame, views: DataFrame, top: int = dashboard.TOP_ORDERS) -> DataFrame:
@@ -66,43 +62,48 @@ def top_orders(items: DataFrame, views: DataFrame, top: int = dashboard.TOP_ORDE
     among those cells and sorts only the few that pass. Views with fewer cells have no floor; either
     way each task hands on only its own best items.
     """
-    peaks = items.groupBy(*CELL).agg(F.expr("max(sales_per_customer) AS peak"))
+    peaks = items.groupBy(*CELL).agg(F.max("sales_per_customer").alias("peak"))
     by_peak = Window.partitionBy("view_id").orderBy(F.desc("peak"))
     whole_view = by_peak.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     promising = checkpointed(
         _match(peaks, _by_country(views))
         .withColumn("sales_floor", F.nth_value("peak", top).over(whole_view))
         .where("sales_floor IS NULL OR peak >= sales_floor")
-        .selectExpr("view_id", "sales_floor", *(f"{name} AS cell_{name}" for name in CELL))
+        .select("view_id", "sales_floor", F.struct(*CELL).alias("cell"))
     )
-    in_cell = [F.expr(f"{name} <=> cell_{name}") for name in CELL]
+    in_cell = [F.col(name).eqNullSafe(F.col("cell")[name]) for name in CELL]
     contenders = items.join(broadcast_if_small(promising), in_cell).where(
         "sales_floor IS NULL OR sales_per_customer >= sales_floor"
     )
     ranking = Window.partitionBy("view_id").orderBy(*dashboard.by_falling_sales())
     return (
         contenders.withColumn("place", F.row_number().over(ranking))
-        .where(f"place <= {top}")
-        .selectExpr("view_id", "place", *dashboard.TOP_ORDER_COLUMNS)
+        .where(F.col("place") <= top)
+        .select("view_id", "place", *dashboard.TOP_ORDER_COLUMNS)
     )
 
 
 def _by_country(views: DataFrame) -> DataFrame:
     """One row per view and country that it names, or a single one if it takes all countries."""
-    named = f"transform(array_distinct(countries), country -> {_country_key('country')})"
-    keys = f"if(size(countries) > 0, {named}, array({_ANY_COUNTRY}))"
-    return views.selectExpr("*", f"explode({keys}) AS country_key").drop("countries", "view_name")
+    named = F.transform(F.array_distinct("countries"), _country_key)
+    keys = F.when(F.size("countries") > 0, named).otherwise(F.lit([_ANY_COUNTRY]))
+    return views.withColumn("country_key", F.explode(keys)).drop("countries", "view_name")
 
 
 def _match(rows: DataFrame, views_by_country: DataFrame) -> DataFrame:
     """An equi-join: each row looks up the views of its own country and those open to all."""
-    keys = f"array({_country_key('order_country')}, {_ANY_COUNTRY})"
+    keys = F.array(_country_key(F.col("order_country")), F.lit(_ANY_COUNTRY))
     return (
-        rows.selectExpr("*", f"explode({keys}) AS country_key")
+        rows.withColumn("country_key", F.explode(keys))
         .join(views_by_country, "country_key")
-        .where(
-            "if(size(categories) > 0, array_contains(categories, category_name), true) AND "
-            "if(size(order_years) > 0, array_contains(order_years, order_year), true)"
-        )
+        .where(_allows("categories", "category_name") & _allows("order_years", "order_year"))
         .drop("country_key", "categories", "order_years")
     )
+
+
+def _country_key(country: Column) -> Column:
+    return F.concat(F.lit("="), country)
+
+
+def _allows(picked: str, column: str) -> Column:
+    return F.when(F.size(picked) > 0, F.array_contains(picked, F.col(column))).otherwise(True)

@@ -8,6 +8,7 @@ from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.errors import ReconciliationError, UnfinishedInputError
 from orderloom.functions.money import exact_sum
@@ -74,36 +75,26 @@ class StageChain:
     def publish(self) -> dict:
         return run_reports(self.spark, self.feature_folder, self.report_folder)
 
-    def reconcile(self, *, reread: bool = True) -> DataFrame:
-        """Rows, items and sales of every stage; fails unless they agree from cleaning onward.
+    def reconcile(self) -> DataFrame:
+        """Rows, items and sales of every stage, as read back from its folder.
 
-        Without ``reread`` the two large folders are described by the figures taken as they were
-        written. That is enough right after a run, where each stage has read the one before.
+        Fails unless the number of items is the same from cleaning onward.
         """
         cleaned = self._result(self.clean_folder)
-        tables = {name: read_report(self.spark, self.report_folder, name) for name in REPORTS}
-        totals = {}
-        for stage, folder, shape in (
-            ("clean", self.clean_folder, CLEAN),
-            ("features", self.feature_folder, FEATURES),
-        ):
-            noted = self._result(folder)
-            totals[stage] = (noted["rows_written"], noted["rows_written"], noted["total_sales"])
-            if reread:
-                tables[stage] = read_stage(self.spark, folder, shape)
-        read_back = reduce(DataFrame.union, map(_stage_totals, tables, tables.values()))
-        totals |= {stage: figures for stage, *figures in read_back.collect()}
-
-        item_counts = {stage: items for stage, (_, items, _) in totals.items()}
+        tables = {
+            "clean": read_stage(self.spark, self.clean_folder, CLEAN),
+            "features": read_stage(self.spark, self.feature_folder, FEATURES),
+            **{name: read_report(self.spark, self.report_folder, name) for name in REPORTS},
+        }
+        totals = reduce(DataFrame.union, map(_stage_totals, tables, tables.values())).collect()
+
+        item_counts = {row.stage: row.item_count for row in totals}
         if len(set(item_counts.values())) > 1:
             raise ReconciliationError(f"The stages disagree on the number of items: {item_counts}")
         intake = {"raw": cleaned["raw_rows"], "distinct": cleaned["distinct_rows"]}
         return small_frame(
             self.spark,
-            [
-                *((stage, rows, rows, None) for stage, rows in intake.items()),
-                *((stage, *figures) for stage, figures in totals.items()),
-            ],
+            [*((stage, rows, rows, None) for stage, rows in intake.items()), *totals],
             "stage string, row_count bigint, item_count bigint, total_sales double",
         )
 
@@ -131,13 +122,13 @@ class StageChain:
 
 
 def _stage_totals(stage: str, table: DataFrame) -> DataFrame:
+    """Rows, items and sales of a table of items or of a report."""
     columns = table.columns
-    items = "coalesce(sum(total_orders), 0)" if "total_orders" in columns else "count(*)"
+    items = F.sum("total_orders") if "total_orders" in columns else F.count("*")
     sales = next((name for name in ("sales_per_customer", "total_sales") if name in columns), None)
-    total = exact_sum(sales) if sales else "double(NULL)"
-    return table.selectExpr(
-        f"'{stage}' AS stage",
-        "count(*) AS row_count",
-        f"{items} AS item_count",
-        f"{total} AS total_sales",
+    return table.select(
+        F.lit(stage).alias("stage"),
+        F.count("*").alias("row_count"),
+        F.coalesce(items, F.lit(0)).alias("item_count"),
+        (exact_sum(sales) if sales else F.lit(None).cast("double")).alias("total_sales"),
     )

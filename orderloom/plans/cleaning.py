@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import ReconciliationError
-from orderloom.functions.money import exact_sum
 from orderloom.operators import cleaning, quality
 from orderloom.runtime import files
 from orderloom.schema import ITEM_FIELDS
@@ -31,7 +30,6 @@ class CleaningResult:
     final_rows: int
     final_columns: int
     rows_written: int
-    total_sales: float | None
 
 
 def run_cleaning(
@@ -43,12 +41,11 @@ def run_cleaning(
     """
     files.require_apart(spark, export, output)
     distinct = cleaning.distinct_items(read_export(spark, export, **csv_options))
-    complete_rows = f"count_if({cleaning.IS_COMPLETE}) AS complete_rows"
-    figures = [*quality.DUPLICATE_COUNTS, *quality.NULL_COUNTS, complete_rows]
+    complete_rows = F.count_if(cleaning.is_complete()).alias("complete_rows")
+    figures = [*quality.duplicate_counts(), *quality.null_counts(), complete_rows]
     before_drop = Observation()
-    clean = cleaning.clean(distinct.observe(before_drop, *map(F.expr, figures)))
-    total_sales = f"{exact_sum('sales_per_customer')} AS total_sales"
-    written = write_and_count(clean, output, total_sales, file_format=file_format)
+    clean = cleaning.clean(distinct.observe(before_drop, *figures))
+    written = write_and_count(clean, output, file_format=file_format)
 
     profile = before_drop.get
     result = CleaningResult(
@@ -58,7 +55,7 @@ def run_cleaning(
         null_counts={name: profile[name] for name in ITEM_FIELDS},
         final_rows=profile["complete_rows"],
         final_columns=len(clean.columns),
-        **written,
+        rows_written=written,
     )
     log.info("Cleaned %s into %s: %s", export, output, result)
     return result
@@ -70,8 +67,8 @@ def quarantine(records: DataFrame, output: str) -> DataFrame:
     Fails unless the stored records and those that cleaning accepts add up to the input.
     """
     intake = Observation()
-    checked = records.withColumn("is_accepted", F.expr(cleaning.IS_ACCEPTED)).observe(
-        intake, F.expr("count(*) AS received"), F.expr("count_if(is_accepted) AS accepted")
+    checked = records.withColumn("is_accepted", cleaning.is_accepted()).observe(
+        intake, F.count("*").alias("received"), F.count_if("is_accepted").alias("accepted")
     )
     dropped = checked.where("NOT is_accepted").drop("is_accepted")
     stored = write_parquet(quality.with_faults(dropped), output)

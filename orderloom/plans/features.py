@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import exact_sum
 from orderloom.operators import handoff
 from orderloom.operators.features import with_features
 from orderloom.runtime import files
@@ -19,12 +18,6 @@ from orderloom.sources.stages import read_stage, write_and_count
 
 log = logging.getLogger(__name__)
 
-_LINE_COUNTS = (
-    "count_if(line_kind = 'object') AS feature_rows",
-    "count_if(line_kind = 'blank') AS blank_lines",
-    "count_if(line_kind = 'broken') AS broken_lines",
-)
-
 
 @dataclass(frozen=True)
 class FeatureResult:
@@ -34,7 +27,6 @@ class FeatureResult:
     rows_written: int
     blank_lines: int = 0
     broken_lines: int = 0
-    total_sales: float | None = None
 
 
 def run_features(
@@ -54,13 +46,13 @@ def run_features(
     intake = Observation()
     if holds_parquet(spark, clean_folder):
         stored = read_stage(spark, clean_folder, CLEAN, unmarked=unmarked)
-        items = stored.observe(intake, F.expr("count(*) AS feature_rows"))
+        items = stored.observe(intake, F.count("*").alias("feature_rows"))
     else:
         lines = handoff.parse(read_lines(spark, clean_folder, unmarked=unmarked))
-        items = handoff.clean_items(lines.observe(intake, *map(F.expr, _LINE_COUNTS)))
-    total_sales = f"{exact_sum('sales_per_customer')} AS total_sales"
-    written = write_and_count(with_features(items), output, total_sales, file_format=file_format)
-    result = FeatureResult(**intake.get, **written)
+        objects, *left_out = handoff.line_counts()
+        items = handoff.clean_items(lines.observe(intake, objects.alias("feature_rows"), *left_out))
+    written = write_and_count(with_features(items), output, file_format=file_format)
+    result = FeatureResult(**intake.get, rows_written=written)
     log.info("Added features to %s in %s: %s", clean_folder, output, result)
     return result
 
@@ -81,6 +73,6 @@ def rebuild_year(items: DataFrame, store: str, year: int) -> None:
 
     The year is selected as a range of dates, which lets the scan skip the row groups outside it.
     """
-    start, end = (f"make_timestamp_ntz({int(year) + later}, 1, 1, 0, 0, 0)" for later in (0, 1))
-    of_year = items.where(f"order_date >= {start} AND order_date < {end}")
-    write_parquet(with_features(of_year).drop("order_year"), f"{store}/order_year={int(year)}")
+    start, end = (F.lit(f"{bound:04}-01-01").cast("timestamp_ntz") for bound in (year, year + 1))
+    of_year = items.where((F.col("order_date") >= start) & (F.col("order_date") < end))
+    write_parquet(with_features(of_year).drop("order_year"), f"{store}/order_year={year}")

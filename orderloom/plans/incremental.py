@@ -7,9 +7,10 @@ All are divided by the month of the order, and a load rewrites only the months t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.derived import ORDER_PERIOD
@@ -26,15 +27,18 @@ from orderloom.sources.snapshots import SnapshotTable
 
 def cut_into_loads(rows: DataFrame, arrived_at: str, loads: int) -> Iterator[tuple[str, DataFrame]]:
     """A backlog as named loads, oldest first, that cover equal spans of its arrival times."""
-    first, last = rows.selectExpr(f"min({arrived_at})", f"max({arrived_at})").first()
+    first, last = rows.agg(F.min(arrived_at), F.max(arrived_at)).first()
     if first is None:
         yield "empty", rows
         return
+
+    def since(moment: datetime) -> Column:
+        return F.col(arrived_at) >= F.lit(moment.isoformat()).cast("timestamp_ntz")
+
     starts = sorted({first + (last - first) * number / loads for number in range(loads)})
     for start, end in zip(starts, [*starts[1:], None], strict=True):
-        since = f"{arrived_at} >= TIMESTAMP_NTZ '{start}'"
-        until = f"{arrived_at} < TIMESTAMP_NTZ '{end}'" if end else "true"
-        yield f"{start.isoformat()} to {(end or last).isoformat()}", rows.where(since).where(until)
+        in_span = since(start) & ~since(end) if end else since(start)
+        yield f"{start.isoformat()} to {(end or last).isoformat()}", rows.where(in_span)
 
 
 class CleanTable:
@@ -106,7 +110,7 @@ class ItemStore:
     def read(self) -> DataFrame:
         """The current items; ``last_change_id`` is null for those never changed."""
         current = self.table.read().where("NOT is_deleted")
-        return current.selectExpr(*feed.STATE_COLUMNS, "last_change_id")
+        return current.select(*feed.STATE_COLUMNS, "last_change_id")
 
     def invalid_changes(self) -> DataFrame:
         """The changes that were set aside, with the name of their ``load``."""
@@ -127,7 +131,7 @@ class RestatedMonthlySales:
         """Store the report of the items, unless there is one already."""
         if not self.table.exists():
             tallies = MONTHLY_SALES.tally(with_features(items))
-            self.table.commit(tallies.selectExpr("*", "false AS is_restatement"), "initial report")
+            self.table.commit(tallies.withColumn("is_restatement", F.lit(False)), "initial report")
 
     def refresh(self, items: DataFrame, changes: DataFrame) -> set[int]:
         """Restate the report by all changes so far to the items that it was started from.
@@ -140,7 +144,7 @@ class RestatedMonthlySales:
         moved = feed.movements(feed.unchanged_versions(items), proposed, columns)
         counted = with_partial_features(moved.where("NOT is_deleted"))
         tallies = MONTHLY_SALES.tally(counted, weight="sign")
-        restated = checkpointed(tallies.selectExpr("*", "true AS is_restatement"))
+        restated = checkpointed(tallies.withColumn("is_restatement", F.lit(True)))
 
         stored = self.table.read()
         both = stored.where("is_restatement").unionByName(restated)
@@ -153,15 +157,18 @@ class RestatedMonthlySales:
 
     def read(self) -> DataFrame:
         """The current report, with the change in orders and sales against the original."""
-        restatement = "sum(if(is_restatement, {}, 0))".format
+
+        def restated(tally: str) -> Column:
+            return F.sum(F.when(F.col("is_restatement"), F.col(tally)).otherwise(0))
+
         months = self.table.read().groupBy(*MONTHLY_SALES.keys)
         tallies = months.agg(
-            F.expr(f"{restatement('item_count')} AS orders_change"),
-            F.expr(f"{from_cents(restatement('sales_per_customer_cents'))} AS sales_change"),
+            restated("item_count").alias("orders_change"),
+            from_cents(restated("sales_per_customer_cents")).alias("sales_change"),
             *MONTHLY_SALES.merging(),
         )
-        return tallies.selectExpr(
-            *MONTHLY_SALES.keys, *MONTHLY_SALES.formulas(), "orders_change", "sales_change"
+        return tallies.select(
+            *MONTHLY_SALES.keys, *MONTHLY_SALES.values(), "orders_change", "sales_change"
         )
 
 

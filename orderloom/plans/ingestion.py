@@ -6,6 +6,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from orderloom.functions import csv_text
@@ -29,9 +30,9 @@ class Landing(NamedTuple):
 def describe_export(spark: SparkSession, export: str, **csv_options) -> ExportDescription:
     """Size, inferred schema and first records of one CSV export of any size, from one pass."""
     records = read_csv(spark, export, **csv_options)
-    numbered = [f"column_{position}" for position in range(len(records.columns))]
-    widest = [f"max({csv_text.narrowest_type(column)})" for column in numbered]
-    row_count, *places = records.toDF(*numbered).selectExpr("count(*)", *widest).first()
+    columns = [records[position] for position in range(len(records.columns))]
+    widest = [F.max(csv_text.narrowest_type(column)) for column in columns]
+    row_count, *places = records.agg(F.count("*"), *widest).first()
     types = ["string" if place is None else csv_text.WIDENING_TYPES[place] for place in places]
     schema = StructType(list(map(StructField, records.columns, map(DataType.fromDDL, types))))
     preview = scan_csv(spark, export, **csv_options).limit(PREVIEW_RECORDS)

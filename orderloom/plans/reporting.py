@@ -47,13 +47,13 @@ def run_reports(
     for name in REPORTS:
         files.require_apart(spark, items_location, f"{output}/{name}")
     groups = Observation()
-    counts = [F.expr(f"count_if(summary = '{name}') AS {name}") for name in REPORTS]
+    counts = [F.count_if(F.col("summary") == name).alias(name) for name in REPORTS]
     tallies = checkpointed(tally_together(items, REPORTS).observe(groups, *counts))
     sizes = groups.get
 
     def publish(name: str) -> None:
         summary = REPORTS[name]
-        rows = summary.finish(tallies.where(f"summary = '{name}'"))
+        rows = summary.finish(tallies.where(F.col("summary") == name))
         if sizes[name] <= ROWS_PER_FILE:
             ordered = rows.coalesce(1).sortWithinPartitions(*summary.order())
         else:
@@ -105,12 +105,12 @@ def store_sample(items: DataFrame, output: str) -> DataFrame:
 
 def export_views(items: DataFrame, views: DataFrame, output: str) -> DataFrame:
     """Replace the output with one folder per view that has items, all from one scan."""
-    extracts = view_items(items, views).selectExpr("view_id", *EXTRACT_COLUMNS)
+    extracts = view_items(items, views).select("view_id", *EXTRACT_COLUMNS)
     return write_parquet(extracts, output, "view_id")
 
 
 def export_json(rows: DataFrame, output: str) -> int:
     """Replace the output with the rows as JSON lines, and return how many were written."""
-    written = write_and_count(rows, output)["rows_written"]
+    written = write_and_count(rows, output)
     log.info("Exported %d rows to %s.", written, output)
     return written

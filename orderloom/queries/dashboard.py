@@ -82,4 +82,4 @@ def _panel(spark: SparkSession, tables: str, summary: Summary) -> DataFrame:
 
 def _top_panel(spark: SparkSession, tables: str, summary: Summary) -> DataFrame:
     ranking = _panel(spark, tables, summary)
-    return ranking.selectExpr("view_id", "place", *summary.keys, *summary.figures)
+    return ranking.select("view_id", "place", *summary.keys, *summary.figures)

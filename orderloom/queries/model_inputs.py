@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.models import diagnostics, encoding
-from orderloom.models.inputs import NUMERIC_INPUTS, examples, with_split
+from orderloom.models.inputs import AFTER_DELIVERY, NUMERIC_INPUTS, examples, with_split
 from orderloom.operators.estimates import quantile_cuts
 from orderloom.queries import _inputs
 from orderloom.runtime.scaling import spread
@@ -23,8 +23,8 @@ def training_exclusions(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
     """The repeatable division of the classifier's items into 80% to train on and 20% to test."""
-    split = with_split(training_rows(spark, tables))
-    return split.selectExpr("order_item_id", "int(label) AS late_delivery_risk", "is_test")
+    eligible = _inputs.items(spark, tables).where(AFTER_DELIVERY.is_example)
+    return with_split(eligible.select("order_item_id", "late_delivery_risk"))
 
 
 def category_index(spark: SparkSession, tables: str) -> DataFrame:

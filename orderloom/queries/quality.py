@@ -14,13 +14,13 @@ from orderloom.sources.tables import read_table
 def duplicate_stats(spark: SparkSession, tables: str) -> DataFrame:
     """How many raw records cleaning removes as duplicates."""
     distinct = cleaning.distinct_items(_inputs.records(spark, tables))
-    return distinct.selectExpr(*quality.DUPLICATE_COUNTS)
+    return distinct.agg(*quality.duplicate_counts())
 
 
 def null_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Nulls per field among the distinct items, before the incomplete ones are dropped."""
     distinct = cleaning.distinct_items(_inputs.records(spark, tables))
-    return distinct.selectExpr(*quality.NULL_COUNTS)
+    return distinct.agg(*quality.null_counts())
 
 
 def unreadable_values(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.derived import CLEAN_LABELS, FEATURE_RULES
 from orderloom.plans import features
@@ -39,7 +40,7 @@ def raw_to_reports(spark: SparkSession, tables: str) -> DataFrame:
     export = table_location(tables, "raw_order_items")
     chain = StageChain(spark, export, new_folder(spark, "chain"))
     chain.run()
-    return chain.reconcile(reread=False)
+    return chain.reconcile()
 
 
 def write_feature_store(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,15 +50,15 @@ def write_feature_store(spark: SparkSession, tables: str) -> DataFrame:
     if years := features.stored_years(spark, store):
         features.rebuild_year(items, store, years[-1])
     stored = spark.read.schema(schema).parquet(store)
-    return stored.selectExpr("order_item_id", "order_date", *CLEAN_LABELS, *FEATURE_RULES)
+    return stored.select("order_item_id", "order_date", *CLEAN_LABELS, *FEATURE_RULES)
 
 
 def export_json_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Each item's line in a JSON-lines export of the item store."""
     folder = new_folder(spark, "export")
     export_json(spread(read_table(spark, tables, "order_items")), folder)
-    return read_lines(spark, folder).selectExpr(
-        "bigint(get_json_object(json_text, '$.order_item_id')) AS order_item_id",
-        "size(json_object_keys(json_text)) AS field_count",
+    return read_lines(spark, folder).select(
+        F.get_json_object("json_text", "$.order_item_id").cast("bigint").alias("order_item_id"),
+        F.size(F.json_object_keys("json_text")).alias("field_count"),
         "json_text",
     )

@@ -35,7 +35,7 @@ def evaluated_once(rows: DataFrame) -> DataFrame:
     Spark moves a condition ahead of a projection by repeating the expressions that it refers to,
     however costly these are. It moves nothing past a generator.
     """
-    return rows.selectExpr("inline(array(struct(*)))")
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 @contextmanager
@@ -55,8 +55,8 @@ def fits_broadcast(size: int, max_bytes: int | None = None) -> bool:
 
 def is_small(side: DataFrame, max_bytes: int | None = None) -> bool:
     """Measure whether one side of a join may be broadcast."""
-    (size,) = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return fits_broadcast(size, max_bytes)
+    (size,) = side.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return fits_broadcast(size or 0, max_bytes)
 
 
 def broadcast_if_small(side: DataFrame, max_bytes: int | None = None) -> DataFrame:

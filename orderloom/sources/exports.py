@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.errors import LayoutError
 from orderloom.functions import csv_text
@@ -64,7 +65,7 @@ def scan_csv(
 
 def write_csv_export(records: DataFrame, folder: str) -> None:
     """Replace the folder with the records' item fields as CSV, padding and line breaks intact."""
-    headed = records.selectExpr(*(f"{name} AS `{header}`" for name, header in CSV_HEADERS.items()))
+    headed = records.select(*CSV_HEADERS).toDF(*CSV_HEADERS.values())
     with files.replacing(records.sparkSession, folder) as empty:
         headed.write.mode("append").options(**_DIALECT).csv(
             empty, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
@@ -86,10 +87,10 @@ def read_deliveries(spark: SparkSession, location: str, encoding: str = "UTF-8")
 
 def as_deliveries(whole_files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
     """``file_id``, ``file_name`` and ``csv_text`` from the rows of Spark's binary file source."""
-    return whole_files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        f"{csv_text.decoded('content', encoding)} AS csv_text",
+    return whole_files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        csv_text.decoded(F.col("content"), encoding).alias("csv_text"),
     )
 
 
@@ -97,7 +98,7 @@ def _has_oversized_file(spark: SparkSession, location: str) -> bool:
     """Whether an uncompressed file is far larger than one core's share of the export."""
     if files.size(spark, location) <= ONE_TASK_BYTES:
         return False
-    largest, total = _csv_files(spark, location).selectExpr("max(length)", "sum(length)").first()
+    largest, total = _csv_files(spark, location).agg(F.max("length"), F.sum("length")).first()
     share = (total or 0) / spark.sparkContext.defaultParallelism
     return (largest or 0) > max(ONE_TASK_BYTES, _COST_OF_BLOCKS * share)
 
@@ -110,7 +111,5 @@ def _bind_by_header(records: DataFrame, location: str) -> DataFrame:
     found = [name.lower() if name.isascii() else name for name in records.columns]
     if unusable := [header for header in CSV_HEADERS.values() if found.count(header.lower()) != 1]:
         raise LayoutError(f"{location} lacks or repeats required columns: {', '.join(unusable)}")
-    numbered = records.toDF(*(f"column_{position}" for position in range(len(found))))
-    return numbered.selectExpr(
-        *(f"column_{found.index(header.lower())} AS {name}" for name, header in CSV_HEADERS.items())
-    )
+    places = [found.index(header.lower()) for header in CSV_HEADERS.values()]
+    return records.select(*(records[place] for place in places)).toDF(*CSV_HEADERS)

@@ -57,7 +57,7 @@ def read_json_lines(
     reader = spark.read.schema(ddl(json_text.stored_shape(shape))).options(**READ_OPTIONS)
     stored = reader.json(_input_folders(spark, folder, unmarked), mode="FAILFAST")
     dates = [name for name, sql_type in shape.items() if sql_type == "timestamp_ntz"]
-    return stored.withColumns({name: F.expr(json_text.wall_clock(name)) for name in dates})
+    return stored.withColumns({name: json_text.wall_clock(F.col(name)) for name in dates})
 
 
 def restore_folder(lines: DataFrame, folder: str) -> None:
@@ -68,9 +68,9 @@ def restore_folder(lines: DataFrame, folder: str) -> None:
     """
     spark = lines.sparkSession
     unpacked = f"{folder}/_unpacked"
-    lines.selectExpr(
-        "json_text", "if(endswith(file_name, '.json'), 'json', 'json.tmp') AS suffix"
-    ).write.partitionBy("suffix").text(unpacked, compression="none")
+    kind = F.when(F.col("file_name").endswith(".json"), "json").otherwise("json.tmp")
+    writer = lines.select("json_text", kind.alias("suffix")).write.partitionBy("suffix")
+    writer.text(unpacked, compression="none")
     for number, part in enumerate(files.matching(spark, unpacked, "suffix=*/part-*")):
         suffix = part.split("/")[-2].removeprefix("suffix=")
         files.move(spark, part, f"{folder}/part-{number:06d}.{suffix}")

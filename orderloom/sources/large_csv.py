@@ -8,7 +8,7 @@ in. The second finds the records: a line outside quotes, or the lines from one f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
@@ -20,8 +20,6 @@ ENCODINGS = ("UTF-8", "ISO-8859-1")
 # A header that does not end within so many lines fails the read.
 _HEADER_LINES = 100
 
-_SO_FAR = "OVER (PARTITION BY file, block ORDER BY position ROWS UNBOUNDED PRECEDING)"
-
 
 def read_in_blocks(spark: SparkSession, location: str, encoding: str = "UTF-8") -> DataFrame:
     """The records of files with one layout, as text under the names in their header.
@@ -29,25 +27,27 @@ def read_in_blocks(spark: SparkSession, location: str, encoding: str = "UTF-8")
     The read fails on a file with another header, and on a stray quote, which would make all the
     lines after it look like parts of a field.
     """
-    lines = spark.read.text(location, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        f"{csv_text.decoded('value', encoding)} AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        csv_text.decoded(F.col("value"), encoding).alias("line"),
+        (quotes % 2).alias("flips"),
     )
     header = _first_header(lines)
-    found = F.expr(f"transform({csv_text.header_names('record')}, name -> lower(name))")
+    found = F.transform(csv_text.header_names(F.col("record")), lambda name: F.lower(name))
     expected = F.array(*(F.lower(F.lit(name).cast("string")) for name in header))
-    misfit = F.expr("raise_error(concat('CSV header does not conform to the others in ', file))")
+    misfit = F.raise_error(F.format_string("CSV header does not conform to the others: %s", "file"))
     is_body = F.when(~F.col("is_header"), True).when(found == expected, False).otherwise(misfit)
 
     # Where Spark cuts a file depends on the cores at hand, which may change between two scans.
     body = _records(_placed(checkpointed(lines))).where(is_body)
-    values = body.selectExpr(f"{csv_text.split_values('record')} AS fields").selectExpr(
-        *(csv_text.value_at("fields", place) for place in range(len(header)))
-    )
-    return values.toDF(*(name or f"_c{place}" for place, name in enumerate(header)))
+    fields = [
+        csv_text.value_at(F.col("values"), place).alias(name or f"_c{place}")
+        for place, name in enumerate(header)
+    ]
+    return body.select(csv_text.split_values(F.col("record")).alias("values")).select(*fields)
 
 
 def _first_header(lines: DataFrame) -> list[str | None]:
@@ -55,43 +55,49 @@ def _first_header(lines: DataFrame) -> list[str | None]:
     leading = lines.where("block = 0").select("line").head(_HEADER_LINES)
     text = "".join(f"{row.line}\n" for row in leading)
     start = small_frame(lines.sparkSession, [(text,)], "text string")
-    return start.selectExpr(csv_text.header_names("text")).first()[0]
+    return start.select(csv_text.header_names(F.col("text"))).first()[0]
 
 
 def _placed(lines: DataFrame) -> DataFrame:
     """Add the ``flips_before`` each line in its file, and ``is_header`` for the first line."""
-    blocks = lines.groupBy("file", "block").agg(F.expr("sum(flips) AS flips"))
-    starts = blocks.selectExpr(
-        "file", "block", "sum(flips) OVER (PARTITION BY file ORDER BY block) - flips AS at_start"
-    )
-    return lines.join(starts, ["file", "block"]).selectExpr(
+    in_file = Window.partitionBy("file").orderBy("block")
+    in_block = Window.partitionBy("file", "block").orderBy("position")
+    blocks = lines.groupBy("file", "block").agg(F.sum("flips").alias("flips"))
+    at_start = F.sum("flips").over(in_file) - F.col("flips")
+    starts = blocks.select("file", "block", at_start.alias("at_start"))
+
+    filled_so_far = F.count_if(~F.col("line").isin("", "\r")).over(in_block)
+    return lines.join(starts, ["file", "block"]).select(
         *lines.columns,
-        f"at_start + sum(flips) {_SO_FAR} - flips AS flips_before",
-        rf"block = 0 AND count(if(line IN ('', '\r'), NULL, 1)) {_SO_FAR} = 1 AS is_header",
+        (F.col("at_start") + F.sum("flips").over(in_block) - F.col("flips")).alias("flips_before"),
+        ((F.col("block") == 0) & (filled_so_far == 1)).alias("is_header"),
     )
 
 
 def _records(lines: DataFrame) -> DataFrame:
     """Each ``record`` without its line end. Only those of several lines are shuffled again."""
-    is_whole = "flips = 0 AND flips_before % 2 = 0"
-    checked_line = f"""
-        if(flips_before % 2 = 1 OR {csv_text.ends_inside_quotes("line")}, line,
-           raise_error(concat('Stray quote in ', file, ': ', line)))"""
-    pieces = f"sort_array(collect_list(struct(block, position, {checked_line} AS line)))"
+    line, flips_before = F.col("line"), F.col("flips_before")
+    starts_in_quotes = flips_before % 2 == 1
+    is_piece = starts_in_quotes | (F.col("flips") == 1)
+
+    stray = F.raise_error(F.format_string("Stray quote in %s: %s", "file", line))
+    checked = F.when(starts_in_quotes | csv_text.ends_inside_quotes(line), line).otherwise(stray)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "position", checked.alias("line"))))
     joined = (
-        lines.where(f"NOT ({is_whole})")
-        .groupBy("file", F.expr("flips_before div 2"))
+        lines.where(is_piece)
+        .groupBy("file", F.floor(flips_before / 2))
         .agg(
-            F.expr("bool_or(is_header) AS is_header"),
-            F.expr(rf"array_join({pieces}.line, '\n') AS line"),
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(pieces["line"], "\n").alias("line"),
         )
     )
+
     columns = ["file", "is_header", "line"]
-    unended = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    unended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return (
-        lines.where(is_whole)
+        lines.where(~is_piece)
         .select(columns)
         .union(joined.select(columns))
-        .selectExpr("file", "is_header", f"{unended} AS record")
+        .select("file", "is_header", unended.alias("record"))
         .where("record <> ''")
     )

@@ -41,7 +41,7 @@ def write_parquet(rows: DataFrame, folder: str, *divided_by: str) -> DataFrame:
     spark = rows.sparkSession
     with files.replacing(spark, folder) as empty:
         append_parquet(rows, empty, *divided_by)
-    return spark.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def append_parquet(rows: DataFrame, folder: str, *divided_by: str) -> None:

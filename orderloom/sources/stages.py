@@ -18,15 +18,14 @@ from orderloom.sources.parquet import holds_parquet, is_named_parquet, read_parq
 FORMATS = {"json": write_json_lines, "parquet": write_parquet}
 
 
-def write_and_count(rows: DataFrame, folder: str, *figures: str, file_format: str = "json") -> dict:
-    """Replace the folder with the rows; return ``rows_written`` and further named aggregates.
+def write_and_count(rows: DataFrame, folder: str, file_format: str = "json") -> int:
+    """Replace the folder with the rows and return their number.
 
-    The writing tasks take the figures as they go, and a task that runs twice is counted once.
+    The writing tasks count as they go, and a task that runs twice is counted once.
     """
     written = Observation()
-    counted = rows.observe(written, *map(F.expr, ["count(*) AS rows_written", *figures]))
-    FORMATS[file_format](counted, folder)
-    return written.get
+    FORMATS[file_format](rows.observe(written, F.count("*").alias("rows")), folder)
+    return written.get["rows"]
 
 
 def read_stage(

@@ -33,7 +33,7 @@ def start_delivery_report(
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = feed.unchanged_versions(items).selectExpr(*columns)
+        stored = feed.unchanged_versions(items).select(*columns)
         if earlier := finished_batches(spark, log_folder, before=batch_id):
             stored = stored.union(spark.read.schema(stored.schema).parquet(*earlier))
         moved = feed.movements(stored, feed.changed_versions(batch), _REPORT_FIELDS)

@@ -26,4 +26,5 @@ def start_features(lines: DataFrame, output: str, every: str | None = None) -> S
             broken = batch.where("line_kind = 'broken'").drop("item", "line_kind")
             sinks.append(broken, f"{output}/broken_lines", batch_id)
 
-    return sinks.start(handoff.parse(lines.where(handoff.IS_INPUT)), output, append, every=every)
+    parsed = handoff.parse(lines.where(handoff.is_input()))
+    return sinks.start(parsed, output, append, every=every)

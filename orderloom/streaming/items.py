@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators import views as saved_views
@@ -49,16 +50,16 @@ def start_weekly_risk(items: DataFrame, output: str, every: str | None = None) -
     """
 
     def publish(days: DataFrame, batch_id: int) -> None:
-        starts = f"explode(sequence(date_sub(day, {WINDOW_DAYS - 1}), day)) AS first_day"
-        windows = RISK_BY_MODE.merge(days.selectExpr("*", starts), "first_day")
-        figures = windows.selectExpr(
-            "cast(first_day AS timestamp_ntz) AS window_start",
-            f"cast(date_add(first_day, {WINDOW_DAYS}) AS timestamp_ntz) AS window_end",
+        starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
+        windows = RISK_BY_MODE.merge(days.withColumn("first_day", F.explode(starts)), "first_day")
+        figures = windows.select(
+            F.col("first_day").cast("timestamp_ntz").alias("window_start"),
+            F.date_add("first_day", WINDOW_DAYS).cast("timestamp_ntz").alias("window_end"),
             *RISK_BY_MODE.keys,
-            *RISK_BY_MODE.formulas(),
+            *RISK_BY_MODE.values(),
         )
         sinks.publish(figures, output, batch_id)
 
-    dated = items.selectExpr(*WEEKLY_RISK_FIELDS, "date(order_date) AS day")
+    dated = items.select(*WEEKLY_RISK_FIELDS, F.to_date("order_date").alias("day"))
     days = RISK_BY_MODE.tally(with_partial_features(dated), "day")
     return sinks.start_totals(days, output, publish, every)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.models.evaluation import rate_scores, score_counts
 from orderloom.models.forest import STANDARD_FOREST, ForestSettings, LateRiskModel
 from orderloom.models.inputs import PRE_SHIPMENT, examples, with_split
 from orderloom.operators.features import with_partial_features
-from orderloom.operators.summaries import Summary, count, summed
+from orderloom.operators.summaries import Count, OrZero, Sum, Summary
 from orderloom.plans.training import SCORES
 from orderloom.runtime import versions
 from orderloom.runtime.workspace import small_frame
@@ -19,10 +20,10 @@ from orderloom.streaming import sinks
 EXPECTED_LATE = Summary(
     keys=["order_day", "shipping_mode"],
     figures={
-        "items": count(),
-        "scored_items": summed("scored"),
-        "flagged_items": summed("prediction").or_zero(),
-        "expected_late": summed("late_probability", "double").or_zero(),
+        "items": Count(),
+        "scored_items": Sum("scored"),
+        "flagged_items": OrZero(Sum("prediction")),
+        "expected_late": OrZero(Sum("late_probability", "double")),
     },
 )
 
@@ -39,11 +40,11 @@ def start_scoring(
 
     def record(batch: DataFrame, batch_id: int) -> None:
         stored = sinks.append(batch, f"{output}/predictions", batch_id)
-        tallies = EXPECTED_LATE.tally(stored.selectExpr("*", "int(is_scored) AS scored"))
+        tallies = EXPECTED_LATE.tally(stored.withColumn("scored", F.col("is_scored").cast("int")))
         sinks.publish_added(EXPECTED_LATE, tallies, output, batch_id)
 
-    scores = model.score(with_partial_features(open_items)).selectExpr(
-        *SCORES, "date(order_date) AS order_day", "shipping_mode"
+    scores = model.score(with_partial_features(open_items)).select(
+        *SCORES, F.to_date("order_date").alias("order_day"), "shipping_mode"
     )
     return sinks.start(scores, output, record, every=every)
 
@@ -76,8 +77,8 @@ def start_retraining(
         # If the job stopped between promoting and publishing, the model's note has the outcome.
         contest = versions.latest(spark, f"{output}/model").note.get("contest")
         if not contest or contest[0] != batch_id:
-            (trained_on,) = contests.selectExpr("coalesce(max(train_items), 0)").first()
-            needed = trained_on * (1 + min_growth)
+            (trained_on,) = contests.agg(F.max("train_items")).first()
+            needed = (trained_on or 0) * (1 + min_growth)
             contest = _hold_contest(spark, output, batch_id, needed, settings)
         held = small_frame(spark, [contest] if contest else [], _CONTEST)
         sinks.publish(contests.union(held), output, batch_id)
@@ -92,18 +93,18 @@ def _hold_contest(
     """Train a challenger and promote it if it wins; nothing while there are too few examples."""
     model_folder = f"{output}/model"
     history = read_batches(spark, f"{output}/examples")
-    sides = history.selectExpr("count_if(NOT is_test)", "count_if(is_test)")
+    sides = history.agg(F.count_if(~F.col("is_test")), F.count_if("is_test"))
     train_items, test_items = sides.first()
     if train_items <= needed:
         return None
 
     held_out = history.where("is_test")
     challenger = LateRiskModel.fit(history.where("NOT is_test"), PRE_SHIPMENT, settings)
-    scores = score_counts(challenger.score(held_out), "'challenger' AS side")
+    scores = score_counts(challenger.score(held_out), F.lit("challenger").alias("side"))
     champions = versions.latest(spark, model_folder).number
     if champions:
-        champion = LateRiskModel.load(spark, model_folder)
-        scores = scores.union(score_counts(champion.score(held_out), "'champion' AS side"))
+        defended = LateRiskModel.load(spark, model_folder).score(held_out)
+        scores = scores.union(score_counts(defended, F.lit("champion").alias("side")))
     areas = dict(rate_scores(scores, ["side"]).select("side", "area_under_roc").collect())
 
     old, new = areas.get("champion"), areas.get("challenger")

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.summaries import Summary
@@ -108,10 +109,10 @@ def publish_added(summary: Summary, tallies: DataFrame, output: str, batch_id: i
         return
     table = report_table(spark, output)
     if table.exists():
-        so_far = table.read().selectExpr(*summary.keys, "tallies.*")
+        so_far = table.read().select(*summary.keys, "tallies.*")
         tallies = summary.merge(tallies.unionByName(so_far))
-    figures = tallies.where("item_count > 0").selectExpr(
-        *summary.keys, *summary.formulas(), f"struct({', '.join(summary.terms)}) AS tallies"
+    figures = tallies.where("item_count > 0").select(
+        *summary.keys, *summary.values(), F.struct(*summary.terms()).alias("tallies")
     )
     publish(figures, output, batch_id)
 

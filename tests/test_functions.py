@@ -6,6 +6,7 @@ from datetime import datetime
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.functions import export_fields, json_text, money
 from orderloom.functions.sampling import draw
@@ -16,7 +17,7 @@ from tests.support import frame, item
 
 def results(spark, rule, values, sql_type="string"):
     given = small_frame(spark, [(value,) for value in values], f"value {sql_type}")
-    return dict(given.selectExpr("value", rule("value")).collect())
+    return dict(given.select("value", rule(F.col("value"))).collect())
 
 
 def test_text_loses_outer_spaces_only(spark):
@@ -87,7 +88,7 @@ def test_handoff_dates_keep_their_wall_clock_time(spark):
 )
 def test_amounts_add_up_exactly_and_halves_round_away_from_zero(spark, amounts, total):
     given = small_frame(spark, [(amount,) for amount in amounts], "amount double")
-    assert given.selectExpr(money.exact_sum("amount")).first()[0] == total
+    assert given.select(money.exact_sum("amount")).first()[0] == total
 
 
 @pytest.mark.parametrize(
@@ -124,7 +125,7 @@ def test_derived_fields_at_their_boundaries(spark, field, derived, expected):
 
 def test_draws_are_even_and_independent_across_purposes_and_seeds(spark):
     draws = [draw("id", "split"), draw("id", "fold"), draw("id", "split", seed=1)]
-    drawn = spark.range(50_000).selectExpr(*draws).toDF("a", "b", "c")
+    drawn = spark.range(50_000).select(*draws).toDF("a", "b", "c")
     low, high, mean, *correlations = drawn.selectExpr(
         "min(a)", "max(a)", "avg(a)", "corr(a, b)", "corr(a, c)"
     ).first()

@@ -105,7 +105,7 @@ def test_reports_are_stored_in_reading_order(
 
 
 def test_chain_resumes_after_a_stop_in_the_feature_write(spark, chain, tmp_path, monkeypatch):
-    def write_a_little_and_stop(rows, folder, *figures, file_format):
+    def write_a_little_and_stop(rows, folder, file_format):
         left_over = rows.limit(1).replace(["Tents", "Stoves"], "Left over")
         left_over.write.format(file_format).save(folder)
         Path(folder, "_SUCCESS").unlink()
@@ -141,7 +141,6 @@ def test_chain_redoes_the_stages_whose_input_has_changed(chain):
 def test_chain_notices_items_that_went_missing(spark, chain):
     chain.run()
     assert [row.item_count for row in chain.reconcile().collect()] == [5, 4, 2, 2, 2, 2, 2, 2]
-    assert chain.reconcile(reread=False).collect() == chain.reconcile().collect()
     stray = with_features(frame(spark, "order_items", [item()])).select(*FEATURES)
     stray.write.mode("append").format(chain.file_format).save(chain.feature_folder)
     with pytest.raises(ReconciliationError, match="'features': 3"):

@@ -27,7 +27,7 @@ def unreliable_records(spark):
 
 
 def test_a_task_that_runs_again_is_written_and_counted_once(unreliable_records, tmp_path):
-    assert write_and_count(unreliable_records, f"{tmp_path}/lines") == {"rows_written": 1000}
+    assert write_and_count(unreliable_records, f"{tmp_path}/lines") == 1000
     assert len(json_rows(tmp_path / "lines")) == 1000
     assert quarantine(unreliable_records, f"{tmp_path}/rejected").count() == 100
 
