@@ -70,16 +70,17 @@ def _top_orders(items: DataFrame) -> DataFrame:
 def _aggregated_panels(items: DataFrame) -> DataFrame:
     """Label, figures and ranking ``score`` of every group of the seven aggregated panels."""
     panel = F.col("panel")
+    is_totals = panel == "totals"
+    values = {figure: figure.value() for figure in _PAGE_FIGURES.values()}
     cells = {}
     for name, figure in _PAGE_FIGURES.items():
         showing = [title for title, of in GROUPED_PANELS.items() if figure in of.figures.values()]
-        value = figure.value()
-        in_totals = F.when(panel == "totals", F.coalesce(value, F.lit(0)))
-        cells[name] = in_totals.when(panel.isin(showing), value)
+        in_totals = F.when(is_totals, F.zeroifnull(values[figure]))
+        cells[name] = in_totals.when(panel.isin(showing), values[figure])
     cells["orders"] = cells["orders"].when(panel == "country_count", F.col("countries"))
 
     rankings = {title: of for title, of in GROUPED_PANELS.items() if of.ranked_by}
-    score = _per_panel({title: of.figures[of.ranked_by].value() for title, of in rankings.items()})
+    score = _per_panel({title: values[of.figures[of.ranked_by]] for title, of in rankings.items()})
     figures = [cell.alias(name) for name, cell in cells.items()]
     return _panel_tallies(items).select("panel", "label", *figures, score.alias("score"))
 

@@ -7,11 +7,9 @@ state of a stream and a correction that takes items out again.
 
 from __future__ import annotations
 
-import operator
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +25,12 @@ class Figure(ABC):
     sql_type = "double"
 
     @abstractmethod
-    def terms(self) -> dict[str, Column]:
-        """What an item adds to each of the figure's tallies."""
+    def tallies(self) -> list[str]:
+        """The names of the sums that the figure needs."""
+
+    @abstractmethod
+    def terms(self) -> list[Column | str]:
+        """What an item adds to each of them."""
 
     @abstractmethod
     def value(self) -> Column:
@@ -41,11 +43,14 @@ class Count(Figure):
 
     sql_type = "bigint"
 
-    def terms(self) -> dict[str, Column]:
-        return {"item_count": F.lit(1)}
+    def tallies(self) -> list[str]:
+        return ["item_count"]
+
+    def terms(self) -> list[Column | str]:
+        return [F.lit(1)]
 
     def value(self) -> Column:
-        return F.col("item_count")
+        return F.col(*self.tallies())
 
 
 @dataclass(frozen=True)
@@ -55,11 +60,14 @@ class Sum(Figure):
     column: str
     sql_type: str = "bigint"
 
-    def terms(self) -> dict[str, Column]:
-        return {f"{self.column}_sum": F.col(self.column)}
+    def tallies(self) -> list[str]:
+        return [f"{self.column}_sum"]
+
+    def terms(self) -> list[Column | str]:
+        return [self.column]
 
     def value(self) -> Column:
-        return F.col(f"{self.column}_sum")
+        return F.col(*self.tallies())
 
 
 @dataclass(frozen=True)
@@ -68,11 +76,14 @@ class Money(Figure):
 
     column: str
 
-    def terms(self) -> dict[str, Column]:
-        return {f"{self.column}_cents": to_cents(self.column)}
+    def tallies(self) -> list[str]:
+        return [f"{self.column}_cents"]
+
+    def terms(self) -> list[Column | str]:
+        return [to_cents(self.column)]
 
     def value(self) -> Column:
-        return from_cents(F.col(f"{self.column}_cents"))
+        return from_cents(F.col(*self.tallies()))
 
 
 @dataclass(frozen=True)
@@ -82,14 +93,14 @@ class Mean(Figure):
     column: str
     decimals: int | None = None
 
-    def terms(self) -> dict[str, Column]:
-        return {
-            f"{self.column}_sum": F.col(self.column),
-            f"{self.column}_count": F.isnotnull(self.column).cast("int"),
-        }
+    def tallies(self) -> list[str]:
+        return [f"{self.column}_sum", f"{self.column}_count"]
+
+    def terms(self) -> list[Column | str]:
+        return [self.column, F.isnotnull(self.column).cast("int")]
 
     def value(self) -> Column:
-        exact = F.try_divide(f"{self.column}_sum", f"{self.column}_count")
+        exact = F.try_divide(*self.tallies())
         return exact if self.decimals is None else rounded(exact, self.decimals)
 
 
@@ -103,11 +114,14 @@ class OrZero(Figure):
     def sql_type(self) -> str:
         return self.figure.sql_type
 
-    def terms(self) -> dict[str, Column]:
+    def tallies(self) -> list[str]:
+        return self.figure.tallies()
+
+    def terms(self) -> list[Column | str]:
         return self.figure.terms()
 
     def value(self) -> Column:
-        return F.coalesce(self.figure.value(), F.lit(0))
+        return F.zeroifnull(self.figure.value())
 
 
 @dataclass(frozen=True)
@@ -123,9 +137,10 @@ class Summary:
     ranked_by: str | None = None
     top: int | None = None
 
-    def terms(self) -> dict[str, Column]:
-        """The terms of all figures; a tally that several of them need is kept once."""
-        return reduce(operator.or_, (figure.terms() for figure in self.figures.values()))
+    def tallies(self) -> list[str]:
+        """The names of all sums; one that several figures need is kept once."""
+        names = (name for figure in self.figures.values() for name in figure.tallies())
+        return list(dict.fromkeys(names))
 
     def shape(self, key_types: Shape) -> Shape:
         """The columns of the finished summary."""
@@ -138,10 +153,7 @@ class Summary:
 
     def tally(self, items: DataFrame, *within: str, weight: str | None = None) -> DataFrame:
         """The tallies of the items. One with -1 in the ``weight`` column is taken out."""
-        terms = self.terms()
-        if weight:
-            terms = {name: F.col(weight) * term for name, term in terms.items()}
-        return items.groupBy(*self._keys(within)).agg(*_sums(terms))
+        return items.groupBy(*self._keys(within)).agg(*_sums(self.figures.values(), weight))
 
     def merge(self, tallies: DataFrame, *within: str) -> DataFrame:
         """Add up tallies that belong to the same group."""
@@ -149,7 +161,7 @@ class Summary:
 
     def merging(self) -> list[Column]:
         """The aggregates of ``merge``, for callers that group in their own way."""
-        return [F.sum(name).alias(name) for name in self.terms()]
+        return [F.sum(name).alias(name) for name in self.tallies()]
 
     def finish(self, tallies: DataFrame, *within: str) -> DataFrame:
         """Turn tallies into figures."""
@@ -179,15 +191,22 @@ def tally_together(items: DataFrame, summaries: Mapping[str, Summary]) -> DataFr
     The column ``summary`` names the one that a row belongs to; the keys of the others are null.
     """
     keys = list(dict.fromkeys(key for summary in summaries.values() for key in summary.keys))
-    terms = reduce(operator.or_, (summary.terms() for summary in summaries.values()))
+    figures = [figure for summary in summaries.values() for figure in summary.figures.values()]
 
     def grouping_id(summary: Summary) -> int:
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in summary.keys)
 
     names = {grouping_id(summary): name for name, summary in summaries.items()}
     groups = items.groupingSets([list(summary.keys) for summary in summaries.values()], *keys)
-    return groups.agg(lookup(names, F.grouping_id()).alias("summary"), *_sums(terms))
+    return groups.agg(lookup(names, F.grouping_id()).alias("summary"), *_sums(figures))
 
 
-def _sums(terms: Mapping[str, Column]) -> list[Column]:
+def _sums(figures: Iterable[Figure], weight: str | None = None) -> list[Column]:
+    """The aggregates that turn items into the figures' tallies."""
+    terms = {}
+    for figure in dict.fromkeys(figures):
+        terms.update(zip(figure.tallies(), figure.terms(), strict=True))
+    if weight:
+        factor = F.col(weight).cast("bigint")
+        terms = {name: F.try_multiply(factor, term) for name, term in terms.items()}
     return [F.sum(term).alias(name) for name, term in terms.items()]

@@ -11,11 +11,15 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_session(job: str) -> SparkSession:
-    """A session named after the job; master and sizing come from ``spark-submit``."""
+    """A session named after the job; master and sizing come from ``spark-submit``.
+
+    Recording the Python line behind every column would take longer than planning most queries.
+    """
     return (
         SparkSession.builder.appName(f"orderloom {job}")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

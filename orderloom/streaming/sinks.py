@@ -112,7 +112,7 @@ def publish_added(summary: Summary, tallies: DataFrame, output: str, batch_id: i
         so_far = table.read().select(*summary.keys, "tallies.*")
         tallies = summary.merge(tallies.unionByName(so_far))
     figures = tallies.where("item_count > 0").select(
-        *summary.keys, *summary.values(), F.struct(*summary.terms()).alias("tallies")
+        *summary.keys, *summary.values(), F.struct(*summary.tallies()).alias("tallies")
     )
     publish(figures, output, batch_id)
 
