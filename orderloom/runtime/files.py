@@ -157,12 +157,17 @@ def read_note(spark: SparkSession, location: str) -> dict:
 
 
 def write_note(spark: SparkSession, location: str, note: dict) -> None:
-    """Store a small JSON document under a new name, so that it appears whole or not at all."""
+    """Store a small JSON document under a new name."""
+    write_bytes(spark, location, json.dumps(note).encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Store a small file under a new name, so that it appears whole or not at all."""
     draft = f"{location}.{unique_name('draft')}"
     system, path = _resolve(spark, draft)
     stream = system.create(path, False)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, location)
