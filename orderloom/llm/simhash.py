@@ -65,7 +65,10 @@ def with_windows(rows: DataFrame, sizes: Sequence[int], cell_words: int) -> Data
         counts += F.get("_second", F.col("_in_second") + lane)
         return F.shiftleft(F.shiftright(counts + F.col("_raise"), 6).bitwiseAND(_EVERY_BYTE), lane)
 
-    fingerprint = reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(_LANES)))
+    # If it could be null, a join on it would make Spark test a second copy of the whole expression,
+    # and the generated method would grow too long for the JVM to compile.
+    bits = reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(_LANES)))
+    fingerprint = F.coalesce(bits, F.lit(0))
     return windows.select(*rows.columns, "start", "cells", fingerprint.alias("fingerprint"))
 
 
