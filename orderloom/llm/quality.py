@@ -39,8 +39,8 @@ class Training:
     rounds: int = 2
     passes_per_round: int = 3
     shard_bytes: int = 8 * 2**20
-    alpha: float = 2.0
-    beta: float = 0.1
+    alpha: float = 10.0
+    beta: float = 1.0
     l1: float = 1e-3
     l2: float = 1e-2
 
@@ -159,7 +159,7 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 def _vectors(texts: pa.Array, n_slots: int, longest_ngram: int) -> _Vectors:
-    """Unit vectors with the root of each n-gram's share of a text, and a bias of one.
+    """The counts of each text's n-grams, scaled to unit length, and a bias of one.
 
     Case is kept and punctuation forms words of its own. A word that repeats the one before is
     replaced by a marker, so that stuttering is learned once and not for each word.
@@ -176,6 +176,7 @@ def _vectors(texts: pa.Array, n_slots: int, longest_ngram: int) -> _Vectors:
     cells, counts = np.unique(np.concatenate(entries), return_counts=True)
     rows, slots = np.divmod(cells, n_slots)
     starts = np.flatnonzero(slots == _BIAS_SLOT)
-    amounts = np.sqrt(counts / np.maximum(np.add.reduceat(counts, starts) - 1, 1)[rows])
+    lengths = np.sqrt(np.maximum(np.add.reduceat(counts**2, starts) - 1, 1))
+    amounts = counts / lengths[rows]
     amounts[starts] = 1
     return _Vectors(slots, amounts, starts)
