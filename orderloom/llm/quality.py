@@ -124,7 +124,8 @@ def _summed_progress(examples: DataFrame, state: np.ndarray, training: Training)
         return pa.table({"slot": touched, "z": z[touched], "n": n[touched]})
 
     steps = examples.groupBy("shard").applyInArrow(train_shard, "slot bigint, z double, n double")
-    sums = steps.groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    by_slot = steps.groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
+    sums = stored(by_slot).toArrow()
     start.unpersist()
     progress = np.zeros_like(state)
     progress[:, sums["slot"].to_numpy()] = sums["z"].to_numpy(), sums["n"].to_numpy()
