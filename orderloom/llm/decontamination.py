@@ -21,7 +21,7 @@ from orderloom.runtime.scaling import broadcast_if_small
 
 PASSAGE_WORDS = simhash.MAX_WINDOW_WORDS
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+_WORD = r"\p{javaLetterOrDigit}+"
 _CELL_WORDS = 4
 _SEGMENT_WORDS = 4096
 _SLACK_WORDS = 4
