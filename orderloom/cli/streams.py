@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,7 +41,7 @@ _STREAM = (
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Load arriving CSV files of differing layouts into one table, and list the refused ones."""
     delivered = read_csv_inbox(spark, args.inbox, args.max_batch_bytes, args.encoding)
-    _run(deliveries.start_landing, args, delivered)
+    _run(partial(deliveries.start_landing, inbox=args.inbox), args, delivered)
 
 
 @commands.add("stream-clean", *_STREAM)

@@ -40,6 +40,12 @@ def body_records(text: Column) -> Column:
     return F.slice(F.regexp_extract_all(text, F.lit(_RECORD)), 2, _MAX_INT)
 
 
+def beginning(text: Column, records: int) -> Column:
+    """The text as far as the end of so many records after the header."""
+    blank_lines = rf"(?:{_BYTE_ORDER_MARK})?+(?:\r?\n)*+"
+    return F.regexp_extract(text, rf"\A(?:{blank_lines}{_RECORD}){{0,{records + 1}}}+", 0)
+
+
 def split_values(record: Column) -> Column:
     """The fields of a record without their quoting. One without quotes is simply cut at commas."""
     unquoted = F.transform(_fields(record), _unquoted)
@@ -51,9 +57,10 @@ def value_at(values: Column, place: Column | int) -> Column:
     return F.nullif(F.get(values, place), F.lit(""))
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """The line is the start of a record whose last field is quoted and goes on in the next line."""
-    return line.rlike(rf'\A(?:(?:{_OPENED}"|[^",]*+),)*+{_OPENED}\z')
+def without_cr(value: Column) -> Column:
+    """The value without one CR at its end; null if nothing is left."""
+    shortened = F.nullif(F.left(value, F.length(value) - 1), F.lit(""))
+    return F.when(value.endswith("\r"), shortened).otherwise(value)
 
 
 def header_names(text: Column) -> Column:

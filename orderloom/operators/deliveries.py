@@ -10,10 +10,6 @@ from orderloom.schema import ITEM_FIELDS
 
 PREVIEW_RECORDS = 5
 
-# The records of a file above this size are shared among tasks before they are split into fields.
-LARGE_FILE_BYTES = 2**20
-_RECORDS_PER_BLOCK = 256
-
 
 def check_headers(deliveries: DataFrame, *carried: str) -> DataFrame:
     """Per file: whether its header names every item field exactly once, and what is wrong."""
@@ -70,7 +66,8 @@ def profile(deliveries: DataFrame) -> DataFrame:
 
 def preview(deliveries: DataFrame, records: int = PREVIEW_RECORDS) -> DataFrame:
     """The first records of every file, one row per record and header field."""
-    first = _cells(deliveries).where(F.col("record_number") <= records)
+    shortened = deliveries.withColumn("csv_text", csv_text.beginning(F.col("csv_text"), records))
+    first = _cells(shortened).where("record_number IS NOT NULL")
     return first.select("file_id", "record_number", "column_position", "column_name", "value")
 
 
@@ -98,10 +95,6 @@ def _cells(deliveries: DataFrame) -> DataFrame:
 def _records(laid_out: DataFrame) -> DataFrame:
     """The ``values`` of each record beside its file's ``layout``; nulls for a file without any."""
     body = csv_text.body_records(F.col("csv_text"))
-    cut = ["file_id", "layout", F.posexplode_outer(body).alias("record_index", "record")]
-    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    block = F.floor(F.col("record_index") / _RECORDS_PER_BLOCK)
-
-    shared = laid_out.where(is_large).select(*cut).repartition("file_id", block)
-    records = laid_out.where(~is_large).select(*cut).unionByName(shared)
+    cut = F.posexplode_outer(body).alias("record_index", "record")
+    records = laid_out.select("file_id", "layout", cut)
     return records.withColumn("values", csv_text.split_values(F.col("record"))).drop("record")

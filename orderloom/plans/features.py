@@ -75,4 +75,5 @@ def rebuild_year(items: DataFrame, store: str, year: int) -> None:
     """
     start, end = (F.lit(f"{bound:04}-01-01").cast("timestamp_ntz") for bound in (year, year + 1))
     of_year = items.where((F.col("order_date") >= start) & (F.col("order_date") < end))
-    write_parquet(with_features(of_year).drop("order_year"), f"{store}/order_year={year}")
+    with files.replacing_part(items.sparkSession, store, f"order_year={year}") as empty:
+        write_parquet(with_features(of_year).drop("order_year"), empty)

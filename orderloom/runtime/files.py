@@ -8,16 +8,19 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 from orderloom.errors import MissingInputError, UnfinishedInputError, UnsafeOutputError
 
 FINISHED_MARKER = "_SUCCESS"
+_SWAP_MARKER = "_swapping-"
 
 # What jobs leave in a folder: data files, markers, checksums, drafts and partition folders.
 _JOB_OUTPUT = (
-    "{part-*,_SUCCESS,_stage.json*,.*.crc,_temporary,.spark-staging-*,_incoming,_replaced,*=*}"
+    "{part-*,_SUCCESS,_swapping-*,_stage.json*,.*.crc,_temporary,.spark-staging-*,"
+    "_incoming,_replaced,*=*}"
 )
 
 
@@ -47,12 +50,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes in the file or below the folder."""
-    system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the write that made the folder ran to its end."""
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
@@ -68,10 +65,15 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
 
 
-def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The matching files of zero length, which Spark's readers pass over."""
-    found = _glob(spark, folder, pattern)
-    return [entry.getPath().toString() for entry in found if not entry.getLen() and entry.isFile()]
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files of zero length below the folder, but for those that Spark takes as hidden."""
+    system, path = _resolve(spark, folder)
+    top, entries, found = _qualified(spark, folder), system.listFiles(path, True), []
+    while entries.hasNext():
+        entry = entries.next()
+        if not entry.getLen():
+            found.append(entry.getPath().toString())
+    return [name for name in found if not re.search("/[_.]", name.removeprefix(top))]
 
 
 def require(spark: SparkSession, location: str) -> None:
@@ -88,6 +90,13 @@ def require_finished(spark: SparkSession, folder: str) -> None:
         )
 
 
+def require_whole(spark: SparkSession, table: str) -> None:
+    """Fail if a job stopped while it swapped one of the table's subfolders."""
+    for marker in matching(spark, table, f"{_SWAP_MARKER}*"):
+        part = unquote(marker.rpartition(_SWAP_MARKER)[2])
+        raise UnfinishedInputError(f"A job stopped while replacing {part} of {table}; repeat it.")
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Fail if replacing the target would take the source with it."""
     if f"{_qualified(spark, source)}/".startswith(f"{_qualified(spark, target)}/"):
@@ -108,15 +117,11 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex}"
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, path = _resolve(spark, folder)
-    system.mkdirs(path)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, old = _resolve(spark, source)
     _, new = _resolve(spark, target)
+    system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise FileExistsError(f"Cannot move {source} to {target}.")
 
@@ -138,12 +143,39 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
         yield folder
         return
 
+    incoming, replaced = _beside(spark, folder)
+    yield incoming
+    move(spark, folder, replaced)
+    move(spark, incoming, folder)
+
+
+@contextmanager
+def replacing_part(spark: SparkSession, table: str, part: str) -> Iterator[str]:
+    """Like ``replacing``, for one subfolder of a finished table.
+
+    The draft and the earlier version lie outside the table. During the swap the table's marker
+    bears the name of the part instead, so a stop leaves a table that is refused until this part is
+    written again.
+    """
+    finished, swapping = f"{table}/{FINISHED_MARKER}", f"{table}/{_SWAP_MARKER}{quote(part)}"
+    if not exists(spark, swapping):
+        require_whole(spark, table)
+        require_finished(spark, table)
+    incoming, replaced = _beside(spark, table)
+    yield incoming
+    if not exists(spark, swapping):
+        move(spark, finished, swapping)
+    if exists(spark, f"{table}/{part}"):
+        move(spark, f"{table}/{part}", f"{replaced}/{part}")
+    move(spark, incoming, f"{table}/{part}")
+    move(spark, swapping, finished)
+
+
+def _beside(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Where the folder's next version is drafted, and where its present one will be kept."""
     parent, _, name = _qualified(spark, folder).rpartition("/")
     version = unique_name(f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%SZ}")
-    yield f"{parent}/_incoming/{version}"
-    make_folder(spark, f"{parent}/_replaced")
-    move(spark, folder, f"{parent}/_replaced/{version}")
-    move(spark, f"{parent}/_incoming/{version}", folder)
+    return f"{parent}/_incoming/{version}", f"{parent}/_replaced/{version}"
 
 
 def read_note(spark: SparkSession, location: str) -> dict:

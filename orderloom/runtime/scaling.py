@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
 
+# What one id or hash takes in the hash table of a broadcast.
+BYTES_PER_KEY = 32
+
 Result = TypeVar("Result")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,11 +38,20 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[Non
 
 
 @contextmanager
-def fewer_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Within the block, shuffle into no more than so many partitions."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(before), at_most))
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Within the block, the setting has this value."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def fewer_partitions(spark: SparkSession, at_most: int) -> AbstractContextManager[None]:
+    """Within the block, shuffle into no more than so many partitions."""
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return setting(spark, _SHUFFLE_PARTITIONS, min(usual, at_most))

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import LayoutError
 from orderloom.functions import csv_text
+from orderloom.functions.conditions import all_of
 from orderloom.runtime import files
 from orderloom.runtime.scaling import spread
+from orderloom.runtime.session import setting
 from orderloom.runtime.workspace import small_frame
 from orderloom.schema import CSV_HEADERS, ITEM_FIELDS
-from orderloom.sources import large_csv
 from orderloom.sources.parquet import holds_parquet, read_parquet
 
-# A file up to this size may be read by one task, whatever the size of the cluster.
-ONE_TASK_BYTES = 256 * 2**20
-
-# Reading in blocks takes about this many times the work of reading each file straight through.
-_COST_OF_BLOCKS = 4
-
 CSV_FILES = "*.[cC][sS][vV]"
 
 # A header line comes first, and a quote inside quotes is doubled.
@@ -36,31 +34,76 @@ def read_export(spark: SparkSession, location: str, **csv_options) -> DataFrame:
     return _bind_by_header(read_csv(spark, location, **csv_options), location)
 
 
-def read_csv(
+def read_csv(spark: SparkSession, location: str, **csv_options) -> DataFrame:
+    """The records of ``scan_csv``, shared among all cores if they come from few files."""
+    return spread(scan_csv(spark, location, **csv_options))
+
+
+def scan_csv(
     spark: SparkSession, location: str, *, quoted_line_breaks: bool = True, encoding: str = "UTF-8"
 ) -> DataFrame:
     """A CSV file of any size, or a folder of files with one layout, as text under its own headers.
 
-    A file whose header differs from the others fails the read instead of filling the wrong columns.
-    Quoted line breaks keep each file in one task, unless one is so large that it would hold up the
-    job; see ``large_csv``. For exports known to have none, turning them off is cheaper still.
+    Records end in LF or CRLF, in any mixture, or else all in CR. A file whose header differs from
+    the others fails the read instead of filling the wrong columns. Quoted line breaks keep each
+    file in one task; for exports known to have none, turning them off lets Spark split the files.
     """
     files.require(spark, location)
-    is_divisible = quoted_line_breaks and encoding.upper() in large_csv.ENCODINGS
-    if is_divisible and _has_oversized_file(spark, location):
-        return large_csv.read_in_blocks(spark, location, encoding)
-    records = scan_csv(spark, location, quoted_line_breaks=quoted_line_breaks, encoding=encoding)
-    return spread(records)
 
+    def reader(**options) -> DataFrameReader:
+        shared = {"multiLine": quoted_line_breaks, "encoding": encoding, "enforceSchema": False}
+        return spark.read.options(**(_DIALECT | _KEEP_NUL | shared | options))
+
+    # Left to itself, Spark guesses one line end per file and rewrites those inside quotes.
+    of_headers = reader(lineSep="\n", comment="\r", ignoreTrailingWhiteSpace=True)
+    if quoted_line_breaks and (names := _common_header(of_headers, location)):
+        return _records_ended_by_lf(reader(lineSep="\n", header=False), location, names)
+    return reader().csv(location)
+
+
+def _common_header(reader: DataFrameReader, location: str) -> list[str] | None:
+    """The names that every file starts with; none if no LF ends the first record in time."""
+    try:
+        headed = reader.csv(location)
+    except Py4JJavaError:
+        return None
+    if any("\r" in name.replace("\r\n", "") for name in headed.columns):
+        return None
+    if len(headed.inputFiles()) > 1:
+        # With a task for each file, Spark checks every header and reads one record beyond it.
+        with setting(headed.sparkSession, "spark.sql.files.maxPartitionBytes", 1):
+            headed.limit(1).count()
+    return list(reader.csv(location, header=False).first() or ())
+
+
+def _records_ended_by_lf(reader: DataFrameReader, location: str, names: list[str]) -> DataFrame:
+    """The records without headers, blank lines, and the CR that CRLF leaves on an unquoted field.
+
+    That CR is the one which the record's text, without its line end, lacks. Spark hands the text
+    over for records with too few fields, hence the one column more than the header has.
+    """
+    columns = [f"_c{place}" for place in range(len(names) + 1)]
+    schema = ", ".join(f"{name} string" for name in (*columns, "record"))
+    parsed = reader.csv(location, schema, columnNameOfCorruptRecord="record")
 
-def scan_csv(
-    spark: SparkSession, location: str, *, quoted_line_breaks: bool = True, encoding: str = "UTF-8"
-) -> DataFrame:
-    """The same straight from Spark's reader, with the records of each file in their order."""
-    files.require(spark, location)
-    return spark.read.options(**_DIALECT, **_KEEP_NUL).csv(
-        location, multiLine=quoted_line_breaks, encoding=encoding, enforceSchema=False
+    last = F.coalesce(*(F.when(F.isnotnull(name), name) for name in reversed(columns)))
+    in_text, in_fields = (
+        F.regexp_count(text, F.lit("\r")) for text in ("record", F.concat_ws("", *columns))
+    )
+    is_bare = ~F.col("record").contains("\r") | (in_fields > in_text)
+    marked = parsed.withColumn("bare_end", F.when(is_bare, last))
+    fields = [
+        F.when(F.col("bare_end") == name, csv_text.without_cr(F.col(name))).otherwise(F.col(name))
+        for name in columns[:-1]
+    ]
+    is_header = all_of(
+        F.lower(F.rtrim(column, F.lit(" \t\r"))) == F.lower(F.lit(name.rstrip(" \t\r")))
+        for column, name in zip(columns, names)
+        if name
     )
+    is_blank = (F.col(columns[0]) == "\r") & (F.col("record") == "")
+    body = marked.where(~(is_header | is_blank).eqNullSafe(True))
+    return body.select(*fields).toDF(*(name or spare for name, spare in zip(names, columns)))
 
 
 def write_csv_export(records: DataFrame, folder: str) -> None:
@@ -73,38 +116,38 @@ def write_csv_export(records: DataFrame, folder: str) -> None:
 
 
 def read_deliveries(spark: SparkSession, location: str, encoding: str = "UTF-8") -> DataFrame:
-    """Delivered ``*.csv`` files of any layouts, one row per file.
+    """All files delivered below a folder, of any layouts, one row per file.
 
     This is for the many small files that depots send; ``read_csv`` streams through large ones.
-    Files of zero length are included, so that a failed upload is refused instead of overlooked.
     """
+
+    def whole_files(pattern: str) -> DataFrame:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(location, pathGlobFilter=pattern)
+
     files.require(spark, location)
-    empty = [(path, b"") for path in files.empty_files(spark, location, CSV_FILES)]
-    filled = _csv_files(spark, location).select("path", "content")
-    whole_files = filled.union(small_frame(spark, empty, "path string, content binary"))
-    return as_deliveries(whole_files, encoding)
-
-
-def as_deliveries(whole_files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
-    """``file_id``, ``file_name`` and ``csv_text`` from the rows of Spark's binary file source."""
-    return whole_files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        csv_text.decoded(F.col("content"), encoding).alias("csv_text"),
-    )
+    return as_deliveries(whole_files, encoding).union(empty_deliveries(spark, location))
+
+
+def as_deliveries(whole_files: Callable[[str], DataFrame], encoding: str = "UTF-8") -> DataFrame:
+    """``file_id``, ``file_name`` and ``csv_text``, given Spark's binary files for a name pattern.
+
+    A file not named ``*.csv`` is not read. Its text is empty, so it is refused, not overlooked.
+    """
+    others = whole_files("*").where(~F.lower("path").endswith(".csv"))
+    text = csv_text.decoded(F.col("content"), encoding)
+    return _delivered(whole_files(CSV_FILES), text).union(_delivered(others, F.lit("")))
 
 
-def _has_oversized_file(spark: SparkSession, location: str) -> bool:
-    """Whether an uncompressed file is far larger than one core's share of the export."""
-    if files.size(spark, location) <= ONE_TASK_BYTES:
-        return False
-    largest, total = _csv_files(spark, location).agg(F.max("length"), F.sum("length")).first()
-    share = (total or 0) / spark.sparkContext.defaultParallelism
-    return (largest or 0) > max(ONE_TASK_BYTES, _COST_OF_BLOCKS * share)
+def empty_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """The files of zero length, such as failed uploads, which Spark's readers pass over."""
+    paths = small_frame(spark, zip(files.empty_files(spark, location)), "path string")
+    return _delivered(paths, F.lit(""))
 
 
-def _csv_files(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(location, pathGlobFilter=CSV_FILES)
+def _delivered(paths: DataFrame, text: Column) -> DataFrame:
+    name = F.substring_index("path", "/", -1)
+    return paths.select(F.xxhash64("path"), name, text).toDF("file_id", "file_name", "csv_text")
 
 
 def _bind_by_header(records: DataFrame, location: str) -> DataFrame:

@@ -29,6 +29,7 @@ def holds_parquet(spark: SparkSession, location: str) -> bool:
 def read_parquet(spark: SparkSession, location: str, required: Iterable[str] = ()) -> DataFrame:
     """The table at the location; fails clearly if it or a required column is missing."""
     files.require(spark, location)
+    files.require_whole(spark, location)
     table = spark.read.parquet(*(finished_batches(spark, location) or [location]))
     present = set(table.columns)
     if missing := [name for name in required if name not in present]:

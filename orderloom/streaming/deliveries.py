@@ -6,17 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.deliveries import landing_rows, refused_files
+from orderloom.sources.batches import finished_batches, read_batches
+from orderloom.sources.exports import empty_deliveries
 from orderloom.streaming import sinks
 
 
-def start_landing(deliveries: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_landing(
+    deliveries: DataFrame, output: str, every: str | None = None, *, inbox: str | None = None
+) -> StreamingQuery:
     """Append the records of usable files to ``<output>/records``, which the cleaning job can read.
 
-    The other files are listed in ``<output>/refused``. The job keeps no state.
+    The other files are listed in ``<output>/refused``. A stream has no row for a file of zero
+    length, so those are looked for in the ``inbox``, if there is one. The job keeps no state.
     """
+    refused = f"{output}/refused"
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         sinks.append(landing_rows(batch), f"{output}/records", batch_id)
-        sinks.append(refused_files(batch), f"{output}/refused", batch_id)
+        if inbox:
+            empty = empty_deliveries(spark, inbox)
+            if finished_batches(spark, refused):
+                empty = empty.join(read_batches(spark, refused), "file_id", "left_anti")
+            batch = batch.unionByName(empty)
+        sinks.append(refused_files(batch), refused, batch_id)
 
     return sinks.start(deliveries, output, append, every=every)

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 import csv
 import io
 import json
@@ -118,6 +119,12 @@ def file_states(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def plan_of(rows, mode="formatted"):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def run_sql(tables, sql):
     """Column names and rows of a DuckDB query over the source tables."""
     with duckdb.connect() as connection:

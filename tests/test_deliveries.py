@@ -116,7 +116,7 @@ def test_a_large_file_with_a_very_long_field_is_read_whole(spark):
     records = [record(order_status=str(number)) for number in range(8000)]
     records.append(record(order_city=city))
     text = csv_export(records)
-    assert len(text) > deliveries.LARGE_FILE_BYTES
+    assert len(text) > 2**20
     delivered = frame(spark, "order_csv_files", [{"file_id": 1, "csv_text": text}])
     expected = [(1, *(row[name] for name in ITEM)) for row in records]
     assert_same_rows(deliveries.landing_rows(delivered).collect(), expected)
@@ -136,6 +136,7 @@ def test_landing_a_folder_lists_the_refused_files(spark, tmp_path):
     assert {row.file_name: row.missing_fields for row in landing.refused.collect()} == {
         "short.csv": "category_name",
         "empty.csv": ",".join(sorted(ITEM)),
+        "notes.txt": ",".join(sorted(ITEM)),
     }
 
 

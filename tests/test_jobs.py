@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.errors import ReconciliationError, UnfinishedInputError, UnsafeOutputError
@@ -12,6 +13,7 @@ from orderloom.plans import features, reporting
 from orderloom.plans.chain import StageChain
 from orderloom.plans.cleaning import quarantine, run_cleaning
 from orderloom.plans.ingestion import describe_export
+from orderloom.runtime import files
 from orderloom.schema import FEATURES, IDS, ITEM
 from orderloom.sources.items import read_items
 from orderloom.sources.tables import table_location
@@ -161,6 +163,25 @@ def test_a_year_of_the_feature_store_is_rebuilt_alone(spark, tmp_path):
     assert sorted(stored.select("order_item_id", "is_loss_order").collect()) == [(1, 0), (2, 1)]
     assert file_states(tmp_path / "order_year=2023") == untouched
     assert features.stored_years(spark, store) == [2023, 2024]
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 2
+
+
+@pytest.mark.parametrize("moves_done", [1, 2, 3])
+def test_a_store_stopped_in_mid_swap_is_refused_until_the_year_is_rebuilt(
+    spark, tmp_path, monkeypatch, moves_done
+):
+    items = frame(spark, "order_items", [item(1, order_date=datetime(2023, 1, 1)), item(2)])
+    store, moves = str(tmp_path / "store.parquet"), [files.move] * moves_done
+    features.write_store(items, store)
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(files, "move", lambda *arguments: moves.pop()(*arguments))
+        features.rebuild_year(items, store, 2024)
+    with pytest.raises(UnfinishedInputError, match="order_year=2024"):
+        read_items(spark, store)
+    with pytest.raises(UnfinishedInputError, match="order_year=2024"):
+        features.rebuild_year(items, store, 2023)
+    features.rebuild_year(items, store, 2024)
+    assert read_items(spark, store).count() == 2
 
 
 def test_extracts_of_views_that_lost_their_items_vanish(spark, tmp_path):
