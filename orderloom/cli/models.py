@@ -12,7 +12,6 @@ from orderloom.cli.options import (
     OUTPUT,
     SHOW,
     Commands,
-    input_items,
     location,
     option,
     print_json,
@@ -21,7 +20,7 @@ from orderloom.cli.options import (
 from orderloom.models.forest import STANDARD_FOREST, ForestSettings
 from orderloom.models.inputs import AFTER_DELIVERY, INPUT_SETS
 from orderloom.plans import training
-from orderloom.sources.items import read_open_items
+from orderloom.sources.items import read_open_items, read_training_items
 from orderloom.sources.json_lines import read_json_lines
 
 commands = Commands()
@@ -56,7 +55,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 @commands.add("tune", *ITEMS, MODEL)
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Choose the pre-shipment forest's size and depth by cross-validation, and save the winner."""
-    training.run_tuning(input_items(spark, args), args.model).show(truncate=False)
+    items = read_training_items(spark, args.input, unmarked=args.unmarked)
+    training.run_tuning(items, args.model).show(truncate=False)
 
 
 @commands.add("score", _OPEN_ITEMS, MODEL, OUTPUT, SHOW)

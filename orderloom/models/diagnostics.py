@@ -17,7 +17,7 @@ from orderloom.models.inputs import (
     has_label,
 )
 from orderloom.operators.distributions import with_running_totals
-from orderloom.runtime.workspace import small_frame
+from orderloom.runtime.workspace import checkpointed, small_frame
 
 # The numeric inputs that an open item has as fields; the others are derived or seasonal.
 DRIFT_NUMERIC_INPUTS = (
@@ -93,7 +93,8 @@ def input_drift(
     """
     totals = [F.sum("old").alias("history_values"), F.sum("new").alias("open_values")]
 
-    values = _histograms(history, open_items, categorical)
+    counted = _histograms(history, open_items, categorical, numeric)
+    values = counted.where("text IS NOT NULL")
     gap = F.abs(F.try_divide("old", "history_values") - F.try_divide("new", "open_values"))
     half_sum = F.sum(gap) / 2
     variation = (
@@ -102,10 +103,10 @@ def input_drift(
         .agg(F.when(half_sum > 1, 1.0).otherwise(half_sum).alias("distance"))
     )
 
-    numbers = _histograms(history, open_items, numeric)
+    numbers = counted.where("number IS NOT NULL")
     gap = F.abs(F.try_divide("old_so_far", "old_in_all") - F.try_divide("new_so_far", "new_in_all"))
     kolmogorov = (
-        with_running_totals(numbers, ["input_name"], "input_value", ["old", "new"])
+        with_running_totals(numbers, ["input_name"], "number", ["old", "new"])
         .groupBy("input_name")
         .agg(*totals, F.max(gap).alias("distance"))
     )
@@ -117,15 +118,18 @@ def input_drift(
     )
 
 
-def _histograms(history: DataFrame, open_items: DataFrame, names: Sequence[str]) -> DataFrame:
-    """How many ``old`` and ``new`` items have each non-null value of each input."""
-    both = history.select(*names, F.lit(False).alias("is_new")).unionByName(
-        open_items.select(*names, F.lit(True).alias("is_new"))
-    )
-    return (
-        stack_inputs(both, names, "is_new")
-        .where("input_value IS NOT NULL")
-        .groupBy("input_name", "input_value")
+def _histograms(
+    history: DataFrame, open_items: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
+) -> DataFrame:
+    """How many ``old`` and ``new`` items have each ``text`` or ``number``, from one scan each."""
+    texts = (F.struct(F.lit(name), name, F.lit(None)) for name in categorical)
+    numbers = (F.struct(F.lit(name), F.lit(None), name) for name in numeric)
+    kind = "struct<input_name: string, text: string, number: double>"
+    values = F.inline(F.array(*(value.cast(kind) for value in (*texts, *numbers))))
+    return checkpointed(
+        history.select(values, F.lit(False).alias("is_new"))
+        .union(open_items.select(values, F.lit(True)))
+        .groupBy("input_name", "text", "number")
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
     )
 

@@ -13,15 +13,11 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.errors import TrainingError
 from orderloom.functions.conditions import any_of
 from orderloom.models.inputs import AFTER_DELIVERY, CATEGORICAL_INPUTS, InputSet
 from orderloom.runtime.scaling import broadcast_if_small
 from orderloom.runtime.workspace import checkpointed
 
-# Every task holds a fitted encoder, and a forest keeps statistics for each of its slots.
-MAX_VOCABULARY = 100_000
-
 
 class Encoder:
     """The fitted stages that add a ``features`` vector to rows with the model's inputs."""
@@ -35,9 +31,8 @@ class Encoder:
         self.inputs = InputSet("fitted", numeric, categorical)
 
     @classmethod
-    def fit(cls, rows: DataFrame, inputs: InputSet) -> Encoder:
-        """Learn the vocabulary from the rows, after checking that its size is manageable."""
-        _require_manageable_vocabulary(rows, inputs.categorical)
+    def fit(cls, rows: DataFrame, inputs: InputSet, spare_slots: bool = True) -> Encoder:
+        """Learn the vocabulary from the rows. Without spare slots, other values set no slot."""
         keys, slots, blocks = (
             [f"{name}_{suffix}" for name in inputs.categorical]
             for suffix in ("key", "slot", "block")
@@ -47,7 +42,7 @@ class Encoder:
         stages = [
             SQLTransformer(statement=f"SELECT *, {spelled} FROM __THIS__"),
             StringIndexer(inputCols=keys, outputCols=slots, handleInvalid="keep"),
-            OneHotEncoder(inputCols=slots, outputCols=blocks, dropLast=False),
+            OneHotEncoder(inputCols=slots, outputCols=blocks, dropLast=not spare_slots),
             VectorAssembler(
                 inputCols=[*inputs.numeric, *blocks], outputCol="features", handleInvalid="keep"
             ),
@@ -132,14 +127,3 @@ def vector_listing(rows: DataFrame, inputs: InputSet = AFTER_DELIVERY) -> DataFr
         F.array_remove(F.array(*slots), -1).alias("slot_indexes"),
         F.array_remove(F.array(*values), 0.0).alias("slot_values"),
     )
-
-
-def _require_manageable_vocabulary(rows: DataFrame, names: Sequence[str]) -> None:
-    values = stack_inputs(rows, names).distinct().count()
-    if not values:
-        raise TrainingError("No item has a label and all inputs; there is nothing to learn from.")
-    if values > MAX_VOCABULARY:
-        raise TrainingError(
-            f"The categorical inputs take {values} values, more than the {MAX_VOCABULARY} that can "
-            "be encoded one-hot; one of them probably holds ids or free text."
-        )

@@ -7,6 +7,7 @@ inputs add up exactly to the item's late probability minus the forest's base rat
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -15,20 +16,31 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.models.forest import LateRiskModel
-from orderloom.runtime.workspace import new_folder, small_frame
+from orderloom.runtime.scaling import evaluated_once
+from orderloom.runtime.workspace import new_folder
 
 
 def contributions(model: LateRiskModel, items: DataFrame) -> DataFrame:
-    """Each scorable item's id, ``late_probability``, ``base_rate`` and every ``<input>_credit``."""
-    encoded = model.encoder.transform(items.where(model.encoder.inputs.is_scorable))
-    routed = model.forest.transform(encoded, {model.forest.leafCol: "leaves"})
-    reached = routed.select(
-        "order_item_id", F.posexplode(vector_to_array(F.col("leaves"))).alias("tree", "leaf")
+    """Add ``late_probability``, ``base_rate`` and every ``<input>_credit``; null if not scorable.
+
+    The figures of an item's leaves are added up within its row, so nothing is shuffled.
+    """
+    inputs = model.encoder.inputs
+    names = ["late_probability", "base_rate", *(f"{name}_credit" for name in inputs.columns)]
+    # One entry per leaf: a constant no larger than the forest, which every task holds already.
+    by_tree = _leaf_credits(items.sparkSession, model)
+    table = F.from_json(F.lit(json.dumps(by_tree)), "array<array<array<double>>>")
+    leaves = vector_to_array(F.col("leaves")).cast("array<int>")
+    sums = F.aggregate(
+        F.zip_with(table, leaves, lambda of_tree, leaf: of_tree[leaf]),
+        F.lit([0.0] * len(names)),
+        lambda so_far, figures: F.zip_with(so_far, figures, lambda a, b: a + b),
     )
-    # One row per leaf: no larger than the forest, which every task holds already.
-    leaves = _leaf_credits(items.sparkSession, model)
-    credited = reached.join(F.broadcast(leaves), ["tree", "leaf"]).groupBy("order_item_id")
-    return credited.agg(*(F.avg(name).alias(name) for name in leaves.columns[2:]))
+    encoded = model.encoder.transform(items)
+    routed = model.forest.transform(encoded, {model.forest.leafCol: "leaves"})
+    summed = routed.select(*items.columns, F.when(inputs.is_scorable, sums).alias("sums"))
+    means = {name: F.col("sums")[place] / len(by_tree) for place, name in enumerate(names)}
+    return evaluated_once(summed).withColumns(means).drop("sums")
 
 
 def top_reasons(model: LateRiskModel, items: DataFrame, reasons: int = 3) -> DataFrame:
@@ -48,9 +60,7 @@ def top_reasons(model: LateRiskModel, items: DataFrame, reasons: int = 3) -> Dat
     ]
     strongest = F.slice(F.sort_array(F.array(*candidates), asc=False), 1, reasons)
     raising = F.filter(strongest, lambda reason: reason["risk_added"] > 0)
-    explained = items.select("order_item_id", *names).join(
-        contributions(model, items), "order_item_id", "left"
-    )
+    explained = contributions(model, items.select("order_item_id", *names))
     return explained.select("*", F.posexplode_outer(raising).alias("at", "reason")).select(
         "order_item_id",
         "late_probability",
@@ -62,17 +72,16 @@ def top_reasons(model: LateRiskModel, items: DataFrame, reasons: int = 3) -> Dat
     )
 
 
-def _leaf_credits(spark: SparkSession, model: LateRiskModel) -> DataFrame:
+def _leaf_credits(spark: SparkSession, model: LateRiskModel) -> list[list[list[float]]]:
     """Per tree and leaf: its late rate, that of the root, and what each input made of the gap."""
     names, slot_inputs = model.encoder.inputs.columns, model.encoder.slot_inputs()
-    rows = [
-        (tree, float(number), rate, nodes[0].late_rate, *(credits.get(name, 0.0) for name in names))
-        for tree, nodes in _trees(spark, model).items()
-        for number, (rate, credits) in enumerate(_leaves(nodes, slot_inputs, nodes[0], {}))
+    return [
+        [
+            [rate, nodes[0].late_rate, *(credits.get(name, 0) for name in names)]
+            for rate, credits in _leaves(nodes, slot_inputs, nodes[0], {})
+        ]
+        for _, nodes in sorted(_trees(spark, model).items())
     ]
-    figures = ["late_probability", "base_rate", *(f"{name}_credit" for name in names)]
-    schema = ", ".join(["tree int", "leaf double", *(f"{name} double" for name in figures)])
-    return small_frame(spark, rows, schema)
 
 
 def _trees(spark: SparkSession, model: LateRiskModel) -> dict[int, dict[int, Row]]:

@@ -1,26 +1,24 @@
-"""Readable, penalised linear models over one-hot inputs.
+"""Readable, penalised linear models over one-hot inputs, fitted by ``pyspark.ml``.
 
-Rare categories make these problems ill-conditioned, so gradient methods need very many passes over
-the items. Here Spark aggregates the normal equations instead: least squares takes one such pass
-and logistic regression one per Newton step. The equations have a row per category value, however
-many items there are.
+A *level* is a value of a categorical input. Its weight is read off by scoring a row that has only
+this value, so the levels stay in a table however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import TrainingError
 from orderloom.functions.conditions import all_present
-from orderloom.models.encoding import MAX_VOCABULARY, stack_inputs
-from orderloom.models.equations import INTERCEPT, MAX_LOCAL_ENTRIES, Design
+from orderloom.models.encoding import Encoder, stack_inputs
 from orderloom.models.inputs import InputSet, examples
-from orderloom.runtime.workspace import checkpointed, small_frame
+from orderloom.runtime.workspace import checkpointed, new_folder, small_frame
 
 LOGISTIC_INPUTS = InputSet(
     "logistic",
@@ -28,10 +26,8 @@ LOGISTIC_INPUTS = InputSet(
 )
 DELAY_FACTORS = ("shipping_mode", "category_name", "order_country", "order_city")
 
-_MAX_NEWTON_STEPS = 50
-
-# Newton's error falls with the square of its step: this leaves about 0.01% in an odds ratio.
-_LAST_NEWTON_STEP = 0.01
+# A rare level hardly moves the loss, so the loss must settle far beyond the usual six digits.
+_SOLVING = {"tol": 1e-13, "maxIter": 10_000}
 
 
 def odds_ratios(
@@ -55,83 +51,65 @@ def odds_ratios(
 
     def standardised(name: str) -> Column:
         centre, scale = moments[name]
-        return ((F.col(name) - centre) / scale if scale else F.lit(0.0)).alias(name)
+        return (F.col(name) - centre) / scale if scale else F.lit(0.0)
 
-    levels = _levels(training, inputs.categorical, weight=F.lit(1))
-    numeric = [INTERCEPT, *inputs.numeric]
-    scaled = training.select("label", *map(standardised, inputs.numeric), *inputs.categorical)
-    rows = checkpointed(_with_slots(scaled, inputs.categorical, levels, len(numeric)))
-    design = Design(rows, numeric, inputs.categorical, len(numeric) + len(levels))
+    scaled = training.withColumns({name: standardised(name) for name in inputs.numeric})
+    levels = _levels(training.withColumn("items", F.lit(1)), inputs.categorical, "items")
+    levels = levels.withColumns(dict.fromkeys(inputs.numeric, F.lit(0.0)))
+    encoder = Encoder.fit(levels, inputs, spare_slots=False)
+    learner = LogisticRegression(regParam=2 * penalty, standardization=False, **_SOLVING)
+    model = _fitted(learner, encoder.transform(scaled))
 
-    ridge = np.full(design.size, 2 * penalty * moments.item_count)
-    ridge[0] = 0
-    ratios = np.exp(_newton(design, ridge)).tolist()
-    terms = [(name, None, moments.item_count) for name in numeric] + levels
-    return small_frame(spark, [(*term, ratio) for term, ratio in zip(terms, ratios)], schema)
+    weight = vector_to_array(F.col("rawPrediction"))[1] - model.intercept
+    scored = model.transform(encoder.transform(levels))
+    terms = zip(("intercept", *inputs.numeric), (model.intercept, *model.coefficients.toArray()))
+    numeric = [(name, None, moments.item_count, float(own)) for name, own in terms]
+    of_levels = scored.select("input_name", "input_value", "items", weight)
+    weights = small_frame(spark, numeric, schema).union(of_levels)
+    return weights.withColumn("odds_ratio", F.exp("odds_ratio"))
 
 
 def delay_effects(
-    items: DataFrame,
-    factors: Sequence[str] = DELAY_FACTORS,
-    penalty: float = 0.001,
-    max_local_entries: int = MAX_LOCAL_ENTRIES,
+    items: DataFrame, factors: Sequence[str] = DELAY_FACTORS, penalty: float = 0.001
 ) -> DataFrame:
     """The days of delay that go with each value of each factor, all others being equal.
 
     An item's delay is modelled as the overall mean plus one effect per factor. The effects minimise
     the mean squared error plus ``penalty`` times their summed squares.
+
+    Items that agree in all factors enter as one weighted row. The penalty enters as one more row
+    per level that asks for an effect of zero. That is the same objective, but Spark's scaling of
+    the inputs then evens out rare and common levels, and the fit takes far fewer passes.
     """
-    spark = items.sparkSession
-    schema = (
-        "factor_name string, factor_value string, items bigint, "
-        "avg_delay double, effect_days double"
-    )
     timed = items.where(all_present(["shipping_delay", *factors])).groupBy(*factors)
     cells = checkpointed(
         timed.agg(F.count("*").alias("items"), F.sum("shipping_delay").alias("days"))
     )
-    levels = _levels(cells, factors, weight=F.col("items"))
-    if not levels:
-        return small_frame(spark, [], schema)
-
-    design = Design(_with_slots(cells, factors, levels), [], factors, len(levels))
-    equations = design.equations("items", "days", max_local_entries=max_local_entries)
-    counts, days = equations.diagonal, equations.right_side
-    item_count = counts.sum() / len(factors)
-    surplus_days = days - counts * days.sum() / counts.sum()
-    effects = equations.solve(surplus_days, np.full(design.size, penalty * item_count))
-    figures = zip(levels, (days / counts).tolist(), effects.tolist(), strict=True)
-    return small_frame(spark, [(*level, *rest) for level, *rest in figures], schema)
-
-
-def _newton(design: Design, ridge: np.ndarray) -> np.ndarray:
-    """Minimise the penalised log loss; a step that overshoots is halved."""
-    accepted, lowest, step = np.zeros(design.size), np.inf, np.zeros(design.size)
-    for _ in range(_MAX_NEWTON_STEPS):
-        weights = accepted + step
-        scored = _with_log_loss(design.rows.withColumn("log_odds", design.linear_score(weights)))
-        equations = replace(design, rows=scored).equations("curvature", "residual", "loss")
-        objective = equations.loss + ridge @ weights**2 / 2
-        if objective > lowest:
-            step /= 2
-            continue
-        accepted, lowest = weights, objective
-        step = equations.solve(equations.right_side - ridge * weights, ridge)
-        if np.abs(step).max() < _LAST_NEWTON_STEP:
-            return weights + step
-    raise TrainingError(f"The logistic model did not settle in {_MAX_NEWTON_STEPS} steps.")
-
-
-def _with_log_loss(scored: DataFrame) -> DataFrame:
-    """From ``log_odds`` and ``label``: each row's ``loss`` and what its two derivatives need."""
-    log_odds, label, chance = F.col("log_odds"), F.col("label"), F.col("chance")
-    softplus = F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(log_odds, F.lit(0))
-    return scored.withColumn("chance", 1 / (1 + F.exp(-log_odds))).select(
-        "*",
-        (softplus - label * log_odds).alias("loss"),
-        (label - chance).alias("residual"),
-        (chance * (1 - chance)).alias("curvature"),
-    )
+    levels = _levels(cells, factors, "items", "days")
+    mean = F.col("days") / F.col("items")
+    columns = ["factor_name", "factor_value", "items", "avg_delay", "effect_days"]
+    overall = cells.agg(F.sum("items"), F.sum("days"), F.min(mean) < F.max(mean))
+    item_count, days, varies = overall.first()
+    if not varies:
+        return levels.select("input_name", "input_value", "items", mean, F.lit(0.0)).toDF(*columns)
+
+    observed = cells.select(*factors, mean - days / item_count, "items")
+    penalties = levels.select(*factors, F.lit(0.0), F.lit(penalty * item_count))
+    rows = observed.union(penalties).toDF(*factors, "label", "weight")
+    encoder = Encoder.fit(levels, InputSet("delay", (), tuple(factors)), spare_slots=False)
+    learner = LinearRegression(weightCol="weight", fitIntercept=False, solver="l-bfgs", **_SOLVING)
+    scored = _fitted(learner, encoder.transform(rows)).transform(encoder.transform(levels))
+    return scored.select("input_name", "input_value", "items", mean, "prediction").toDF(*columns)
+
+
+def _fitted(learner: LogisticRegression | LinearRegression, encoded: DataFrame):
+    """The converged model, without the training summary that would tie it to the session."""
+    model = learner.fit(encoded)
+    if model.summary.totalIterations >= learner.getMaxIter():
+        raise TrainingError(f"The linear model did not settle in {learner.getMaxIter()} passes.")
+    folder = new_folder(encoded.sparkSession, "linear-model")
+    model.save(folder)
+    return type(model).load(folder)
 
 
 def _centre_and_scale(name: str) -> Column:
@@ -139,26 +117,9 @@ def _centre_and_scale(name: str) -> Column:
     return F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
 
 
-def _levels(rows: DataFrame, factors: Sequence[str], weight: Column) -> list[Row]:
-    """Factor, value and number of items of every level, in the order of their slots."""
-    weighted = stack_inputs(rows.select(*factors, weight.alias("items")), factors, "items")
-    counted = weighted.groupBy("input_name", "input_value").sum("items")
-    levels = counted.limit(MAX_VOCABULARY + 1).collect()
-    if len(levels) > MAX_VOCABULARY:
-        raise TrainingError(f"{', '.join(factors)} take more than {MAX_VOCABULARY} values in all.")
-    return sorted(levels, key=lambda level: (factors.index(level.input_name), level.input_value))
-
-
-def _with_slots(
-    rows: DataFrame, factors: Sequence[str], levels: Sequence[Row], first_slot: int = 0
-) -> DataFrame:
-    """Replace each factor's text by its slot. ``_levels`` has checked the size of the lookups."""
-    for factor in factors:
-        slots = [
-            (level.input_value, slot)
-            for slot, level in enumerate(levels, start=first_slot)
-            if level.input_name == factor
-        ]
-        lookup = F.broadcast(small_frame(rows.sparkSession, slots, f"{factor} string, slot int"))
-        rows = rows.join(lookup, factor).drop(factor).withColumnRenamed("slot", factor)
-    return rows
+def _levels(rows: DataFrame, factors: Sequence[str], *summed: str) -> DataFrame:
+    """One row per level with its sums. It has its value under its own factor, and else nulls."""
+    grouped = stack_inputs(rows, factors, *summed).groupBy("input_name", "input_value")
+    levels = checkpointed(grouped.agg(*(F.sum(name).alias(name) for name in summed)))
+    own = {name: F.when(F.col("input_name") == name, F.col("input_value")) for name in factors}
+    return levels.withColumns(own)

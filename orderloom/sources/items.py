@@ -10,6 +10,8 @@ from orderloom.schema import FEATURES, ITEM_FIELDS, OUTCOME_FIELDS
 from orderloom.sources.parquet import read_parquet
 from orderloom.sources.stages import read_stage
 
+_KNOWN_BEFORE_SHIPMENT = tuple(name for name in ITEM_FIELDS if name not in OUTCOME_FIELDS)
+
 
 def read_items(spark: SparkSession, location: str, *, unmarked: bool = False) -> DataFrame:
     """Items with all features, from an item store, a feature store or a feature folder.
@@ -17,13 +19,23 @@ def read_items(spark: SparkSession, location: str, *, unmarked: bool = False) ->
     Rows that went through cleaning have no id but are distinct, so a hash of their fields stands
     in as ``order_item_id`` for breaking ties and drawing samples.
     """
-    items = with_features(read_stage(spark, location, FEATURES, unmarked=unmarked))
-    if "order_item_id" in items.columns:
-        return items
-    return items.withColumn("order_item_id", F.xxhash64(*ITEM_FIELDS))
+    return _identified(read_stage(spark, location, FEATURES, unmarked=unmarked), ITEM_FIELDS)
+
+
+def read_training_items(spark: SparkSession, location: str, *, unmarked: bool = False) -> DataFrame:
+    """The same, but no stand-in id, and so no split, depends on how the delivery turned out."""
+    stored = read_stage(spark, location, FEATURES, unmarked=unmarked)
+    return _identified(stored, _KNOWN_BEFORE_SHIPMENT)
 
 
 def read_open_items(spark: SparkSession, location: str) -> DataFrame:
     """Items not shipped yet, from Parquet, with the features that are already known."""
-    known = [name for name in ITEM_FIELDS if name not in OUTCOME_FIELDS]
-    return with_partial_features(read_parquet(spark, location, required=["order_item_id", *known]))
+    required = ["order_item_id", *_KNOWN_BEFORE_SHIPMENT]
+    return with_partial_features(read_parquet(spark, location, required=required))
+
+
+def _identified(stored: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    items = with_features(stored)
+    if "order_item_id" in items.columns:
+        return items
+    return items.withColumn("order_item_id", F.xxhash64(*by))

@@ -55,31 +55,27 @@ def start_retraining(
     every: str | None = None,
     *,
     settings: ForestSettings = STANDARD_FOREST,
-    min_growth: float = 0.1,
 ) -> StreamingQuery:
     """Keep the best pre-shipment model so far in ``<output>/model``, and publish every contest.
 
-    Labelled items are collected in ``<output>/examples``. Whenever the training side has grown by
-    ``min_growth`` since the last contest, a challenger is trained on it; so the cost of all
-    training stays in proportion to the data. The challenger replaces the serving model only if it
-    has the greater area under the ROC curve on the same held-out items. An item is held out by its
-    id, so no model has ever been trained on those.
+    Labelled items are collected in ``<output>/examples``. After every batch that adds some, a
+    challenger is trained on the training side of all so far. It replaces the serving model only if
+    it has the greater area under the ROC curve on the same held-out items. An item is held out by
+    its id, so no model has ever been trained on those.
     """
     spark = items.sparkSession
 
     def retrain(arrived: DataFrame, batch_id: int) -> None:
         if sinks.is_published(spark, output, batch_id):
             return
-        sinks.append(arrived, f"{output}/examples", batch_id)
+        added = sinks.append(arrived, f"{output}/examples", batch_id)
         report = sinks.report_table(spark, output)
         contests = report.read() if report.exists() else small_frame(spark, [], _CONTEST)
 
         # If the job stopped between promoting and publishing, the model's note has the outcome.
         contest = versions.latest(spark, f"{output}/model").note.get("contest")
         if not contest or contest[0] != batch_id:
-            (trained_on,) = contests.agg(F.max("train_items")).first()
-            needed = (trained_on or 0) * (1 + min_growth)
-            contest = _hold_contest(spark, output, batch_id, needed, settings)
+            contest = None if added.isEmpty() else _hold_contest(spark, output, batch_id, settings)
         held = small_frame(spark, [contest] if contest else [], _CONTEST)
         sinks.publish(contests.union(held), output, batch_id)
 
@@ -88,14 +84,14 @@ def start_retraining(
 
 
 def _hold_contest(
-    spark: SparkSession, output: str, batch_id: int, needed: float, settings: ForestSettings
+    spark: SparkSession, output: str, batch_id: int, settings: ForestSettings
 ) -> list | None:
-    """Train a challenger and promote it if it wins; nothing while there are too few examples."""
+    """Train a challenger and promote it if it wins; nothing while all examples are held out."""
     model_folder = f"{output}/model"
     history = read_batches(spark, f"{output}/examples")
     sides = history.agg(F.count_if(~F.col("is_test")), F.count_if("is_test"))
     train_items, test_items = sides.first()
-    if train_items <= needed:
+    if not train_items:
         return None
 
     held_out = history.where("is_test")

@@ -3,12 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.models import linear
-from orderloom.operators.features import with_features
 from orderloom.queries import models
 from orderloom.queries.common_sql import ITEMS
-from tests.support import frame, item, run_sql, write_tables
+from tests.support import item, run_sql, write_tables
 
 
 def complete_items(tables, columns):
@@ -78,14 +78,13 @@ def test_delay_effects(spark, tables):
         assert (count, mean) == (len(own), pytest.approx(own.mean()))
 
 
-def test_equations_too_large_to_fetch_are_solved_in_spark(spark):
-    rows = [
-        item(n, real_shipping_days=n * n % 7, order_city=f"City {n % 3}", shipping_mode=f"{n % 2}")
-        for n in range(25)
-    ]
-    items = with_features(frame(spark, "order_items", rows))
-    local, in_spark = (
-        {row[:2]: row.effect_days for row in linear.delay_effects(items, **limit).collect()}
-        for limit in ({}, {"max_local_entries": 5})
+def test_delay_effects_have_no_limit_on_the_number_of_levels(spark):
+    cities = spark.range(120_000).select(
+        F.col("id").cast("string").alias("order_city"),
+        (F.col("id") % 2).cast("string").alias("shipping_mode"),
+        (F.col("id") % 2 * 2).alias("shipping_delay"),
     )
-    assert in_spark == pytest.approx(local, abs=1e-8)
+    effects = linear.delay_effects(cities, ["shipping_mode", "order_city"])
+    assert effects.count() == 120_002
+    slow = effects.where("factor_name = 'shipping_mode' AND factor_value = '1'").first()
+    assert slow.effect_days == pytest.approx(0.5 / (0.501 + 1 / 120_000), abs=1e-5)

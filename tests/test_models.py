@@ -18,6 +18,7 @@ from orderloom.queries import model_inputs, models, streams
 from orderloom.queries.common_sql import ITEMS
 from orderloom.queries.model_inputs_sql import ELIGIBLE
 from orderloom.runtime import scaling, versions
+from orderloom.schema import IDS
 from orderloom.sources.batches import read_batches
 from orderloom.sources.items import read_items, read_open_items
 from orderloom.sources.stages import write_and_count
@@ -31,6 +32,7 @@ from tests.support import (
     frame,
     item,
     json_rows,
+    plan_of,
     run_sql,
     table_rows,
     write_tables,
@@ -287,7 +289,9 @@ def test_backtest_of_a_single_year_has_no_rows(spark, tmp_path):
 
 def test_credits_add_up_to_the_score(small_model, waiting):
     scores = small_model.score(waiting).where("is_scored").toPandas().set_index("order_item_id")
-    credits = explanation.contributions(small_model, waiting).toPandas().set_index("order_item_id")
+    credited = explanation.contributions(small_model, waiting)
+    assert "Exchange" not in plan_of(explanation.top_reasons(small_model, waiting))
+    credits = credited.where("base_rate IS NOT NULL").toPandas().set_index("order_item_id")
     explained = credits.base_rate + credits.filter(like="_credit").sum(axis=1)
     assert explained.to_dict() == pytest.approx(scores.late_probability.to_dict())
 
@@ -316,17 +320,37 @@ def test_every_open_item_gets_its_strongest_reasons(spark, small_tables):
         assert rows.risk_added.is_monotonic_decreasing and (rows.risk_added > 0).all()
 
 
-def test_training_fails_clearly_without_examples(spark, empty_tables, tmp_path):
+def test_only_a_job_that_must_save_a_model_fails_without_examples(spark, empty_tables, tmp_path):
+    folders = {"metrics_folder": f"{tmp_path}/metrics", "model_folder": f"{tmp_path}/model"}
     with pytest.raises(TrainingError, match="nothing to learn from"):
-        models.train_late_risk_model(spark, empty_tables)
+        training.run_training(spark, table_location(empty_tables, "order_items"), **folders)
+    with pytest.raises(TrainingError, match="nothing to learn from"):
+        models.score_open_items(spark, empty_tables)
     with pytest.raises(MissingInputError, match="No model"):
-        LateRiskModel.load(spark, str(tmp_path))
+        LateRiskModel.load(spark, folders["model_folder"])
+
+
+@pytest.mark.parametrize("items", [[], [item(1, late_delivery_risk=2), item(2, payment_type=None)]])
+def test_results_without_eligible_items(spark, tmp_path, items):
+    tables = write_tables(tmp_path, order_items=items)
+    assert models.late_risk_metrics(spark, tables).collect() == [(0, 0, 0, None, None)]
+    assert models.train_late_risk_model(spark, tables).collect() == []
+    assert models.preshipment_late_risk(spark, tables).collect() == []
+    assert models.model_errors_by_segment(spark, tables).collect() == []
+
 
+def test_outcomes_do_not_move_the_split_of_a_feature_folder(spark, tmp_path):
+    def held_out(days, status):
+        outcome = {"real_shipping_days": days, "delivery_status": status}
+        rows = [item(order_item_total=n, late_delivery_risk=n % 2, **outcome) for n in range(60)]
+        folder = f"{tmp_path}/{days}"
+        write_and_count(with_features(frame(spark, "order_items", rows)).drop(*IDS), folder)
+        holdout = training.run_training(
+            spark, folder, metrics_folder=f"{folder}m", inputs=PRE_SHIPMENT, settings=SMALL_FOREST
+        )
+        return sorted(holdout.tested.select("order_item_total", "late_probability").collect())
 
-def test_an_oversized_vocabulary_is_refused(spark, small_tables, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_VOCABULARY", 20)
-    with pytest.raises(TrainingError, match="one-hot"):
-        models.train_late_risk_model(spark, small_tables)
+    assert held_out(5, "Arrived late") == held_out(1, "Arrived early") != []
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
@@ -379,7 +403,7 @@ def test_retraining_promotes_only_better_models(spark, small_tables):
     assert all(row.is_promoted == (row.challenger_auc > row.champion_auc) for row in later)
 
 
-def test_retraining_survives_a_stop_and_waits_for_enough_new_items(spark, tmp_path):
+def test_retraining_survives_a_stop_and_skips_only_batches_without_labels(spark, tmp_path):
     def labelled(number):
         """The first batch teaches nothing, the second the rule, and the third has no labels."""
         label = [0, number % 2, 2][number % 3]
