@@ -28,6 +28,3 @@ FEATURE_RULES = {
     "shipping_efficiency": "try_divide(real_shipping_days, scheduled_shipping_days)",
     "is_loss_order": "if(benefit_per_order < 0, 1, 0)",
 }
-
-# The order's month as the number yyyyMM, 0 without a date: the unit in which tables are rewritten.
-ORDER_PERIOD = "coalesce(year(order_date) * 100 + month(order_date), 0)"

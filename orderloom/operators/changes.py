@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import is_complete
-from orderloom.runtime.scaling import fits_broadcast
+from orderloom.operators.distributions import with_running_totals
+from orderloom.runtime.scaling import BYTES_PER_KEY, broadcast_if_small, fits_broadcast
+from orderloom.runtime.workspace import checkpointed
 from orderloom.schema import IDS, ITEM_FIELDS
 
 STATE_COLUMNS = (*IDS, *ITEM_FIELDS)
 STAMP_COLUMNS = ("last_changed_at", "last_change_id", "is_deleted")
 
-# What one id takes in the hash table of a broadcast.
-_BYTES_PER_ID = 32
-
 
 def invalid(changes: DataFrame) -> DataFrame:
     """The changes that would leave an item without a critical field."""
@@ -49,11 +48,12 @@ def changed_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def latest(versions: DataFrame) -> DataFrame:
+def latest(versions: DataFrame, *per: str) -> DataFrame:
     """The winning version of each item. Every task picks its own winners before the shuffle."""
-    version = F.struct(*(name for name in versions.columns if name != "order_item_id"))
+    keys = ["order_item_id", *per]
+    version = F.struct(*(name for name in versions.columns if name not in keys))
     winner = F.max_by(version, F.struct("last_changed_at", "last_change_id")).alias("winner")
-    return versions.groupBy("order_item_id").agg(winner).select("order_item_id", "winner.*")
+    return versions.groupBy(*keys).agg(winner).select(*keys, "winner.*")
 
 
 def movements(stored: DataFrame, proposed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -77,6 +77,35 @@ def movements(stored: DataFrame, proposed: DataFrame, columns: Sequence[str]) ->
     return contests.where("winner.sign > 0").select("order_item_id", F.inline(both_sides))
 
 
+def history(items: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of each item but the deletions, numbered, with the period in which it held.
+
+    A state holds from its change, or from the beginning, until the item's next change. Of changes
+    made at the same moment only the last counts. An item's states are counted range by range and
+    joined to their successors, so even one that is changed without end fills no single task.
+    """
+    changed = checkpointed(latest(changed_versions(changes), "last_changed_at"))
+    ids = broadcast_if_small(changed.select("order_item_id").distinct())
+    first, only = (
+        unchanged_versions(items).join(ids, "order_item_id", how)
+        for how in ("left_semi", "left_anti")
+    )
+    counts = {"states": F.lit(1), "versions": (~F.col("is_deleted")).cast("int")}
+    states = first.unionByName(changed).withColumns(counts)
+    numbered = with_running_totals(states, ["order_item_id"], "last_changed_at", list(counts))
+    before = (F.col("states_so_far") - 1).alias("states_so_far")
+    ends = numbered.select("order_item_id", before, F.col("last_changed_at").alias("valid_to"))
+    periods = numbered.where("NOT is_deleted").join(ends, ends.columns[:2], "left")
+    return periods.unionByName(only, allowMissingColumns=True).select(
+        "order_item_id",
+        F.coalesce("versions_so_far", F.lit(1)).cast("int").alias("version_number"),
+        F.col("last_change_id").alias("change_id"),
+        F.col("last_changed_at").alias("valid_from"),
+        "valid_to",
+        *STATE_COLUMNS[1:],
+    )
+
+
 def _is_valid() -> Column:
     return F.col("is_deleted") | is_complete()
 
@@ -90,7 +119,7 @@ def _of_same_items(stored: DataFrame, proposed: DataFrame) -> DataFrame:
     ids = proposed.select("order_item_id")
     extent = ids.agg(F.count("*"), F.min("order_item_id"), F.max("order_item_id"))
     count, lowest, highest = extent.first()
-    fits = fits_broadcast(count * _BYTES_PER_ID)
+    fits = fits_broadcast(count * BYTES_PER_KEY)
     wanted = F.broadcast(ids) if fits else ids.distinct().hint("merge")
     in_range = stored.where(F.col("order_item_id").between(lowest, highest))
     return in_range.join(wanted, "order_item_id", "left_semi")

@@ -1,29 +1,31 @@
 """Tables that are kept up to date load by load instead of being rebuilt.
 
-All are divided by the month of the order, and a load rewrites only the months that it changes. See
+A load costs what it weighs: it is stored beside the table and touches none of its files. See
 ``SnapshotTable`` for why a stopped or repeated load does no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.derived import ORDER_PERIOD
 from orderloom.functions.money import from_cents
 from orderloom.operators import changes as feed
 from orderloom.operators import cleaning
 from orderloom.operators.features import with_features, with_partial_features
 from orderloom.operators.reports import MONTHLY_SALES
-from orderloom.runtime.scaling import is_small, run_together
+from orderloom.runtime.scaling import BYTES_PER_KEY, fits_broadcast
 from orderloom.runtime.workspace import checkpointed
-from orderloom.sources.parquet import write_parquet
+from orderloom.schema import ITEM_FIELDS
+from orderloom.sources.parquet import read_parquet, write_parquet
 from orderloom.sources.snapshots import SnapshotTable
 
+_BASE = 0
+
 
 def cut_into_loads(rows: DataFrame, arrived_at: str, loads: int) -> Iterator[tuple[str, DataFrame]]:
     """A backlog as named loads, oldest first, that cover equal spans of its arrival times."""
@@ -41,22 +43,59 @@ def cut_into_loads(rows: DataFrame, arrived_at: str, loads: int) -> Iterator[tup
         yield f"{start.isoformat()} to {(end or last).isoformat()}", rows.where(in_span)
 
 
+class LayeredTable:
+    """A base with one row per key, and a layer for each load since it was last compacted.
+
+    ``combine`` turns any rows into one per key. Readers apply it to the keys that layers touch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.layers = SnapshotTable(spark, folder, "layer")
+        self.key = key
+        self.combine = combine
+
+    def add(self, load_name: str, rows: DataFrame) -> None:
+        """Store rows with distinct keys as a new layer, or as the base if there is none."""
+        layer = max(self.layers.parts(), default=_BASE - 1) + 1
+        self.layers.commit(rows.withColumn("layer", F.lit(layer)), load_name, replacing=())
+
+    def read(self) -> DataFrame:
+        """The current rows. While the layers are small, the rest of the base is not shuffled."""
+        base, later = self.layers.read_apart({_BASE})
+        if not later.inputFiles():
+            return base.drop("layer")
+        touched = later.select(F.xxhash64(*self.key).alias("touched"))
+        if not fits_broadcast(touched.count() * BYTES_PER_KEY):
+            return self.combine(base.union(later).drop("layer"))
+        is_touched = F.xxhash64(*self.key) == F.col("touched")
+        contested, settled = (
+            base.join(F.broadcast(touched), is_touched, how) for how in ("left_semi", "left_anti")
+        )
+        return settled.drop("layer").unionByName(self.combine(contested.union(later).drop("layer")))
+
+    def compact(self) -> None:
+        """Fold the layers into a new base, which changes no row and makes reading cheaper."""
+        if self.layers.parts() - {_BASE}:
+            self.layers.commit(self.read().withColumn("layer", F.lit(_BASE)), "compaction")
+
+
 class CleanTable:
     """Every distinct complete item of all export loads so far, with its number of copies."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = SnapshotTable(spark, folder, ORDER_PERIOD)
+        self.table = LayeredTable(spark, folder, ITEM_FIELDS, cleaning.merge_sightings)
 
     def merge(self, load_name: str, records: DataFrame) -> bool:
         """Insert the load's new items and update the known ones; false if it was merged before."""
-        if self.table.has_load(load_name):
+        if self.table.layers.has_load(load_name):
             return False
-        seen, months = cleaning.sightings(records), None
-        if self.table.exists():
-            seen = checkpointed(seen)
-            months = self.table.parts_of(seen)
-            seen = self.table.read(months).unionByName(seen)
-        self.table.commit(_by_month(cleaning.merge_sightings(seen)), load_name, replacing=months)
+        self.table.add(load_name, cleaning.merge_sightings(cleaning.sightings(records)))
         return True
 
     def read(self) -> DataFrame:
@@ -64,47 +103,25 @@ class CleanTable:
 
 
 class ItemStore:
-    """The item store under a feed of changes. Deletions are remembered in a part of their own."""
+    """The item store under a feed of changes. Deletions stay on as rows that readers skip."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.table = SnapshotTable(spark, f"{folder}/items", ORDER_PERIOD)
+        self.table = LayeredTable(spark, f"{folder}/items", ["order_item_id"], feed.latest)
         self.invalid_folder = f"{folder}/invalid_changes"
 
     def start_from(self, items: DataFrame) -> None:
         """Fill the store with the items, unless it was started before."""
-        if not self.table.exists():
-            self.table.commit(_by_month(feed.unchanged_versions(items)), "initial items")
+        if not self.table.layers.exists():
+            self.table.add("initial items", feed.unchanged_versions(items))
 
     def apply(self, load_name: str, changes: DataFrame) -> bool:
-        """Merge the valid changes and set the others aside; false if the load was applied before.
-
-        A scan of ids and dates finds the months in which the changed items lie. Only those months
-        and the ones that items move to are rewritten. If the ids of the changed items are few
-        enough to broadcast, the other rows of these months are copied without a shuffle.
-        """
-        if self.table.has_load(load_name):
+        """Add the valid changes and set the others aside; false if the load was applied before."""
+        if self.table.layers.has_load(load_name):
             return False
         set_aside = f"{self.invalid_folder}/load={quote(load_name, safe='')}"
-        proposed, _ = run_together(
-            self.spark,
-            [
-                lambda: checkpointed(feed.latest(feed.changed_versions(changes))),
-                lambda: write_parquet(feed.invalid(changes), set_aside),
-            ],
-        )
-        moved = checkpointed(feed.movements(self.table.read(), proposed, ["order_date"]))
-        months = self.table.parts_of(moved)
-        replaced = moved.where("sign > 0").select("order_item_id")
-        fits = is_small(replaced)
-        replaced = replaced.hint("broadcast" if fits else "merge")
-        kept = self.table.read(months).join(replaced, "order_item_id", "left_anti")
-        winners = proposed.join(replaced, "order_item_id", "left_semi")
-        if fits:
-            merged = kept.unionByName(_by_month(winners))
-        else:
-            merged = _by_month(kept.unionByName(winners))
-        self.table.commit(merged, load_name, replacing=months)
+        write_parquet(feed.invalid(changes), set_aside)
+        self.table.add(load_name, feed.latest(feed.changed_versions(changes)))
         return True
 
     def read(self) -> DataFrame:
@@ -172,7 +189,15 @@ class RestatedMonthlySales:
         )
 
 
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Bring each month together for writing; Spark splits large months and combines small ones."""
-    dated = rows.withColumn("period", F.expr(ORDER_PERIOD))
-    return dated.hint("rebalance", "period").drop("period")
+def write_history(items: DataFrame, changes: DataFrame, output: str) -> DataFrame:
+    """Replace the output with every version of each item and the period in which it held."""
+    return write_parquet(feed.history(items, changes), output)
+
+
+def items_as_of(spark: SparkSession, history: str, moment: datetime) -> DataFrame:
+    """The item store as it stood at a moment, from the stored history and without a shuffle."""
+    versions = read_parquet(spark, history, required=["valid_from", "valid_to"])
+    at = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= at)
+    goes_on = F.isnull("valid_to") | (F.col("valid_to") > at)
+    return versions.where(has_begun & goes_on).select(*feed.STATE_COLUMNS)

@@ -6,7 +6,13 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.incremental import CleanTable, ItemStore, RestatedMonthlySales, cut_into_loads
+from orderloom.plans.incremental import (
+    CleanTable,
+    ItemStore,
+    RestatedMonthlySales,
+    cut_into_loads,
+    write_history,
+)
 from orderloom.queries import _inputs
 from orderloom.runtime.workspace import new_folder
 from orderloom.sources.tables import read_table
@@ -36,6 +42,12 @@ def refresh_monthly_sales(spark: SparkSession, tables: str) -> DataFrame:
     return report.read()
 
 
+def item_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored version of each item, with the period in which it held."""
+    items, folder = read_table(spark, tables, "order_items"), new_folder(spark, "history")
+    return write_history(items, _inputs.changes(spark, tables), folder)
+
+
 def _at_least_once(
     loads: Iterable[tuple[str, DataFrame]], run: Callable[[str, DataFrame], bool]
 ) -> None:

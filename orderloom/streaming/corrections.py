@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators import changes as feed
 from orderloom.operators.features import with_features, with_partial_features
 from orderloom.operators.reports import DELIVERY_BY_MODE
-from orderloom.sources.batches import finished_batches
+from orderloom.runtime import files
+from orderloom.sources.parquet import append_parquet
 from orderloom.streaming import sinks
 
 _REPORT_FIELDS = (
@@ -17,6 +19,54 @@ _REPORT_FIELDS = (
     "real_shipping_days",
     "scheduled_shipping_days",
 )
+_VERSION_COLUMNS = ("order_item_id", *_REPORT_FIELDS, *feed.STAMP_COLUMNS)
+
+_ITEMS_PER_BUCKET = 1_000_000
+_MIN_BUCKETS = 24
+_ROOM_TO_GROW = 4
+
+
+class VersionIndex:
+    """The versions of all items, narrowed to what the report needs, in one folder per range of ids.
+
+    Files are only ever added. Each row names the batch that added it, and storing a version twice
+    does no harm, so a batch that runs again sees what it saw the first time.
+    """
+
+    def __init__(self, items: DataFrame, folder: str) -> None:
+        """Open the index, after filling it with the items if it is new."""
+        self.spark, self.folder = items.sparkSession, folder
+        unchanged = feed.unchanged_versions(items).select(*_VERSION_COLUMNS)
+        self.schema = unchanged.withColumn("batch_id", F.lit(0).cast("bigint")).schema
+        note = f"{folder}/_buckets.json"
+        if files.exists(self.spark, note):
+            self.layout = files.read_note(self.spark, note)
+            return
+        extent = items.agg(F.count("*"), F.min("order_item_id"), F.max("order_item_id"))
+        count, lowest, highest = extent.first()
+        buckets = max(_MIN_BUCKETS, count // _ITEMS_PER_BUCKET)
+        width = (highest - lowest) // buckets + 1 if count else _ITEMS_PER_BUCKET
+        self.layout = {"width": width, "buckets": _ROOM_TO_GROW * buckets}
+        self.add(unchanged, batch_id=-1)
+        files.write_note(self.spark, note, self.layout)
+
+    def add(self, versions: DataFrame, batch_id: int) -> None:
+        added_by = F.lit(batch_id).cast("bigint").alias("batch_id")
+        rows = versions.select(*_VERSION_COLUMNS, added_by, self._bucket())
+        append_parquet(rows.hint("rebalance", "bucket"), self.folder, "bucket")
+
+    def near(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The versions from before the batch, of only those buckets that the changes fall into."""
+        buckets = changes.select(self._bucket()).distinct().collect()
+        folders = (f"{self.folder}/bucket={bucket}" for (bucket,) in buckets)
+        filled = [folder for folder in folders if files.exists(self.spark, folder)]
+        stored = changes.sparkSession.read.schema(self.schema).parquet(*filled)
+        return stored.where(F.col("batch_id") < batch_id)
+
+    def _bucket(self) -> Column:
+        """The ranges wrap around, which bounds the number of folders whatever ids arrive."""
+        position = F.expr(f"order_item_id div {self.layout['width']}")
+        return F.pmod(position, F.lit(self.layout["buckets"])).alias("bucket")
 
 
 def start_delivery_report(
@@ -24,21 +74,19 @@ def start_delivery_report(
 ) -> StreamingQuery:
     """Keep the delivery report of the items current while changes move or delete them.
 
-    Each batch looks up the versions that its changes displace, logs both sides in
-    ``<output>/movements`` and adds the difference to the report. The items are tallied once, with
-    the first batch, and are never rewritten; they must stay as they are while the job exists.
+    The items are read only to start the job: into ``<output>/versions`` and, with the first batch,
+    into the report. Each batch looks up the versions that its changes displace, logs both sides in
+    ``<output>/movements`` and adds the difference to the report.
     """
-    log_folder = f"{output}/movements"
-    columns = ["order_item_id", *_REPORT_FIELDS, *feed.STAMP_COLUMNS]
+    index = VersionIndex(items, f"{output}/versions")
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = feed.unchanged_versions(items).select(*columns)
-        if earlier := finished_batches(spark, log_folder, before=batch_id):
-            stored = stored.union(spark.read.schema(stored.schema).parquet(*earlier))
-        moved = feed.movements(stored, feed.changed_versions(batch), _REPORT_FIELDS)
-        logged = sinks.append(moved, log_folder, batch_id).where("NOT is_deleted")
-        tallies = DELIVERY_BY_MODE.tally(with_partial_features(logged), weight="sign")
+        proposed = feed.changed_versions(batch)
+        moved = feed.movements(index.near(proposed, batch_id), proposed, _REPORT_FIELDS)
+        logged = sinks.append(moved, f"{output}/movements", batch_id)
+        index.add(logged.where("sign > 0"), batch_id)
+        counted = with_partial_features(logged.where("NOT is_deleted"))
+        tallies = DELIVERY_BY_MODE.tally(counted, weight="sign")
         if batch_id == 0:
             start = DELIVERY_BY_MODE.tally(with_features(items))
             tallies = DELIVERY_BY_MODE.merge(tallies.unionByName(start))

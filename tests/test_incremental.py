@@ -4,9 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from orderloom.plans import incremental
 from orderloom.plans.incremental import CleanTable, ItemStore, RestatedMonthlySales, cut_into_loads
 from orderloom.runtime import versions
-from tests.support import change, frame, item, record
+from tests.support import change, file_states, frame, item, record
 
 APRIL, MAY = datetime(2024, 4, 2), datetime(2024, 5, 2)
 
@@ -23,11 +24,11 @@ def test_loads_cover_every_row_once(spark):
     assert ids == [[0, 1], [2], [3, 4]]
 
 
-def test_clean_table_merges_each_load_once_into_its_own_months(spark, tmp_path, monkeypatch):
+def test_clean_table_merges_each_load_once_and_rewrites_nothing(spark, tmp_path, monkeypatch):
     table = CleanTable(spark, str(tmp_path))
     first = [record(1, APRIL), record(2, APRIL, order_date="1/1/2020 0:00")]
     table.merge("first", frame(spark, "raw_order_items", first))
-    before, untouched = sorted(table.read().collect()), table.table.read({202001}).inputFiles()
+    before, untouched = sorted(table.read().collect()), file_states(tmp_path)
 
     second = frame(spark, "raw_order_items", [record(3, MAY), record(4, MAY, order_status="HELD")])
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
@@ -42,11 +43,18 @@ def test_clean_table_merges_each_load_once_into_its_own_months(spark, tmp_path,
         ("PAID", 1, APRIL, APRIL),
         ("PAID", 2, APRIL, MAY),
     ]
-    assert table.table.read({202001}).inputFiles() == untouched
+    assert untouched.items() <= file_states(tmp_path).items()
+    assert table.table.layers.read({1}).count() == 2
+
+    layered = sorted(table.read().collect())
+    table.table.compact()
+    assert (table.table.layers.parts(), sorted(table.read().collect())) == ({0}, layered)
+    assert not table.merge("second", second)
 
 
 @pytest.mark.parametrize("order", [[0, 1], [1, 0, 1]])
-def test_item_store_does_not_depend_on_the_order_of_loads(spark, tmp_path, order):
+@pytest.mark.parametrize("compacts", [False, True])
+def test_item_store_does_not_depend_on_the_order_of_loads(spark, tmp_path, order, compacts):
     loads = [
         [
             change(1, 1, day=9, deleted=True),
@@ -65,18 +73,46 @@ def test_item_store_does_not_depend_on_the_order_of_loads(spark, tmp_path, order
     items = [item(1), item(2), item(3, order_date=APRIL), item(4, order_date=datetime(2020, 1, 1))]
     store = ItemStore(spark, str(tmp_path))
     store.start_from(frame(spark, "order_items", items))
-    untouched = store.table.read({202001}).inputFiles()
+    untouched = file_states(tmp_path)
 
     for turn, load in enumerate(order):
         assert store.apply(f"night: {turn}", frame(spark, "order_item_changes", loads[load]))
+        if compacts:
+            store.table.compact()
 
     winners = store.read().select("order_item_id", "last_change_id")
     assert sorted(winners.collect()) == [(2, 6), (3, 7), (4, None), (8, 9)]
     assert {row.change_id for row in store.invalid_changes().collect()} == {8}
-    assert store.table.read({202001}).inputFiles() == untouched
+    assert untouched.items() <= file_states(tmp_path).items()
     assert not store.apply("night: 0", frame(spark, "order_item_changes", loads[0]))
 
 
+def test_a_small_load_over_all_months_writes_only_itself(spark, tmp_path):
+    items = [item(n, order_date=datetime(2024, n % 12 + 1, 1)) for n in range(600)]
+    store = ItemStore(spark, str(tmp_path))
+    store.start_from(frame(spark, "order_items", items))
+    base = set(store.read().inputFiles())
+    store.apply("night", frame(spark, "order_item_changes", [change(n, n, 1) for n in range(12)]))
+    in_use = set(store.read().inputFiles())
+    assert base < in_use and spark.read.parquet(*in_use - base).count() == 12
+    assert store.read().count() == 600
+
+
+def test_items_as_of_a_moment(spark, tmp_path):
+    changes = [
+        change(2, 1, day=5, order_status="HELD"),
+        change(1, 1, day=5, order_status="overtaken"),
+        change(3, 1, day=7, deleted=True),
+        change(4, 1, day=9, order_status="BACK"),
+        change(5, 2, day=7, order_status="NEW"),
+    ]
+    feed = frame(spark, "order_item_changes", changes)
+    incremental.write_history(frame(spark, "order_items", [item(1)]), feed, str(tmp_path))
+    for day, statuses in {4: ["PAID"], 5: ["HELD"], 7: ["NEW"], 9: ["BACK", "NEW"]}.items():
+        then = incremental.items_as_of(spark, str(tmp_path), datetime(2024, 6, day))
+        assert sorted(row.order_status for row in then.collect()) == statuses
+
+
 def test_monthly_report_is_restated_only_where_it_changes(spark, tmp_path):
     items = frame(spark, "order_items", [item(1), item(2, order_date=datetime(2020, 1, 1))])
     report = RestatedMonthlySales(spark, str(tmp_path))

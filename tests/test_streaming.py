@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
@@ -22,7 +23,10 @@ from tests.stopping import run_with_a_stop
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    change,
     file_states,
+    frame,
+    item,
     record,
     table_rows,
     write_table,
@@ -90,6 +94,20 @@ def test_delivery_report(spark, awkward_tables, stopped_once):
     assert_matches_sql(report, awkward_tables, streams_sql.STREAM_DELIVERY_BY_MODE_SQL)
 
 
+def test_later_corrections_read_only_their_own_buckets(spark, tmp_path):
+    stored = frame(spark, "order_items", [item(number) for number in range(2400)])
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    unreadable = stored.repartition(2).where("assert_true(rand() > 1) IS NULL")
+    for number, given in enumerate([stored, unreadable]):
+        feed = [change(number, number, 1, deleted=True), change(9, 2399, 1, deleted=True)]
+        write_table(inbox / f"{number}.parquet", "order_item_changes", feed)
+        arrivals = read_inbox(spark, str(inbox), ddl(TABLES["order_item_changes"]))
+        corrections.start_delivery_report(arrivals, given, output).awaitTermination()
+    assert sinks.read_report(spark, output).first().total_orders == 2397
+    index = corrections.VersionIndex(unreadable, f"{output}/versions")
+    assert index.near(frame(spark, "order_item_changes", feed), batch_id=1).count() == 202
+
+
 def test_a_running_job_publishes_after_each_batch_and_keeps_large_state_on_disk(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
@@ -116,18 +134,18 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
     assert finished_batches(spark, str(tmp_path)) == [f"file:{tmp_path}/batch-0000000000"]
 
 
-@pytest.mark.parametrize("file_count", [1, 6])
-def test_a_backfill_takes_every_row_once_and_leaves_the_table_alone(spark, tmp_path, file_count):
+@pytest.mark.parametrize("file_count, name", [(1, "{}"), (6, "{}"), (2, "depot={}/part")])
+def test_a_backfill_resumes_and_takes_every_row_once(spark, tmp_path, file_count, name):
     table, output = tmp_path / "table", tmp_path / "output"
     for number in range(file_count):
-        write_table(table / f"{number}.parquet", "raw_order_items", [record()] * 20)
+        write_table(table / f"{name.format(number)}.parquet", "raw_order_items", [record()] * 20)
     before = file_states(table)
 
-    job = partial(exports.start_export_health, output=str(output))
+    job = Mock(wraps=partial(exports.start_export_health, output=str(output)))
     backfill(spark, str(table), ddl(TABLES["raw_order_items"]), job)
 
     assert sinks.read_report(spark, str(output)).first().records == 20 * file_count
-    assert versions.latest(spark, f"{output}/report").number == 3
+    assert versions.latest(spark, f"{output}/report").number == job.call_count == 3
     assert file_states(table) == before
 
 
