@@ -29,7 +29,6 @@ _ROUTES = Summary(
         "late_delivery_rate": Mean("late_delivery_risk"),
     },
 )
-_DESTINATIONS = Summary(["order_country"], {"country_late_rate": Mean("late_delivery_risk")})
 _BEST_CATEGORIES = Summary(
     keys=["category_name"],
     figures={"orders": Count(), "sales": Money("sales_per_customer")},
@@ -45,9 +44,10 @@ def segment_profitability(items: DataFrame) -> DataFrame:
 
 def route_performance(items: DataFrame) -> DataFrame:
     """Delay and late rate of every route, beside the late rate of its destination country."""
-    countries = _DESTINATIONS.of(items).withColumnRenamed("order_country", "destination")
-    same_country = F.col("order_country").eqNullSafe(F.col("destination"))
-    return _ROUTES.of(items).join(countries, same_country).drop("destination")
+    country = Window.partitionBy("order_country")
+    late, known = (F.sum(name).over(country) for name in Mean("late_delivery_risk").tallies())
+    country_rate = F.try_divide(late, known).alias("country_late_rate")
+    return _ROUTES.tally(items).select(*_ROUTES.keys, *_ROUTES.values(), country_rate)
 
 
 def top_categories_by_country(items: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ _COLUMN_FIGURES = {
     "latest": (TimestampNTZType, F.max, "timestamp_ntz"),
 }
 
-# An accented Latin letter: with combining marks, in one piece, or lost to a wrong character set.
-_ACCENTED = r"\p{L}[\x{300}-\x{36F}]++|[\x{C0}-\x{24F}\x{FFFD}]"
+# What a wrong character set turns into U+FFFD: a letter with combining marks, or any beyond ASCII.
+_BEYOND_ASCII = r"\p{L}\p{M}++|\P{ASCII}"
+_LOST = "\N{REPLACEMENT CHARACTER}"
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -37,18 +38,22 @@ def column_profile(table: DataFrame) -> DataFrame:
 def spelling_variants(items: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """The spellings that split a group of the reports, each beside the one that is most usual.
 
-    Values count as one name if they differ only in case, white space and their accented letters.
+    Values count as one name if they differ only in case, white space and accents. One that lost
+    letters to a wrong character set joins the most used intact spelling that it could have been.
     """
     values = items.unpivot([], list(fields), "field_name", "spelling").where("spelling IS NOT NULL")
     counted = values.groupBy("field_name", "spelling").agg(F.count("*").alias("items"))
-    unaccented = F.regexp_replace("spelling", _ACCENTED, "?")
-    name = F.lower(F.regexp_replace(unaccented, r"[\s\p{Z}]++", ""))
-    by_use = Window.partitionBy("field_name", name).orderBy(F.desc("items"), "spelling")
-    return counted.select(
-        "*",
-        F.first("spelling").over(by_use).alias("usual_spelling"),
-        F.first("items").over(by_use).alias("usual_items"),
-    ).where("spelling <> usual_spelling")
+    letters = F.regexp_replace("spelling", r"[\s\p{Z}]++", "")
+    is_garbled = F.col("spelling").contains(_LOST)
+    by_use = [is_garbled, F.desc("items"), "spelling"]
+
+    as_garbled = F.lower(F.regexp_replace(letters, _BEYOND_ASCII, _LOST))
+    likeliest = F.first(letters).over(Window.partitionBy("field_name", as_garbled).orderBy(*by_use))
+    name = F.collate(F.when(is_garbled, likeliest).otherwise(letters), "UNICODE_CI_AI")
+    same_name = Window.partitionBy("field_name", "name").orderBy(*by_use)
+    usual = [F.first(own).over(same_name).alias(f"usual_{own}") for own in ("spelling", "items")]
+    compared = counted.withColumn("name", name).select(*counted.columns, *usual)
+    return compared.where("spelling <> usual_spelling")
 
 
 def _description(column: Column, field: StructField, position: int) -> Column:

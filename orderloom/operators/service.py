@@ -14,6 +14,8 @@ from orderloom.functions.money import from_cents, to_cents
 
 LANE = ("shipping_mode", "order_country")
 
+_MIN_EXPECTED_ITEMS = 5
+
 
 def quarterly_delivery_performance(items: DataFrame) -> DataFrame:
     """Punctuality, efficiency and exact delay percentiles per quarter and shipping mode."""
@@ -40,7 +42,8 @@ def quarterly_delivery_performance(items: DataFrame) -> DataFrame:
 def recommended_days(items: DataFrame, percent: int = 90) -> DataFrame:
     """Per lane: the days promised now, how often they are kept, and the promise to make instead.
 
-    That is the fewest days within which ``percent`` of the lane's items have arrived.
+    That is the fewest days within which ``percent`` of the lane's items have arrived. It
+    ``is_reliable`` if the lane has enough timed items for one of them to be allowed to take longer.
     """
     histogram = _histogram(
         items,
@@ -57,6 +60,7 @@ def recommended_days(items: DataFrame, percent: int = 90) -> DataFrame:
         _ratio_of_sums("kept", "measured").alias("kept_rate"),
         _percentile(50).alias("median_days"),
         _percentile(percent).alias("recommended_days"),
+        (F.sum("timed") * (100 - percent) >= 100).alias("is_reliable"),
     )
 
 
@@ -66,7 +70,8 @@ def late_rate_alerts(
     """Each lane's weekly late rate against that of the weeks before, and whether it stands out.
 
     ``z_score`` is the pooled two-proportion test, so a quiet lane needs a larger rise than a busy
-    one. Weeks start on Monday.
+    one. That test only holds if week and baseline should each have five late items and five others;
+    smaller weeks are listed but raise no alert. Weeks start on Monday.
     """
     week_start = F.trunc(F.to_date("order_date"), "week").alias("week_start")
     weeks = items.groupBy(*LANE, week_start).agg(
@@ -85,6 +90,9 @@ def late_rate_alerts(
     pooled = (F.col("late") + F.col("baseline_late")) / (size + baseline_size)
     variance = pooled * (1 - pooled) * (1 / size + F.try_divide(F.lit(1), baseline_size))
     z_score = F.try_divide(rate - baseline_rate, F.sqrt(variance))
+    all_late, all_items = F.col("late") + F.col("baseline_late"), size + baseline_size
+    rarer = F.least(all_late, all_items - all_late).cast("double")
+    is_testable = F.least(size, baseline_size) * rarer >= _MIN_EXPECTED_ITEMS * all_items
     return compared.select(
         *LANE,
         "week_start",
@@ -93,7 +101,7 @@ def late_rate_alerts(
         "baseline_items",
         baseline_rate.alias("baseline_rate"),
         z_score.alias("z_score"),
-        F.coalesce(z_score >= min_z_score, F.lit(False)).alias("is_alert"),
+        F.coalesce(is_testable & (z_score >= min_z_score), F.lit(False)).alias("is_alert"),
     )
 
 

@@ -72,13 +72,23 @@ _SPELLINGS = " UNION ALL ".join(
     for name, sql_type in ITEM.items()
     if sql_type == "string"
 )
-_UNACCENTED = r"regexp_replace(nfc_normalize(spelling), '[\x{C0}-\x{24F}\x{FFFD}]', '?', 'g')"
 
 SPELLING_VARIANTS_SQL = rf"""
     WITH spellings AS (
-        SELECT *, count(*) AS items, lower(regexp_replace({_UNACCENTED}, '\s|\pZ', '', 'g')) AS name
+        SELECT *, count(*) AS items, contains(spelling, chr(65533)) AS is_garbled,
+            lower(nfc_normalize(regexp_replace(spelling, '\s|\pZ', '', 'g'))) AS letters
         FROM ({_SPELLINGS}) GROUP BY ALL),
-    usual AS (SELECT DISTINCT ON (field_name, name) * FROM spellings ORDER BY items DESC, spelling)
+    named AS (
+        SELECT *, replace(strip_accents(coalesce((
+            SELECT intact.letters FROM spellings intact
+            WHERE own.is_garbled AND NOT intact.is_garbled AND intact.field_name = own.field_name
+            AND regexp_replace(intact.letters, '[^[:ascii:]]', chr(65533), 'g')
+                = regexp_replace(own.letters, '[^[:ascii:]]', chr(65533), 'g')
+            ORDER BY intact.items DESC, intact.spelling LIMIT 1), letters)), 'ß', 'ss') AS name
+        FROM spellings own),
+    usual AS (
+        SELECT DISTINCT ON (field_name, name) * FROM named
+        ORDER BY is_garbled, items DESC, spelling)
     SELECT field_name, own.spelling, own.items, usual.spelling AS usual_spelling,
         usual.items AS usual_items
-    FROM spellings own JOIN usual USING (field_name, name) WHERE own.spelling <> usual.spelling"""
+    FROM named own JOIN usual USING (field_name, name) WHERE own.spelling <> usual.spelling"""

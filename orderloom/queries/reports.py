@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import estimates, insights, reports
+from orderloom.operators import estimates, forecasting, insights, reports
 from orderloom.plans import reporting
 from orderloom.queries import _inputs
 from orderloom.runtime.workspace import new_folder
@@ -72,3 +72,8 @@ def approx_distinct_reach(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct customers, orders and destinations per month, year and in all, from sketches."""
     folder = new_folder(spark, "reach")
     return estimates.reach(reporting.store_reach_sketches(_inputs.items(spark, tables), folder))
+
+
+def forecast_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """Units per category and country for the next twelve months, tested on the last twelve."""
+    return forecasting.demand_forecast(_inputs.items(spark, tables))

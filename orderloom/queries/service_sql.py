@@ -17,7 +17,8 @@ QUARTERLY_DELIVERY_PERFORMANCE_SQL = f"""
 
 RECOMMENDED_SCHEDULED_DAYS_SQL = """
     SELECT * EXCLUDE (days), days[(len(days) * 50 + 99) // 100] AS median_days,
-        days[(len(days) * 90 + 99) // 100] AS recommended_days
+        days[(len(days) * 90 + 99) // 100] AS recommended_days,
+        coalesce(len(days), 0) >= 10 AS is_reliable
     FROM (
         SELECT shipping_mode, order_country, count(*) AS items,
             avg(scheduled_shipping_days) AS avg_scheduled_days,
@@ -41,7 +42,8 @@ LATE_RATE_ALERTS_SQL = """
         coalesce(past_items, 0) AS baseline_items, past_late / past_items AS baseline_rate,
         (late_rate - baseline_rate) / nullif(sqrt(p * (1 - p) * (1 / items + 1 / past_items)), 0)
             AS z_score,
-        coalesce(z_score >= 3, false) AS is_alert
+        coalesce(z_score >= 3 AND least(items, past_items) * least(p, 1 - p) > 5 - 1e-9, false)
+            AS is_alert
     FROM (SELECT *, (late + past_late) / (items + past_items) AS p FROM compared)"""
 
 ORDER_FULFILMENT_SQL = f"""
