@@ -12,6 +12,7 @@ from orderloom.cli.options import (
     ITEMS,
     OUTPUT,
     SHOW,
+    STORE,
     UNMARKED,
     Commands,
     Option,
@@ -20,6 +21,7 @@ from orderloom.cli.options import (
     option,
     print_json,
     show,
+    show_and_store,
     switch,
 )
 from orderloom.operators import dashboard, deliveries, handoff
@@ -27,6 +29,7 @@ from orderloom.plans import cleaning, features, ingestion, reporting
 from orderloom.plans.chain import StageChain
 from orderloom.queries.catalog import all_queries
 from orderloom.runtime import files
+from orderloom.runtime.workspace import small_frame
 from orderloom.schema import CLEAN, FEATURES, Shape
 from orderloom.sources.exports import read_deliveries, read_export
 from orderloom.sources.json_lines import read_all_lines
@@ -40,6 +43,7 @@ _CSV = (
     switch("--single-line", "no field holds a line break, which makes large files cheaper to read"),
 )
 _EXPORT = (location("--input", "CSV export, or Parquet table of export records"), *_CSV)
+_TALLIES = switch("--tallies", "the input is the folder of tallies that precompute stored")
 _PREVIEW = switch("--preview", "print the first five rows that were written")
 
 
@@ -48,7 +52,7 @@ def _format(default: str) -> Option:
     return option("--format", help_text, choices=FORMATS, default=default)
 
 
-@commands.add("profile", location("--input", "one CSV file, or a folder of them"), *_CSV, SHOW)
+@commands.add("profile", location("--input", "one CSV file, or a folder"), *_CSV, STORE, SHOW)
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Show the size, inferred schema and first five records of CSV exports."""
     if files.is_file(spark, args.input):
@@ -56,12 +60,17 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
         print_json({"rows": export.row_count, "columns": len(export.schema)})
         print(export.schema.treeString())
         export.preview.show(truncate=False, vertical=True)
+        if args.output:
+            types = [(field.name, field.dataType.simpleString()) for field in export.schema]
+            columns = small_frame(spark, types, "column_name string, inferred_type string")
+            write_parquet(columns, f"{args.output}/columns")
     else:
         delivered = read_deliveries(spark, args.input, args.encoding)
-        show(deliveries.check_headers(delivered, "file_name").orderBy("file_name"), args)
-        show(deliveries.profile(delivered).orderBy("file_id", "column_position"), args)
+        headers = deliveries.check_headers(delivered, "file_name")
+        show_and_store(headers, args, "headers", "file_name")
+        show_and_store(deliveries.profile(delivered), args, "columns", "file_id", "column_position")
         previews = deliveries.preview(delivered)
-        show(previews.orderBy("file_id", "record_number", "column_position"), args)
+        show_and_store(previews, args, "previews", "file_id", "record_number", "column_position")
 
 
 @commands.add("land", location("--input", "folder of delivered CSV files"), ENCODING, OUTPUT, SHOW)
@@ -88,12 +97,13 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     show(stored.groupBy("missing_fields", "unreadable_fields").count(), args)
 
 
-@commands.add("check-handoff", location("--input", "clean folder of JSON lines"), SHOW)
+@commands.add("check-handoff", location("--input", "clean folder of JSON lines"), STORE, SHOW)
 def _check_handoff(spark: SparkSession, args: Namespace) -> None:
     """Show leftover files, broken lines and drifting fields in a folder of JSON lines."""
     lines = read_all_lines(spark, args.input)
-    show(handoff.check_files(lines).orderBy("file_name"), args)
-    show(handoff.field_drift(lines).where("is_drift").orderBy("file_name", "field_name"), args)
+    show_and_store(handoff.check_files(lines), args, "files", "file_name")
+    drifting = handoff.field_drift(lines).where("is_drift")
+    show_and_store(drifting, args, "drift", "file_name", "field_name")
 
 
 @commands.add(
@@ -131,10 +141,19 @@ def _chain(spark: SparkSession, args: Namespace) -> None:
     chain.reconcile().show(truncate=False)
 
 
-@commands.add("filter-options", *ITEMS, SHOW)
+@commands.add(
+    "filter-options", *ITEMS, _TALLIES, switch("--json", "print three whole lists"), STORE, SHOW
+)
 def _filter_options(spark: SparkSession, args: Namespace) -> None:
     """List the countries, categories and years that the dashboard can select."""
-    show(dashboard.filter_options(input_items(spark, args)).orderBy("filter_name", "place"), args)
+    if args.tallies:
+        options = reporting.StoredDashboard(spark, args.input).filter_options()
+    else:
+        options = dashboard.filter_options(input_items(spark, args))
+    if args.json:
+        print_json(reporting.filter_lists(options))
+    else:
+        show_and_store(options, args, "options", "filter_name", "place")
 
 
 @commands.add(
@@ -143,17 +162,24 @@ def _filter_options(spark: SparkSession, args: Namespace) -> None:
     option("--countries", "destination countries; all if none", nargs="*", default=[]),
     option("--categories", "product categories; all if none", nargs="*", default=[]),
     option("--years", "order years; all if none", nargs="*", default=[], type=int),
-    switch("--json", "print one JSON document with each panel's own columns, for a web page"),
+    _TALLIES,
+    switch("--json", "print JSON: each panel with its own columns, or from tallies the whole page"),
+    STORE,
     SHOW,
 )
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Compute the dashboard's eight panels for one selection."""
     selection = dashboard.Selection(args.countries, args.categories, args.years)
-    if args.json:
-        print_json(reporting.dashboard_document(selection.apply(input_items(spark, args))))
+    if args.tallies:
+        page = reporting.StoredDashboard(spark, args.input).page(selection)
     else:
         page = reporting.refresh_dashboard(spark, args.input, selection, unmarked=args.unmarked)
-        show(page.orderBy("panel", "place"), args)
+    if not args.json:
+        show_and_store(page, args, "page", "panel", "place")
+    elif args.tallies:
+        print_json({"page": [row.asDict() for row in page.orderBy("panel", "place").collect()]})
+    else:
+        print_json(reporting.dashboard_document(selection.apply(input_items(spark, args))))
 
 
 @commands.add(

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.items import read_items
-from orderloom.sources.parquet import read_parquet
+from orderloom.sources.parquet import read_parquet, write_parquet
 from orderloom.sources.tables import TABLES
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -60,6 +60,7 @@ def location(flag: str, help_text: str) -> Option:
 
 
 OUTPUT = location("--output", "folder for the results")
+STORE = option("--output", "also store the whole result here, as Parquet", metavar="LOCATION")
 SHOW = option("--show", "rows to print (default %(default)s)", type=int, default=500)
 ENCODING = option("--encoding", "character set of CSV files (default %(default)s)", default="UTF-8")
 UNMARKED = switch("--unmarked", "accept an input folder that has no _SUCCESS marker")
@@ -83,5 +84,12 @@ def show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.show, truncate=False)
 
 
+def show_and_store(rows: DataFrame, args: Namespace, name: str, *order: str) -> None:
+    """Print the first rows; with the ``STORE`` option, all go to a subfolder of that name."""
+    if args.output:
+        rows = write_parquet(rows, f"{args.output}/{name}")
+    show(rows.orderBy(*order) if order else rows, args)
+
+
 def print_json(figures: dict) -> None:
     print(json.dumps(figures, indent=2, default=str))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,7 @@ from orderloom.cli.options import (
     ITEMS,
     OUTPUT,
     SHOW,
+    STORE,
     STORED_ITEMS,
     VIEWS,
     Commands,
@@ -18,10 +20,12 @@ from orderloom.cli.options import (
     option,
     print_json,
     show,
+    show_and_store,
     table_like,
 )
 from orderloom.plans import features, incremental, reporting
-from orderloom.sources.parquet import read_parquet
+from orderloom.runtime import files
+from orderloom.sources.parquet import read_parquet, write_parquet
 from orderloom.sources.snapshots import SnapshotTable
 
 commands = Commands()
@@ -42,8 +46,9 @@ def _feature_store(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add("precompute", *ITEMS, OUTPUT)
 def _precompute(spark: SparkSession, args: Namespace) -> None:
-    """Store the dashboard's cube and its 10% sample of the items."""
+    """Store the dashboard's tallies, its cube and its 10% sample of the items."""
     items = input_items(spark, args)
+    reporting.StoredDashboard.store(items, f"{args.output}/tallies")
     reporting.store_cube(items, f"{args.output}/cube")
     reporting.store_sample(items, f"{args.output}/sample")
 
@@ -90,7 +95,44 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     show(report.read().orderBy("order_year", "order_month"), args)
 
 
-@commands.add("show", location("--table", "lasting table, or a stream's report folder"), SHOW)
+@commands.add("history", STORED_ITEMS, _CHANGES, OUTPUT)
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Store every version of each item with the period in which it held."""
+    for source in (args.items, args.changes):
+        files.require_apart(spark, source, args.output)
+    items = table_like(spark, args.items, "order_items")
+    changes = table_like(spark, args.changes, "order_item_changes")
+    print_json({"versions": incremental.write_history(items, changes, args.output).count()})
+
+
+@commands.add(
+    "as-of",
+    location("--input", "stored history of the items"),
+    option("--at", "moment such as 2025-06-30T23:59", required=True, type=datetime.fromisoformat),
+    OUTPUT,
+)
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Store the items as they stood at a past moment, for any job that reads an item store."""
+    items = write_parquet(incremental.items_as_of(spark, args.input, args.at), args.output)
+    print_json({"items": items.count()})
+
+
+@commands.add("compact", location("--table", "output of merge-load or apply-changes"))
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the loads of a lasting table into its base, which makes it cheaper to read."""
+    lasting = _lasting_table(spark, args.table)
+    if not isinstance(lasting, SnapshotTable):
+        lasting.table.compact()
+
+
+@commands.add("show", location("--table", "lasting table, or a stream's report"), STORE, SHOW)
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the current rows of a table that loads or a stream keep up to date."""
-    show(SnapshotTable(spark, args.table).read(), args)
+    show_and_store(_lasting_table(spark, args.table).read(), args, "rows")
+
+
+def _lasting_table(spark: SparkSession, folder: str):
+    store, table = incremental.ItemStore(spark, folder), SnapshotTable(spark, folder)
+    if store.table.layers.exists():
+        return store
+    return incremental.CleanTable(spark, folder) if "copies" in table.read().columns else table

@@ -1,8 +1,8 @@
-"""A whole dashboard page as one table, computed by a single query."""
+"""A whole dashboard page as one table, from the items or from tallies stored beforehand."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from orderloom.operators.dashboard import (
     TOP_ORDERS,
 )
 from orderloom.operators.summaries import Summary, tally_together
-from orderloom.runtime.workspace import small_frame
+from orderloom.operators.views import CELL, view_items
 
 # The figure columns of a page. A panel fills those that it shows and leaves the others null.
 _PAGE_FIGURES = {
@@ -30,6 +30,7 @@ _PAGE_FIGURES = {
     "delay": DELAY,
     "margin": MARGIN,
 }
+_EVERY_FIGURE = Summary(COUNTRY_PERFORMANCE.keys, _PAGE_FIGURES)
 
 _SINGLE_ROW_PANELS = ("totals", "country_count")
 
@@ -40,23 +41,86 @@ def page(items: DataFrame) -> DataFrame:
     It is a single query over one listing of the input, so all panels show the same state of the
     data. One scan yields the seven aggregated panels and a second, narrower one the top orders.
     """
-    rows = _aggregated_panels(items).unionByName(_top_orders(items), allowMissingColumns=True)
-    ranking = Window.partitionBy("panel").orderBy(
+    tallies = tally_together(items, {**GROUPED_PANELS, "country_performance": _EVERY_FIGURE})
+    return _page(tallies, _best(_priced(items)), _one_page(items))
+
+
+def cell_tallies(items: DataFrame) -> DataFrame:
+    """All that the page of any selection needs, with a ``summary`` that names each row's panel.
+
+    A selection is a set of cells (country, category and year). So each cell keeps its own tallies
+    for every panel, and its own top orders. The size of this does not grow with the items.
+    """
+    finer = {
+        title: Summary(list(dict.fromkeys([*CELL, *panel.keys])), _PAGE_FIGURES)
+        for title, panel in GROUPED_PANELS.items()
+        if title != "category_sales"
+    }
+    is_cell = F.col("summary") == "country_performance"
+    panels = F.array_compact(F.array("summary", F.when(is_cell, "category_sales")))
+    tallies = tally_together(items, finer).withColumn("summary", F.explode(panels))
+
+    place = F.row_number().over(Window.partitionBy(*CELL).orderBy(F.desc("sales"), "order_item_id"))
+    ranked = _priced(items).withColumn("place", place).where(F.col("place") <= TOP_ORDERS)
+    contenders = ranked.drop("place").withColumn("summary", F.lit("top_orders"))
+    return tallies.unionByName(contenders, allowMissingColumns=True)
+
+
+def page_of_cells(cells: DataFrame) -> DataFrame:
+    """The ``page`` of the items behind any selection of the ``cell_tallies``."""
+    tallies, contenders = _by_kind(cells)
+    return _page(tallies, _best(contenders), _one_page(cells))
+
+
+def pages_of_views(cells: DataFrame, views: DataFrame) -> DataFrame:
+    """The page of every saved view, under its ``view_id``, from the ``cell_tallies``."""
+    return _page(*_by_kind(view_items(cells, views), "view_id"), views.select("view_id"))
+
+
+def _by_kind(cells: DataFrame, *within: str) -> tuple[DataFrame, DataFrame]:
+    """The tallies added up to one row per group of each panel, and the cells' top orders."""
+    summary = F.col("summary")
+    shown_in = {key: title for title, panel in GROUPED_PANELS.items() for key in panel.keys}
+    keys = [F.when(summary == title, F.col(key)).alias(key) for key, title in shown_in.items()]
+    groups = cells.where(summary != "top_orders").groupBy(*within, summary, *keys)
+    return groups.agg(*_EVERY_FIGURE.merging()), cells.where(summary == "top_orders")
+
+
+def _one_page(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.range(0, 1, numPartitions=1).select()
+
+
+def _page(tallies: DataFrame, contenders: DataFrame, pages: DataFrame) -> DataFrame:
+    """A page for each row of ``pages``, whose columns tell the pages apart."""
+    within = pages.columns
+    top_orders = _top_orders(contenders, within)
+    rows = _aggregated_panels(tallies, pages).unionByName(top_orders, allowMissingColumns=True)
+    ranking = Window.partitionBy(*within, "panel").orderBy(
         F.desc("score"), "order_item_id", F.asc_nulls_last("label")
     )
     tops = {name: panel.top for name, panel in GROUPED_PANELS.items() if panel.top}
+    last_place = lookup({**tops, "top_orders": TOP_ORDERS}, F.col("panel"))
     return (
         rows.withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= F.coalesce(lookup(tops, F.col("panel")), "place"))
-        .select("panel", "place", "label", *_PAGE_FIGURES)
+        .where(F.col("place") <= F.coalesce(last_place, "place"))
+        .select(*within, "panel", "place", "label", *_PAGE_FIGURES)
     )
 
 
-def _top_orders(items: DataFrame) -> DataFrame:
-    """Label, figures and ranking ``score`` of the top orders. Tasks pass on only their best."""
-    priced = items.withColumn("sales", to_the_cent("sales_per_customer"))
-    best = priced.orderBy(F.desc("sales"), "order_item_id").limit(TOP_ORDERS)
-    return best.select(
+def _priced(items: DataFrame) -> DataFrame:
+    sales = to_the_cent("sales_per_customer").alias("sales")
+    return items.select(*CELL, "order_item_id", sales, "shipping_delay", "profit_margin")
+
+
+def _best(priced: DataFrame) -> DataFrame:
+    """The top orders. Tasks pass on only their own best."""
+    return priced.orderBy(F.desc("sales"), "order_item_id").limit(TOP_ORDERS)
+
+
+def _top_orders(contenders: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Label, figures and ranking ``score`` of the items."""
+    return contenders.select(
+        *within,
         F.lit("top_orders").alias("panel"),
         F.col("order_item_id").cast("string").alias("label"),
         "sales",
@@ -67,7 +131,7 @@ def _top_orders(items: DataFrame) -> DataFrame:
     )
 
 
-def _aggregated_panels(items: DataFrame) -> DataFrame:
+def _aggregated_panels(tallies: DataFrame, pages: DataFrame) -> DataFrame:
     """Label, figures and ranking ``score`` of every group of the seven aggregated panels."""
     panel = F.col("panel")
     is_totals = panel == "totals"
@@ -82,20 +146,19 @@ def _aggregated_panels(items: DataFrame) -> DataFrame:
     rankings = {title: of for title, of in GROUPED_PANELS.items() if of.ranked_by}
     score = _per_panel({title: values[of.figures[of.ranked_by]] for title, of in rankings.items()})
     figures = [cell.alias(name) for name, cell in cells.items()]
-    return _panel_tallies(items).select("panel", "label", *figures, score.alias("score"))
+    merged = _panel_tallies(tallies, pages)
+    return merged.select(*pages.columns, "panel", "label", *figures, score.alias("score"))
 
 
-def _panel_tallies(items: DataFrame) -> DataFrame:
-    """Tallies per panel and label.
+def _panel_tallies(tallies: DataFrame, pages: DataFrame) -> DataFrame:
+    """Tallies per page, panel and label.
 
     The two single-row panels are added up from the country groups. A blank row for each makes sure
     that they appear when nothing is selected.
     """
-    every_figure = Summary(COUNTRY_PERFORMANCE.keys, _PAGE_FIGURES)
-    tallies = tally_together(items, {**GROUPED_PANELS, "country_performance": every_figure})
     is_country = F.col("summary") == "country_performance"
     also_in = F.when(is_country, F.lit(list(_SINGLE_ROW_PANELS))).otherwise(F.array())
-    blanks = small_frame(items.sparkSession, zip(_SINGLE_ROW_PANELS), "panel string")
+    blanks = pages.withColumn("panel", F.explode(F.lit(list(_SINGLE_ROW_PANELS))))
 
     labels = {title: F.col(summary.keys[0]) for title, summary in GROUPED_PANELS.items()}
     year, month = F.lpad("order_year", 4, "0"), F.lpad("order_month", 2, "0")
@@ -103,8 +166,8 @@ def _panel_tallies(items: DataFrame) -> DataFrame:
     return (
         tallies.withColumn("panel", F.explode(F.concat(F.array("summary"), also_in)))
         .unionByName(blanks, allowMissingColumns=True)
-        .groupBy("panel", _per_panel(labels).alias("label"))
-        .agg(*every_figure.merging(), F.count("order_country").alias("countries"))
+        .groupBy(*pages.columns, "panel", _per_panel(labels).alias("label"))
+        .agg(*_EVERY_FIGURE.merging(), F.count("order_country").alias("countries"))
     )
 
 

@@ -8,8 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators import dashboard, estimates
-from orderloom.operators.dashboard_page import page
+from orderloom.operators import dashboard, dashboard_page, estimates
 from orderloom.operators.reports import REPORTS
 from orderloom.operators.summaries import tally_together
 from orderloom.operators.views import view_items
@@ -19,7 +18,7 @@ from orderloom.runtime.workspace import checkpointed
 from orderloom.schema import FEATURES
 from orderloom.sources.items import read_items
 from orderloom.sources.json_lines import ROWS_PER_FILE, read_json_lines, write_json_lines
-from orderloom.sources.parquet import write_parquet
+from orderloom.sources.parquet import read_parquet, write_parquet
 from orderloom.sources.stages import write_and_count
 
 log = logging.getLogger(__name__)
@@ -78,7 +77,43 @@ def refresh_dashboard(
     unmarked: bool = False,
 ) -> DataFrame:
     """All panels of the dashboard for one selection of countries, categories and years."""
-    return page(selection.apply(read_items(spark, items_location, unmarked=unmarked)))
+    items = read_items(spark, items_location, unmarked=unmarked)
+    return dashboard_page.page(selection.apply(items))
+
+
+class StoredDashboard:
+    """Answers any selection exactly from stored tallies, without reading the items again.
+
+    The tallies are one table, listed when it is opened, so all answers show the same state.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        files.require(spark, folder)
+        files.require_finished(spark, folder)
+        self.cells = read_parquet(spark, folder, required=["summary", *dashboard.FILTERS.values()])
+
+    @classmethod
+    def store(cls, items: DataFrame, folder: str) -> StoredDashboard:
+        """Replace the folder with the tallies of the items."""
+        write_parquet(dashboard_page.cell_tallies(items), folder)
+        return cls(items.sparkSession, folder)
+
+    def page(self, selection: dashboard.Selection) -> DataFrame:
+        return dashboard_page.page_of_cells(selection.apply(self.cells))
+
+    def pages(self, views: DataFrame) -> DataFrame:
+        return dashboard_page.pages_of_views(self.cells, views)
+
+    def filter_options(self) -> DataFrame:
+        return dashboard.filter_options(self.cells.where("summary = 'country_performance'"))
+
+
+def filter_lists(options: DataFrame) -> dict[str, list]:
+    """The filter options as three whole lists in display order, the years as numbers."""
+    lists: dict[str, list] = {name: [] for name in dashboard.FILTERS}
+    for name, value, _ in options.orderBy("place").collect():
+        lists[name].append(int(value) if name == "years" else value)
+    return lists
 
 
 def dashboard_document(items: DataFrame) -> dict[str, list[dict]]:

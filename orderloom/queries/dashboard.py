@@ -24,6 +24,14 @@ def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
     return reporting.refresh_dashboard(spark, location, dashboard.Selection())
 
 
+def dashboard_from_tallies(spark: SparkSession, tables: str) -> DataFrame:
+    """The pages of all saved views and the filter lists, answered from tallies stored once."""
+    folder = new_folder(spark, "tallies")
+    stored = reporting.StoredDashboard.store(_inputs.items(spark, tables), folder)
+    options = stored.filter_options().toDF("panel", "label", "place")
+    return stored.pages(_inputs.views(spark, tables)).unionByName(options, allowMissingColumns=True)
+
+
 def dashboard_cube(spark: SparkSession, tables: str) -> DataFrame:
     """The stored headline figures of each single choice of country, category and year."""
     return reporting.store_cube(_inputs.items(spark, tables), new_folder(spark, "cube"))

@@ -104,7 +104,14 @@ def test_stores_and_exports(run, tmp_path):
     views = "--views ~/tables/dashboard_views.parquet"
     assert "|7      |2    |" in run(f"export-views --input ~/store {views} --output ~/views")
     run("precompute --input ~/store --output ~/dashboard")
-    assert {path.name for path in (tmp_path / "dashboard").iterdir()} == {"cube", "sample"}
+    stored = {path.name for path in (tmp_path / "dashboard").iterdir()}
+    assert stored == {"tallies", "cube", "sample"}
+    tallies = "--input ~/dashboard/tallies --tallies"
+    lists = json.loads(run(f"filter-options {tallies} --json"))
+    assert lists == {"countries": ["Sudland"], "categories": ["Tents"], "years": [2024]}
+    assert run(f"dashboard {tallies} --years 2024") == run("dashboard --input ~/store")
+    run(f"filter-options {items} --show 1 --output ~/lists")
+    assert pq.read_table(tmp_path / "lists" / "options").num_rows == 3
 
 
 def test_incremental_jobs(spark, run, tmp_path):
@@ -115,6 +122,11 @@ def test_incremental_jobs(spark, run, tmp_path):
     feed = "--items ~/tables/order_items.parquet --changes ~/tables/order_item_changes.parquet"
     run(f"apply-changes {feed} --output ~/store --load monday")
     assert ItemStore(spark, f"{tmp_path}/store").read().count() == 1
+    layered = run("show --table ~/store")
+    run("compact --table ~/store")
+    assert run("show --table ~/store") == layered
+    assert json.loads(run(f"history {feed} --output ~/history")) == {"versions": 2}
+    assert '"items": 1' in run("as-of --input ~/history --at 2024-06-01 --output ~/june")
     assert "202403" in run(f"restate {feed} --output ~/monthly")
 
 
@@ -127,12 +139,16 @@ def test_a_stream_works_off_its_inbox_in_batches(spark, run, tmp_path):
     assert (tmp_path / "health" / "checkpoint" / "commits" / "1").exists()
 
 
-def test_delivered_files_are_landed_once_and_can_be_cleaned(run, tmp_path):
+def test_delivered_files_are_landed_or_refused_once(spark, run, tmp_path):
+    (tmp_path / "depot" / "empty.csv").touch()
+    (tmp_path / "depot" / "packed.csv.gz").write_bytes(b"made up")
     run("stream-land --inbox ~/depot --output ~/landing")
     (tmp_path / "depot" / "late.csv").write_text(csv_export([record()], [*reversed(ITEM)]))
     run("stream-land --inbox ~/depot --output ~/landing")
     cleaned = json.loads(run("clean --input ~/landing/records --output ~/clean"))
     assert (cleaned["raw_rows"], cleaned["rows_written"]) == (43, 41)
+    refused = read_batches(spark, f"{tmp_path}/landing/refused").collect()
+    assert sorted(row.file_name for row in refused) == ["empty.csv", "packed.csv.gz"]
 
 
 def test_a_query_by_name(run):

@@ -2,13 +2,16 @@
 
 import pytest
 
+from orderloom.errors import MissingInputError
 from orderloom.operators import dashboard
 from orderloom.operators.dashboard import Selection
-from orderloom.plans.reporting import refresh_dashboard
+from orderloom.plans.reporting import StoredDashboard, refresh_dashboard
 from orderloom.queries import dashboard_sql
+from orderloom.queries.common_sql import ITEMS, VIEW_ITEMS
+from orderloom.queries.dashboard import dashboard_from_tallies
 from orderloom.sources.items import read_items
 from orderloom.sources.tables import table_location
-from tests.support import assert_matches_sql, run_sql, table_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, table_rows, write_tables
 
 SELECTIONS = [
     Selection(countries=["North", "", "North"]),
@@ -63,3 +66,24 @@ def test_single_panels_come_in_display_order(spark, awkward_tables, tmp_path, se
     panels = dashboard.panels(items)
     shown = {name: (rows.columns, rows.collect()) for name, rows in panels.items()}
     assert shown == {name: run_sql(selected, sql) for name, sql in expected.items()}
+
+
+def test_stored_tallies_answer_selections_as_the_items_do(spark, awkward_tables, tmp_path):
+    location = table_location(awkward_tables, "order_items")
+    with pytest.raises(MissingInputError):
+        StoredDashboard(spark, f"{tmp_path}/tallies")
+    stored = StoredDashboard.store(read_items(spark, location), f"{tmp_path}/tallies")
+    for selection in (Selection(), *SELECTIONS):
+        page = stored.page(selection)
+        assert all("/tallies/" in name for name in page.inputFiles())
+        assert_same_rows(page.collect(), refresh_dashboard(spark, location, selection).collect())
+
+
+def test_pages_of_all_views_and_the_filter_lists(spark, tables):
+    _, options = run_sql(tables, dashboard_sql.DASHBOARD_FILTER_OPTIONS_SQL)
+    expected = [(None, name, place, value, *[None] * 5) for name, value, place in options]
+    for view in table_rows(tables, "dashboard_views"):
+        of_view = f"(FROM {VIEW_ITEMS} WHERE view_id = {view['view_id']})"
+        _, page = run_sql(tables, dashboard_sql.DASHBOARD_REFRESH_SQL.replace(ITEMS, of_view))
+        expected += [(view["view_id"], *row) for row in page]
+    assert_same_rows(dashboard_from_tallies(spark, tables).collect(), expected)

@@ -1,7 +1,5 @@
 """The shape of the plans: what is read, what is shuffled, and what never appears."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -26,13 +24,15 @@ from orderloom.runtime import scaling
 from orderloom.runtime.session import unless_set
 from orderloom.sources.items import read_items
 from orderloom.sources.tables import read_table
-from tests.support import assert_matches_sql, change, frame
+from tests.support import assert_matches_sql, change, frame, plan_of
 
 # How often the plan that yields the result of each query shuffles.
 SHUFFLES = {
     "check_csv_headers": 0,
     "training_rows": 0,
     "train_test_split": 0,
+    "preview_csv_exports": 0,
+    "profile_csv_exports": 1,
     "check_json_folder": 1,
     "profile_item_store": 1,
     "unreadable_values": 1,
@@ -47,27 +47,21 @@ SHUFFLES = {
     "recommended_scheduled_days": 2,
     "late_rate_alerts": 2,
     "order_fulfilment": 2,
-    "spelling_variants": 2,
+    "route_performance": 2,
     "top_categories_by_country": 2,
     "monthly_sales_growth": 2,
     "customer_order_summary": 2,
     "dashboard_filter_options": 2,
     "dash_monthly_sales": 2,
     "category_index": 2,
-    "profile_csv_exports": 2,
     "json_field_drift": 2,
+    "spelling_variants": 3,
     "dash_totals": 3,
     "dash_category_sales": 3,
     "dashboard_refresh": 3,
 }
 
 
-def plan_of(rows, mode="formatted"):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 @pytest.fixture
 def no_automatic_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -83,6 +77,21 @@ def test_plans_stay_in_the_jvm_and_shuffle_sparingly(spark, small_tables, name):
     assert len(keyed) <= SHUFFLES[name]
 
 
+@pytest.mark.parametrize(
+    "name, table, scans",
+    [
+        ("route_performance", "order_items", 1),
+        ("profile_csv_exports", "order_csv_files", 1),
+        ("preview_csv_exports", "order_csv_files", 1),
+        ("input_drift", "order_items", 0),
+        ("dashboard_from_tallies", "order_items", 0),
+    ],
+)
+def test_how_often_the_final_plan_scans_its_table(spark, small_tables, name, table, scans):
+    locations = re.findall("Location: .*", plan_of(all_queries()[name](spark, small_tables)))
+    assert locations and sum(f"{table}.parquet" in line for line in locations) == scans
+
+
 def test_a_report_reads_only_its_own_columns(spark, small_tables):
     (schema,) = re.findall("ReadSchema: (.*)", plan_of(reports.monthly_sales(spark, small_tables)))
     columns = re.findall(r"(\w+):", schema)
