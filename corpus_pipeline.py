@@ -3,15 +3,22 @@
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the tables documents,
 labels and benchmark. All but the last only remove rows and leave the columns as they are. Each
 operator's docstring says what becomes of nulls, ties and repeated rows; no documents give none.
+
+    spark-submit corpus_pipeline.py --corpus FOLDER --output FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm import bpe, decontamination, exact_dedup, near_dedup, vocabulary
 from orderloom.llm.frames import stored, text_or_empty
 from orderloom.llm.queries import RANK_FILE, quality_model, read_corpus
+from orderloom.runtime.session import start_session
+from orderloom.sources.parquet import write_parquet
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into token ids for training.")
+    parser.add_argument("--corpus", required=True, help="folder of the three Parquet tables")
+    parser.add_argument("--output", required=True, help="folder for the encoded documents")
+    args = parser.parse_args(argv)
+    write_parquet(run(start_session("corpus pipeline"), args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -31,8 +31,10 @@ def corpus(tmp_path_factory):
     return str(folder)
 
 
-def test_only_the_clean_documents_are_encoded(spark, corpus):
-    rows = corpus_pipeline.run(spark, corpus).collect()
+def test_only_the_clean_documents_are_encoded(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "start_session", lambda job: spark)
+    corpus_pipeline.main(["--corpus", corpus, "--output", str(tmp_path)])
+    rows = spark.read.parquet(str(tmp_path)).collect()
     assert sorted(row.doc_id for row in rows) == [number for number, _ in CLEAN]
     assert all(row.is_lossless and len(row.token_ids) == 4 * row.n_tokens > 0 for row in rows)
 
