@@ -6,7 +6,7 @@
 3. A pair's similarity is estimated from the registers by likelihood. If it may reach the threshold,
    the full shingle sets decide. The links that hold are joined into components.
 4. Where the other members of a bucket still lie in several components, an exact prefix filter finds
-   the pairs that could join these, and step 3 is run on them.
+   the pairs that could join these. Step 3 is run on those, a few partners per node at first.
 
 The components are thus those of testing all pairs in all buckets, without ever forming those pairs.
 """
@@ -115,7 +115,8 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
     others = members.where(F.col("node") != F.col("centre"))
     spokes = others.select("node", "centre").distinct()
-    roots = components.roots(_confirmed(spokes, candidates, similarity))
+    confirm = partial(_confirmed, candidates=candidates, similarity=similarity)
+    roots = components.roots(confirm(spokes))
 
     placed = stored(components.with_component(others.select("bucket", "node"), roots))
     divided = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open"))
@@ -128,8 +129,7 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         F.col("text"),
     )
     sets = stored(unsettled.select("node", "component", shingles.alias("elements")))
-    pairs = prefix_filter.possible_links(sets, similarity.percent)
-    return components.roots(roots.union(_confirmed(pairs, candidates, similarity)))
+    return prefix_filter.join_up(sets, roots, similarity.percent, confirm)
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -7,52 +7,102 @@ that only have boilerplate in common never meet, however many they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import join_skewed, stored
+from orderloom.llm import components
+from orderloom.llm.frames import ROWS_PER_SALT, join_skewed, stored
+
+PARTNER_GROWTH = 16
+
+# So few pairs are cheaper to test at once than to spread over more rounds.
+LAST_ROUND_PAIRS = 1_000_000
+
 
+def join_up(
+    sets: DataFrame, roots: DataFrame, percent: int, confirm: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The roots after also linking all of the sets that are ``percent`` similar.
 
-def possible_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes in different components, among them all that are ``percent`` similar.
+    ``sets`` has the columns node, component and ``elements``, an array without repeats. ``confirm``
+    picks the links from pairs (a, b) of nodes.
 
-    ``sets`` has the columns node, component and ``elements``, an array without repeats.
+    Among the holders of an element, those outside its largest component are paired with a few of
+    the others, then with ``PARTNER_GROWTH`` times as many, and so on until none is left. Whoever
+    has joined that component looks no further, so a large group of similar sets costs a few pairs
+    per member. Of two nodes that stay apart, one never joined it and so has met the other.
     """
-    entries = stored(_prefixes(sets, percent))
+    entries = _hopeful(stored(_prefixes(sets, percent)), percent)
+    met = 0
+    while True:
+        outsiders = entries.where(F.col("component") != F.col("largest"))
+        most, pairs_left = outsiders.select(F.max("members"), F.sum(F.col("members") * 1.0)).first()
+        if not most:
+            return roots
+        reach = most if pairs_left <= LAST_ROUND_PAIRS else max(met, 1) * PARTNER_GROWTH
+        partners = entries.where(F.col("turn").between(met, reach - 1))
+        links = stored(confirm(_pairs(outsiders, partners, percent, reach <= ROWS_PER_SALT)))
+        met, entries = reach, entries.where(F.col("members") > reach)
+        if not links.isEmpty():
+            roots = components.roots(roots.union(links))
+            entries = _regrouped(entries, roots)
+
+
+def _suffices(rest: Column, other_size: Column, percent: int) -> Column:
+    """Whether an overlap of ``rest`` would make a set similar to one of the other size."""
+    return (100 + percent) * rest >= percent * (F.col("size") + other_size)
+
 
-    def suffices(rest: Column, size: Column, other_size: Column) -> Column:
-        return (100 + percent) * rest >= percent * (size + other_size)
+def _pairs(outsiders: DataFrame, partners: DataFrame, percent: int, are_few: bool) -> DataFrame:
+    """The pairs that may be links. The side that can be large for an element is the salted one."""
+    many, few = (outsiders, partners) if are_few else (partners, outsiders)
+    few = few.select("element", F.struct("node", "component", "size", "rest").alias("other"))
+    return (
+        join_skewed(many, few, ["element"], ["node"])
+        .where(F.col("component") != F.col("other.component"))
+        .where(_suffices(F.least("rest", "other.rest"), F.col("other.size"), percent))
+        .select(F.least("node", "other.node"), F.greatest("node", "other.node"))
+        .toDF("a", "b")
+        .distinct()
+    )
 
+
+def _regrouped(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """The entries with their own and their element's largest component under the new roots."""
+    if entries.isEmpty():
+        return entries
+    moved = join_skewed(entries, roots.toDF("largest", "merged"), ["largest"], ["node"], "left")
+    moved = moved.withColumn("largest", F.coalesce("merged", "largest")).drop("merged")
+    return stored(components.with_component(moved, roots))
+
+
+def _hopeful(entries: DataFrame, percent: int) -> DataFrame:
+    """The entries that would do for the most favourable partner that their element could offer.
+
+    Each gets its element's ``largest`` component and number of ``members``, and a ``turn`` below
+    that number, drawn by hash.
+    """
     rest, size = F.col("rest"), F.col("size")
     by_component = entries.groupBy("element", "component").agg(
         F.count("*").alias("members"),
         F.min(size).alias("smallest"),
-        F.max((100 + percent) * rest - percent * size).alias("reach"),
+        F.max((100 + percent) * rest - percent * size).alias("room"),
     )
     summary = by_component.groupBy("element").agg(
         F.max_by("component", F.struct("members", "component")).alias("largest"),
         F.min("smallest").alias("smallest"),
-        F.max("reach").alias("reach"),
+        F.max("room").alias("room"),
         F.sum("members").alias("members"),
+        (F.count("*") > 1).alias("is_divided"),
     )
-    # An entry that fails against the most favourable partner it could have needs no partner.
-    hopeful = stored(
-        join_skewed(entries, summary, ["element"], ["node"])
-        .where(suffices(rest, size, F.col("smallest")) & (F.col("reach") >= percent * size))
-        .where(F.col("members") > 1)
-        .select(*entries.columns, "largest")
-    )
-
-    # The members of an element's largest component are never paired with each other.
-    outsiders = hopeful.where(F.col("component") != F.col("largest"))
-    outsiders = outsiders.select("element", F.struct(*entries.columns).alias("other"))
-    return (
-        join_skewed(hopeful, outsiders, ["element"], ["node"])
-        .where(F.col("component") != F.col("other.component"))
-        .where(suffices(F.least(rest, "other.rest"), size, F.col("other.size")))
-        .select(F.least("node", "other.node"), F.greatest("node", "other.node"))
-        .toDF("a", "b")
-        .distinct()
+    draw = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40
+    turn = F.floor(draw * F.col("members")).alias("turn")
+    return stored(
+        join_skewed(entries, summary.where("is_divided"), ["element"], ["node"])
+        .where(_suffices(rest, F.col("smallest"), percent) & (F.col("room") >= percent * size))
+        .select(*entries.columns, "largest", "members", turn)
     )
 
 

@@ -84,15 +84,38 @@ def test_roots_of_a_long_path_a_large_star_and_random_links(spark):
     assert in_order(found) == in_order((n, min(own)) for n, own in groups.items() if n > min(own))
 
 
-def test_the_prefix_filter_loses_no_link_and_ignores_boilerplate(spark):
-    draw = random.Random(2)
-    sets = [set(draw.sample(range(14), draw.randint(1, 12))) for _ in range(150)]
-    sets += [{*range(100, 150), *range(100 * n, 100 * n + 20)} for n in range(150, 900)]
-    rows = [(node, node // 2, sorted(own)) for node, own in enumerate(sets)]
+def joined_by_prefixes(spark, sets):
+    """The roots that the prefix filter arrives at, and the pairs that it had tested."""
+    tested = set()
+
+    def confirm(pairs):
+        own = set(map(tuple, pairs.collect()))
+        tested.update(own)
+        links = [(a, b) for a, b in own if is_link(sets[a], sets[b])]
+        return small_frame(spark, links, "a bigint, b bigint")
+
+    rows = [(node, node, sorted(own)) for node, own in enumerate(sets)]
     frame = small_frame(spark, rows, "node bigint, component bigint, elements array<bigint>")
-    found = set(map(tuple, prefix_filter.possible_links(frame, 75).collect()))
-    apart = {(a, b) for a, b in combinations(range(150), 2) if a // 2 != b // 2}
-    assert {(a, b) for a, b in apart if is_link(sets[a], sets[b])} <= found < apart
+    no_roots = small_frame(spark, [], "node bigint, root bigint")
+    return prefix_filter.join_up(frame, no_roots, 75, confirm).collect(), tested
+
+
+def test_the_prefix_filter_loses_no_link_and_ignores_boilerplate(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "LAST_ROUND_PAIRS", 0)
+    draw = random.Random(2)
+    sets = [set(draw.sample(range(22), draw.randint(1, 12))) for _ in range(700)]
+    sets += [{*range(100, 150), *range(100 * n, 100 * n + 20)} for n in range(700, 1400)]
+    roots, tested = joined_by_prefixes(spark, sets)
+    links = [(a, b) for a, b in combinations(range(700), 2) if is_link(sets[a], sets[b])]
+    groups = groups_of(range(700), links)
+    assert in_order(roots) == in_order((n, min(own)) for n, own in groups.items() if n > min(own))
+    assert max(map(max, tested)) < 700
+
+
+def test_a_large_group_of_similar_sets_costs_few_pairs_per_member(spark):
+    roots, tested = joined_by_prefixes(spark, [{*range(20), 100 + node} for node in range(2000)])
+    assert in_order(roots) == in_order((node, 0) for node in range(1, 2000))
+    assert len(tested) < 2 * prefix_filter.PARTNER_GROWTH * 2000
 
 
 def sketches(sets, registers=255):
