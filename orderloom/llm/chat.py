@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.frames import stored, text_or_empty
+from orderloom.runtime.scaling import broadcast_if_small
 
 PART_TURNS = 1000
 UNKNOWN_ROLE = "unknown"
@@ -40,9 +41,10 @@ def format_conversations(
 
     A conversation goes if its roles and texts, in order, begin a longer one. Of equal conversations
     the smallest id stays. There is one row per conversation and ``part``, numbered from 0; a new
-    part starts at each multiple of ``part_turns`` in the turn numbers. The other columns are
-    n_turns, text and ``learned_spans``: the characters, from 0 and with the end excluded, of each
-    learned text with its closing marker.
+    part starts at each multiple of ``part_turns`` in the turn numbers, and more often where numbers
+    repeat so much that it would be longer. The other columns are n_turns, text and
+    ``learned_spans``: the characters, from 0 and with the end excluded, of each learned text with
+    its closing marker.
 
     A null text is empty and a null role is "unknown". Turns without a number come last, and equal
     numbers are ordered by role and then by the text's SHA-256. Repeated rows count once. Turns
@@ -58,7 +60,11 @@ def format_conversations(
         text_or_empty().alias("text"),
         F.sha2(text_or_empty(), 256).alias("digest"),
     )
-    prefixes = _prefix_hashes(turns.drop("text").distinct())
+    distinct_turns = stored(turns.drop("text").distinct())
+    crowded = distinct_turns.groupBy("chat", "run").count().where(F.col("count") > part_turns)
+    crowded = broadcast_if_small(stored(crowded))
+    turns = _with_crowded_runs_cut(turns, crowded, part_turns)
+    prefixes = _prefix_hashes(_with_crowded_runs_cut(distinct_turns, crowded, part_turns))
     parts = prefixes.select("chat", "run", "part").distinct().join(_maximal(prefixes), "chat")
 
     distinct = F.collect_set(F.struct(F.isnull("turn"), "turn", "role", "digest", "text"))
@@ -73,6 +79,16 @@ def format_conversations(
     )
 
 
+def _with_crowded_runs_cut(turns: DataFrame, crowded: DataFrame, part_turns: int) -> DataFrame:
+    """Where equal or missing numbers overfill a run, cut it along the order of its turns."""
+    digits = F.ceil(F.log(16.0, F.col("count") / part_turns)).cast("int")
+    piece = F.struct(F.isnull("turn"), "turn", "role", F.left("digest", digits))
+    run = F.struct("run", F.when(F.isnotnull("count"), piece).alias("piece"))
+    cut = turns.join(crowded, ["chat", "run"], "left").withColumn("run", run).drop("count")
+    # With all fields nullable, as in a stored table, a join on the run needs no further shuffle.
+    return cut.withColumn("run", F.col("run").cast(cut.schema["run"].dataType.simpleString()))
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """For each turn, 128-bit hashes of its conversation ``before`` it and ``through`` it.
 

@@ -2,12 +2,15 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
-from orderloom.llm import chat
+from orderloom.llm import chat, queries
+from orderloom.runtime.session import unless_set
 from orderloom.runtime.workspace import small_frame
+from tests.support import plan_of
 
 
 def log(spark, rows):
@@ -30,6 +33,7 @@ def logged_turns():
         *[(203, 0, "use", "rx"), (204, 0, "user", "x")],
         *((205, turn, "user", "and again") for turn in range(1500)),
         *((206, turn, "user", "and again") for turn in range(7, 1400)),
+        *((207, [0, 1, None][number % 3], "user", f"tie {number}") for number in range(3000)),
     ]
     return rows + odd + rows[:40]
 
@@ -60,6 +64,7 @@ def test_only_maximal_conversations_are_rendered(spark, part_turns):
     for conv_id, turns in expected.items():
         parts = found[conv_id]
         assert [row.part for row in parts] == list(range(len(parts)))
+        assert max(row.n_turns for row in parts) <= max(part_turns, 10)
         assert sum(row.n_turns for row in parts) == len(turns)
         assert "".join(row.text for row in parts) == "".join(
             f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns
@@ -76,5 +81,12 @@ def test_a_template_of_ones_own(spark):
     assert tuple(row) == (2, 0, 2, "[human] Hi\n[bot] Hello\n", [(17, 23)])
 
 
+def test_the_texts_are_shuffled_once(spark, small_tables):
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(queries.chat_transcripts(spark, small_tables))
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum(bool(re.search(r"\b(text|buf|turns)#", columns)) for columns in carried) == 1
+
+
 def test_no_turns_give_no_text(spark):
     assert not chat.format_conversations(log(spark, [])).collect()
