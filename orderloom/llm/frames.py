@@ -40,8 +40,13 @@ def text_or_empty() -> Column:
 
 
 def row_key() -> Column:
-    """What tells documents apart even if their ids repeat or are null. It is itself never null."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_or_empty()).alias("content"))
+    """What tells documents apart even if their ids repeat or are null. It is itself never null.
+
+    Its ``content`` is null without a text. Being nullable, it keeps its type when stored; a join
+    with a stored key would otherwise need a cast, and with it another shuffle.
+    """
+    content = F.when(text_or_empty() != "", F.xxhash64(text_or_empty()))
+    return F.struct(F.col("doc_id").alias("doc_id"), content.alias("content"))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

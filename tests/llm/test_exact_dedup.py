@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import exact_dedup
+from orderloom.llm.queries import read_corpus
+from orderloom.runtime.session import unless_set
 from tests.llm.texts import documents, in_order, odd_rows
+from tests.support import plan_of
 
 ROWS = [
     *odd_rows(),
@@ -49,6 +52,12 @@ def test_one_whole_row_of_each_text_stays(spark):
     )
 
 
+def test_keeping_the_winners_shuffles_the_documents_once(spark, small_tables):
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = exact_dedup.drop_copies(read_corpus(spark, small_tables, "documents"))
+        assert plan_of(kept, "simple").count("Exchange") == 2
+
+
 def test_no_documents_have_no_copies(spark):
     assert not exact_dedup.find_copies(documents(spark, [])).collect()
     assert not exact_dedup.drop_copies(documents(spark, [])).collect()
