@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -24,10 +25,15 @@ _ARCHIVE = "orderloom-tasks.zip"
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library although it is installed only where the job starts."""
-    package = Path(__file__).parents[1]
+    package = Path(__file__).absolute().parents[1]
     context = spark.sparkContext
     if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
         return
+    if context.master.partition("[")[0] == "local":
+        paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+        known = dict.fromkeys(filter(None, [*paths, str(package.parent)]))
+        context.environment["PYTHONPATH"] = os.pathsep.join(known)
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
