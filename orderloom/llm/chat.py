@@ -10,17 +10,19 @@ exchange only their totals. So a conversation of any length never has to fit int
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import stored, text_or_empty
+from orderloom.llm.frames import stored, text_or_empty, with_fields
 from orderloom.runtime.scaling import broadcast_if_small
 
 PART_TURNS = 1000
 UNKNOWN_ROLE = "unknown"
 
+_DIGEST_BYTES = 16
 _HALVES = ("high", "low")
 
 
@@ -58,74 +60,99 @@ def format_conversations(
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
         text_or_empty().alias("text"),
-        F.sha2(text_or_empty(), 256).alias("digest"),
     )
-    distinct_turns = stored(turns.drop("text").distinct())
-    crowded = distinct_turns.groupBy("chat", "run").count().where(F.col("count") > part_turns)
-    crowded = broadcast_if_small(stored(crowded))
-    turns = _with_crowded_runs_cut(turns, crowded, part_turns)
-    prefixes = _prefix_hashes(_with_crowded_runs_cut(distinct_turns, crowded, part_turns))
-    parts = prefixes.select("chat", "run", "part").distinct().join(_maximal(prefixes), "chat")
-
-    distinct = F.collect_set(F.struct(F.isnull("turn"), "turn", "role", "digest", "text"))
-    gathered = turns.groupBy("chat", "run").agg(F.sort_array(distinct).alias("turns"))
+    turns = _with_crowded_runs_cut(turns, part_turns)
+    by_part, turn = turns.groupBy("chat", "run"), F.struct("turn", "role", "text")
+
+    outlines = F.sort_array(F.collect_set(_outline(turn)))
+    parts = _with_prefix_hashes(stored(by_part.agg(outlines["said"].alias("said"))))
+    kept = stored(parts.select("chat", "run", "part").join(_maximal(parts), "chat"))
+
+    gathered = by_part.agg(F.collect_set(turn).alias("turns")).join(kept, ["chat", "run"])
     rendered = F.transform("turns", lambda turn: _rendered(turn, template))
-    return gathered.join(parts, ["chat", "run"]).select(
+    return gathered.withColumn("turns", _in_order(F.col("turns"))).select(
         "chat.conv_id",
-        "part",
+        F.col("part").cast("int"),
         F.size("turns").alias("n_turns"),
         F.array_join(rendered, "").alias("text"),
         _learned_spans(F.col("turns"), template).alias("learned_spans"),
     )
 
 
-def _with_crowded_runs_cut(turns: DataFrame, crowded: DataFrame, part_turns: int) -> DataFrame:
+def _with_crowded_runs_cut(turns: DataFrame, part_turns: int) -> DataFrame:
     """Where equal or missing numbers overfill a run, cut it along the order of its turns."""
+    distinct = F.count_distinct(F.xxhash64("turn", "role", "text")).alias("count")
+    crowded = turns.groupBy("chat", "run").agg(distinct).where(F.col("count") > part_turns)
+    counted = turns.join(broadcast_if_small(stored(crowded)), ["chat", "run"], "left")
+
     digits = F.ceil(F.log(16.0, F.col("count") / part_turns)).cast("int")
-    piece = F.struct(F.isnull("turn"), "turn", "role", F.left("digest", digits))
+    piece = F.struct(F.isnull("turn"), "turn", "role", F.left(F.sha2("text", 256), digits))
     run = F.struct("run", F.when(F.isnotnull("count"), piece).alias("piece"))
-    cut = turns.join(crowded, ["chat", "run"], "left").withColumn("run", run).drop("count")
+    cut = counted.withColumn("run", run).drop("count")
     # With all fields nullable, as in a stored table, a join on the run needs no further shuffle.
     return cut.withColumn("run", F.col("run").cast(cut.schema["run"].dataType.simpleString()))
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, 128-bit hashes of its conversation ``before`` it and ``through`` it.
+def _outline(turn: Column) -> Column:
+    """What turns are ordered by. Its field ``said`` has the role and a digest of the text."""
+    digest = F.substring(F.unhex(F.sha2(turn["text"], 256)), 1, _DIGEST_BYTES)
+    said = F.struct(turn["role"].alias("role"), digest.alias("digest"))
+    number = turn["turn"]
+    return F.struct(F.isnull(number).alias("is_last"), number.alias("turn"), said.alias("said"))
+
+
+def _in_order(turns: Column) -> Column:
+    """Digests do not compress, so they are computed again instead of travelling with the texts."""
+    keyed = F.transform(turns, lambda turn: F.struct(_outline(turn), turn.alias("whole")))
+    return F.sort_array(keyed)["whole"]
+
+
+def _with_prefix_hashes(parts: DataFrame) -> DataFrame:
+    """Number the parts, and add ``prefixes``: 128-bit hashes before and through each of the turns.
 
     The hash of a prefix is the exclusive or of its turns' hashes, each keyed by its place.
     """
-    part = Window.partitionBy("chat", "run")
-    in_part = part.orderBy(F.asc_nulls_last("turn"), "role", "digest")
-    so_far = part.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def keyed(said: Column, place: Column) -> Column:
+        return _by_half(lambda half: F.xxhash64(F.lit(half), F.col("offset") + place, said))
+
+    def both(a: Column, b: Column) -> Column:
+        return _by_half(lambda half: a[half].bitwiseXOR(b[half]))
+
+    def roll(so_far: Column, own: Column) -> Column:
+        return F.array_append(so_far, both(F.element_at(so_far, -1), own))
+
+    sized = parts.withColumns({"part": F.lit(1), "offset": F.size("said")})
+    hashed = _over_earlier(sized, F.sum, "part", "offset")
+    hashed = hashed.withColumn("own", F.transform("said", keyed))
+    totals = F.aggregate("own", _by_half(lambda _: F.lit(0).cast("bigint")), both)
+    carried = _over_earlier(with_fields(hashed, totals), F.bit_xor, *_HALVES)
+    prefixes = F.aggregate("own", F.array(_by_half(F.col)), roll)
+    return carried.select("chat", "run", "part", prefixes.alias("prefixes"))
+
+
+def _by_half(value: Callable[[str], Column]) -> Column:
+    return F.struct(*(value(half).alias(half) for half in _HALVES))
+
+
+def _over_earlier(parts: DataFrame, total: Callable[[str], Column], *names: str) -> DataFrame:
+    """Replace the named columns by their totals over the earlier parts of the conversation.
+
+    A first part has zeros, so only the further parts of long conversations are joined back.
+    """
     earlier = Window.partitionBy("chat").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.select("chat", "run", *(total(name).over(earlier).alias(name) for name in names))
+    further = broadcast_if_small(stored(totals.dropna(subset=names)))
+    return parts.drop(*names).join(further, ["chat", "run"], "left").fillna(0, names)
 
-    sizes = turns.groupBy("chat", "run").count()
-    offsets = sizes.select(
-        "chat",
-        "run",
-        F.count("*").over(earlier).cast("int").alias("part"),
-        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"),
-    )
-    placed = turns.join(offsets, ["chat", "run"])
-    placed = placed.withColumn("place", F.col("offset") + F.row_number().over(in_part))
-    own = [F.xxhash64(F.lit(half), "place", "role", "digest").alias(half) for half in _HALVES]
-    hashed = stored(placed.select("chat", "run", "part", "place", *own))
-
-    totals = hashed.groupBy("chat", "run").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
-    carried = [F.coalesce(F.bit_xor(half).over(earlier), F.lit(0)).alias(half) for half in _HALVES]
-    carries = totals.select("chat", "run", F.struct(*carried).alias("carried"))
-    through = [F.bit_xor(half).over(so_far).bitwiseXOR(F.col("carried")[half]) for half in _HALVES]
-    before = [hash_.bitwiseXOR(F.col(half)) for hash_, half in zip(through, _HALVES)]
-    hashes = F.array(*before).alias("before"), F.array(*through).alias("through")
-    rolled = hashed.join(carries, ["chat", "run"])
-    return stored(rolled.select("chat", "run", "part", "place", *hashes))
-
-
-def _maximal(prefixes: DataFrame) -> DataFrame:
+
+def _maximal(parts: DataFrame) -> DataFrame:
     """Both sides of the anti-join have each hash once, however common an opening is."""
-    whole = prefixes.groupBy("chat").agg(F.max_by("through", "place").alias("hash"))
+    ends = parts.select("chat", "part", F.element_at("prefixes", -1).alias("hash"))
+    whole = ends.groupBy("chat").agg(F.max_by("hash", "part").alias("hash"))
     first = F.min_by("chat", F.struct(F.isnull("chat.conv_id"), "chat")).alias("chat")
-    continued = prefixes.select(F.col("before").alias("hash")).distinct()
+    before_a_turn = F.explode(F.slice("prefixes", 1, F.size("prefixes") - 1))
+    continued = parts.select(before_a_turn.alias("hash")).distinct()
     return whole.groupBy("hash").agg(first).join(continued, "hash", "left_anti").select("chat")
 
 
