@@ -2,8 +2,10 @@
 
 Each item is looked for with the largest window that is sure to fall wholly inside a copy of it.
 All of the item's own windows of that size are indexed by SimHash, so a verbatim copy is always met
-at distance 0, and an edited one if it stays within the radius. A candidate is then aligned with the
-whole item and judged by its shingles. The documents are never shuffled.
+at distance 0, and an edited one if it stays within the radius. A copy that is cut short or broken in
+two soon leaves that radius, so the index also has the windows of half the size, at half the radius.
+A candidate is then aligned with the whole item and judged by its shingles. The documents are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -84,15 +86,15 @@ def matches(docs: DataFrame, items: DataFrame, search: Search = Search()) -> Dat
     """(key, item_id, similarity) for each document and item in it; ``key.doc_id`` is the id."""
     cut = stored(_passages(items, search))
     passages = stored(_weighted(cut.select("passage", "words").distinct(), search))
-    keys_per_window = simhash.BLOCKS * len(simhash.block_changes(search.radius))
-    index_rows = (F.size("words") - F.col("size") * F.col("cell_words") + 1) * keys_per_window
+    index_rows = _index_rows("size", search.radius) + _index_rows("half_size", search.radius // 2)
 
     segments = _segments(docs)
     found = [segments.limit(0).select("key", F.lit(0).alias("passage"), F.lit(0.0).alias("share"))]
     (total,) = passages.select(F.sum(index_rows)).first()
     # Blocks are dealt by hash and half full on average; their true sizes are checked below.
     block = F.pmod("passage", F.lit(math.ceil(2 * (total or 1) / search.max_index_rows)))
-    blocks = passages.groupBy("cell_words", block).agg(F.collect_set("size"), F.sum(index_rows))
+    in_use = F.array_union(F.collect_set("size"), F.collect_set("half_size"))
+    blocks = passages.groupBy("cell_words", block).agg(in_use, F.sum(index_rows))
     for cell_words, number, sizes, rows in blocks.collect():
         if rows > search.max_index_rows:
             raise ValueError(f"A block of the index has {rows} rows; raise max_index_rows.")
@@ -129,7 +131,7 @@ def _passages(items: DataFrame, search: Search) -> DataFrame:
 
 
 def _weighted(passages: DataFrame, search: Search) -> DataFrame:
-    """Add the ``weights`` of each passage's shingles, and the shape of its window."""
+    """Add the ``weights`` of each passage's shingles, and the shapes of its two windows."""
     own = F.explode(F.array_distinct(_shingles(F.col("words"), search.shingle_words)))
     shingles = passages.select("passage", own.alias("shingle"))
     rarity = shingles.groupBy("shingle").agg(F.ceil(_FULL_WEIGHT / F.count("*")).alias("weight"))
@@ -144,9 +146,26 @@ def _weighted(passages: DataFrame, search: Search) -> DataFrame:
     count = F.size("words")
     # A passage too short to be sure of holding two whole cells is looked for at every word.
     cell_words = F.when(count >= 3 * _CELL_WORDS - 1, _CELL_WORDS).otherwise(1)
-    whole_cells = F.floor((count - cell_words + 1) / cell_words)
-    size = F.array_max(F.filter(F.lit(list(simhash.WINDOW_RUNS)), lambda n: n <= whole_cells))
-    return passages.join(weights, "passage").withColumns({"cell_words": cell_words, "size": size})
+    # However a copy that passes is broken in two, one piece has half of the shingles it needs.
+    overlap = search.shingle_words - 1
+    longer_piece = F.ceil((count - overlap) * search.percent / 200) + overlap
+    return (
+        passages.join(weights, "passage")
+        .withColumn("cell_words", cell_words)
+        .withColumns({"size": _window_within(count), "half_size": _window_within(longer_piece)})
+    )
+
+
+def _window_within(n_words: Column) -> Column:
+    """The cells of the largest window that is sure to fall within so many words, or the fewest."""
+    whole_cells = F.floor((n_words + 1) / F.col("cell_words")) - 1
+    fitting = F.filter(F.lit(list(simhash.WINDOW_RUNS)), lambda cells: cells <= whole_cells)
+    return F.coalesce(F.array_max(fitting), F.lit(min(simhash.WINDOW_RUNS)))
+
+
+def _index_rows(size: str, radius: int) -> Column:
+    windows = F.size("words") - F.col(size) * F.col("cell_words") + 1
+    return windows * simhash.BLOCKS * len(simhash.block_changes(radius))
 
 
 def _segments(docs: DataFrame) -> DataFrame:
@@ -166,18 +185,23 @@ def _candidates(
     shifted = shifted.select(
         "passage",
         "size",
+        "half_size",
         "shift",
         F.size("words").alias("length"),
         F.slice("words", F.col("shift") + 1, PASSAGE_WORDS).alias("words"),
     )
+    cells = F.col("cells")
     index = (
         simhash.with_windows(shifted, sizes, cell_words)
-        .where(F.col("cells") == F.col("size"))
+        .where(cells.isin(F.col("size"), F.col("half_size")))
+        .withColumn("radius", F.when(cells == F.col("size"), radius).otherwise(radius // 2))
         .withColumn("block", F.explode(simhash.block_keys()))
         .withColumn("change", F.explode(F.lit(simhash.block_changes(radius))))
+        .where(F.bit_count("change") * simhash.BLOCKS <= F.col("radius"))
         .select(
             F.col("block").bitwiseXOR(F.col("change")).alias("block"),
             F.col("fingerprint").alias("indexed"),
+            "radius",
             "passage",
             "length",
             (F.col("start") + F.col("shift")).alias("offset"),
@@ -189,7 +213,7 @@ def _candidates(
         simhash.with_windows(segments, sizes, cell_words)
         .withColumn("block", F.explode(simhash.block_keys()))
         .join(F.broadcast(index), "block")
-        .where(simhash.distance(F.col("fingerprint"), F.col("indexed")) <= radius)
+        .where(simhash.distance(F.col("fingerprint"), F.col("indexed")) <= F.col("radius"))
         .select("key", "passage", span.alias("span"))
     )
 
