@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import join_skewed, one_row_each, row_key, stored, text_or_empty
+from orderloom.llm.frames import join_skewed, stored, text_or_empty
 
 SALTS = 64
 
@@ -30,7 +30,7 @@ def find_copies(docs: DataFrame, salts: int = SALTS, digest: Digest = sha256) ->
     loses to any other, and stays only if its group has no other. Repeated rows each count toward
     ``group_size`` and share their verdict. Columns other than doc_id and text are ignored.
     """
-    groups = _groups(docs, salts, digest).drop("winner")
+    groups = _groups(docs, salts, digest)
     rows = docs.select("doc_id", digest(text_or_empty()).alias("digest"), "text")
     keys = ["digest"]
     shared_digests = groups.where(F.col("rival").isNotNull()).select("digest").distinct()
@@ -46,34 +46,33 @@ def find_copies(docs: DataFrame, salts: int = SALTS, digest: Digest = sha256) ->
 
 
 def drop_copies(docs: DataFrame, salts: int = SALTS, digest: Digest = sha256) -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all their columns; of repeated rows, only one."""
-    return one_row_each(docs, row_key(), _groups(docs, salts, digest).select("winner"))
+    """The rows that ``find_copies`` keeps, with all their columns; a null text stays null.
+
+    Of rows that agree in id and text only one stays, the same whatever their order.
+    """
+    # The other columns travel beside the text, which spares a join back to the documents.
+    row = F.struct("*").withField("text", F.isnotnull("text"))
+    rows = docs.select(text_or_empty().alias("text"), row.alias("row"))
+    rows = rows.withColumn("rank", F.struct("row.doc_id", F.xxhash64(F.to_json("row"))))
+    winners = _combined(rows, salts, digest, row=F.max_by("row", "rank"), rank=F.max("rank"))
+    whole = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
+    return winners.select(whole.alias("row")).select("row.*")
 
 
 def _groups(docs: DataFrame, salts: int, digest: Digest) -> DataFrame:
     """One row per distinct text. ``rival`` holds the text only if another has the same digest."""
-    rows = docs.select(
-        "doc_id",
-        text_or_empty().alias("text"),
-        digest(text_or_empty()).alias("digest"),
-        (F.spark_partition_id() % salts).alias("salt"),
-    )
-    # A partition has one salt, so Spark's partial aggregation sends each of its texts only once.
-    salt_winners = rows.groupBy("digest", "salt", "text").agg(
-        F.max("doc_id").alias("doc_id"), F.count("*").alias("group_size")
-    )
-    winners = (
-        salt_winners.repartition("digest")
-        .groupBy("digest", "text")
-        .agg(F.max("doc_id").alias("doc_id"), F.sum("group_size").alias("group_size"))
-    )
+    rows = docs.select(text_or_empty(), "doc_id", F.lit(1)).toDF("text", "keep_id", "group_size")
+    merges = {"keep_id": F.max("keep_id"), "group_size": F.sum("group_size")}
+    groups = _combined(rows, salts, digest, **merges)
     texts_with_digest = F.count("*").over(Window.partitionBy("digest"))
-    return stored(
-        winners.select(
-            "digest",
-            F.when(texts_with_digest > 1, F.col("text")).alias("rival"),
-            F.col("doc_id").alias("keep_id"),
-            "group_size",
-            row_key().alias("winner"),
-        )
-    )
+    rival = F.when(texts_with_digest > 1, F.col("text")).alias("rival")
+    return stored(groups.select("digest", rival, "keep_id", "group_size"))
+
+
+def _combined(rows: DataFrame, salts: int, digest: Digest, **merges: Column) -> DataFrame:
+    """One row per distinct text, with its digest. Each step merges the named columns anew."""
+    merged = [merge.alias(name) for name, merge in merges.items()]
+    # A partition has one salt, so Spark's partial aggregation sends each of its texts only once.
+    routes = {"digest": digest(F.col("text")), "salt": F.spark_partition_id() % salts}
+    salt_winners = rows.withColumns(routes).groupBy("digest", "salt", "text").agg(*merged)
+    return salt_winners.repartition("digest").groupBy("digest", "text").agg(*merged)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import exact_dedup
 from orderloom.llm.queries import read_corpus
 from orderloom.runtime.session import unless_set
+from orderloom.runtime.workspace import small_frame
 from tests.llm.texts import documents, in_order, odd_rows
 from tests.support import plan_of
 
@@ -43,16 +44,28 @@ def test_groups_follow_the_text_even_if_digests_collide(spark, digest):
     )
 
 
-def test_one_whole_row_of_each_text_stays(spark):
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, colliding])
+def test_one_whole_row_of_each_text_stays(spark, digest):
     docs = documents(spark, ROWS)
-    kept = exact_dedup.drop_copies(docs)
+    kept = exact_dedup.drop_copies(docs, salts=2, digest=digest)
     assert kept.columns == docs.columns
     assert in_order((row.doc_id, row.text or "", row.digest) for row in kept.collect()) == in_order(
         (keeper, text, "digest") for text, _, keeper in by_definition(ROWS)
     )
 
 
-def test_keeping_the_winners_shuffles_the_documents_once(spark, small_tables):
+def test_the_row_that_stays_is_unchanged_and_the_same_in_any_order(spark):
+    rows = [(1, None, {"from": "nowhere"}), *((2, "same", {"from": str(n)}) for n in range(30))]
+    schema = "doc_id bigint, text string, row map<string, string>"
+    forth, back = (
+        in_order(exact_dedup.drop_copies(small_frame(spark, own, schema)).collect())
+        for own in (rows, rows[::-1])
+    )
+    assert forth == back
+    assert len(forth) == 2 and all(row in rows for row in forth)
+
+
+def test_keeping_the_winners_takes_no_shuffle_beyond_the_combining(spark, small_tables):
     with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = exact_dedup.drop_copies(read_corpus(spark, small_tables, "documents"))
         assert plan_of(kept, "simple").count("Exchange") == 2
