@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, with DataFrame functions alone.
 
-Each item is looked for with the largest window that is sure to fall wholly inside a copy of it.
-All of the item's own windows of that size are indexed by SimHash, so a verbatim copy is always met
-at distance 0, and an edited one if it stays within the radius. A copy that is cut short or broken in
+Each item is looked for with the largest window that is sure to fall wholly inside a copy of it. All
+of the item's own windows of that size are indexed by SimHash, so a verbatim copy is always met at
+distance 0, and an edited one if it stays within the radius. A copy that is cut short or broken in
 two soon leaves that radius, so the index also has the windows of half the size, at half the radius.
 A candidate is then aligned with the whole item and judged by its shingles. The documents are never
 shuffled.
