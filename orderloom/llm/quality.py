@@ -87,12 +87,11 @@ class QualityModel:
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
     """Learn from the texts whose ``doc_id`` has a ``label`` of 1 (good) or 0 in ``labels``.
 
-    Other labels and null ids are ignored, and an id labelled several times gets the mean. Without
-    any example all scores are 0.5. The model does not depend on the order or layout of the rows.
+    Other labels and null ids are ignored, and an id labelled several times gets the mean. Repeated
+    documents count once. Without any example all scores are 0.5. The model does not depend on the
+    order or layout of the rows.
     """
-    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-    labelled = texts.join(F.broadcast(_sample(labels, training.max_examples)), "doc_id")
-    examples = stored(labelled.select(F.xxhash64("doc_id", "text").alias("turn"), "text", "label"))
+    examples = _examples(docs, _sample(labels, training.max_examples))
     count, size = examples.select(F.count("*"), F.sum(F.length("text") + 1)).first()
 
     state = np.zeros((2, training.slots))
@@ -113,6 +112,19 @@ def _sample(labels: DataFrame, size: int) -> DataFrame:
     return thinned.orderBy(draw, "doc_id").limit(size)
 
 
+def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """(turn, text, label) of the distinct sampled rows, where ``turn`` is a hash of id and text.
+
+    All copies of a row would be dealt to one shard. The hashes alone tell whether there are any, so
+    the texts are shuffled to remove them only then.
+    """
+    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
+    labelled = texts.join(F.broadcast(sample), "doc_id")
+    examples = stored(labelled.select(F.xxhash64("doc_id", "text").alias("turn"), "text", "label"))
+    rows, turns = examples.select(F.count("*"), F.count_distinct("turn")).first()
+    return examples if rows == turns else stored(examples.distinct())
+
+
 def _summed_progress(examples: DataFrame, state: np.ndarray, training: Training) -> np.ndarray:
     """What one round on every shard adds to the state, summed over the shards."""
     ship_library(examples.sparkSession)

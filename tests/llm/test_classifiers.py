@@ -43,6 +43,14 @@ def test_shards_of_a_sample_learn_the_same_from_any_layout(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(301, 400, 2))
 
 
+def test_a_row_repeated_many_times_is_learned_from_once(spark):
+    rows, known = good_and_junk(range(40)), labels(spark, [(n, n % 2) for n in range(40)])
+    plain = quality.fit(documents(spark, rows), known)
+    crowded = quality.fit(documents(spark, rows + rows[:1] * 500), known)
+    assert plain.weights.any()
+    assert np.allclose(crowded.weights, plain.weights)
+
+
 def test_odd_rows_and_labels_are_scored(spark):
     docs = documents(spark, odd_rows())
     known = [(9001, 0), (9002, 0), (9005, 1), (9007, 1), (9007, 0)]
