@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +64,8 @@ def _sketch_blocks(
 
     A window goes to its shard once per block, with a count of one or, for any more, of two. Its
     other places are known to be repeats. They travel with a count of zero and are dealt by text,
-    so that a passage which very many texts share burdens no shard.
+    so that a passage which very many texts share burdens no shard. The later copies of a whole row
+    are counted but send nothing, since they share the bits of the first.
     """
     for batch in batches:
         for part in slices(batch["text"], _BLOCK_BYTES):
@@ -76,7 +78,14 @@ def _sketch_blocks(
             counts[earliest] = np.diff(firsts, append=len(order)).clip(1, 2)
             keys = batch["key"][part].to_numpy()[owners]
             routes = np.where(counts > 0, hashes >> 32, keys.view(np.uint64)) % shards
-            yield _packed(routes, codes=hashes, counts=counts, keys=keys, positions=positions)
+            entries = {"codes": hashes, "counts": counts, "keys": keys, "positions": positions}
+            sent = _differs_from_previous(batch[part])[owners]
+            yield _packed(routes[sent], **{name: own[sent] for name, own in entries.items()})
+
+
+def _differs_from_previous(rows: pa.RecordBatch) -> np.ndarray:
+    in_key, in_text = (pc.not_equal(rows[name][1:], rows[name][:-1]) for name in ("key", "text"))
+    return np.append(True, pc.or_(in_key, in_text).to_numpy(zero_copy_only=False))
 
 
 def _merge_and_estimate(sketches: pa.Table, counters_per_window: float, shards: int) -> pa.Table:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ def rows_with_repeats():
         (6, f"{prose(40, 'inner')} between {prose(40, 'inner')}"),
         (7, "again " * 36),
         (8, "once " * 35),
+        *[(9, prose(45, "many times"))] * 40,
     ]
 
 
@@ -56,6 +58,13 @@ def test_the_sketch_clears_nearly_all_single_windows(spark):
     assert np.bitwise_count(np.frombuffer(bits, np.uint8)).sum() < 0.005 * 100 * 500
 
 
+def test_the_copies_of_a_row_send_its_windows_only_once():
+    copied, other = (prose(134, seed).encode() for seed in ("copied", "other"))
+    batch = pa.record_batch({"key": [1] * 501 + [2], "text": [copied] * 500 + [other] * 2})
+    (sketch,) = count_min._sketch_blocks([batch], window=35, shards=8)
+    assert Counter(b"".join(sketch["counts"].to_pylist())) == {2: 200, 0: 100}
+
+
 def test_no_documents_have_no_passages(spark):
     assert not substring_dedup.remove_repeats(documents(spark, [])).collect()
     (row,) = substring_dedup.remove_repeats(documents(spark, [(1, None)])).collect()
