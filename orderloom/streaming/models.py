@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,8 @@ from orderloom.operators.features import with_partial_features
 from orderloom.operators.summaries import Count, OrZero, Sum, Summary
 from orderloom.plans.training import SCORES
 from orderloom.runtime import versions
-from orderloom.runtime.workspace import small_frame
+from orderloom.runtime.scaling import run_together
+from orderloom.runtime.workspace import checkpointed, small_frame
 from orderloom.sources.batches import read_batches
 from orderloom.streaming import sinks
 
@@ -95,12 +98,19 @@ def _hold_contest(
         return None
 
     held_out = history.where("is_test")
-    challenger = LateRiskModel.fit(history.where("NOT is_test"), PRE_SHIPMENT, settings)
-    scores = score_counts(challenger.score(held_out), F.lit("challenger").alias("side"))
     champions = versions.latest(spark, model_folder).number
-    if champions:
-        defended = LateRiskModel.load(spark, model_folder).score(held_out)
-        scores = scores.union(score_counts(defended, F.lit("champion").alias("side")))
+
+    def train() -> LateRiskModel:
+        return LateRiskModel.fit(history.where("NOT is_test"), PRE_SHIPMENT, settings)
+
+    def defend() -> DataFrame:
+        scored = LateRiskModel.load(spark, model_folder).score(held_out)
+        return checkpointed(score_counts(scored, F.lit("champion").alias("side")))
+
+    # Training leaves cores idle at the end of every level. The champion's scoring fills them.
+    challenger, *defended = run_together(spark, [train, defend] if champions else [train])
+    challenged = score_counts(challenger.score(held_out), F.lit("challenger").alias("side"))
+    scores = reduce(DataFrame.union, defended, challenged)
     areas = dict(rate_scores(scores, ["side"]).select("side", "area_under_roc").collect())
 
     old, new = areas.get("champion"), areas.get("challenger")
