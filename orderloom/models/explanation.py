@@ -7,17 +7,14 @@ inputs add up exactly to the item's late probability minus the forest's base rat
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.models.forest import LateRiskModel
+from orderloom.models.trees import Tree, read_trees, sum_over_leaves
 from orderloom.runtime.scaling import evaluated_once
-from orderloom.runtime.workspace import new_folder
 
 
 def contributions(model: LateRiskModel, items: DataFrame) -> DataFrame:
@@ -27,18 +24,11 @@ def contributions(model: LateRiskModel, items: DataFrame) -> DataFrame:
     """
     inputs = model.encoder.inputs
     names = ["late_probability", "base_rate", *(f"{name}_credit" for name in inputs.columns)]
-    # One entry per leaf: a constant no larger than the forest, which every task holds already.
-    by_tree = _leaf_credits(items.sparkSession, model)
-    table = F.from_json(F.lit(json.dumps(by_tree)), "array<array<array<double>>>")
-    leaves = vector_to_array(F.col("leaves")).cast("array<int>")
-    sums = F.aggregate(
-        F.zip_with(table, leaves, lambda of_tree, leaf: of_tree[leaf]),
-        F.lit([0.0] * len(names)),
-        lambda so_far, figures: F.zip_with(so_far, figures, lambda a, b: a + b),
-    )
+    trees = read_trees(items.sparkSession, model.forest)
+    by_tree = _leaf_credits(model, trees)
+    sums = sum_over_leaves(trees, by_tree, model.encoder)
     encoded = model.encoder.transform(items)
-    routed = model.forest.transform(encoded, {model.forest.leafCol: "leaves"})
-    summed = routed.select(*items.columns, F.when(inputs.is_scorable, sums).alias("sums"))
+    summed = encoded.select(*items.columns, F.when(inputs.is_scorable, sums).alias("sums"))
     means = {name: F.col("sums")[place] / len(by_tree) for place, name in enumerate(names)}
     return evaluated_once(summed).withColumns(means).drop("sums")
 
@@ -72,43 +62,24 @@ def top_reasons(model: LateRiskModel, items: DataFrame, reasons: int = 3) -> Dat
     )
 
 
-def _leaf_credits(spark: SparkSession, model: LateRiskModel) -> list[list[list[float]]]:
+def _leaf_credits(model: LateRiskModel, trees: Sequence[Tree]) -> list[dict[int, list[float]]]:
     """Per tree and leaf: its late rate, that of the root, and what each input made of the gap."""
     names, slot_inputs = model.encoder.inputs.columns, model.encoder.slot_inputs()
     return [
-        [
-            [rate, nodes[0].late_rate, *(credits.get(name, 0) for name in names)]
-            for rate, credits in _leaves(nodes, slot_inputs, nodes[0], {})
-        ]
-        for _, nodes in sorted(_trees(spark, model).items())
+        {
+            leaf.id: [leaf.late_rate, nodes[0].late_rate, *(credits.get(name, 0) for name in names)]
+            for leaf, credits in _leaves(nodes, slot_inputs, nodes[0], {})
+        }
+        for nodes in trees
     ]
 
 
-def _trees(spark: SparkSession, model: LateRiskModel) -> dict[int, dict[int, Row]]:
-    """The nodes of each tree by id. Python sees them only in the table of a saved forest."""
-    folder = new_folder(spark, "forest")
-    model.forest.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS slot",
-        "nodeData.impurityStats AS by_label",
-        "coalesce(try_divide(by_label[1], by_label[0] + by_label[1]), 0) AS late_rate",
-    )
-    trees: dict[int, dict[int, Row]] = defaultdict(dict)
-    for node in nodes.collect():
-        trees[node.tree][node.id] = node
-    return trees
-
-
 def _leaves(
-    nodes: Mapping[int, Row], slot_inputs: Sequence[str], node: Row, credits: Mapping[str, float]
-) -> Iterator[tuple[float, Mapping[str, float]]]:
-    """Late rate and credits of the leaves below the node, left to right as Spark numbers them."""
+    nodes: Tree, slot_inputs: Sequence[str], node: Row, credits: Mapping[str, float]
+) -> Iterator[tuple[Row, Mapping[str, float]]]:
+    """The leaves below the node, each with its credits."""
     if node.left < 0:
-        yield node.late_rate, credits
+        yield node, credits
         return
     name = slot_inputs[node.slot]
     for child in (nodes[node.left], nodes[node.right]):
