@@ -101,10 +101,12 @@ def _hold_contest(
     champions = versions.latest(spark, model_folder).number
 
     def train() -> LateRiskModel:
-        return LateRiskModel.fit(history.where("NOT is_test"), PRE_SHIPMENT, settings)
+        model = LateRiskModel.fit(history.where("NOT is_test"), PRE_SHIPMENT, settings)
+        return model.prepared_for(spark, test_items)
 
     def defend() -> DataFrame:
-        scored = LateRiskModel.load(spark, model_folder).score(held_out)
+        champion = LateRiskModel.load(spark, model_folder)
+        scored = champion.prepared_for(spark, test_items).score(held_out)
         return checkpointed(score_counts(scored, F.lit("champion").alias("side")))
 
     # Training leaves cores idle at the end of every level. The champion's scoring fills them.
